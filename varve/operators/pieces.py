@@ -1,0 +1,99 @@
+"""Cutting a large multi-line CSV file into pieces that many tasks can parse.
+
+Whether a line starts a record depends on whether an even number of quotes precedes it in the
+file. Each block of the file therefore numbers its records for both cases, a running sum over one
+row per block settles which case holds, and the lines are then regrouped at record boundaries.
+This is the two-pass method of Ge et al., "Speculative Distributed CSV Data Parsing for Big Data
+Analytics", SIGMOD 2019.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from varve.functions.csv_text import record_count
+
+RECORDS_PER_PIECE = 1_000
+
+_BLOCK = ["file_path", "block"]
+
+
+def pieces_from_lines(lines: DataFrame, records_per_piece: int = RECORDS_PER_PIECE) -> DataFrame:
+    """Regroup physical lines into small CSV texts that each begin with their file's header.
+
+    Args:
+        lines: ``file_path``, ``block`` (ordered within the file), ``line_id`` (ordered within the
+            block) and ``line``, the text between two line feeds.
+
+    Returns:
+        ``file_path``, ``first_record_no`` and ``file_text``. A file whose quotes do not pair up
+        fails the job, since its records could not be numbered.
+    """
+    counted = _count_within_blocks(lines)
+    numbered = counted.join(_settle_blocks(counted), _BLOCK).withColumn(
+        "record_no", F.col("starts_before") + _true_starts() - 2
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("block", "line_id", "line")))
+    text = F.concat_ws("\n", F.first("header"), in_order["line"], F.lit(""))
+    pieces = (
+        numbered.where(F.col("record_no") >= 0)
+        .groupBy("file_path", F.floor(F.col("record_no") / records_per_piece))
+        .agg(
+            F.min("record_no").alias("first_record_no"),
+            (F.max("record_no") - F.min("record_no") + 1).alias("records"),
+            F.sum("quotes").alias("quotes"),
+            text.alias("file_text"),
+        )
+    )
+    is_sound = (F.col("quotes") % 2 == 0) & (record_count(F.col("file_text")) == F.col("records"))
+    failure = F.raise_error(F.concat(F.lit("unpaired quotes in "), "file_path"))
+    checked = F.when(is_sound, F.col("file_text")).otherwise(failure)
+    return pieces.select("file_path", "first_record_no", checked.alias("file_text"))
+
+
+def headers_from_lines(lines: DataFrame) -> DataFrame:
+    """``file_path`` and, as ``file_text``, the first line of each file that is not empty."""
+    filled = lines.where((F.col("block") == 0) & _is_filled())
+    return filled.groupBy("file_path").agg(F.min_by("line", "line_id").alias("file_text"))
+
+
+def _count_within_blocks(lines: DataFrame) -> DataFrame:
+    """Count the records begun up to each line, for a block that starts outside or inside quotes."""
+    so_far = Window.partitionBy(*_BLOCK).orderBy("line_id")
+    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
+    marked = lines.withColumns({"quotes": quotes, "is_filled": _is_filled()})
+    marked = marked.withColumn("is_even", (F.sum("quotes").over(so_far) - F.col("quotes")) % 2 == 0)
+    return marked.withColumns(
+        {
+            "starts_if_outside": F.count_if(F.col("is_filled") & F.col("is_even")).over(so_far),
+            "starts_if_inside": F.count_if(F.col("is_filled") & ~F.col("is_even")).over(so_far),
+        }
+    )
+
+
+def _settle_blocks(counted: DataFrame) -> DataFrame:
+    """For each block: whether it starts inside quotes, the records before it, and the header."""
+    blocks = counted.groupBy(*_BLOCK).agg(
+        F.sum("quotes").alias("quotes"),
+        F.max("starts_if_outside").alias("starts_if_outside"),
+        F.max("starts_if_inside").alias("starts_if_inside"),
+        F.min_by("line", F.when(F.col("is_filled"), F.col("line_id"))).alias("first_line"),
+    )
+    in_file = Window.partitionBy("file_path").orderBy("block")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("is_inside", F.zeroifnull(F.sum("quotes").over(earlier)) % 2 == 1)
+    return blocks.select(
+        *_BLOCK,
+        "is_inside",
+        F.zeroifnull(F.sum(_true_starts()).over(earlier)).alias("starts_before"),
+        F.first("first_line", ignorenulls=True).over(in_file).alias("header"),
+    )
+
+
+def _true_starts() -> Column:
+    inside = F.when(F.col("is_inside"), F.col("starts_if_inside"))
+    return inside.otherwise(F.col("starts_if_outside"))
+
+
+def _is_filled() -> Column:
+    return ~F.col("line").isin("", "\r")
