@@ -30,12 +30,9 @@ def record_count(text: Column) -> Column:
 
 
 def header_names(text: Column) -> Column:
-    """The lower-cased names of a text's header; null if it has no line at all.
-
-    Dots and backticks, which Spark reads as syntax within a column name, become underscores.
-    """
-    header = F.lower(F.regexp_substr(text, F.lit(_LINE)))
-    return csv_fields(F.translate(header, ".`" + _BYTE_ORDER_MARK, "__"))
+    """The lower-cased names of a text's header; null if it has no line at all."""
+    header = F.regexp_substr(text, F.lit(_LINE))
+    return csv_fields(F.lower(F.ltrim(header, F.lit(_BYTE_ORDER_MARK))))
 
 
 def csv_fields(line: Column) -> Column:

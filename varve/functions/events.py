@@ -81,9 +81,15 @@ def source_columns(rows: DataFrame, but: Sequence[str] = ()) -> list[str]:
     return [name for name in rows.columns if name not in SYSTEM_COLUMNS and name not in but]
 
 
-def stored_name(header_name: str) -> str:
-    """The log's name for a source column; one that clashes with a system column is prefixed."""
-    return _CLASH_PREFIX + header_name if header_name in SYSTEM_COLUMNS else header_name
+def stored_name(source_name: str) -> str:
+    """The log's name for a lower-cased source column.
+
+    A name that clashes with a system column is prefixed. Dots and backticks, which Spark reads as
+    syntax within a name, become underscores.
+    """
+    if source_name in SYSTEM_COLUMNS:
+        return _CLASH_PREFIX + source_name
+    return source_name.replace(".", "_").replace("`", "_")
 
 
 def cells(columns: Sequence[str]) -> Column:

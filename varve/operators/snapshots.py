@@ -45,8 +45,8 @@ def fold(log: DataFrame, keys: Sequence[str], stored: DataFrame | None = None) -
     """
     rows = _with_stored(log, stored)
     if keys:
-        rows = with_at_least(rows, keys).where(is_sequenced())
-        rows = first_per_key(rows, keys, newest_first(_FOLD_ORDER))
+        events = with_at_least(rows, keys).where(is_sequenced())
+        rows = first_per_key(events, keys, newest_first(_FOLD_ORDER)).select(*rows.columns)
     return survivors(rows.drop(_FROM_LOG))
 
 

@@ -86,6 +86,8 @@ def snapshot_table(
             rows = fold_each_event_once(events, stored)
         else:
             rows = fold(events, keys, stored)
+        if lacking := [name for name in keys if name not in rows.columns]:
+            logger.warning("%s lacks the key columns %s, which count as null", log.location, lacking)
         store.write(rows, run_date, keys)
     mode = REBUILD if stored is None else INCREMENTAL
     logger.info("Wrote %s for %s (%s)", store.location, run_date, mode)

@@ -39,7 +39,7 @@ class SnapshotStore(DatedTable):
     def write_dates(self, rows: DataFrame, dates: Sequence[date], keys: Sequence[str]) -> None:
         """Like :meth:`write`, for rows that carry their dates. Other dates stay untouched."""
         self._note(dates=sorted(map(str, self._unfinished() | set(dates))))
-        self._overwrite(rows, dates, keys)
+        self._overwrite(rows, dates, [name for name in keys if name in rows.columns])
         self._note(dates=sorted(map(str, self._unfinished() - set(dates))))
 
     def _unfinished(self) -> set[date]:
