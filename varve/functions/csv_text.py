@@ -2,20 +2,20 @@
 
 Spark's CSV reader binds every file of a scan to one header, does not tell a record's position in
 its file, and cannot tell a short record from one with empty fields. A change log needs all three,
-so the text is split with regular expressions instead. Every quantifier is possessive: matching
-takes linear time and no stack, however long a field is.
+so the text is split with regular expressions instead. They never backtrack: matching takes
+linear time and no stack, however long a field is.
 
 The dialect: commas separate fields; a field in double quotes may hold commas, line ends and
-doubled quotes; lines end in LF or CRLF; empty lines are no records; nothing is trimmed.
+doubled quotes; lines end in LF or CRLF; empty lines are no records; nothing is trimmed. A quote
+that does not open a field is an ordinary character.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
-_LINE = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
-_FIELD_AND_COMMA = rf"((?:{_QUOTED})?+[^,]*+),"
+_QUOTED = r'"(?:(?>[^"]+)|"")*+"'
+_LINE = rf'(?:(?>[^"\r\n]+)|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
+_FIELD_AND_COMMA = rf"((?:{_QUOTED})?+(?>[^,]*)),"
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 

@@ -12,10 +12,15 @@ _VALID_NAME = rf"^(?:{_STAMP}|FULLLOAD-{_STAMP}-LOAD[0-9]{{8}})\.csv\z"
 _SEGMENT = r"-LOAD([0-9]{8})\.csv\z"
 
 
+def has_valid_form(name: Column) -> Column:
+    """Whether a name is that of a change file or a full load, if its day turns out to be real."""
+    return name.rlike(_VALID_NAME)
+
+
 def stamp_of(name: Column) -> Column:
     """The stamp in a file name; null unless the name is valid and the stamp a real time."""
     stamp = F.regexp_extract(name, _STAMP, 0)
-    return F.when(name.rlike(_VALID_NAME) & F.isnotnull(stamp_time(stamp)), stamp)
+    return F.when(has_valid_form(name) & F.isnotnull(stamp_time(stamp)), stamp)
 
 
 def stamp_text(stamp: Column) -> Column:

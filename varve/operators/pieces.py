@@ -1,99 +1,124 @@
 """Cutting a large multi-line CSV file into pieces that many tasks can parse.
 
 Whether a line starts a record depends on whether an even number of quotes precedes it in the
-file. Each block of the file therefore numbers its records for both cases, a running sum over one
-row per block settles which case holds, and the lines are then regrouped at record boundaries.
-This is the two-pass method of Ge et al., "Speculative Distributed CSV Data Parsing for Big Data
-Analytics", SIGMOD 2019.
+file. A first pass therefore sums up each chunk of lines for both cases, and a running sum over one
+row per chunk settles which case holds. A second pass hands the lines before each chunk's first
+record back to the chunk in which they began. This is the two-pass method of Ge et al.,
+"Speculative Distributed CSV Data Parsing for Big Data Analytics", SIGMOD 2019.
+
+Both passes take the same ``lines``: ``file_path``, ``block`` (ordered within the file) and the
+bytes of each ``line``, with the lines of a block adjacent and in order, as a text scan gives them.
 """
 
+from collections.abc import Iterator
+from itertools import count, pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from varve.functions.csv_text import record_count
+from varve.operators.skew import broadcast_if_small
 
-RECORDS_PER_PIECE = 1_000
+_CHUNK = ["file_path", "block", "chunk_no"]
+_CASE = "struct<starts bigint, head_bytes bigint>"
+_CHUNK_SCHEMA = (
+    "file_path string, block bigint, chunk_no bigint, text binary, first_line binary, "
+    f"quotes bigint, if_outside {_CASE}, if_inside {_CASE}"
+)
+_FIXED_BYTES_PER_CUT = 100
 
-_BLOCK = ["file_path", "block"]
 
+def find_cuts(lines: DataFrame) -> DataFrame:
+    """For each chunk: where its first record starts, the records before it, and the header."""
+    in_file = Window.partitionBy("file_path").orderBy("block", "chunk_no")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_inside = F.sum("quotes").over(earlier) % 2 == 1
+    header = F.first("first_line", ignorenulls=True).over(whole_file)
+    settled = _chunks(lines).select(
+        *_CHUNK,
+        F.when(is_inside, F.col("if_inside")).otherwise(F.col("if_outside")).alias("true_case"),
+        _checked(header, F.sum("quotes").over(whole_file) % 2 == 0).alias("header"),
+    )
+    starts_before = F.zeroifnull(F.sum("true_case.starts").over(earlier))
+    return settled.select(*_CHUNK, "header", "true_case.*", starts_before.alias("starts_before"))
 
-def pieces_from_lines(lines: DataFrame, records_per_piece: int = RECORDS_PER_PIECE) -> DataFrame:
-    """Regroup physical lines into small CSV texts that each begin with their file's header.
 
-    Args:
-        lines: ``file_path``, ``block`` (ordered within the file), ``line_id`` (ordered within the
-            block) and ``line``, the text between two line feeds.
+def cut_into_pieces(lines: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Small CSV texts that each begin with their file's header, given stored :func:`find_cuts`.
 
-    Returns:
-        ``file_path``, ``first_record_no`` and ``file_text``. A file whose quotes do not pair up
-        fails the job, since its records could not be numbered.
+    Returns ``file_path``, ``first_record_no`` and ``file_text``. A file whose quotes do not pair
+    up fails the job, since its records could not be numbered.
     """
-    counted = _count_within_blocks(lines)
-    numbered = counted.join(_settle_blocks(counted), _BLOCK).withColumn(
-        "record_no", F.col("starts_before") + _true_starts() - 2
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("block", "line_id", "line")))
-    text = F.concat_ws("\n", F.first("header"), in_order["line"], F.lit(""))
-    pieces = (
-        numbered.where(F.col("record_no") >= 0)
-        .groupBy("file_path", F.floor(F.col("record_no") / records_per_piece))
-        .agg(
-            F.min("record_no").alias("first_record_no"),
-            (F.max("record_no") - F.min("record_no") + 1).alias("records"),
-            F.sum("quotes").alias("quotes"),
-            text.alias("file_text"),
-        )
+    cut_bytes = F.octet_length("file_path") + F.octet_length("header") + _FIXED_BYTES_PER_CUT
+    cuts = broadcast_if_small(cuts, cuts.agg(F.sum(cut_bytes)).first()[0] or 0)
+
+    # A piece is named by how many records, the header among them, have begun by its end.
+    before, head_bytes = F.col("starts_before"), F.col("head_bytes").cast("int")
+    head = F.struct(before.alias("piece"), F.left("text", head_bytes).alias("part"))
+    body = F.struct(
+        (before + F.col("starts")).alias("piece"), F.substr("text", head_bytes + 1).alias("part")
     )
-    is_sound = (F.col("quotes") % 2 == 0) & (record_count(F.col("file_text")) == F.col("records"))
-    failure = F.raise_error(F.concat(F.lit("unpaired quotes in "), "file_path"))
-    checked = F.when(is_sound, F.col("file_text")).otherwise(failure)
-    return pieces.select("file_path", "first_record_no", checked.alias("file_text"))
-
-
-def headers_from_lines(lines: DataFrame) -> DataFrame:
-    """``file_path`` and, as ``file_text``, the first line of each file that is not empty."""
-    filled = lines.where((F.col("block") == 0) & _is_filled())
-    return filled.groupBy("file_path").agg(F.min_by("line", "line_id").alias("file_text"))
-
-
-def _count_within_blocks(lines: DataFrame) -> DataFrame:
-    """Count the records begun up to each line, for a block that starts outside or inside quotes."""
-    so_far = Window.partitionBy(*_BLOCK).orderBy("line_id")
-    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
-    marked = lines.withColumns({"quotes": quotes, "is_filled": _is_filled()})
-    marked = marked.withColumn("is_even", (F.sum("quotes").over(so_far) - F.col("quotes")) % 2 == 0)
-    return marked.withColumns(
+    parts = _chunks(lines).join(cuts, _CHUNK).select("*", F.inline(F.array(head, body)))
+
+    in_order = F.sort_array(F.collect_list(F.struct("block", "chunk_no", "part")))
+    pieces = parts.where(F.col("piece") > 0).groupBy("file_path", "piece")
+    pieces = pieces.agg(
+        F.min(before).alias("starts_before"),
+        F.first("header").cast("string").alias("header"),
+        F.array_join(in_order["part"].cast("array<string>"), "").alias("text"),
+    ).withColumns(
         {
-            "starts_if_outside": F.count_if(F.col("is_filled") & F.col("is_even")).over(so_far),
-            "starts_if_inside": F.count_if(F.col("is_filled") & ~F.col("is_even")).over(so_far),
+            "first_record_no": F.greatest(before - 1, F.lit(0)),
+            "file_text": F.concat_ws("\n", F.when(before > 0, F.col("header")), "text"),
         }
     )
+    text = F.col("file_text")
+    is_sound = record_count(text) == F.col("piece") - 1 - F.col("first_record_no")
+    return pieces.select("file_path", "first_record_no", _checked(text, is_sound).alias("file_text"))
 
 
-def _settle_blocks(counted: DataFrame) -> DataFrame:
-    """For each block: whether it starts inside quotes, the records before it, and the header."""
-    blocks = counted.groupBy(*_BLOCK).agg(
-        F.sum("quotes").alias("quotes"),
-        F.max("starts_if_outside").alias("starts_if_outside"),
-        F.max("starts_if_inside").alias("starts_if_inside"),
-        F.min_by("line", F.when(F.col("is_filled"), F.col("line_id"))).alias("first_line"),
-    )
-    in_file = Window.partitionBy("file_path").orderBy("block")
-    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("is_inside", F.zeroifnull(F.sum("quotes").over(earlier)) % 2 == 1)
-    return blocks.select(
-        *_BLOCK,
-        "is_inside",
-        F.zeroifnull(F.sum(_true_starts()).over(earlier)).alias("starts_before"),
-        F.first("first_line", ignorenulls=True).over(in_file).alias("header"),
-    )
+def _checked(value: Column, is_sound: Column) -> Column:
+    failure = F.raise_error(F.concat(F.lit("unpaired quotes in "), "file_path"))
+    return F.when(is_sound, value).otherwise(failure)
+
 
+def _chunks(lines: DataFrame) -> DataFrame:
+    """One row per Arrow batch of a block's lines, which saves sorting and shuffling each line.
 
-def _true_starts() -> Column:
-    inside = F.when(F.col("is_inside"), F.col("starts_if_inside"))
-    return inside.otherwise(F.col("starts_if_outside"))
+    ``if_outside`` and ``if_inside`` tell, for a chunk that begins outside or inside quotes, how
+    many records start in it and how many bytes precede the first.
+    """
 
+    def sum_up(texts: pa.Array) -> dict:
+        quotes = pc.count_substring(texts, '"').to_numpy()
+        is_flipped = (quotes.cumsum() - quotes) % 2 == 1
+        is_filled = ~np.asarray(pc.is_in(texts, pa.array([b"", b"\r"], texts.type)))
+        sizes = pc.binary_length(texts).to_numpy() + 1
+
+        def case(starts: np.ndarray) -> dict:
+            return {"starts": starts.sum(), "head_bytes": sizes[starts.cumsum() == 0].sum()}
+
+        as_list = pa.ListArray.from_arrays([0, len(texts)], texts)
+        return {
+            "text": pc.binary_join(as_list, pa.scalar(b"\n", texts.type))[0].as_py() + b"\n",
+            "first_line": texts[is_filled.argmax()].as_py() if is_filled.any() else b"",
+            "quotes": quotes.sum(),
+            "if_outside": case(is_filled & ~is_flipped),
+            "if_inside": case(is_filled & is_flipped),
+        }
 
-def _is_filled() -> Column:
-    return ~F.col("line").isin("", "\r")
+    def chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = count()
+        for batch in batches:
+            paths, blocks, texts = batch.columns
+            is_last = pc.or_(*(pc.not_equal(names[:-1], names[1:]) for names in (paths, blocks)))
+            for start, end in pairwise([0, *(np.flatnonzero(is_last) + 1), len(batch)]):
+                place = dict(zip(_CHUNK, (paths[start], blocks[start], next(numbers))))
+                yield pa.RecordBatch.from_pylist([place | sum_up(texts[start:end])])
+
+    chunks = lines.select("file_path", "block", "line").mapInArrow(chunk, _CHUNK_SCHEMA)
+    return chunks.withColumn("first_line", F.nullif("first_line", F.lit(b"")))

@@ -18,6 +18,18 @@ from varve.functions.events import (
 )
 from varve.functions.file_names import FULL_LOAD, stamp_text
 
+_TINY_FILE_BYTES = 1024 * 1024
+
+
+def gathered_by_day(texts: DataFrame) -> DataFrame:
+    """Bring each day's tiny files into few tasks, so that they end up in few Parquet files.
+
+    A text is several times smaller than the log rows made from it, so it is the texts that are
+    shuffled. Other files are spread evenly, and adaptive execution splits a day that is too large.
+    """
+    own_place = F.when(F.col("size_bytes") > _TINY_FILE_BYTES, F.col("file_path"))
+    return texts.hint("rebalance", F.col("stamp_time").cast("date"), own_place)
+
 
 def header_columns(texts: DataFrame) -> list[str]:
     """The source columns that any of one table's files has, in about the order of their headers."""

@@ -12,6 +12,8 @@ from varve.operators.frames import join_on_keys
 # fewer rows than this. So there are at most twice as many hot keys as partitions.
 MIN_HOT_ROWS = 1_000
 
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+
 _MAX_SALTS = 2_048
 _SALT = "_cdc_salt"
 
@@ -49,6 +51,14 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def broadcast_if_small(rows: DataFrame, size_bytes: int) -> DataFrame:
+    """Mark a join's side for a broadcast if its counted size allows one, else for a shuffle.
+
+    The planner goes by compressed sizes, which understate paths and sequences many times over.
+    """
+    return rows.hint("broadcast" if size_bytes <= MAX_BROADCAST_BYTES else "merge")
+
+
 def salted_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, hot: HotKeys
 ) -> DataFrame:

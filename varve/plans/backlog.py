@@ -8,11 +8,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from varve.operators.frames import union_by_name
+from varve.functions.events import FILENAME
+from varve.operators.frames import distinct_values, union_by_name
 from varve.operators.manifest import describe_files, validly_named
-from varve.operators.records import header_columns, to_events
-from varve.sources.scratch import pinned
+from varve.operators.records import gathered_by_day, header_columns, to_events
+from varve.sources.event_log import EventLog
+from varve.sources.scratch import pin, workspace
 from varve.sources.staging import StagingZone
+from varve.sources.storage import Location
 
 
 @dataclass(frozen=True)
@@ -21,28 +24,26 @@ class TableBacklog:
 
     valid_files: int
     invalid_files: int
+    large_files: int
     days: list[date]
-    from_ms: int | None
-    to_ms: int | None
-    large_files: list[str]
+    written_ms: tuple[int, int]
 
 
 class Backlog:
     """A fixed list of staged files. Whatever lands after it was made is left to the next run."""
 
-    def __init__(self, staging: StagingZone, manifest: DataFrame):
+    def __init__(self, staging: StagingZone, listing: DataFrame, scratch: Location):
         self.staging = staging
-        self.manifest = manifest
+        self._scratch = scratch
+        self.manifest = pin(describe_files(listing.hint("rebalance"), staging.recorded_as), scratch)
         is_valid = F.isnotnull("stamp")
-        is_large = is_valid & (F.col("size_bytes") > staging.whole_file_bytes)
         written = F.when(is_valid, F.col("modified_ms"))
-        summary = manifest.groupBy("table_path").agg(
+        summary = self.manifest.groupBy("table_path").agg(
             F.count_if(is_valid),
             F.count_if(~is_valid),
+            F.count_if(is_valid & staging.is_large(F.col("size_bytes"))),
             F.collect_set(F.col("stamp_time").cast("date")),
-            F.min(written),
-            F.max(written),
-            F.collect_list(F.when(is_large, F.col("file_name"))),
+            F.struct(F.min(written), F.max(written)),
         )
         self.tables = {path: TableBacklog(*facts) for path, *facts in summary.collect()}
 
@@ -52,23 +53,34 @@ class Backlog:
         return sorted(path for path, table in self.tables.items() if table.valid_files)
 
     def events(self, table_path: str) -> DataFrame:
-        """The records of one table's files as log rows, with every column that any header has."""
-        table = self.tables[table_path]
-        files = validly_named(self.manifest).where(F.col("table_path") == table_path)
-        small = self.staging.whole_texts(table_path, table.from_ms, table.to_ms)
-        texts = headers = small.join(files, "file_path")
+        """The records of one table's files as log rows, with every column that any header has.
+
+        They come gathered by day, so they can be written without another shuffle.
+        """
+        table, files = self.tables[table_path], self._files(table_path)
+        headers = self.staging.whole_texts(table_path, table.written_ms).join(files, "file_path")
+        texts = gathered_by_day(headers)
         if table.large_files:
+            large = files.where(self.staging.is_large(F.col("size_bytes")))
+            split = self.staging.split(distinct_values(large, "file_path"), self._scratch)
             # The pieces are described afresh: a join would send all of one file's to one task.
-            pieces = self.staging.split_texts(table_path, table.large_files)
-            texts = union_by_name([texts, describe_files(pieces, self.staging.recorded_as)])
-            large_headers = self.staging.header_texts(table_path, table.large_files)
-            headers = union_by_name([headers, large_headers])
+            texts = union_by_name([texts, describe_files(split.pieces, self.staging.recorded_as)])
+            headers = union_by_name([headers, split.headers])
         return to_events(texts, header_columns(headers))
 
+    def unlogged_events(self, table_path: str, log: EventLog) -> DataFrame:
+        """Those of :meth:`events` that a log does not hold yet. Call it under the log's lock."""
+        if table_path not in self.table_paths:
+            return log.read(dates=[])
+        files = self._files(table_path).select(F.col("file_path").alias(FILENAME))
+        return log.lacking(self.events(table_path), self.tables[table_path].days, files)
+
+    def _files(self, table_path: str) -> DataFrame:
+        return validly_named(self.manifest).where(F.col("table_path") == table_path)
+
 
 @contextmanager
 def backlog_of(staging: StagingZone, listing: DataFrame) -> Iterator[Backlog]:
     """Fix the files of a listing as a backlog for the length of a ``with`` block."""
-    manifest = describe_files(listing.hint("rebalance"), staging.recorded_as)
-    with pinned(manifest) as fixed:
-        yield Backlog(staging, fixed)
+    with workspace(staging.spark, "backlog") as scratch:
+        yield Backlog(staging, listing, scratch)

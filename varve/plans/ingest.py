@@ -63,9 +63,8 @@ def ingest_listed(
 
         def append(table_path: str) -> int:
             table, log = backlog.tables[table_path], logs.table(table_path)
-            events = backlog.events(table_path)
             with log.lock():
-                log.append(log.lacking(events, table.days))
+                log.append(backlog.unlogged_events(table_path, log), gathered=True)
             logger.info("Ingested %d files of %s", table.valid_files, table_path)
             return table.valid_files
 

@@ -8,9 +8,9 @@ from varve.functions.events import SNAPSHOT_DATE
 from varve.operators.compare import corrections
 from varve.operators.frames import distinct_values, union_by_name
 from varve.operators.snapshots import fold_daily
-from varve.plans.backlog import Backlog, backlog_of
+from varve.plans.backlog import backlog_of
 from varve.sources.event_log import EventLog
-from varve.sources.scratch import pin, pinned
+from varve.sources.scratch import pin, workspace
 from varve.sources.snapshot_store import SnapshotStore
 from varve.sources.staging import StagingZone
 from varve.sources.zones import LogZone, SnapshotZone
@@ -30,20 +30,19 @@ def restate(
     """
     log, store = logs.table(table_path), snapshots.table(table_path)
     listing = logs.ledger.unseen(staging.table_listing(table_path))
-    with backlog_of(staging, listing) as backlog, log.lock(), store.lock():
-        with pinned(_new_events(backlog, table_path, log)) as late:
-            corrected = _rewrite_dates(log.read(), late, store, keys)
-            log.append(late)
+    with (
+        backlog_of(staging, listing) as backlog,
+        workspace(log.spark, "late") as scratch,
+        log.lock(),
+        store.lock(),
+    ):
+        late = pin(backlog.unlogged_events(table_path, log), scratch)
+        corrected = _rewrite_dates(log.read(), late, store, keys)
+        log.append(late)
         logs.ledger.record(backlog.manifest)
     return corrected
 
 
-def _new_events(backlog: Backlog, table_path: str, log: EventLog) -> DataFrame:
-    if table_path not in backlog.table_paths:
-        return log.read(dates=[])
-    return log.lacking(backlog.events(table_path), backlog.tables[table_path].days)
-
-
 def _rewrite_dates(
     known: DataFrame, late: DataFrame, store: SnapshotStore, keys: Sequence[str]
 ) -> DataFrame:

@@ -3,11 +3,14 @@
 import logging
 import re
 from abc import ABC, abstractmethod
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager, suppress
 from datetime import date
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from varve.operators.frames import no_rows
@@ -43,11 +46,18 @@ class DatedTable(ABC):
 
     def dates(self) -> list[date]:
         """The dates with data files, in order. Markers and leftovers of failed writes are none."""
-        return sorted({day for folder, day in self._folders().items() if self._holds_data(folder)})
+        return sorted({day for folder, day in self._folders().items() if self._data_file(folder)})
 
     def has_data(self) -> bool:
         """Whether any date has a data file."""
-        return any(map(self._holds_data, self._folders()))
+        return any(map(self._data_file, self._folders()))
+
+    def sizes(self) -> dict[date, int]:
+        """The bytes that the folder of each date holds."""
+        sizes = Counter()
+        for folder, day in self._folders().items():
+            sizes[day] += (self.location / folder).size_bytes()
+        return sizes
 
     def read(self, dates: Iterable[date] | None = None) -> DataFrame:
         """The rows of some dates, or of all, with the columns of all their files in lower case.
@@ -56,11 +66,24 @@ class DatedTable(ABC):
         empty and has only the system columns.
         """
         folders = list(self._folders(dates))
-        return self._scan(folders, self._merged_schema(folders))
+        if not any(map(self._data_file, folders)):
+            return self.read_system_columns(dates=[])
+        try:
+            rows = self._load(folders, mergeSchema=True)
+        except Py4JJavaError:
+            # Only this second look at the footers is lenient, to get past files of zero bytes.
+            # The scan itself skips those too, but fails on a file that is truly damaged.
+            schema = self._load(folders, mergeSchema=True, ignoreCorruptFiles=True).schema
+            rows = self._load(folders, schema=schema)
+        system = StructType.fromDDL(self.system_schema)
+        typed = {name: F.col(name).cast(system[name].dataType) for name in self.partition_columns}
+        return rows.toDF(*(name.lower() for name in rows.columns)).withColumns(typed)
 
     def read_system_columns(self, dates: Iterable[date] | None = None) -> DataFrame:
         """Like :meth:`read` without the source columns, which saves merging the files' schemas."""
-        return self._scan(list(self._folders(dates)), StructType.fromDDL(self.system_schema))
+        if folders := list(self._folders(dates)):
+            return self._load(folders, schema=self.system_schema)
+        return no_rows(self.spark, StructType.fromDDL(self.system_schema))
 
     @contextmanager
     def lock(self) -> Iterator[None]:
@@ -80,7 +103,7 @@ class DatedTable(ABC):
         if not dates:
             return
         copy = self.location.fresh_child("_rewrite")
-        self._writer(self._balanced(rows), order).parquet(copy.path)
+        rows.write.parquet(copy.path)
         rewrite = {
             "copy": copy.name,
             "dates": [day.isoformat() for day in dates],
@@ -95,22 +118,21 @@ class DatedTable(ABC):
         reader = self.spark.read.schema(StructType.fromJson(rewrite["schema"]))
         rows = reader.parquet((self.location / rewrite["copy"]).escaped)
         dates = [date.fromisoformat(day) for day in rewrite["dates"]]
-        self._overwrite(rows, dates, rewrite["order"])
+        self._overwrite(self._gathered(rows), dates, rewrite["order"])
         self._note(rewrite=None)
 
     def _overwrite(self, rows: DataFrame, dates: Sequence[date], order: Sequence[str]) -> None:
-        names = {*map(self._folder_format.format, dates), *self._folders(dates)}
-        folders = [self.location / name for name in names]
-        files_before = [folder.glob("*.parquet") for folder in folders]
+        folders = {*map(self._folder_format.format, dates), *self._folders(dates)}
+        files_before = {folder: self._data_file(folder) for folder in folders}
         writer = self._writer(rows, order).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.location.path, mode="overwrite")
         # Spark passes over a date that gets no rows, which would leave its old rows standing.
-        for folder, files in zip(folders, files_before):
-            if folder.glob("*.parquet") == files:
+        for folder, file in files_before.items():
+            if self._data_file(folder) == file:
                 nothing = rows.drop(*self.partition_columns).limit(0)
-                nothing.write.parquet(folder.path, mode="overwrite")
+                nothing.write.parquet((self.location / folder).path, mode="overwrite")
 
-    def _balanced(self, rows: DataFrame) -> DataFrame:
+    def _gathered(self, rows: DataFrame) -> DataFrame:
         """Gather each date into few tasks; adaptive execution splits the large dates again."""
         return rows.hint("rebalance", *self.partition_columns)
 
@@ -129,28 +151,12 @@ class DatedTable(ABC):
                     folders[folder] = date(*map(int, match.groups()))
         return {folder: day for folder, day in folders.items() if wanted is None or day in wanted}
 
-    def _holds_data(self, folder: str) -> bool:
-        return any(
-            entry.name.endswith(".parquet") and entry.name[0] not in "_." and entry.size_bytes > 0
-            for entry in (self.location / folder).entries()
-        )
-
-    def _merged_schema(self, folders: Sequence[str]) -> StructType:
-        system = StructType.fromDDL(self.system_schema)
-        if not any(map(self._holds_data, folders)):
-            return system
-        # Only this look at the footers is lenient, to get past files of zero bytes. The scan
-        # itself skips those too, but fails on a file that is truly damaged.
-        found = self._load(folders, mergeSchema=True, ignoreCorruptFiles=True).schema
-        fields = [field for field in found if field.name not in self.partition_columns]
-        return StructType(fields + [system[name] for name in self.partition_columns])
-
-    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        if not folders:
-            return no_rows(self.spark, schema)
-        rows = self._load(folders, schema=schema)
-        names = [name.lower() for name in rows.columns]
-        return rows if names == rows.columns else rows.toDF(*names)
+    def _data_file(self, folder: str) -> str | None:
+        """The name of the first data file that a folder lists, if it has any."""
+        for entry in (self.location / folder).entries():
+            if entry.name.endswith(".parquet") and entry.name[0] not in "_." and entry.size_bytes:
+                return entry.name
+        return None
 
     def _load(self, folders: Sequence[str], **options) -> DataFrame:
         return self.spark.read.load(

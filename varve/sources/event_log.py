@@ -1,14 +1,26 @@
 """A table's event log: every ingested record, in one folder per event day."""
 
 import secrets
-from collections.abc import Iterable
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from varve.functions.events import CHANGE_ORDER, DAY_COLUMNS, EVENT_ID, LOG_SCHEMA, event_date
+from varve.functions.events import (
+    CHANGE_ORDER,
+    DAY_COLUMNS,
+    EVENT_ID,
+    FILENAME,
+    LOG_SCHEMA,
+    event_date,
+)
+from varve.operators import skew
 from varve.sources.dated_table import DatedTable
 
+# What a record's identity takes in a hash table, apart from its file name.
+_FIXED_BYTES_PER_ID = 200
+
 
 class UnfinishedIngestError(RuntimeError):
     """An append to a log was cut short and no ingest has completed it yet."""
@@ -27,9 +39,12 @@ class EventLog(DatedTable):
         """An event lies in the folder of its stamp's day, however late it arrived."""
         return event_date()
 
-    def append(self, events: DataFrame) -> None:
-        """Add events as new files, each in change order. They may bring new columns."""
-        writer = self._writer(self._balanced(events), CHANGE_ORDER)
+    def append(self, events: DataFrame, gathered: bool = False) -> None:
+        """Add events as new files, each in change order. They may bring new columns.
+
+        Unless the caller has ``gathered`` each day's events into few tasks, a shuffle does so.
+        """
+        writer = self._writer(events if gathered else self._gathered(events), CHANGE_ORDER)
         # Hadoop commits every task folder under _temporary/<attempt>. With the default attempt
         # of 0 that would include the leftovers of a killed append, and double their records.
         writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(30) + 1)
@@ -37,14 +52,34 @@ class EventLog(DatedTable):
         writer.parquet(self.location.path, mode="append")
         self._note(append=False)
 
-    def lacking(self, events: DataFrame, days: Iterable[date]) -> DataFrame:
+    def lacking(
+        self, events: DataFrame, days: Sequence[date], files: DataFrame | None = None
+    ) -> DataFrame:
         """Those of some days' events that the log does not hold yet.
 
-        Only the two identity columns of these days are read. They are made distinct before the
-        join, so a record that was logged very often weighs no more than any other.
+        The log's rows from the same files are counted first. Usually there are none, and the
+        events pass without a join. A few are broadcast. Many are made distinct and shuffled, so a
+        record that was logged very often weighs no more than any other.
+
+        Args:
+            files: The events' ``cdc_filename`` values, where they are known without the events.
         """
-        logged = self.read_system_columns(days).select(*EVENT_ID).distinct()
-        return events.join(logged, list(EVENT_ID), "left_anti").select(*events.columns)
+        if not self._folders(days):
+            return events
+        logged = self.read_system_columns(days).select(*EVENT_ID)
+        files = events.select(FILENAME).distinct() if files is None else files
+        seen = logged.groupBy(FILENAME).count().join(files, FILENAME, "left_semi")
+        id_bytes = F.octet_length(FILENAME) + _FIXED_BYTES_PER_ID
+        seen_bytes = seen.agg(F.sum(F.col("count") * id_bytes)).first()[0]
+        if not seen_bytes:
+            return events
+        if seen_bytes <= skew.MAX_BROADCAST_BYTES:
+            known = F.broadcast(logged.join(F.broadcast(seen), FILENAME, "left_semi"))
+            new = events.join(known, list(EVENT_ID), "left_anti")
+        else:
+            known = logged.distinct().hint("merge")
+            new = self._gathered(events.join(known, list(EVENT_ID), "left_anti"))
+        return new.select(*events.columns)
 
     def require_whole(self) -> None:
         """Refuse to go on if the log may hold half of an append. Call it under the lock."""

@@ -13,36 +13,50 @@ from varve.sources.storage import Location, OwnLocation
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_lasting_folders: list[OwnLocation] = []
 
-def scratch_folder(spark: SparkSession, label: str) -> OwnLocation:
-    """A new folder inside the shared folder that the session names."""
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if spark.sparkContext.master.partition("[")[0] != "local":
-            raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        shared = _single_machine_folder()
-    return Location(spark, shared).fresh_child(f"varve-{label}")
+
+@contextmanager
+def workspace(spark: SparkSession, label: str) -> Iterator[Location]:
+    """A new folder in the session's shared folder, for the length of a ``with`` block."""
+    folder = _shared_folder(spark).fresh_child(f"varve-{label}")
+    try:
+        yield folder
+    finally:
+        folder.remove()
+
+
+def scratch_folder(spark: SparkSession, label: str) -> Location:
+    """Like :func:`workspace`, for rows that a returned DataFrame will still read."""
+    folder = _shared_folder(spark).fresh_child(f"varve-{label}")
+    _lasting_folders.append(folder)
+    return folder
 
 
-def pin(rows: DataFrame, folder: Location | None = None) -> DataFrame:
-    """Compute rows once into a scratch table and continue from there.
+def release_scratch() -> None:
+    """Remove the folders that :func:`scratch_folder` made, once no result needs them any more."""
+    while _lasting_folders:
+        _lasting_folders.pop().remove()
+
+
+def pin(rows: DataFrame, scratch: Location | None = None) -> DataFrame:
+    """Compute rows once into a table, in a given workspace or a new scratch folder.
 
     This cuts the lineage, fixes the rows against later changes of their source, and gives the
     planner their true size.
     """
-    folder = folder or scratch_folder(rows.sparkSession, "pinned")
+    folder = (scratch or scratch_folder(rows.sparkSession, "pinned")).fresh_child("rows")
     rows.write.parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.escaped)
 
 
-@contextmanager
-def pinned(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like :func:`pin`, but the scratch table lasts only as long as the ``with`` block."""
-    folder = scratch_folder(rows.sparkSession, "pinned")
-    try:
-        yield pin(rows, folder)
-    finally:
-        folder.remove()
+def _shared_folder(spark: SparkSession) -> Location:
+    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not shared:
+        if spark.sparkContext.master.partition("[")[0] != "local":
+            raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        shared = _single_machine_folder()
+    return Location(spark, shared)
 
 
 @cache

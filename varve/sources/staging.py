@@ -1,23 +1,33 @@
 """The staging zone: CSV files that a replication tool drops into one folder per table."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from os import PathLike
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from varve.functions.file_names import has_valid_form
 from varve.functions.lake_paths import below, folder_of, within
-from varve.operators.pieces import headers_from_lines, pieces_from_lines
+from varve.operators.pieces import cut_into_pieces, find_cuts
+from varve.sources.scratch import pin
 from varve.sources.storage import Location
 
-WHOLE_FILE_BYTES = 64 * 1024 * 1024
+WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
+class SplitFiles(NamedTuple):
+    """Large files as self-contained ``pieces``, and their ``headers`` without reading those."""
+
+    pieces: DataFrame
+    headers: DataFrame
+
+
 class StagingZone:
     """Lists and reads staged files. Ingesting never moves or deletes one.
 
@@ -44,8 +54,8 @@ class StagingZone:
     def listing(self, under: str = "") -> DataFrame:
         """``file_path``, ``size_bytes`` and ``modified_ms`` of the files below a folder.
 
-        No content is read. Spark lists no file of zero bytes, so such a file waits until it has
-        some.
+        No content is read. A file of zero bytes is not listed until it has some, and neither is
+        a file or folder whose name starts with a dot or an underscore.
         """
         return self._listed(self._scan(under))
 
@@ -63,29 +73,42 @@ class StagingZone:
             reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
         return self._listed(reader.load((self.root / under).escaped))
 
-    def whole_texts(self, table_path: str, from_ms: int, to_ms: int) -> DataFrame:
-        """The text of a table's small files that were written in a span of time.
+    def is_large(self, size_bytes: Column) -> Column:
+        """Whether a file of this size is read by :meth:`split` and not by :meth:`whole_texts`."""
+        return size_bytes > self.whole_file_bytes
 
-        Spark tests size and time before it opens a file, so those that earlier runs consumed cost
-        nothing but their listing.
+    def whole_texts(self, under: str, written_ms: tuple[int, int] | None = None) -> DataFrame:
+        """``file_path``, ``first_record_no`` and ``file_text`` of the small files below a folder.
+
+        Name, size and the span of ``written_ms`` are tested on the listing, so no task opens a
+        stray file or one that a much earlier run consumed.
         """
-        span = (F.timestamp_millis(F.lit(from_ms)), F.timestamp_millis(F.lit(to_ms)))
-        files = self._scan(table_path).where(
-            F.col("modificationTime").between(*span) & (F.col("length") <= self.whole_file_bytes)
-        )
+        is_wanted = has_valid_form(F.col("_metadata.file_name"))
+        is_wanted &= ~self.is_large(F.col("_metadata.file_size"))
+        if written_ms:
+            is_wanted &= F.unix_millis("_metadata.file_modification_time").between(*written_ms)
+        files = self._scan(under).where(is_wanted)
         return files.select(
             self._recorded(F.col("path")).alias("file_path"),
             F.lit(0).cast("long").alias("first_record_no"),
             F.col("content").cast("string").alias("file_text"),
         )
 
-    def split_texts(self, table_path: str, file_names: list[str]) -> DataFrame:
-        """Like :meth:`whole_texts` for some large files, each cut into self-contained pieces."""
-        return pieces_from_lines(self._lines(table_path, file_names))
-
-    def header_texts(self, table_path: str, file_names: list[str]) -> DataFrame:
-        """Like :meth:`split_texts`, but only the header of each file."""
-        return headers_from_lines(self._lines(table_path, file_names))
+    def split(self, file_paths: Sequence[str], scratch: Location | None = None) -> SplitFiles:
+        """Cut some large files into pieces, which have the columns of :meth:`whole_texts`."""
+        paths = [self.root / path.removeprefix(f"{self.recorded_as}/") for path in file_paths]
+        lines = self.spark.read.text([path.escaped for path in paths], lineSep="\n").select(
+            "_metadata.file_path",
+            F.col("_metadata.file_block_start").alias("block"),
+            F.col("value").cast("binary").alias("line"),
+        )
+        cuts = pin(find_cuts(lines), scratch)
+        # This scan gives paths as URIs, in which a plus stands for itself.
+        path = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
+        return SplitFiles(
+            pieces=cut_into_pieces(lines, cuts).withColumn("file_path", self._recorded(path)),
+            headers=cuts.select(F.col("header").cast("string").alias("file_text")),
+        )
 
     def restore(self, archive: DataFrame) -> None:
         """Put archived files, given as ``file_path`` and ``file_text``, back into the zone.
@@ -114,23 +137,14 @@ class StagingZone:
         relative = below(self.recorded_as, F.col("file_path"))
         outside = F.concat(F.lit("not a path inside the staging zone: "), "file_path")
         checked = F.when(~relative.rlike(r"(^|/)\.\.(/|\z)"), relative)
-        files = archive.select(F.coalesce(checked, F.raise_error(outside)).alias("path"), "file_text")
+        target = F.coalesce(checked, F.raise_error(outside))
+        files = archive.select(target.alias("path"), "file_text")
         files.mapInArrow(write_files, "path string").write.save(format="noop", mode="append")
 
     def _scan(self, under: str) -> DataFrame:
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         return reader.load((self.root / under).escaped)
 
-    def _lines(self, table_path: str, file_names: list[str]) -> DataFrame:
-        paths = [(self.root / table_path / name).escaped for name in file_names]
-        folder = f"{self.recorded_as}/{table_path}"
-        return self.spark.read.text(paths, lineSep="\n").select(
-            within(folder, F.col("_metadata.file_name")).alias("file_path"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("line_id"),
-            F.col("value").alias("line"),
-        )
-
     def _listed(self, files: DataFrame) -> DataFrame:
         return files.select(
             self._recorded(F.col("path")).alias("file_path"),
