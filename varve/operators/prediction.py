@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from varve.functions.events import OP, event_date, is_live, is_sequenced
 from varve.operators.newest import last_where
-from varve.sources.scratch import pinned
+from varve.sources.scratch import pin, workspace
 
 _MEASURES = ("idle_days", "age_days", "active_days")
 _RECENT_DAYS = 7
@@ -81,7 +81,8 @@ def _fit(examples: DataFrame) -> PipelineModel:
         VectorAssembler(inputCols=[*(f"log_{n}" for n in _MEASURES), "slot"], outputCol="features"),
         LogisticRegression(weightCol="count", regParam=1e-3, standardization=False, maxIter=30),
     ]
-    with pinned(cases.unionByName(prior)) as training:
+    with workspace(examples.sparkSession, "training") as scratch:
+        training = pin(cases.unionByName(prior), scratch)
         labelled = training.withColumn("label", F.col("did_change").cast("double"))
         return Pipeline(stages=stages).fit(_with_features(labelled))
 

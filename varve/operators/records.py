@@ -28,7 +28,8 @@ def gathered_by_day(texts: DataFrame) -> DataFrame:
     shuffled. Other files are spread evenly, and adaptive execution splits a day that is too large.
     """
     own_place = F.when(F.col("size_bytes") > _TINY_FILE_BYTES, F.col("file_path"))
-    return texts.hint("rebalance", F.col("stamp_time").cast("date"), own_place)
+    place = F.xxhash64(F.col("stamp_time").cast("date"), own_place)
+    return texts.withColumn("place", place).hint("rebalance", "place").drop("place")
 
 
 def header_columns(texts: DataFrame) -> list[str]:

@@ -1,13 +1,11 @@
 """Following changes of key. An update that renumbers a row leaves the old key alive."""
 
-from contextlib import ExitStack
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varve.operators.newest import last_events
 from varve.operators.skew import HotKeys, salted_join
-from varve.sources.scratch import pin, pinned
+from varve.sources.scratch import pin, workspace
 
 
 def final_keys(log: DataFrame, key: str, former_key: str) -> DataFrame:
@@ -24,11 +22,11 @@ def final_keys(log: DataFrame, key: str, former_key: str) -> DataFrame:
         F.lit(1).cast("long").alias("hops"),
         F.lit(True).alias("is_open"),
     )
-    with ExitStack() as passes:
-        walks = passes.enter_context(pinned(links))
+    with workspace(log.sparkSession, "walks") as scratch:
+        walks = pin(links, scratch)
         open_before, still_open = None, walks.count()
         while still_open not in (0, open_before):
-            walks = passes.enter_context(pinned(_doubled(walks)))
+            walks = pin(_doubled(walks), scratch)
             open_before, still_open = still_open, walks.where("is_open").count()
 
         has_ended = ~F.col("is_open")
