@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+
 
 def is_integer(text: Column) -> Column:
     """Whether a whole text is ASCII digits after an optional minus."""
@@ -23,7 +25,13 @@ def to_decimal(text: Column, precision: int, scale: int = 0) -> Column:
 
 def to_date(text: Column) -> Column:
     """A real date written ``yyyy-MM-dd``, from the year 1 on."""
-    return F.when(text.rlike(r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))
+    return F.when(text.rlike(rf"^{_DATE}\z"), text.try_cast("date"))
+
+
+def to_timestamp(text: Column) -> Column:
+    """A real time written ``yyyy-MM-dd HH:mm:ss`` with up to six decimals, without a zone."""
+    fits = text.rlike(rf"^{_DATE} (?:[01][0-9]|2[0-3])(?::[0-5][0-9]){{2}}(?:\.[0-9]{{1,6}})?\z")
+    return F.when(fits, text.try_cast("timestamp_ntz"))
 
 
 def date_from_parts(year: Column, month: Column, day: Column) -> Column:

@@ -17,6 +17,10 @@ _QUOTED = r'"(?:(?>[^"]+)|"")*+"'
 _LINE = rf'(?:(?>[^"\r\n]+)|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
 _FIELD_AND_COMMA = rf"((?:{_QUOTED})?+(?>[^,]*)),"
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+_UNQUOTED = """
+    CASE WHEN startswith({field}, '"') AND endswith({field}, '"')
+        THEN nullif(replace(substr({field}, 2, length({field}) - 2), '""', '"'), '')
+    WHEN {field} != '' THEN {field} END"""
 
 
 def csv_lines(text: Column) -> Column:
@@ -31,14 +35,13 @@ def record_count(text: Column) -> Column:
 
 def header_names(text: Column) -> Column:
     """The lower-cased names of a text's header; null if it has no line at all."""
-    header = F.regexp_substr(text, F.lit(_LINE))
-    return csv_fields(F.lower(F.ltrim(header, F.lit(_BYTE_ORDER_MARK))))
+    header = F.ltrim(F.regexp_substr(text, F.lit(_LINE)), F.lit(_BYTE_ORDER_MARK))
+    return F.transform(_split_outside_quotes(F.lower(header)), lambda n: F.btrim(n, F.lit('"')))
 
 
 def csv_fields(line: Column) -> Column:
-    """The unquoted fields of one record. Most records hold no quote and take a plain split."""
-    raw = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    return F.when(line.contains('"'), F.transform(raw, _unquoted)).otherwise(F.split(line, ","))
+    """The fields of one record, still in their quotes. Most records have none and split plainly."""
+    return F.when(line.contains('"'), _split_outside_quotes(line)).otherwise(F.split(line, ","))
 
 
 def slot_of(header: Column, name: Column) -> Column:
@@ -46,12 +49,14 @@ def slot_of(header: Column, name: Column) -> Column:
     return F.array_position(header, name).cast("int") - 1
 
 
-def field_at(fields: Column, slot: Column) -> Column:
-    """The field in a slot; null if it is empty or the record has no such slot."""
-    return F.nullif(F.get(fields, slot), F.lit(""))
+def field_at(fields: str, slot: str) -> Column:
+    """The value in a slot of :func:`csv_fields`; null if it is empty or there is no such slot.
 
+    Both arguments are SQL. A table needs this for each of its columns, which may be hundreds, and
+    one parsed expression is built far faster than a dozen ``Column`` objects.
+    """
+    return F.expr(_UNQUOTED.format(field=f"get({fields}, {slot})"))
 
-def _unquoted(field: Column) -> Column:
-    inner = F.substring(field, 2, F.length(field) - 2)
-    is_quoted = field.startswith('"') & field.endswith('"')
-    return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+def _split_outside_quotes(line: Column) -> Column:
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)

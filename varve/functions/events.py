@@ -58,7 +58,8 @@ def is_sequenced() -> Column:
 
 def padded_position(position: Column) -> Column:
     """A record's position as it is written in a sequence, where text order is number order."""
-    return F.lpad(position.cast("string"), POSITION_DIGITS, "0")
+    padded = F.concat(F.lit("0" * POSITION_DIGITS), position.cast("string"))
+    return F.right(padded, F.lit(POSITION_DIGITS))
 
 
 def event_time(last_modified: str = LAST_MODIFIED) -> Column:
@@ -107,5 +108,7 @@ def differing_columns(old: str, new: str, columns: Sequence[str]) -> Column:
 
 
 def sorted_texts(texts: Sequence[Column]) -> Column:
-    """An array of the texts that are not null, in code point order."""
-    return F.sort_array(F.array_compact(F.array(*texts).cast("array<string>")))
+    """An array of the texts that are neither null nor empty, in code point order."""
+    # Unlike array_compact, these functions stay within generated code.
+    filled = F.array(*(F.ifnull(text, F.lit("")) for text in texts)).cast("array<string>")
+    return F.sort_array(F.array_remove(filled, ""))

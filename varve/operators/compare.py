@@ -28,6 +28,9 @@ from varve.operators.snapshots import fold_daily, last_events_on, latest_reload_
 
 KEPT, UPDATED, DELETED, INSERTED, IGNORED = "kept", "updated", "deleted", "inserted", "ignored"
 
+# This many hexadecimal digits fit a signed 64-bit integer.
+_DIGEST_DIGITS = 15
+
 
 def differences(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that were added, removed or changed from one snapshot to another."""
@@ -48,6 +51,25 @@ def differences(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFram
     ).dropna(subset="change_kind")
 
 
+def checksums(rows: DataFrame, keys: Sequence[str], buckets: int = 256) -> DataFrame:
+    """A row count and a checksum of the source values for each bucket of keys.
+
+    Only MD5 and sums are used, so the source database can compute the same numbers. Comparing
+    them shows which buckets differ without moving a row. A value is digested as its length, a
+    colon and its text, and a null as a dash, with the columns in the order of their names.
+    """
+
+    def digest(columns: Sequence[str]) -> Column:
+        values = (F.concat(F.length(name).cast("string"), F.lit(":"), name) for name in columns)
+        text = F.concat(*(F.ifnull(value, F.lit("-")) for value in values))
+        return F.conv(F.substring(F.md5(text), 1, _DIGEST_DIGITS), 16, 10).cast("long")
+
+    total = F.sum(digest(sorted(source_columns(rows))).cast("decimal(28,0)"))
+    return rows.groupBy((digest(sorted(keys)) % buckets).alias("bucket")).agg(
+        F.count("*").alias("row_count"), (total % 16**_DIGEST_DIGITS).cast("long").alias("checksum")
+    )
+
+
 def merge_actions(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """What merging changes into a current-state table does to each key, as ``merge_action``.
 

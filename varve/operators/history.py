@@ -22,7 +22,7 @@ from varve.functions.events import (
     source_columns,
 )
 from varve.operators.frames import fill_calendar
-from varve.operators.newest import distinct_events, last_events, last_where
+from varve.operators.newest import distinct_events, last_events, last_where, sequenced
 from varve.operators.skew import HotKeys
 from varve.operators.timeline import Next, Previous, SumBefore, along_keys
 
@@ -30,7 +30,7 @@ from varve.operators.timeline import Next, Previous, SumBefore, along_keys
 def version_history(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per live event, numbered within its key and valid until the key's next event."""
     columns = source_columns(log)
-    events = distinct_events(log, [*columns, OP, LAST_MODIFIED])
+    events = sequenced(log, [*columns, OP, LAST_MODIFIED])
     looks = {"valid_to": Next(event_time()), "version_no": SumBefore(is_live().cast("long"))}
     versions = along_keys(events, HotKeys.find(log, keys), looks).where(is_live())
     return versions.select(
@@ -46,7 +46,7 @@ def version_history(log: DataFrame, keys: Sequence[str]) -> DataFrame:
 def column_changes(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The old and new value of each column that differs between two live events in a row."""
     columns = source_columns(log, but=keys)
-    events = distinct_events(log, [*keys, *columns, OP, LAST_MODIFIED])
+    events = sequenced(log, [*keys, *columns, OP, LAST_MODIFIED])
     looks = {"_cdc_old": Previous(F.struct(OP, *columns))}
     updates = along_keys(events, HotKeys.find(log, keys), looks)
     updates = updates.where(is_live() & is_live(f"_cdc_old.{OP}"))

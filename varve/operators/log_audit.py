@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varve.functions.events import (
+    CHANGE_ORDER,
     DELETE,
     EVENT_ID,
     FILENAME,
@@ -22,14 +23,18 @@ from varve.functions.events import (
     padded_position,
 )
 from varve.operators.frames import Logs, stack_logs
-from varve.operators.newest import distinct_events, last_sequences
+from varve.operators.newest import last_sequences, sequenced
 from varve.operators.skew import HotKeys, salted_join
+from varve.operators.snapshots import fold
 from varve.operators.timeline import Previous, along_keys
+from varve.sources.scratch import pin
+
+_LEADING_ZEROS = "(?<![0-9])0+(?=[0-9])"
 
 
 def implausible_ops(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The events that make no sense after their predecessor, such as an update of no row."""
-    events = distinct_events(log, [*keys, OP])
+    events = sequenced(log, [*keys, OP])
     looks = {"_cdc_old": Previous(F.struct(OP, SEQUENCE))}
     exists = is_live(f"_cdc_old.{OP}")
     finding = (
@@ -65,6 +70,25 @@ def rows_at_newest_sequences(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.select(*keys, OP, *EVENT_ID, F.isnull("_cdc_own").alias("is_stale"))
 
 
+def key_variants(log: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The live keys that differ from another only in case, outer spaces or leading zeros.
+
+    A source that takes them for one key has one row where the snapshots have ``variant_count``.
+    Its row is most likely the one with ``is_newest``.
+    """
+    plain = (F.regexp_replace(F.upper(F.trim(name)), _LEADING_ZEROS, "") for name in keys)
+    rows = pin(fold(log, keys).select(*keys, *CHANGE_ORDER, F.array(*plain).alias("plain_key")))
+    place = F.struct(*CHANGE_ORDER)
+    groups = (
+        rows.groupBy("plain_key")
+        .agg(F.count("*").alias("variant_count"), F.max(place).alias("_cdc_newest"))
+        .where(F.col("variant_count") > 1)
+    )
+    variants = salted_join(rows, groups, ["plain_key"], "inner", HotKeys.find(rows, ["plain_key"]))
+    is_newest = (place == F.col("_cdc_newest")).alias("is_newest")
+    return variants.select(*keys, "plain_key", "variant_count", is_newest)
+
+
 def logged_files(logs: Logs) -> DataFrame:
     """One row per file in each log, showing whether it was logged twice or with holes."""
     per_record = (
@@ -91,7 +115,7 @@ def rows_per_file(logs: Logs) -> DataFrame:
 
 
 def storage_by_day(logs: Logs) -> DataFrame:
-    """Each log day's ``rows``, the ``source_files`` they came from and the ``data_files`` they fill."""
+    """Each log day's ``rows``, their ``source_files`` and the ``data_files`` that they fill."""
     rows = stack_logs(
         logs,
         lambda log: log.select(

@@ -12,11 +12,10 @@ from varve.functions.events import (
     SEQUENCE,
     STAMP_LENGTH,
     is_live,
-    is_sequenced,
     source_columns,
 )
 from varve.operators.frames import union_by_name
-from varve.operators.newest import distinct_events, last_events
+from varve.operators.newest import last_events, sequenced
 from varve.operators.skew import HotKeys, salted_join
 from varve.operators.snapshots import fold
 from varve.operators.timeline import Previous, along_keys
@@ -62,13 +61,13 @@ def with_parent_as_of(
     parent key, along which the last parent event is carried forward, so no child is ever paired
     with all versions of its parent.
     """
-    children = distinct_events(child_log.where(is_live()), [*parent_keys, *child_columns])
+    children = sequenced(child_log.where(is_live()), [*parent_keys, *child_columns])
     # A tilde sorts after every digit, which puts a child after all parent events of its stamp.
-    after_stamp = F.overlay(SEQUENCE, F.lit("~"), STAMP_LENGTH + 1)
+    after_stamp = F.overlay(SEQUENCE, F.lit("~"), STAMP_LENGTH + 1, 0)
     children = children.withColumns({_PLACE: after_stamp, _IS_CHILD: F.lit(True)})
 
-    parent_log = parent_log.where(is_sequenced()).dropna(subset=list(parent_keys))
-    parents = distinct_events(parent_log, [*parent_keys, *parent_columns, OP]).select(
+    parent_log = parent_log.dropna(subset=list(parent_keys))
+    parents = sequenced(parent_log, [*parent_keys, *parent_columns, OP]).select(
         *parent_keys,
         FILENAME,
         F.col(SEQUENCE).alias(_PLACE),

@@ -6,8 +6,8 @@ row per chunk settles which case holds. A second pass hands the lines before eac
 record back to the chunk in which they began. This is the two-pass method of Ge et al.,
 "Speculative Distributed CSV Data Parsing for Big Data Analytics", SIGMOD 2019.
 
-Both passes take the same ``lines``: ``file_path``, ``block`` (ordered within the file) and the
-bytes of each ``line``, with the lines of a block adjacent and in order, as a text scan gives them.
+Both passes must read the same stored :func:`chunks_of`. Scanning the file twice would not do, as
+Spark cuts its input by the number of cores, which changes when executors come and go.
 """
 
 from collections.abc import Iterator
@@ -23,31 +23,68 @@ from varve.functions.csv_text import record_count
 from varve.operators.skew import broadcast_if_small
 
 _CHUNK = ["file_path", "block", "chunk_no"]
-_CASE = "struct<starts bigint, head_bytes bigint>"
 _CHUNK_SCHEMA = (
-    "file_path string, block bigint, chunk_no bigint, text binary, first_line binary, "
-    f"quotes bigint, if_outside {_CASE}, if_inside {_CASE}"
+    "file_path string, block long, chunk_no long, text binary, first_line binary, quotes long, "
+    "starts array<long>, head_bytes array<long>"
 )
 _FIXED_BYTES_PER_CUT = 100
 
 
-def find_cuts(lines: DataFrame) -> DataFrame:
+def chunks_of(lines: DataFrame) -> DataFrame:
+    """One row per Arrow batch of a block's lines, which saves sorting and shuffling each line.
+
+    ``starts`` tells how many records start in a chunk and ``head_bytes`` what precedes the first.
+    Each has two entries: for an even and for an odd number of quotes before the chunk.
+
+    Args:
+        lines: ``file_path``, ``block`` (ordered within the file) and the bytes of each ``line``,
+            with the lines of a block adjacent and in order, as a text scan gives them.
+    """
+
+    def sum_up(texts: pa.Array) -> dict:
+        quotes = pc.count_substring(texts, '"').to_numpy()
+        parity = (quotes.cumsum() - quotes) % 2
+        is_filled = ~np.asarray(pc.is_in(texts, pa.array([b"", b"\r"], texts.type)))
+        cases = [is_filled & (parity == parity_before) for parity_before in (0, 1)]
+        sizes = pc.binary_length(texts).to_numpy() + 1
+        as_list = pa.ListArray.from_arrays([0, len(texts)], texts)
+        return {
+            "text": pc.binary_join(as_list, pa.scalar(b"\n", texts.type))[0].as_py() + b"\n",
+            "first_line": texts[is_filled.argmax()].as_py() if is_filled.any() else b"",
+            "quotes": quotes.sum(),
+            "starts": [is_start.sum() for is_start in cases],
+            "head_bytes": [sizes[is_start.cumsum() == 0].sum() for is_start in cases],
+        }
+
+    def chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = count()
+        for batch in batches:
+            paths, blocks, texts = batch.columns
+            is_last = pc.or_(*(pc.not_equal(names[:-1], names[1:]) for names in (paths, blocks)))
+            for start, end in pairwise([0, *(np.flatnonzero(is_last) + 1), len(batch)]):
+                place = dict(zip(_CHUNK, (paths[start], blocks[start], next(numbers))))
+                yield pa.RecordBatch.from_pylist([place | sum_up(texts[start:end])])
+
+    chunks = lines.select("file_path", "block", "line").mapInArrow(chunk, _CHUNK_SCHEMA)
+    return chunks.withColumn("first_line", F.nullif("first_line", F.lit(b"")))
+
+
+def find_cuts(chunks: DataFrame) -> DataFrame:
     """For each chunk: where its first record starts, the records before it, and the header."""
     in_file = Window.partitionBy("file_path").orderBy("block", "chunk_no")
     earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
     whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    is_inside = F.sum("quotes").over(earlier) % 2 == 1
+    parity = (F.zeroifnull(F.sum("quotes").over(earlier)) % 2).cast("int")
     header = F.first("first_line", ignorenulls=True).over(whole_file)
-    settled = _chunks(lines).select(
+    settled = chunks.select(
         *_CHUNK,
-        F.when(is_inside, F.col("if_inside")).otherwise(F.col("if_outside")).alias("true_case"),
+        *(F.get(name, parity).alias(name) for name in ("starts", "head_bytes")),
         _checked(header, F.sum("quotes").over(whole_file) % 2 == 0).alias("header"),
     )
-    starts_before = F.zeroifnull(F.sum("true_case.starts").over(earlier))
-    return settled.select(*_CHUNK, "header", "true_case.*", starts_before.alias("starts_before"))
+    return settled.withColumn("starts_before", F.zeroifnull(F.sum("starts").over(earlier)))
 
 
-def cut_into_pieces(lines: DataFrame, cuts: DataFrame) -> DataFrame:
+def cut_into_pieces(chunks: DataFrame, cuts: DataFrame) -> DataFrame:
     """Small CSV texts that each begin with their file's header, given stored :func:`find_cuts`.
 
     Returns ``file_path``, ``first_record_no`` and ``file_text``. A file whose quotes do not pair
@@ -62,7 +99,8 @@ def cut_into_pieces(lines: DataFrame, cuts: DataFrame) -> DataFrame:
     body = F.struct(
         (before + F.col("starts")).alias("piece"), F.substr("text", head_bytes + 1).alias("part")
     )
-    parts = _chunks(lines).join(cuts, _CHUNK).select("*", F.inline(F.array(head, body)))
+    placed = chunks.select(*_CHUNK, "text").join(cuts, _CHUNK)
+    parts = placed.select("*", F.inline(F.array(head, body)))
 
     in_order = F.sort_array(F.collect_list(F.struct("block", "chunk_no", "part")))
     pieces = parts.where(F.col("piece") > 0).groupBy("file_path", "piece")
@@ -78,47 +116,10 @@ def cut_into_pieces(lines: DataFrame, cuts: DataFrame) -> DataFrame:
     )
     text = F.col("file_text")
     is_sound = record_count(text) == F.col("piece") - 1 - F.col("first_record_no")
-    return pieces.select("file_path", "first_record_no", _checked(text, is_sound).alias("file_text"))
+    pieces = pieces.withColumn("file_text", _checked(text, is_sound))
+    return pieces.select("file_path", "first_record_no", "file_text")
 
 
 def _checked(value: Column, is_sound: Column) -> Column:
     failure = F.raise_error(F.concat(F.lit("unpaired quotes in "), "file_path"))
     return F.when(is_sound, value).otherwise(failure)
-
-
-def _chunks(lines: DataFrame) -> DataFrame:
-    """One row per Arrow batch of a block's lines, which saves sorting and shuffling each line.
-
-    ``if_outside`` and ``if_inside`` tell, for a chunk that begins outside or inside quotes, how
-    many records start in it and how many bytes precede the first.
-    """
-
-    def sum_up(texts: pa.Array) -> dict:
-        quotes = pc.count_substring(texts, '"').to_numpy()
-        is_flipped = (quotes.cumsum() - quotes) % 2 == 1
-        is_filled = ~np.asarray(pc.is_in(texts, pa.array([b"", b"\r"], texts.type)))
-        sizes = pc.binary_length(texts).to_numpy() + 1
-
-        def case(starts: np.ndarray) -> dict:
-            return {"starts": starts.sum(), "head_bytes": sizes[starts.cumsum() == 0].sum()}
-
-        as_list = pa.ListArray.from_arrays([0, len(texts)], texts)
-        return {
-            "text": pc.binary_join(as_list, pa.scalar(b"\n", texts.type))[0].as_py() + b"\n",
-            "first_line": texts[is_filled.argmax()].as_py() if is_filled.any() else b"",
-            "quotes": quotes.sum(),
-            "if_outside": case(is_filled & ~is_flipped),
-            "if_inside": case(is_filled & is_flipped),
-        }
-
-    def chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = count()
-        for batch in batches:
-            paths, blocks, texts = batch.columns
-            is_last = pc.or_(*(pc.not_equal(names[:-1], names[1:]) for names in (paths, blocks)))
-            for start, end in pairwise([0, *(np.flatnonzero(is_last) + 1), len(batch)]):
-                place = dict(zip(_CHUNK, (paths[start], blocks[start], next(numbers))))
-                yield pa.RecordBatch.from_pylist([place | sum_up(texts[start:end])])
-
-    chunks = lines.select("file_path", "block", "line").mapInArrow(chunk, _CHUNK_SCHEMA)
-    return chunks.withColumn("first_line", F.nullif("first_line", F.lit(b"")))

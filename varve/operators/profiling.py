@@ -6,13 +6,15 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from varve.functions.conversions import is_integer
+from varve.functions.conversions import is_integer, to_date, to_timestamp
 from varve.functions.events import INSERT, LOAD, OP, is_live, source_columns
 from varve.operators.frames import Logs, listed, stack_logs
 from varve.operators.newest import distinct_rows
 
 Conversions = Mapping[str, Callable[[Column], Column]]
 
+_PLAIN_NUMBER = r"^-?(?:0|[1-9][0-9]{0,17})(?:\.[0-9]{1,18})?\z"
+
 
 def profile_columns(logs: Logs) -> DataFrame:
     """Counts, the greatest length and the commonest value of each source column's live rows.
@@ -78,6 +80,46 @@ def candidate_keys(log: DataFrame, max_columns: int = 3) -> DataFrame:
     )
 
 
+def suggest_types(logs: Logs, fitting_share: float = 0.95) -> DataFrame:
+    """For each source column with values, the narrowest type that nearly all its live values fit.
+
+    Digits with leading zeros are taken for codes and not for numbers. Each value is classified in
+    the task that reads it, so only a few counts per column are shuffled.
+    """
+    cells = stack_logs(
+        logs,
+        lambda log: log.where(is_live()).unpivot([], source_columns(log), "column_name", "value"),
+    )
+    cells = cells.dropna(subset="value").withColumn("value", F.trim("value"))
+    value = F.col("value")
+    is_number = value.rlike(_PLAIN_NUMBER)
+    scale = F.when(is_number, F.length(F.split_part(value, F.lit("."), F.lit(2))))
+    counts = cells.groupBy("table_path", "column_name").agg(
+        F.count("*").alias("filled_rows"),
+        F.count_if(scale == 0).alias("integers"),
+        F.count(scale).alias("numbers"),
+        F.max(scale).alias("scale"),
+        F.count(to_date(value)).alias("dates"),
+        F.count(to_timestamp(value)).alias("times"),
+    )
+    decimal = F.format_string("decimal(38,%d)", "scale")
+    types = {"integers": "bigint", "numbers": decimal, "dates": "date", "times": "timestamp_ntz"}
+    fits = (
+        F.when(
+            F.col(count) >= fitting_share * F.col("filled_rows"),
+            F.struct(F.lit(name).alias("name"), F.col(count).alias("rows")),
+        )
+        for count, name in (types | {"filled_rows": "string"}).items()
+    )
+    return counts.withColumn("best", F.coalesce(*fits)).select(
+        "table_path",
+        "column_name",
+        F.col("best.name").alias("suggested_type"),
+        "filled_rows",
+        (F.col("filled_rows") - F.col("best.rows")).alias("misfit_rows"),
+    )
+
+
 def with_types(rows: DataFrame, conversions: Conversions) -> DataFrame:
     """Convert text columns after trimming spaces.
 

@@ -1,6 +1,8 @@
 """From the text of staged files to the rows of an event log."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,19 +19,30 @@ from varve.functions.events import (
     stored_name,
 )
 from varve.functions.file_names import FULL_LOAD, stamp_text
+from varve.operators.skew import shuffle_partitions
 
-_TINY_FILE_BYTES = 1024 * 1024
+# How much text one task turns into Parquet, and how much it could parse in the time that it takes
+# to start one more file.
+_LEAST_TASK_BYTES = 512 * 1024
+_MOST_TASK_BYTES = 128 * 1024 * 1024
+_BYTES_PER_NEW_FILE = 64 * 1024
 
 
-def gathered_by_day(texts: DataFrame) -> DataFrame:
-    """Bring each day's tiny files into few tasks, so that they end up in few Parquet files.
+def gathered_by_day(texts: DataFrame, bytes_by_day: Mapping[date, int]) -> DataFrame:
+    """Deal texts to tasks of equal size so that each day ends up in few Parquet files.
 
-    A text is several times smaller than the log rows made from it, so it is the texts that are
-    shuffled. Other files are spread evenly, and adaptive execution splits a day that is too large.
+    The days are laid end to end by their size and that line is cut evenly: small days share a
+    task, and a large one is spread over many. A text is several times smaller than the log rows
+    made from it, so it is the texts that are shuffled.
     """
-    own_place = F.when(F.col("size_bytes") > _TINY_FILE_BYTES, F.col("file_path"))
-    place = F.xxhash64(F.col("stamp_time").cast("date"), own_place)
-    return texts.withColumn("place", place).hint("rebalance", "place").drop("place")
+    sizes = {day: size + _BYTES_PER_NEW_FILE for day, size in sorted(bytes_by_day.items())}
+    *starts, total = accumulate(sizes.values(), initial=0)
+    busy_tasks = min(shuffle_partitions(texts), total // _LEAST_TASK_BYTES)
+    tasks = max(busy_tasks, total // _MOST_TASK_BYTES + 1)
+    spans = (f"DATE'{day}', array({start}L, {sizes[day]}L)" for day, start in zip(sizes, starts))
+    span = F.expr(f"map({', '.join(spans)})[date(stamp_time)]")
+    place = span[0] + F.pmod(F.xxhash64("file_path"), span[1])
+    return texts.repartitionById(tasks, (place * (tasks / total)).cast("int"))
 
 
 def header_columns(texts: DataFrame) -> list[str]:
@@ -43,7 +56,8 @@ def to_events(texts: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One log row per record, with each field bound by its own file's header.
 
     A record's position comes from its place in the text and not from the task that read it, so
-    every run gives it the same sequence. Nothing is shuffled.
+    every run gives it the same sequence. Nothing is shuffled, and all that is done per record
+    runs in generated code.
 
     Args:
         texts: ``file_path``, ``file_kind``, ``stamp`` and ``stamp_time`` as in a manifest, with
@@ -53,7 +67,8 @@ def to_events(texts: DataFrame, columns: Sequence[str]) -> DataFrame:
     text = F.col("file_text")
     year, month, day = DAY_COLUMNS
     stamp_date = F.col("stamp_time").cast("date")
-    per_file = texts.withColumn("header", header_names(text)).withColumns(
+    # As the output of a generator, the header is parsed once and not again for every column.
+    per_file = texts.withColumn("header", F.explode(F.array(header_names(text)))).withColumns(
         {
             "slots": F.transform(F.lit([*columns, OP]), lambda n: slot_of(F.col("header"), n)),
             LAST_MODIFIED: stamp_text(F.col("stamp")),
@@ -65,8 +80,7 @@ def to_events(texts: DataFrame, columns: Sequence[str]) -> DataFrame:
     lines = per_file.select("*", F.posexplode(csv_lines(text)).alias("line_no", "line"))
     records = lines.where(F.col("line_no") > 0).withColumn("fields", csv_fields(F.col("line")))
 
-    fields, slots = F.col("fields"), F.col("slots")
-    *values, op_field = (field_at(fields, F.get(slots, n)) for n in range(len(columns) + 1))
+    *values, op_field = (field_at("fields", f"slots[{n}]") for n in range(len(columns) + 1))
     position = F.col("first_record_no") + F.col("line_no") - 1
     return records.select(
         *(value.alias(stored_name(name)) for name, value in zip(columns, values)),

@@ -26,7 +26,7 @@ def final_keys(log: DataFrame, key: str, former_key: str) -> DataFrame:
         walks = pin(links, scratch)
         open_before, still_open = None, walks.count()
         while still_open not in (0, open_before):
-            walks = pin(_doubled(walks), scratch)
+            walks = pin(_doubled(walks, still_open), scratch)
             open_before, still_open = still_open, walks.where("is_open").count()
 
         has_ended = ~F.col("is_open")
@@ -40,12 +40,12 @@ def final_keys(log: DataFrame, key: str, former_key: str) -> DataFrame:
         )
 
 
-def _doubled(walks: DataFrame) -> DataFrame:
+def _doubled(walks: DataFrame, still_open: int) -> DataFrame:
     open_walks = walks.where("is_open")
     onward = walks.select(
         F.col("old_key").alias("reached"), F.struct("reached", "hops", "is_open").alias("onward")
     )
-    hot = HotKeys.find(open_walks, ["reached"])
+    hot = HotKeys.find(open_walks, ["reached"], row_count=still_open)
     extended = salted_join(open_walks, onward, ["reached"], "left", hot).select(
         "old_key",
         F.coalesce("onward.reached", "reached").alias("reached"),

@@ -1,12 +1,12 @@
 """Small summaries of a log's keys that answer questions without reading the log again."""
 
 from collections.abc import Sequence
-from functools import reduce
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from varve.functions import bloom
 from varve.functions.events import event_date
 from varve.operators.frames import Logs, distinct_values, stack_logs
 
@@ -76,9 +76,8 @@ def heavy_keys(logs: Logs, key: str, share: float = 0.01) -> DataFrame:
 def key_index_by_day(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A Bloom filter of each day's keys, in 2 to 4 bytes per key.
 
-    A day's filter has ``2**scale`` words and is kept as one row per word, with all bits of a key
-    in the same word. It is thus built by an aggregation and probed by an equi-join, and no task
-    holds a whole filter, however large the day.
+    A day's filter has ``2**scale`` words and is kept as one row per word, so no task holds a whole
+    filter, however large the day.
     """
     hashes = log.dropna(subset=list(keys)).select(
         event_date().alias("event_date"), F.xxhash64(*keys).alias("hash")
@@ -88,8 +87,8 @@ def key_index_by_day(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     # The broadcast side has one row per calendar day.
     return (
         hashes.join(F.broadcast(scales), "event_date")
-        .groupBy("event_date", "scale", _word_no().alias("word_no"))
-        .agg(F.bit_or(_key_bits()).alias("bits"))
+        .groupBy("event_date", "scale", bloom.word_no("hash", "scale").alias("word_no"))
+        .agg(F.bit_or(bloom.key_bits("hash", _BITS_PER_KEY)).alias("bits"))
     )
 
 
@@ -105,10 +104,10 @@ def possible_days(index: DataFrame, probes: DataFrame) -> DataFrame:
         .distinct()
         .select(F.struct(*keys).alias("probe"), F.xxhash64(*keys).alias("hash"))
         .withColumn("scale", F.explode(scales.cast("array<int>")))
-        .withColumns({"word_no": _word_no(), "wanted": _key_bits()})
+        .withColumn("word_no", bloom.word_no("hash", "scale"))
     )
     hits = lookups.join(index, ["scale", "word_no"])
-    hits = hits.where(F.col("bits").bitwiseAND(F.col("wanted")) == F.col("wanted"))
+    hits = hits.where(bloom.may_hold("bits", bloom.key_bits("hash", _BITS_PER_KEY)))
     return hits.select("probe.*", "event_date")
 
 
@@ -116,12 +115,3 @@ def sample_by_key(log: DataFrame, keys: Sequence[str], fraction: float, seed: in
     """All rows of a fraction of the keys. A key's own text decides, so every table agrees."""
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 11) / float(2**53)
     return log.dropna(subset=list(keys)).where(draw < fraction)
-
-
-def _word_no() -> Column:
-    return F.pmod("hash", F.expr("shiftleft(1L, scale)"))
-
-
-def _key_bits() -> Column:
-    bits = (F.expr(f"shiftleft(1L, hash(hash, {n}) & 63)") for n in range(_BITS_PER_KEY))
-    return reduce(lambda left, right: left.bitwiseOR(right), bits)

@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 
 from varve.operators.frames import join_on_keys
 
-# A key is hot if it holds the rows of half an average shuffle partition or more, but never with
-# fewer rows than this. So there are at most twice as many hot keys as partitions.
-MIN_HOT_ROWS = 1_000
+# A key is hot if it holds the rows of half an average shuffle partition or more, so there are at
+# most twice as many hot keys as partitions. Fewer rows than this are no load for any task.
+MIN_HOT_ROWS = 25_000
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
+# Seeing this many of a key's rows tells its size to within about a tenth.
+_ROWS_TO_SEE = 250
+
 _MAX_SALTS = 2_048
 _SALT = "_cdc_salt"
 
@@ -29,12 +32,17 @@ class HotKeys:
     hashes: Sequence[int]
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """Count rows by key, reading only the key columns and shuffling only partial counts."""
-        most = 2 * shuffle_partitions(rows)
-        counts = rows.select(F.xxhash64(*keys).alias("hash")).rollup("hash").count()
-        heaviest = counts.where(F.col("count") >= MIN_HOT_ROWS).orderBy(F.desc("count"))
-        sizes = dict(heaviest.take(most + 1))
+    def find(cls, rows: DataFrame, keys: Sequence[str], row_count: int | None = None) -> "HotKeys":
+        """Estimate the keys' sizes from a thinned scan of the key columns alone.
+
+        Rows whose ``row_count`` is known to be too small for a hot key are not scanned at all.
+        """
+        if row_count is not None and row_count < MIN_HOT_ROWS:
+            return cls(keys, ())
+        most, seen_share = 2 * shuffle_partitions(rows), min(_ROWS_TO_SEE / MIN_HOT_ROWS, 1.0)
+        seen = rows.sample(seen_share, seed=0).select(F.xxhash64(*keys).alias("hash"))
+        counts = seen.rollup("hash").count().where(F.col("count") >= MIN_HOT_ROWS * seen_share)
+        sizes = dict(counts.orderBy(F.desc("count")).take(most + 1))
         total = sizes.pop(None, 0)
         return cls(keys, sorted(key for key, size in sizes.items() if size * most >= total))
 

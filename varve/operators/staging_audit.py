@@ -5,7 +5,9 @@ where it looks at content and ``arrived_at`` where it looks at delivery. Texts a
 task that reads them and never shuffled.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from varve.functions.conversions import millis_between
@@ -20,11 +22,14 @@ from varve.functions.csv_text import (
 from varve.functions.events import OP, is_known
 from varve.functions.file_names import CHANGE, FULL_LOAD, INVALID
 from varve.functions.lake_paths import within
+from varve.operators.compare import differences
 from varve.operators.frames import Logs
 from varve.operators.keys import key_columns_by_table
 from varve.operators.log_audit import rows_per_file
 from varve.operators.manifest import of_kind, validly_named
+from varve.operators.records import header_columns, to_events
 from varve.operators.skew import HotKeys, salted_join
+from varve.operators.snapshots import fold
 from varve.sources.scratch import pin
 
 _LAG_QUANTILES = {"p50_lag_ms": 0.5, "p90_lag_ms": 0.9, "p99_lag_ms": 0.99}
@@ -66,7 +71,7 @@ def find_problems(manifest: DataFrame) -> DataFrame:
     lines = (
         files.select("*", F.posexplode_outer("lines").alias("line_no", "line"))
         .withColumn("fields", csv_fields(F.col("line")))
-        .withColumn(OP, field_at(F.col("fields"), F.col("op_slot")))
+        .withColumn(OP, field_at("fields", "op_slot"))
     )
     is_record = F.col("line_no") > 0
     surplus = F.size("fields") - F.col("width")
@@ -106,6 +111,34 @@ def header_layouts(manifest: DataFrame) -> DataFrame:
     ).drop("earliest")
 
 
+def renamed_columns(manifest: DataFrame) -> DataFrame:
+    """The columns that a source seems to have renamed, which a log then holds as two.
+
+    A new name takes an old one's place in a header that is otherwise the same, and every file with
+    the old name has an earlier stamp than any with the new.
+    """
+    names = F.split("layout", ",")
+    columns = header_layouts(manifest).select("*", F.explode(names).alias("new_name"))
+    neighbours = F.transform(names, lambda name: F.nullif(name, F.col("new_name")))
+    same_name = Window.partitionBy("table_path", "new_name")
+    lifetimes = columns.withColumns(
+        {
+            "neighbours": neighbours,
+            "renamed_by": F.min("first_stamp").over(same_name),
+            "last_used": F.max("last_stamp").over(same_name),
+        }
+    )
+    in_turn = Window.partitionBy("table_path", "neighbours").orderBy("renamed_by", "new_name")
+    successions = lifetimes.select(
+        "table_path",
+        F.lag("new_name").over(in_turn).alias("old_name"),
+        "new_name",
+        F.lag("last_used").over(in_turn).alias("renamed_after"),
+        "renamed_by",
+    )
+    return successions.where(F.col("renamed_after") < F.col("renamed_by")).distinct()
+
+
 def load_completeness(manifest: DataFrame) -> DataFrame:
     """For each full load, its segments and records, and the segment numbers that are missing."""
     loads = ["table_path", "load_stamp"]
@@ -145,7 +178,7 @@ def late_files(manifest: DataFrame) -> DataFrame:
     """
     files = _with_lag(manifest).withColumn("hour", F.substring("stamp", 1, len("yyyyMMdd-HH")))
 
-    def earliest_after(order: str, *groups: str):
+    def earliest_after(order: str, *groups: str) -> Column:
         newest_first = Window.partitionBy(*groups).orderBy(F.desc(order))
         return F.min("arrived_at").over(newest_first.rowsBetween(Window.unboundedPreceding, -1))
 
@@ -178,6 +211,28 @@ def delivery_lag(manifest: DataFrame, accuracy: int = 10_000) -> DataFrame:
     )
 
 
+def losses_by_overlap(manifest: DataFrame) -> DataFrame:
+    """For each overlap worth choosing, the change records that incremental snapshots would miss.
+
+    A run at the end of each day applies a file only if it came at most ``overlap_days`` after the
+    day of its stamp. There is a row for each number of days by which some file was late.
+    """
+    days_late = F.date_diff(F.col("arrived_at").cast("date"), F.col("stamp_time").cast("date"))
+    arrivals = (
+        of_kind(manifest, CHANGE)
+        .groupBy("table_path", F.greatest(days_late, F.lit(0)).alias("overlap_days"))
+        .agg(F.sum(record_count(F.col("file_text"))).alias("records"))
+    )
+    table = Window.partitionBy("table_path")
+    caught = F.sum("records").over(table.orderBy("overlap_days"))
+    return arrivals.select(
+        "table_path",
+        "overlap_days",
+        caught.alias("caught_records"),
+        (F.sum("records").over(table) - caught).alias("missed_records"),
+    )
+
+
 def resent_files(manifest: DataFrame) -> DataFrame:
     """The change files whose text an earlier file of the same table already had.
 
@@ -204,6 +259,23 @@ def resent_files(manifest: DataFrame) -> DataFrame:
     )
 
 
+def harm_of_resent_files(files: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys of one table whose current row is wrong because old changes were replayed.
+
+    The table is built with and without its resent files. ``harm`` is ``revived`` for a row that
+    should be gone, ``lost`` for one that should be there, and ``reverted`` for one with old values
+    in its ``changed_columns``.
+    """
+    files = validly_named(files).withColumn("first_record_no", F.lit(0))
+    columns = list(dict.fromkeys([*keys, *header_columns(files)]))
+    originals = files.join(resent_files(files).select("file_path"), "file_path", "left_anti")
+    sound, actual = (fold(to_events(texts, columns), keys) for texts in (originals, files))
+    harms = {"added": "revived", "removed": "lost", "changed": "reverted"}
+    names = {"change_kind": "harm", "old_seq": "sound_seq", "new_seq": "replayed_seq"}
+    rows = differences(sound, actual, keys).withColumnsRenamed(names)
+    return rows.replace(harms, subset="harm")
+
+
 def key_coverage(manifest: DataFrame, registry: DataFrame) -> DataFrame:
     """For each registered key column, the files that lack it and the records that leave it empty.
 
@@ -227,16 +299,17 @@ def key_coverage(manifest: DataFrame, registry: DataFrame) -> DataFrame:
         .agg(
             F.count_if(F.col("line_no") == 1).alias("files"),
             F.count("*").alias("records"),
-            F.count(field_at(F.col("fields"), F.col("slot"))).alias("filled"),
+            F.count(field_at("fields", "slot")).alias("filled"),
         )
     )
-    per_column = F.when(F.isnotnull("key_column"), F.struct("key_column", F.struct("files", "filled")))
+    entry = F.struct("key_column", F.struct("files", "filled"))
     tables = counts.groupBy("table_path").agg(
         F.max("files").alias("file_count"),
         F.max("records").alias("record_count"),
-        F.collect_list(per_column).alias("found"),
+        F.collect_list(F.when(F.isnotnull("key_column"), entry)).alias("found"),
     )
-    keyed = key_columns_by_table(tables, registry).withColumn("key_column", F.explode("key_columns"))
+    keyed = key_columns_by_table(tables, registry)
+    keyed = keyed.withColumn("key_column", F.explode("key_columns"))
     found = F.try_element_at(F.map_from_entries("found"), "key_column")
     return keyed.select(
         "table_path",

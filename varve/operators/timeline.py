@@ -19,10 +19,10 @@ from varve.operators.skew import HotKeys
 # Events whose sequences begin alike are adjacent, so the start of a sequence names a slice.
 # Events are sliced into blocks of 10,000 positions of one stamp, and those blocks by hour.
 # What is left for a whole key is one row per hour of its history.
-_SLICE_WIDTHS = (STAMP_LENGTH + POSITION_DIGITS - 4, len("yyyyMMdd-HH"))
+_SLICE_WIDTHS = {"_cdc_block": STAMP_LENGTH + POSITION_DIGITS - 4, "_cdc_hour": len("yyyyMMdd-HH")}
 
 # Sorting by a hash first is cheaper than comparing the keys themselves.
-_HASH, _KEY, _SLICE = "_cdc_hash", "_cdc_key", "_cdc_slice"
+_LANE = ("_cdc_hash", "_cdc_key")
 
 
 @dataclass(frozen=True)
@@ -83,44 +83,54 @@ def along_keys(
     looks: Mapping[str, Look],
     order: Sequence[str] = CHANGE_ORDER,
 ) -> DataFrame:
-    """Add one column per look to the events, which are keyed by ``hot.keys``.
+    """Each event once, with one more column per look. The key is ``hot.keys``.
 
+    Rows of one key that are equal in ``order`` are copies. They are dropped in the same shuffle
+    that orders the key; only those of hot keys, which may be countless, are dropped before it.
     The first column of ``order`` must be shaped like a sequence.
     """
-    lanes = {_HASH: F.xxhash64(*hot.keys), _KEY: F.struct(*hot.keys)}
-    rows = events.withColumns(lanes | {name: look.value for name, look in looks.items()})
-    widths = _SLICE_WIDTHS if hot else ()
-    return _scan(rows, looks, order, hot.matches(), widths).drop(*lanes)
-
-
-def _scan(
+    values = {name: look.value for name, look in looks.items()}
+    rows = events.withColumns(dict(zip(_LANE, (F.xxhash64(*hot.keys), F.struct(*hot.keys)))))
+    if not hot:
+        rows = _without_copies(rows, _LANE, order).withColumns(values)
+        return _windowed(rows, looks, _LANE, order).drop(*_LANE)
+
+    slices = list(_SLICE_WIDTHS)
+    starts = {name: F.substring(order[0], 1, width) for name, width in _SLICE_WIDTHS.items()}
+    heavy = rows.where(hot.matches()).distinct().withColumns(starts)
+    light = rows.where(~hot.matches()).withColumns(dict.fromkeys(slices, F.lit("")))
+    rows = _without_copies(light.unionByName(heavy), [*_LANE, slices[0]], order)
+    rows = _sliced(rows.withColumns(values), heavy.withColumns(values), looks, order, slices)
+    return rows.drop(*_LANE, *slices)
+
+
+def _sliced(
     rows: DataFrame,
+    heavy: DataFrame,
     looks: Mapping[str, Look],
     order: Sequence[str],
-    is_hot: Column,
-    widths: Sequence[int],
+    slices: Sequence[str],
 ) -> DataFrame:
-    if not widths:
-        return _windowed(rows, looks, [_HASH, _KEY], order)
-
-    slice_name = f"{_SLICE}_{widths[0]}"
-    slices = [_HASH, _KEY, slice_name]
-    start = F.substring(order[0], 1, widths[0])
-    place = F.struct(*order)
-    summaries = (
-        rows.where(is_hot)
-        .groupBy(_HASH, _KEY, start.alias(slice_name))
-        .agg(*(look.summary(name, place).alias(name) for name, look in looks.items()))
+    """Look within the finest of the slices, and add what the ``heavy`` rows outside it tell."""
+    group = [*_LANE, *slices[:1]]
+    inside = _windowed(rows, looks, group, order)
+    if not slices:
+        return inside
+    summaries = heavy.groupBy(*_LANE, *slices).agg(
+        *(look.summary(name, F.struct(*order)).alias(name) for name, look in looks.items())
     )
-    outside = _scan(summaries, looks, [slice_name], F.lit(True), widths[1:])
-    outside = outside.withColumnsRenamed({name: f"_cdc_outside_{name}" for name in looks})
-
-    sliced = rows.withColumn(slice_name, F.when(is_hot, start).otherwise(""))
-    joined = _windowed(sliced, looks, slices, order).join(outside, slices, "left")
-    answers = {name: look.combined(name, f"_cdc_outside_{name}") for name, look in looks.items()}
+    outside = _sliced(summaries, summaries, looks, slices[:1], slices[1:])
+    joined = inside.join(outside.select(*group, F.struct(*looks).alias("_cdc_out")), group, "left")
+    answers = {name: look.combined(name, f"_cdc_out.{name}") for name, look in looks.items()}
     return joined.withColumns(answers).select(*rows.columns)
 
 
+def _without_copies(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
+    window = Window.partitionBy(*groups).orderBy(*order)
+    is_first_copy = F.rank().over(window) == F.row_number().over(window)
+    return rows.withColumn("_cdc_first", is_first_copy).where("_cdc_first").drop("_cdc_first")
+
+
 def _windowed(
     rows: DataFrame, looks: Mapping[str, Look], groups: Sequence[str], order: Sequence[str]
 ) -> DataFrame:

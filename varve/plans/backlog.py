@@ -1,6 +1,6 @@
 """The staged files that one run sets out to consume."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
@@ -12,21 +12,42 @@ from varve.functions.events import FILENAME
 from varve.operators.frames import distinct_values, union_by_name
 from varve.operators.manifest import describe_files, validly_named
 from varve.operators.records import gathered_by_day, header_columns, to_events
+from varve.operators.skew import broadcast_if_small
 from varve.sources.event_log import EventLog
+from varve.sources.ledger import Ledger
 from varve.sources.scratch import pin, workspace
 from varve.sources.staging import StagingZone
 from varve.sources.storage import Location
 
+_TINY_FILE_BYTES = 1024 * 1024
+
+# What a manifest row takes in a hash table, apart from two copies of its path.
+_FIXED_BYTES_PER_FILE = 200
+
 
 @dataclass(frozen=True)
 class TableBacklog:
-    """What a job needs to know of one table's files in order to read no more than it must."""
+    """What a job needs to know of one table's files in order to read no more than it must.
+
+    Attributes:
+        bytes_by_day: For each day that has valid files, the size of those that are not large.
+        manifest_bytes: A bound on the size of the table's manifest rows in memory.
+        oldest_ms, newest_ms: The span of time in which the files were written.
+    """
 
     valid_files: int
     invalid_files: int
     large_files: int
-    days: list[date]
-    written_ms: tuple[int, int]
+    bytes_by_day: dict[date, int]
+    manifest_bytes: int
+    oldest_ms: int
+    newest_ms: int
+
+    @property
+    def is_scattered(self) -> bool:
+        """Whether the tasks that read the files would each write only slivers of a day."""
+        mean_bytes = sum(self.bytes_by_day.values()) / max(self.valid_files - self.large_files, 1)
+        return len(self.bytes_by_day) > 2 or mean_bytes < _TINY_FILE_BYTES
 
 
 class Backlog:
@@ -36,16 +57,7 @@ class Backlog:
         self.staging = staging
         self._scratch = scratch
         self.manifest = pin(describe_files(listing.hint("rebalance"), staging.recorded_as), scratch)
-        is_valid = F.isnotnull("stamp")
-        written = F.when(is_valid, F.col("modified_ms"))
-        summary = self.manifest.groupBy("table_path").agg(
-            F.count_if(is_valid),
-            F.count_if(~is_valid),
-            F.count_if(is_valid & staging.is_large(F.col("size_bytes"))),
-            F.collect_set(F.col("stamp_time").cast("date")),
-            F.struct(F.min(written), F.max(written)),
-        )
-        self.tables = {path: TableBacklog(*facts) for path, *facts in summary.collect()}
+        self.tables = {path: TableBacklog(*facts) for path, *facts in self._summary().collect()}
 
     @property
     def table_paths(self) -> list[str]:
@@ -55,11 +67,14 @@ class Backlog:
     def events(self, table_path: str) -> DataFrame:
         """The records of one table's files as log rows, with every column that any header has.
 
-        They come gathered by day, so they can be written without another shuffle.
+        They come ready to be written. A night's files of a fair size are parsed by the tasks that
+        read them, without any shuffle; tiny files and those of many days are first gathered.
         """
         table, files = self.tables[table_path], self._files(table_path)
-        headers = self.staging.whole_texts(table_path, table.written_ms).join(files, "file_path")
-        texts = gathered_by_day(headers)
+        headers = self.staging.whole_texts(table_path, table.oldest_ms, table.newest_ms)
+        texts = headers.join(broadcast_if_small(files, table.manifest_bytes), "file_path")
+        if table.is_scattered:
+            texts = gathered_by_day(texts, table.bytes_by_day)
         if table.large_files:
             large = files.where(self.staging.is_large(F.col("size_bytes")))
             split = self.staging.split(distinct_values(large, "file_path"), self._scratch)
@@ -72,12 +87,41 @@ class Backlog:
         """Those of :meth:`events` that a log does not hold yet. Call it under the log's lock."""
         if table_path not in self.table_paths:
             return log.read(dates=[])
+        days = list(self.tables[table_path].bytes_by_day)
         files = self._files(table_path).select(F.col("file_path").alias(FILENAME))
-        return log.lacking(self.events(table_path), self.tables[table_path].days, files)
+        return log.lacking(self.events(table_path), days, files)
+
+    def enter_into(self, ledger: Ledger, but_tables: Iterable[str] = ()) -> None:
+        """Record the files as dealt with. Call it only once their events are in the logs."""
+        if self.tables:
+            done = self.manifest.where(~F.col("table_path").isin(*but_tables))
+            ledger.record(done, max(table.newest_ms for table in self.tables.values()))
 
     def _files(self, table_path: str) -> DataFrame:
         return validly_named(self.manifest).where(F.col("table_path") == table_path)
 
+    def _summary(self) -> DataFrame:
+        """One row per table: its path, then the fields of :class:`TableBacklog`."""
+        is_large = self.staging.is_large(F.col("size_bytes"))
+        day = F.col("stamp_time").cast("date").alias("day")
+        days = self.manifest.groupBy("table_path", day).agg(
+            F.count("stamp").alias("valid"),
+            F.count_if(F.isnull("stamp")).alias("invalid"),
+            F.count_if(F.isnotnull("stamp") & is_large).alias("large"),
+            F.sum(F.when(is_large, 0).otherwise(F.col("size_bytes"))).alias("bytes"),
+            F.sum(2 * F.octet_length("file_path") + _FIXED_BYTES_PER_FILE).alias("manifest_bytes"),
+            F.min("modified_ms").alias("first_ms"),
+            F.max("modified_ms").alias("last_ms"),
+        )
+        day_and_bytes = F.when(F.isnotnull("day"), F.struct("day", "bytes"))
+        return days.groupBy("table_path").agg(
+            *map(F.sum, ("valid", "invalid", "large")),
+            F.map_from_entries(F.collect_list(day_and_bytes)),
+            F.sum("manifest_bytes"),
+            F.min("first_ms"),
+            F.max("last_ms"),
+        )
+
 
 @contextmanager
 def backlog_of(staging: StagingZone, listing: DataFrame) -> Iterator[Backlog]:

@@ -69,8 +69,6 @@ def ingest_listed(
             return table.valid_files
 
         outcomes = for_each_table(staging.spark, backlog.table_paths, append, tables_at_once)
-        if backlog.tables:
-            has_failed = F.col("table_path").isin(*outcomes.failures)
-            logs.ledger.record(backlog.manifest.where(~has_failed))
+        backlog.enter_into(logs.ledger, but_tables=outcomes.failures)
     quarantined = sum(table.invalid_files for table in backlog.tables.values())
     return IngestReport(outcomes.or_raise(), quarantined)

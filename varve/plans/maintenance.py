@@ -53,7 +53,9 @@ def purge_deleted_keys(
         log.require_whole()
         rows = {name: with_at_least(table.read(), keys) for name, (table, _) in sides.items()}
         per_date = union_by_name(
-            rows[name].groupBy(*keys, table.row_date().alias("_cdc_day")).agg(F.count("*").alias(name))
+            rows[name]
+            .groupBy(*keys, table.row_date().alias("_cdc_day"))
+            .agg(F.count("*").alias(name))
             for name, (table, _) in sides.items()
         )
         due = pin(deleted_before(rows["log_rows_removed"], keys, before).join(per_date, list(keys)))

@@ -9,7 +9,6 @@ from varve.operators.compare import corrections
 from varve.operators.frames import distinct_values, union_by_name
 from varve.operators.snapshots import fold_daily
 from varve.plans.backlog import backlog_of
-from varve.sources.event_log import EventLog
 from varve.sources.scratch import pin, workspace
 from varve.sources.snapshot_store import SnapshotStore
 from varve.sources.staging import StagingZone
@@ -39,7 +38,7 @@ def restate(
         late = pin(backlog.unlogged_events(table_path, log), scratch)
         corrected = _rewrite_dates(log.read(), late, store, keys)
         log.append(late)
-        logs.ledger.record(backlog.manifest)
+        backlog.enter_into(logs.ledger)
     return corrected
 
 

@@ -19,6 +19,11 @@ from varve.sources.zones import LogZone, SnapshotZone
 INCREMENTAL, REBUILD = "incremental", "rebuild"
 DATES_PER_PASS = 60
 
+# An incremental run spares a table's untouched rows the shuffle if the table is this large and has
+# no more new events than this. For a smaller table the shuffle costs less than avoiding it.
+LARGE_TABLE_BYTES = 64 * 1024**3
+FEW_EVENTS = 50_000_000
+
 _DAY = timedelta(days=1)
 
 logger = logging.getLogger(__name__)
@@ -58,7 +63,8 @@ def snapshot_zone(
     keys = keys_of(logs.table_paths(), registry)
 
     def snapshot(path: str) -> str:
-        return snapshot_table(logs.table(path), snapshots.table(path), keys[path], run_date, options)
+        log, store = logs.table(path), snapshots.table(path)
+        return snapshot_table(log, store, keys[path], run_date, options)
 
     return for_each_table(logs.spark, sorted(keys), snapshot, tables_at_once).or_raise()
 
@@ -79,15 +85,17 @@ def snapshot_table(
         log.require_whole()
         stored = _stored_base(store, run_date, options)
         if stored is None:
-            events = _events_for_rebuild(log, run_date, options)
+            events, few_changes = _events_for_rebuild(log, run_date, options), False
         else:
             events = log.read(_days(run_date - options.overlap_days * _DAY, run_date))
+            is_large = store.size_bytes([run_date - _DAY]) >= LARGE_TABLE_BYTES
+            few_changes = is_large and events.count() <= FEW_EVENTS
         if options.overlap_days and not keys:
-            rows = fold_each_event_once(events, stored)
+            rows = fold_each_event_once(events, stored, few_changes)
         else:
-            rows = fold(events, keys, stored)
+            rows = fold(events, keys, stored, few_changes)
         if lacking := [name for name in keys if name not in rows.columns]:
-            logger.warning("%s lacks the key columns %s, which count as null", log.location, lacking)
+            logger.warning("%s lacks the key columns %s, taken as null", log.location, lacking)
         store.write(rows, run_date, keys)
     mode = REBUILD if stored is None else INCREMENTAL
     logger.info("Wrote %s for %s (%s)", store.location, run_date, mode)
@@ -151,7 +159,9 @@ def _roll_forward(
     return dates
 
 
-def _stored_base(store: SnapshotStore, run_date: date, options: SnapshotOptions) -> DataFrame | None:
+def _stored_base(
+    store: SnapshotStore, run_date: date, options: SnapshotOptions
+) -> DataFrame | None:
     if options.rebuild or options.from_latest_reload:
         return None
     stored = store.state_on(run_date - _DAY)

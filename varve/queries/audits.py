@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from varve.operators import activity, compare, history, log_audit, profiling
+from varve.operators.snapshots import fold
 from varve.queries.mill import LINES, ORDERS, SCANS, Export, WorkingLake
 
 
@@ -56,3 +57,18 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def candidate_key_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column sets that could be registered as the key of the scans."""
     return profiling.candidate_keys(Export(spark, data_dir).log(SCANS))
+
+
+def column_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type that each logged source column could be published with, and what would not fit."""
+    return profiling.suggest_types(Export(spark, data_dir).logs())
+
+
+def key_variant_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current orders that are probably one order under several spellings of its number."""
+    return log_audit.key_variants(Export(spark, data_dir).log(ORDERS), ORDERS.keys)
+
+
+def snapshot_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checksums of the current orders, to compare with the same numbers from the source."""
+    return compare.checksums(fold(Export(spark, data_dir).log(ORDERS), ORDERS.keys), ORDERS.keys)

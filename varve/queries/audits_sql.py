@@ -2,7 +2,7 @@
 
 from itertools import combinations
 
-from varve.queries.mill import LOGGED_TABLES, SCANS
+from varve.queries.mill import LOGGED_TABLES, ORDERS, SCANS
 from varve.queries.mill_sql import (
     DAY,
     LIVE,
@@ -151,7 +151,7 @@ def _key_test(columns: tuple[str, ...]) -> str:
 
 
 _KEY_TESTS = " UNION ALL ".join(
-    _key_test(columns) for size in (1, 2, 3) for columns in combinations(sorted(SCANS.columns), size)
+    _key_test(names) for size in (1, 2, 3) for names in combinations(sorted(SCANS.columns), size)
 )
 
 CANDIDATE_KEY_SEARCH = f"""
@@ -162,3 +162,56 @@ CANDIDATE_KEY_SEARCH = f"""
             FROM tested part WHERE part.is_key AND len(part.members) < len(whole.members)
                 AND list_has_all(whole.members, part.members)) AS is_minimal
     FROM tested whole"""
+
+COLUMN_TYPE_INFERENCE = rf"""
+    WITH cells AS (
+        SELECT table_path, split_part(cell, '=', 1) AS column_name,
+            trim(cell[len(column_name) + 2:], ' ') AS text
+        FROM (SELECT table_path, unnest(cells) AS cell FROM {all_tables("log")} WHERE {LIVE})),
+    kinds AS (
+        SELECT *, CASE
+            WHEN regexp_full_match(text, '-?(0|[1-9]\d{{0,17}})') THEN 'bigint'
+            WHEN regexp_full_match(text, '-?(0|[1-9]\d{{0,17}})\.\d{{1,18}}') THEN 'decimal'
+            WHEN NOT regexp_matches(text, '^\d{{4}}-\d\d-\d\d') OR text LIKE '0000%'
+                OR try_cast(text[:10] AS DATE) IS NULL THEN 'string'
+            WHEN len(text) = 10 THEN 'date'
+            WHEN regexp_full_match(text[11:], ' ([01]\d|2[0-3])(:[0-5]\d){{2}}(\.\d{{1,6}})?')
+                THEN 'timestamp_ntz' END AS kind
+        FROM cells),
+    counts AS (
+        SELECT table_path, column_name, count(*) AS filled_rows,
+            max(len(split_part(text, '.', 2))) FILTER (kind = 'decimal') AS scale,
+            [count(*) FILTER (kind = 'bigint'), count(*) FILTER (kind IN ('bigint', 'decimal')),
+                count(*) FILTER (kind = 'date'), count(*) FILTER (kind = 'timestamp_ntz'),
+                count(*)] AS fitting
+        FROM kinds GROUP BY table_path, column_name),
+    chosen AS (
+        SELECT *, list_position(list_transform(fitting, lambda n: n >= 0.95 * filled_rows), true)
+            AS best
+        FROM counts)
+    SELECT table_path, column_name,
+        ['bigint', 'decimal(38,' || scale || ')', 'date', 'timestamp_ntz', 'string'][best]
+            AS suggested_type,
+        filled_rows, filled_rows - fitting[best] AS misfit_rows
+    FROM chosen"""
+
+KEY_VARIANT_AUDIT = rf"""
+    WITH orders AS (
+        SELECT *, [regexp_replace(upper(trim(order_no, ' ')), '(^|\D)0*(\d)', '\1\2', 'g')]
+            AS plain_key
+        FROM {state("order_log", "order_no")})
+    SELECT order_no, plain_key, count(*) OVER (PARTITION BY plain_key) AS variant_count,
+        row_number() OVER (PARTITION BY plain_key ORDER BY cdc_file_seq DESC, cdc_filename DESC) = 1
+            AS is_newest
+    FROM orders QUALIFY variant_count > 1"""
+
+
+def _digest(columns: tuple[str, ...]) -> str:
+    text = " || ".join(f"coalesce(len({name}) || ':' || {name}, '-')" for name in sorted(columns))
+    return f"CAST('0x' || md5({text})[:15] AS BIGINT)"
+
+
+SNAPSHOT_CHECKSUMS = f"""
+    SELECT {_digest(ORDERS.keys)} % 256 AS bucket, count(*) AS row_count,
+        CAST(sum({_digest(ORDERS.columns)}) % {16**15} AS BIGINT) AS checksum
+    FROM {state("order_log", "order_no")} GROUP BY bucket"""

@@ -56,7 +56,7 @@ def deleted_key_purge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def key_consistent_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut a test lake with the whole history of a tenth of the orders, and count each one's rows."""
+    """Cut a test lake with the whole history of a tenth of the orders, and count their rows."""
     lake = WorkingLake(spark, data_dir)
     publish_sample(lake.export.logs(), lake.logs, ORDERS.keys, SAMPLE_FRACTION)
     counted = {f"{table.export}_rows": lake.logs.table(table.path) for table in LOGGED_TABLES}

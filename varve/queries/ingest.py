@@ -43,7 +43,7 @@ def daily_lake_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest into the existing logs, snapshot every table, and return the new snapshots."""
     lake = WorkingLake(spark, data_dir).restore("", LOGGED_TABLES, LOGGED_TABLES)
     run_day(lake.staging, lake.logs, lake.snapshots, lake.registry(), RUN_DATE)
-    rows = zone_contents(lake.snapshots).where(F.col(SNAPSHOT_DATE) == RUN_DATE)
+    rows = zone_contents(lake.snapshots, [RUN_DATE])
     return rows.select("table_path", OP, *EVENT_ID, SNAPSHOT_DATE, "cells")
 
 

@@ -189,7 +189,8 @@ class WorkingLake:
     def _restore_files(self, under: str) -> None:
         (self.staging.root / under).make_folder()
         prefix = f"{STAGING_ROOT}/{under}".rstrip("/") + "/"
-        self.staging.restore(self.export.staged_files().where(F.startswith("file_path", F.lit(prefix))))
+        files = self.export.staged_files()
+        self.staging.restore(files.where(F.col("file_path").startswith(prefix)))
 
     def _restore_log(self, table: MillTable) -> None:
         self.logs.table(table.path).append(self.export.log(table))
@@ -199,9 +200,10 @@ class WorkingLake:
         self.snapshots.table(table.path).write_dates(rows, distinct_values(rows, SNAPSHOT_DATE), ())
 
 
-def zone_contents(zone: LogZone | SnapshotZone) -> DataFrame:
+def zone_contents(zone: LogZone | SnapshotZone, dates: Sequence[date] | None = None) -> DataFrame:
     """The rows of all tables of a zone in one shape, with the source values as ``cells``."""
-    tables = for_each_table(zone.spark, zone.table_paths(), lambda path: zone.table(path).read())
+    paths = zone.table_paths()
+    tables = for_each_table(zone.spark, paths, lambda path: zone.table(path).read(dates))
     return stack_logs(
         tables.or_raise() or {"": zone.table("").read()},
         lambda rows: rows.select(

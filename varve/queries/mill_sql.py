@@ -57,7 +57,7 @@ RECORDS = f"""(
 
 STAGED_EVENTS = f"""(
     SELECT table_path,
-        CASE WHEN file_kind = 'full_load' THEN 'L' ELSE fields[list_position(header, 'op')] END AS op,
+        if(file_kind = 'full_load', 'L', fields[list_position(header, 'op')]) AS op,
         file_path AS cdc_filename,
         stamp || lpad(CAST(record_no AS VARCHAR), 64, '0') AS cdc_file_seq,
         strftime(stamp_time, '%Y-%m-%d %H:%M:%S.%g') AS cdc_last_modified,

@@ -48,7 +48,7 @@ def event_log_to_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot every logged table in the mode that suits it, and return the new snapshots."""
     lake = WorkingLake(spark, data_dir).restore(logs=LOGGED_TABLES, snapshots=LOGGED_TABLES)
     snapshot_zone(lake.logs, lake.snapshots, lake.registry(), RUN_DATE)
-    return zone_contents(lake.snapshots).where(F.col(SNAPSHOT_DATE) == RUN_DATE)
+    return zone_contents(lake.snapshots, [RUN_DATE])
 
 
 def snapshot_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:

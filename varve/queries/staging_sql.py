@@ -1,7 +1,16 @@
 """The results of :mod:`varve.queries.staging`, stated in DuckDB SQL."""
 
 from varve.queries.housekeeping_sql import LOG_FILES
-from varve.queries.mill_sql import FILES, RECORDS, VALID_FILES, all_tables, key_columns
+from varve.queries.mill import STORE_STOCK
+from varve.queries.mill_sql import (
+    FILES,
+    RECORDS,
+    VALID_FILES,
+    all_tables,
+    key_columns,
+    staged_log,
+    state,
+)
 
 STAGING_MANIFEST = f"""
     SELECT file_path, table_path, file_name, file_kind, stamp_time, segment_no,
@@ -54,6 +63,25 @@ HEADER_DRIFT_REPORT = f"""
         list_sort(list_filter(baseline, lambda n: NOT list_contains(header, n))) AS missing_columns
     FROM files GROUP BY table_path, header, baseline"""
 
+RENAMED_COLUMN_DETECTION = f"""
+    WITH columns AS (
+        SELECT table_path, header, stamp_time, unnest(header) AS name FROM {VALID_FILES}),
+    lifetimes AS (
+        SELECT table_path, name, min(stamp_time) AS born, max(stamp_time) AS died
+        FROM columns GROUP BY ALL),
+    places AS (
+        SELECT DISTINCT lifetimes.*,
+            replace(',' || array_to_string(header, ',') || ',', ',' || name || ',', ',?,') AS place
+        FROM columns JOIN lifetimes USING (table_path, name)),
+    successions AS (
+        SELECT table_path, earlier.name AS old_name, later.name AS new_name,
+            earlier.died AS renamed_after, later.born AS renamed_by
+        FROM places earlier JOIN places later USING (table_path, place)
+        WHERE (earlier.born, earlier.name) < (later.born, later.name)
+        QUALIFY row_number() OVER (
+            PARTITION BY table_path, place, new_name ORDER BY earlier.born DESC, old_name DESC) = 1)
+    SELECT DISTINCT * FROM successions WHERE renamed_after < renamed_by"""
+
 FULL_LOAD_COMPLETENESS = f"""
     WITH loads AS (
         SELECT table_path, stamp_time AS load_stamp, count(*) AS segment_count,
@@ -87,6 +115,39 @@ RESENT_FILE_DETECTION = f"""
     FROM {VALID_FILES} WHERE file_kind = 'change' AND record_count > 0
     QUALIFY file_path <> original_path"""
 
+_STOCK_KEY = ", ".join(STORE_STOCK.keys)
+_CHANGED_STOCK_COLUMNS = ", ".join(
+    f"CASE WHEN sound.{name} IS DISTINCT FROM actual.{name} THEN '{name}' END"
+    for name in sorted(STORE_STOCK.columns)
+)
+
+RESENT_FILE_IMPACT = f"""
+    WITH stock AS {staged_log(STORE_STOCK.path, STORE_STOCK.columns)},
+    resent AS (SELECT file_path FROM ({RESENT_FILE_DETECTION})),
+    sound AS {state("stock", _STOCK_KEY, "cdc_filename NOT IN (FROM resent)")},
+    actual AS {state("stock", _STOCK_KEY)}
+    SELECT coalesce(sound.site_cd, actual.site_cd) AS site_cd,
+        coalesce(sound.sku, actual.sku) AS sku,
+        CASE WHEN sound.op IS NULL THEN 'revived' WHEN actual.op IS NULL THEN 'lost'
+            ELSE 'reverted' END AS harm,
+        list_filter([{_CHANGED_STOCK_COLUMNS}],
+            lambda name: name IS NOT NULL AND sound.op = actual.op) AS changed_columns,
+        sound.cdc_file_seq AS sound_seq, actual.cdc_file_seq AS replayed_seq
+    FROM sound FULL JOIN actual ON sound.site_cd IS NOT DISTINCT FROM actual.site_cd
+        AND sound.sku IS NOT DISTINCT FROM actual.sku
+    WHERE harm <> 'reverted' OR len(changed_columns) > 0"""
+
+OVERLAP_SIZING = f"""
+    WITH files AS (
+        SELECT table_path, record_count,
+            greatest(date_diff('day', stamp_time::DATE, arrived_at::DATE), 0) AS days_late
+        FROM {VALID_FILES} WHERE file_kind = 'change')
+    SELECT table_path, CAST(overlap AS INT) AS overlap_days,
+        CAST(sum(if(days_late <= overlap, record_count, 0)) AS BIGINT) AS caught_records,
+        CAST(sum(if(days_late > overlap, record_count, 0)) AS BIGINT) AS missed_records
+    FROM files JOIN (SELECT DISTINCT table_path, days_late AS overlap FROM files) USING (table_path)
+    GROUP BY table_path, overlap"""
+
 _ALL_TABLES = f"(SELECT table_path FROM {FILES} UNION SELECT table_path FROM {LOG_FILES})"
 
 REGISTRY_KEY_LOOKUP = f"SELECT *, len(key_columns) > 0 AS has_key FROM {key_columns(_ALL_TABLES)}"

@@ -11,6 +11,10 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Recording a Python call site for every expression slows the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A run repeats the same small jobs for every table and batch. These two settings let all of
+    # them share their generated code instead of compiling it again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -3,7 +3,6 @@
 import logging
 import re
 from abc import ABC, abstractmethod
-from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager, suppress
 from datetime import date
@@ -52,12 +51,9 @@ class DatedTable(ABC):
         """Whether any date has a data file."""
         return any(map(self._data_file, self._folders()))
 
-    def sizes(self) -> dict[date, int]:
-        """The bytes that the folder of each date holds."""
-        sizes = Counter()
-        for folder, day in self._folders().items():
-            sizes[day] += (self.location / folder).size_bytes()
-        return sizes
+    def size_bytes(self, dates: Iterable[date]) -> int:
+        """What the folders of some dates hold."""
+        return sum((self.location / folder).size_bytes() for folder in self._folders(dates))
 
     def read(self, dates: Iterable[date] | None = None) -> DataFrame:
         """The rows of some dates, or of all, with the columns of all their files in lower case.

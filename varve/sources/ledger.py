@@ -1,5 +1,8 @@
 """The ledger of staged files that an ingest has dealt with."""
 
+from collections.abc import Sequence
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,14 +15,16 @@ CONSUMED, QUARANTINED = "consumed", "quarantined"
 
 # A file that grew or was delivered again differs in size or time, and so is read again.
 _FILE_VERSION = ["file_path", "size_bytes", "modified_ms"]
-_SCHEMA = "file_path string, size_bytes bigint, modified_ms bigint, table_path string, status string"
+_SCHEMA = "file_path string, size_bytes long, modified_ms long, table_path string, status string"
 
 
 class Ledger:
     """Remembers files instead of deleting them, so the staging zone can stay read-only.
 
     Every run adds a folder of its own, and only after its events are in the logs. Runs therefore
-    never collide, and an entry that is lost merely causes a file to be read once more.
+    never collide, and an entry that is lost merely causes a file to be read once more. The folders
+    are grouped by the day on which their newest file was written, so checking fresh files does not
+    get slower as the ledger grows.
     """
 
     def __init__(self, location: Location):
@@ -27,10 +32,7 @@ class Ledger:
 
     def read(self) -> DataFrame:
         """All entries, each with the status ``consumed`` or ``quarantined``."""
-        spark = self.location.spark
-        if not self.location.exists():
-            return no_rows(spark, StructType.fromDDL(_SCHEMA))
-        return spark.read.schema(_SCHEMA).parquet(self.location.escaped, recursiveFileLookup=True)
+        return self._entries(self.location.glob("*"))
 
     def quarantined(self) -> DataFrame:
         """The files that were set aside unread because of their names."""
@@ -38,10 +40,25 @@ class Ledger:
 
     def unseen(self, listing: DataFrame) -> DataFrame:
         """The listed files that have no entry yet."""
-        return listing.join(self.read(), _FILE_VERSION, "left_anti")
+        days = self.location.glob("*")
+        if len(days) > 1:
+            oldest = _day_of(listing.agg(F.min("modified_ms")).first()[0] or 0)
+            days = [day for day in days if day >= oldest]
+        return listing.join(self._entries(days), _FILE_VERSION, "left_anti") if days else listing
 
-    def record(self, manifest: DataFrame) -> None:
-        """Enter the files of a manifest: badly named ones as quarantined, the rest as consumed."""
+    def record(self, manifest: DataFrame, newest_ms: int) -> None:
+        """Enter files written up to a time: badly named ones as quarantined, others as consumed."""
         status = F.when(F.col("file_kind") == INVALID, QUARANTINED).otherwise(CONSUMED)
         entries = manifest.select(*_FILE_VERSION, "table_path", status.alias("status"))
-        entries.write.parquet(self.location.fresh_child("run").path)
+        entries.write.parquet((self.location / _day_of(newest_ms)).fresh_child("run").path)
+
+    def _entries(self, days: Sequence[str]) -> DataFrame:
+        spark = self.location.spark
+        if not days:
+            return no_rows(spark, StructType.fromDDL(_SCHEMA))
+        folders = ((self.location / day).escaped for day in days)
+        return spark.read.schema(_SCHEMA).parquet(*folders, recursiveFileLookup=True)
+
+
+def _day_of(time_ms: int) -> str:
+    return datetime.fromtimestamp(time_ms // 1000, UTC).date().isoformat()

@@ -34,7 +34,10 @@ class SnapshotStore(DatedTable):
 
     def write(self, rows: DataFrame, day: date, keys: Sequence[str]) -> None:
         """Make rows the snapshot of one date, in place of whatever was stored for it."""
-        self.write_dates(rows.withColumn(SNAPSHOT_DATE, F.lit(day)), [day], keys)
+        # A plain literal would be optimized out of the sort. The writer would then sort by the date
+        # alone, in place of the sort by key.
+        dated = rows.withColumn(SNAPSHOT_DATE, F.explode(F.lit([day])))
+        self.write_dates(dated, [day], keys)
 
     def write_dates(self, rows: DataFrame, dates: Sequence[date], keys: Sequence[str]) -> None:
         """Like :meth:`write`, for rows that carry their dates. Other dates stay untouched."""

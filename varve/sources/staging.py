@@ -10,9 +10,10 @@ from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varve.functions.file_names import has_valid_form
+from varve.functions.file_names import stamp_of
 from varve.functions.lake_paths import below, folder_of, within
-from varve.operators.pieces import cut_into_pieces, find_cuts
+from varve.operators.manifest import describe_files
+from varve.operators.pieces import chunks_of, cut_into_pieces, find_cuts
 from varve.sources.scratch import pin
 from varve.sources.storage import Location
 
@@ -61,8 +62,21 @@ class StagingZone:
 
     def table_listing(self, table_path: str) -> DataFrame:
         """Like :meth:`listing` for one table's own files, without those of folders within it."""
-        is_own = folder_of(F.col("file_path")) == f"{self.recorded_as}/{table_path}"
-        return self.listing(table_path).where(is_own)
+        return self.listing(table_path).where(self._lies_in(table_path))
+
+    def manifest(self, under: str = "") -> DataFrame:
+        """The files below a folder as the staging audits take them, each with its whole text.
+
+        ``arrived_at`` is the time of writing in the session's time zone, which should be that of
+        the stamps. An audit that does not look at ``file_text`` reads no content.
+        """
+        files = self._scan(under).select(
+            self._recorded(F.col("path")).alias("file_path"),
+            F.col("length").alias("size_bytes"),
+            F.col("modificationTime").cast("timestamp_ntz").alias("arrived_at"),
+            F.col("content").cast("string").alias("file_text"),
+        )
+        return describe_files(files, self.recorded_as)
 
     def listing_stream(self, under: str = "", bytes_per_batch: int | None = None) -> DataFrame:
         """Like :meth:`listing`, as a stream that reports each file once, when it has landed."""
@@ -77,22 +91,22 @@ class StagingZone:
         """Whether a file of this size is read by :meth:`split` and not by :meth:`whole_texts`."""
         return size_bytes > self.whole_file_bytes
 
-    def whole_texts(self, under: str, written_ms: tuple[int, int] | None = None) -> DataFrame:
-        """``file_path``, ``first_record_no`` and ``file_text`` of the small files below a folder.
+    def whole_texts(self, table_path: str, first_ms: int, last_ms: int) -> DataFrame:
+        """``file_path``, ``first_record_no`` and ``file_text`` of a table's own small files.
 
-        Name, size and the span of ``written_ms`` are tested on the listing, so no task opens a
-        stray file or one that a much earlier run consumed.
+        Name, size and the span in which they were written are tested on the listing, so no task
+        opens a stray file or one that a much earlier run consumed.
         """
-        is_wanted = has_valid_form(F.col("_metadata.file_name"))
-        is_wanted &= ~self.is_large(F.col("_metadata.file_size"))
-        if written_ms:
-            is_wanted &= F.unix_millis("_metadata.file_modification_time").between(*written_ms)
-        files = self._scan(under).where(is_wanted)
+        files = self._scan(table_path).where(
+            F.isnotnull(stamp_of(F.col("_metadata.file_name")))
+            & ~self.is_large(F.col("_metadata.file_size"))
+            & F.unix_millis("_metadata.file_modification_time").between(first_ms, last_ms)
+        )
         return files.select(
             self._recorded(F.col("path")).alias("file_path"),
             F.lit(0).cast("long").alias("first_record_no"),
             F.col("content").cast("string").alias("file_text"),
-        )
+        ).where(self._lies_in(table_path))
 
     def split(self, file_paths: Sequence[str], scratch: Location | None = None) -> SplitFiles:
         """Cut some large files into pieces, which have the columns of :meth:`whole_texts`."""
@@ -102,11 +116,12 @@ class StagingZone:
             F.col("_metadata.file_block_start").alias("block"),
             F.col("value").cast("binary").alias("line"),
         )
-        cuts = pin(find_cuts(lines), scratch)
+        chunks = pin(chunks_of(lines), scratch)
+        cuts = pin(find_cuts(chunks), scratch)
         # This scan gives paths as URIs, in which a plus stands for itself.
         path = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
         return SplitFiles(
-            pieces=cut_into_pieces(lines, cuts).withColumn("file_path", self._recorded(path)),
+            pieces=cut_into_pieces(chunks, cuts).withColumn("file_path", self._recorded(path)),
             headers=cuts.select(F.col("header").cast("string").alias("file_text")),
         )
 
@@ -152,5 +167,8 @@ class StagingZone:
             F.unix_millis("modificationTime").alias("modified_ms"),
         )
 
+    def _lies_in(self, table_path: str) -> Column:
+        return folder_of(F.col("file_path")) == f"{self.recorded_as}/{table_path}"
+
     def _recorded(self, path: Column) -> Column:
         return within(self.recorded_as, below(self.root.qualified, path))

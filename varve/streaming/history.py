@@ -16,7 +16,6 @@ from varve.functions.events import (
     source_columns,
 )
 from varve.operators.frames import union_by_name, with_at_least
-from varve.operators.newest import distinct_events
 from varve.operators.skew import HotKeys, salted_join
 from varve.operators.timeline import Next, along_keys
 from varve.sources.storage import Location
@@ -39,7 +38,7 @@ class HistoryTable:
     def apply(self, events: DataFrame) -> None:
         """Merge a batch of events, cutting short the periods that they fall into."""
         events = with_at_least(events, self.keys).where(is_sequenced())
-        affected = distinct_events(union_by_name([events, self._reopened(events)])).persist()
+        affected = union_by_name([events, self._reopened(events)]).persist()
         try:
             hot = HotKeys.find(affected, self.keys)
             self.stored.upsert(along_keys(affected, hot, {"valid_to": Next(event_time())}))
