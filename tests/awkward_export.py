@@ -22,6 +22,7 @@ from varve.queries.mill import (
     STYLES,
     MillTable,
 )
+from varve.sources.registry import REGISTRY_COLUMNS
 
 _ORDER_NOS = [None, "", " ", "WO1", "wo1", "WO1 ", "WO01", "😀", "ｗ", *(f"W{n}" for n in range(40))]
 _TEXTS = [None, "", " ", "a", "A", "a,b", 'say "hi"', "two\nlines", "cr\r\nlf\n", "\\", "均码", "a=b"]
@@ -31,8 +32,8 @@ _VALUES = {
     "line_no": [None, "1", "01", "2"],
     "order_qty": [None, "", "7", " -7 ", "+7", "007", "7\n", "\t7", "٧", "1.0", "-0", "2147483647"]
     + ["2147483648", "-2147483648", "9999999999", "10000000000", "0" * 30 + "5"],
-    "unit_price": [None, "", "1", "1.", ".5", "-1.5", " 1.25 ", "1.255", "99999999.99", "1e2", "NaN"]
-    + ["000000001"],
+    "unit_price": [None, "", "1", "1.", ".5", "-1.5", " 1.25 ", "1.255", "99999999.99", "1e2"]
+    + ["NaN", "000000001"],
     "due_date": [None, "", "2024-02-29", "2023-02-29", " 2024-01-05 ", "2024-1-5", "0000-01-01"]
     + ["0001-01-01", "1582-10-10", "9999-12-31", "2024-01-05T00"],
 }
@@ -88,7 +89,7 @@ _LINEAGE = [
 _TIME = pa.timestamp("us")
 _SCHEMAS = {
     "staging_files": [("file_path", "string"), ("arrived_at", _TIME), ("file_text", "string")],
-    "key_registry": [(n, "string") for n in ("table_name", "column_name", "db_name", "schema_name")],
+    "key_registry": [(name, "string") for name in REGISTRY_COLUMNS],
     "lake_objects": [("object_path", "string"), ("size_bytes", "int64"), ("modified_at", _TIME)],
     "events": [("event_id", "int64"), ("ts", _TIME), ("user_id", "int64")]
     + [("event_type", "string"), ("value", "double"), ("props", "string")],
@@ -168,8 +169,8 @@ def _snapshot_rows(
 
 def _staged_files(draw: random.Random) -> list[tuple]:
     # The last stamp is an hour that does not exist in the test session's time zone.
-    late_times = [datetime(2023, 12, 14, 5), datetime(2023, 12, 31, 9), datetime(2023, 3, 12, 2, 30)]
-    names = _file_names() + [(f"{stamp(time)}.csv", time) for time in late_times]
+    late = [datetime(2023, 12, 14, 5), datetime(2023, 12, 31, 9), datetime(2023, 3, 12, 2, 30)]
+    names = _file_names() + [(f"{stamp(time)}.csv", time) for time in late]
     files = []
     for table in (*LOGGED_TABLES, STYLES, STORE_STOCK, DEPOT_STOCK, *_NEW_TABLES):
         bad = [(name, _TIMES[0]) for name in draw.sample(_BAD_NAMES, 4)]

@@ -1,14 +1,20 @@
 """Building small logs and staged files for tests, and looking at what jobs wrote."""
 
+import itertools
+import random
 from collections import Counter
-from collections.abc import Iterable
-from datetime import datetime
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
+from datetime import date, datetime
+from io import StringIO
 from pathlib import Path
+from unittest import mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from varve import StagingZone
 from varve.functions.events import LOG_COLUMNS, LOG_SCHEMA
 
 KEYS = ["k"]
@@ -58,9 +64,9 @@ def values_of(rows: DataFrame) -> dict:
     return dict(pairs)
 
 
-def stage(root: Path, path: str, text: str) -> Path:
-    """Put a file into a staging folder."""
-    file = root / path
+def stage(staging: StagingZone, path: str, text: str) -> Path:
+    """Put a file into a staging zone."""
+    file = Path(staging.root.path) / path
     file.parent.mkdir(parents=True, exist_ok=True)
     file.write_bytes(text.encode())
     return file
@@ -78,3 +84,65 @@ def column_by_file(folder: object, column: str) -> list[list]:
     """A column's values in the order in which each data file holds them."""
     tables = (pq.read_table(pa.BufferReader(content)) for content in data_files(folder).values())
     return [table.column(column).to_pylist() for table in tables]
+
+
+def random_events(seed: int, count: int = 300) -> list[tuple]:
+    """A shuffled log of six days with one busy key, a null key, odd ops and repeated rows."""
+    draw = random.Random(seed)
+    keys = ["busy"] * 12 + [None, "a", "A", "a ", *map(str, range(20))]
+    rows = []
+    for number in range(count):
+        # Few stamps and positions, so that many events differ only by their file.
+        time = datetime(2024, 3, draw.choice([7, 8, 10, 11, 12]), draw.choice([0, 2, 23]), 30)
+        position = draw.choice([None, 0, 1, 9_999, 10_000, 10_001, 250_000, 250_001])
+        op = draw.choice([*"LIIUUUUDDS", "u", None])
+        row = event(draw.choice(keys), op, time, str(draw.randrange(4)), position, f"{number}.csv")
+        rows += [row] * draw.choice([1, 1, 1, 3])
+    draw.shuffle(rows)
+    return rows
+
+
+def in_change_order(events: Iterable[tuple]) -> list[tuple]:
+    """The distinct rows from :func:`event` that have a sequence, oldest first."""
+    return sorted({row for row in events if row[4]}, key=lambda row: (row[4], row[3]))
+
+
+def replayed(events: Iterable[tuple], through: date = date.max) -> dict:
+    """The value of each live key after applying events one by one, in plain Python."""
+    table = {}
+    for key, value, op, *_, year, month, day in in_change_order(events):
+        if date(year, month, day) <= through:
+            table[key] = value
+            if op not in ("L", "S", "I", "U"):
+                del table[key]
+    return table
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as ``explain`` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+@contextmanager
+def stopping_in(owner: object, method: str, after_calls: int = 0) -> Iterator[None]:
+    """Expect the block to stop where it calls a method, once that has run some number of times."""
+    original, calls = getattr(owner, method), itertools.count()
+
+    def stop(*args, **kwargs):
+        if next(calls) < after_calls:
+            return original(*args, **kwargs)
+        raise Stopped
+
+    with mock.patch.object(owner, method, stop):
+        try:
+            yield
+        except* Stopped:
+            pass
+        else:
+            raise AssertionError(f"the job never reached {method}")

@@ -1,7 +1,7 @@
 """The session and the exports that all tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -10,7 +10,9 @@ from pyspark.sql import SparkSession
 from tests.awkward_export import write_awkward_export, write_export
 from varve import LogZone, SnapshotZone, StagingZone
 from varve.session import build_session
-from varve.sources.scratch import SHARED_FOLDER_SETTING
+from varve.sources.event_log import EventLog
+from varve.sources.scratch import SHARED_FOLDER_SETTING, release_scratch
+from varve.sources.snapshot_store import SnapshotStore
 from varve.sources.storage import Location
 
 pytest.register_assert_rewrite("tests.sql_check")
@@ -22,7 +24,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
+        # Tests run many tiny jobs, on which the JVM's optimizing compiler only wastes time.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
     session = build_session("varve-tests", settings)
@@ -30,6 +35,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     if not session.conf.get(SHARED_FOLDER_SETTING, None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     yield session
+    release_scratch()
     session.stop()
 
 
@@ -70,3 +76,29 @@ def logs(spark: SparkSession, tmp_path: Path) -> LogZone:
 def snapshots(spark: SparkSession, tmp_path: Path) -> SnapshotZone:
     """An empty snapshot zone."""
     return SnapshotZone(spark, tmp_path / "snapshot")
+
+
+@pytest.fixture
+def log(logs: LogZone) -> EventLog:
+    """The empty log of the table ``db/s/t``."""
+    return logs.table("db/s/t")
+
+
+@pytest.fixture
+def store(snapshots: SnapshotZone) -> SnapshotStore:
+    """The empty snapshot store of the table ``db/s/t``."""
+    return snapshots.table("db/s/t")
+
+
+@pytest.fixture
+def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
+    """Changes a setting of the session for the length of one test."""
+    before = {}
+
+    def change(name: str, value: object) -> None:
+        before.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, str(value))
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)

@@ -1,11 +1,17 @@
 """Comparing a DataFrame with what DuckDB computes from the same exported tables."""
 
+import importlib
+import inspect
 import math
+import pkgutil
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
+import varve.queries
+
 _SPARK_TYPES = {
     "VARCHAR": "string",
     "VARCHAR[]": "array<string>",
@@ -14,6 +20,25 @@ _SPARK_TYPES = {
 }
 
 
+def queries_with_sql() -> dict[str, tuple[Callable, str]]:
+    """Each query that has a statement of the same name in the ``_sql`` module beside its own."""
+    found = {}
+    for module in pkgutil.iter_modules(varve.queries.__path__, "varve.queries."):
+        if module.name.endswith("_sql"):
+            statements = importlib.import_module(module.name)
+            queries = importlib.import_module(module.name.removesuffix("_sql"))
+            for name, query in inspect.getmembers(queries, inspect.isfunction):
+                if sql := getattr(statements, name.upper(), None):
+                    found[name] = query, sql
+    return found
+
+
+def fetch(folder: str | Path, sql: str) -> list[tuple]:
+    """The rows of a statement over an export."""
+    with connect(folder) as connection:
+        return connection.sql(sql).fetchall()
+
+
 def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table of an export."""
     connection = duckdb.connect()
