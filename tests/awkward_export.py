@@ -76,6 +76,7 @@ _BAD_NAMES = [
     "20231201-000000000-LOAD00000001.csv",
     "100% [final] + {more}.csv",
     "_SUCCESS",
+    "copy at 12:30.csv",
 ]
 _NEW_TABLES = [
     MillTable("MILL/staging/DYE_LOT", ("lot_cd", "cdc_year", "file_path", "cells", "_1", "2")),

@@ -49,6 +49,11 @@ def test_jobs(varve, staging, log, store, tmp_path):
     varve("verify", table, out=tmp_path / "drift")
     assert staging.spark.read.parquet(str(tmp_path / "drift")).isEmpty()
 
+    stage(staging, "db/s/t/20240311-080000000.csv", "Op,K,V\nU,a,2\nD,b\n")
+    varve("ingest", "staging logs")
+    varve("staging-report resent-files", "staging", out=tmp_path / "resent")
+    varve("retract", "logs table", files=tmp_path / "resent")
+
     varve("purge", table, before="2024-03-10")
     varve("retain", "logs registry table", before="2024-03-10")
     varve("compact", "logs table")

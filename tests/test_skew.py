@@ -10,7 +10,7 @@ from tests.builders import KEYS, event, in_change_order, log_of, plan_of, random
 from tests.sql_check import assert_matches_sql, queries_with_sql
 from varve.operators import skew
 from varve.operators.renumbering import final_keys
-from varve.operators.skew import HotKeys, salted_join
+from varve.operators.skew import HotKeys, lookup_join, salted_join
 from varve.operators.timeline import Next, Previous, SumBefore, along_keys
 
 QUERIES_THAT_SPLIT_KEYS = [
@@ -25,6 +25,7 @@ QUERIES_THAT_SPLIT_KEYS = [
     "resent_file_detection",
     "row_version_history",
     "scans_with_order_as_of",
+    "stream_status_totals",
     "stream_version_history",
 ]
 
@@ -70,6 +71,13 @@ def test_no_task_of_a_join_gets_a_whole_hot_key(skewed):
     assert joined.count() == 300_000
 
 
+def test_a_lookup_is_broadcast_only_while_it_is_counted_small(skewed, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 10_000)
+    many = skewed.select("k").distinct()
+    assert "Broadcast" in plan_of(lookup_join(skewed, many.where("k = '1'"), KEYS, "left_semi"))
+    assert "Broadcast" not in plan_of(lookup_join(skewed, many, KEYS, "left_semi"))
+
+
 @pytest.mark.parametrize("hot_keys", [[], ["busy", None, "absent"]])
 def test_looks_along_a_key_equal_a_walk_through_its_events(spark, hot_keys):
     events = random_events(0)
@@ -94,6 +102,7 @@ def test_looks_along_a_key_equal_a_walk_through_its_events(spark, hot_keys):
 
 def test_queries_give_the_same_results_when_they_split_keys(spark, exports, monkeypatch, configure):
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 1)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
     configure("spark.sql.shuffle.partitions", 32)
 
     def compare(name):

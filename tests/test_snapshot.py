@@ -20,11 +20,12 @@ from tests.builders import (
     stopping_in,
     values_of,
 )
-from varve import SnapshotOptions, read_registry, run_day, snapshot_table
+from varve import SnapshotOptions, ingest, read_registry, run_day, snapshot_table
 from varve.operators.snapshots import fold
 from varve.plans import snapshot
 from varve.plans.snapshot import backfill, catch_up
-from varve.sources.event_log import UnfinishedIngestError
+from varve.sources.event_log import EventLog, UnfinishedIngestError
+from varve.sources.registry import REGISTRY_COLUMNS
 from varve.sources.snapshot_store import SnapshotStore
 
 DAYS = [date(2024, 3, 7) + timedelta(days=n) for n in range(6)]
@@ -147,6 +148,20 @@ def test_a_half_written_log_is_refused(spark, log, store):
         snapshot_table(log, store, KEYS, THURSDAY)
 
 
+def test_an_ingest_neither_waits_for_a_snapshot_nor_shows_in_it(staging, logs, log, store):
+    log.append(log_of(staging.spark, [event("before", "I", "2024-03-07 08:00")]))
+    stage(staging, "db/s/t/20240307-090000000.csv", "Op,K\nI,meanwhile\n")
+
+    class InterruptedStore(SnapshotStore):
+        def write(self, *args):
+            ingest(staging, logs)
+            super().write(*args)
+
+    snapshot_table(log, InterruptedStore(store.location), KEYS, THURSDAY)
+    assert set(values_of(store.state_on(THURSDAY))) == {"before"}
+    assert set(values_of(log.read())) == {"before", "meanwhile"}
+
+
 def test_logs_of_older_jobs_are_read_despite_upper_case_and_empty_files(spark, log, store):
     rows = log_of(spark, [event("old", "L", "2024-03-07 08:00", "x")])
     older = rows.withColumnsRenamed({"k": "K", "v": "V", "op": "Op"})
@@ -158,6 +173,19 @@ def test_logs_of_older_jobs_are_read_despite_upper_case_and_empty_files(spark, l
     assert _states(store) == {THURSDAY: {"old": "x", "new": "y"}}
 
 
+def test_tables_are_found_at_any_depth_and_only_by_their_data_files(logs):
+    for path in (
+        "shallow/cdc_year=2024/cdc_month=3/cdc_day=7/a.parquet",
+        "shallow/nested/cdc_year=2024/cdc_month=03/cdc_day=07/a.parquet",
+        "db/s/markers/cdc_year=2024/cdc_month=3/cdc_day=7/_SUCCESS",
+        "db/s/no_such_day/cdc_year=2024/cdc_month=2/cdc_day=30/a.parquet",
+        "db/s/failed/_temporary/0/cdc_year=2024/cdc_month=3/cdc_day=7/a.parquet",
+    ):
+        (logs.root / path).write_json({})
+    assert logs.table_paths() == ["shallow", "shallow/nested"]
+    assert logs.table("shallow/nested").size_bytes([THURSDAY]) > 0
+
+
 def test_a_stopped_backfill_goes_on_from_the_last_complete_date(spark, log, store):
     events = random_events(4)
     log.append(log_of(spark, events))
@@ -194,6 +222,7 @@ def test_a_days_run_keeps_namesakes_apart_and_survives_a_stop(staging, logs, sna
         run_day(staging, logs, snapshots, registry, THURSDAY)
     report = run_day(staging, logs, snapshots, registry, THURSDAY)
 
+    assert report.ingested.consumed_files == {}
     assert set(report.snapshot_modes.values()) == {"rebuild"}
     assert {
         path: sorted(rows_of(snapshots.table(path).read(), "k", "v").elements())
@@ -205,6 +234,19 @@ def test_a_days_run_keeps_namesakes_apart_and_survives_a_stop(staging, logs, sna
     }
 
 
+def test_a_table_whose_ingest_fails_gets_no_snapshot_but_the_others_do(staging, logs, snapshots):
+    for table in ("db/s/a", "db/s/b"):
+        logs.table(table).append(log_of(staging.spark, [event("old", "I", "2024-03-06 08:00")]))
+        stage(staging, f"{table}/20240307-080000000.csv", "Op,K\nI,new\n")
+    registry = staging.spark.createDataFrame([], ", ".join(f"{n} string" for n in REGISTRY_COLUMNS))
+
+    with stopping_in(EventLog, "append", after_calls=1):
+        run_day(staging, logs, snapshots, registry, THURSDAY, tables_at_once=1)
+
+    assert snapshots.table_paths() == ["db/s/a"]
+    assert rows_of(logs.ledger.read(), "table_path") == {("db/s/a",): 1}
+
+
 def test_a_registry_needs_its_two_columns(spark, tmp_path):
     (tmp_path / "keys.csv").write_text("TABLE,COLUMN\nt,k\n")
     with pytest.raises(ValueError, match="TABLE_NAME"):

@@ -41,7 +41,7 @@ def test_a_living_holder_outlasts_its_lease(folder):
 
 
 def test_the_claim_of_a_dead_job_runs_out(folder):
-    claim = folder / "_locks/claim-of-a-dead-job"
+    claim = folder / "_locks/writers/claim-of-a-dead-job"
     claim.write_json({})
     os.utime(claim.path, (0, time.time() - 3_600))
     with table_lock(folder, wait_seconds=0):

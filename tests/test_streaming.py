@@ -1,7 +1,7 @@
 """Streams give the same result for any order and split, and after stops and replays."""
 
 from collections import Counter
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import functions as F
 
@@ -121,6 +121,13 @@ def test_days_close_once_passed_and_stragglers_go_to_the_corrections(spark, fold
     }
 
 
+def test_a_stamp_from_the_future_closes_no_day_that_has_not_ended(spark, folder, store):
+    closer = DayCloser(EventLog(folder / "accepted"), EventLog(folder / "late"), store, KEYS)
+    times = [datetime.now() + timedelta(days=days) for days in (-3, 400)]
+    closer.apply(log_of(spark, [event("a", "U", time) for time in times]))
+    assert times[0].date() < closer.closed_through() < date.today()
+
+
 def test_a_file_stream_takes_new_tables_and_columns_and_no_row_twice(staging, logs, folder):
     stage(staging, "db/s/t/20240307-080000000.csv", "Op,K\nI,a\n")
     stream_into_logs(staging, logs, StreamRun(folder / "checkpoint"))

@@ -67,6 +67,7 @@ _OPTIONS = {
     "registry": {"required": True, "help": "CSV file of each table's key columns"},
     "table": {"required": True, "help": "table path, such as DB/SCHEMA/TABLE"},
     "listing": {"required": True, "help": "Parquet table of the lake's objects"},
+    "files": {"required": True, "help": "Parquet table with a file_path column, such as a report"},
     "checkpoint": {"required": True, "help": "shared folder for the stream's progress"},
     "before": {"required": True, **_DATE, "help": "first day that is left alone"},
     "date": {**_DATE, "default": date.today(), "help": "the run date (default: today)"},
@@ -137,6 +138,10 @@ class Commands:
         keys, before = self._required_keys(), self.args.before
         return maintenance.purge_deleted_keys(self._log(), self._store(), keys, before)
 
+    def retract(self) -> DataFrame:
+        """Take the records of some files out of a table's log."""
+        return maintenance.retract_files(self._log(), self.spark.read.parquet(self.args.files))
+
     def verify(self) -> DataFrame:
         """List where a table's stored snapshots disagree with its log."""
         keys = self._required_keys()
@@ -203,6 +208,7 @@ _OPTIONS_OF = {
     Commands.compact: "logs table since",
     Commands.retain: "logs registry table before",
     Commands.purge: f"{_ONE_TABLE} before out",
+    Commands.retract: "logs table files out",
     Commands.verify: f"{_ONE_TABLE} out",
     Commands.staging_report: "staging recorded-as under out",
     Commands.log_report: "logs registry table out",

@@ -23,7 +23,7 @@ from varve.functions.events import (
 )
 from varve.operators.frames import distinct_values, with_at_least
 from varve.operators.newest import is_newer, side_by_side
-from varve.operators.skew import HotKeys, salted_join
+from varve.operators.skew import lookup_join
 from varve.operators.snapshots import fold_daily, last_events_on, latest_reload_time
 
 KEPT, UPDATED, DELETED, INSERTED, IGNORED = "kept", "updated", "deleted", "inserted", "ignored"
@@ -129,7 +129,7 @@ def corrections(
     """
     log, late = with_at_least(log, keys), with_at_least(late, keys)
     touched = late.select(*keys).distinct()
-    known = salted_join(log, touched, keys, "left_semi", HotKeys.find(log, keys))
+    known = lookup_join(log, touched, keys, "left_semi")
     sides = side_by_side(
         [SNAPSHOT_DATE, *keys],
         [*CHANGE_ORDER, OP],

@@ -45,14 +45,14 @@ def version_history(log: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def column_changes(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The old and new value of each column that differs between two live events in a row."""
-    columns = source_columns(log, but=keys)
+    columns = source_columns(log, but=keys) or keys
     events = sequenced(log, [*keys, *columns, OP, LAST_MODIFIED])
     looks = {"_cdc_old": Previous(F.struct(OP, *columns))}
     updates = along_keys(events, HotKeys.find(log, keys), looks)
     updates = updates.where(is_live() & is_live(f"_cdc_old.{OP}"))
-    pair = "struct<column_name string, old_value string, new_value string>"
-    pairs = F.array(*(F.struct(F.lit(n), f"_cdc_old.{n}", n).cast(pair) for n in columns))
-    rows = updates.select(*keys, *EVENT_ID, LAST_MODIFIED, F.inline(pairs.cast(f"array<{pair}>")))
+    pairs = (part for name in columns for part in (F.lit(name), f"_cdc_old.{name}", name))
+    cells = F.stack(F.lit(len(columns)), *pairs).alias("column_name", "old_value", "new_value")
+    rows = updates.select(*keys, *EVENT_ID, LAST_MODIFIED, cells)
     return rows.where(~F.equal_null("old_value", "new_value"))
 
 

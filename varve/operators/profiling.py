@@ -90,7 +90,9 @@ def suggest_types(logs: Logs, fitting_share: float = 0.95) -> DataFrame:
         logs,
         lambda log: log.where(is_live()).unpivot([], source_columns(log), "column_name", "value"),
     )
-    cells = cells.dropna(subset="value").withColumn("value", F.trim("value"))
+    # Only what starts like a number is worth the patterns.
+    candidate = F.when(F.trim("value").between("-", ":"), F.trim("value"))
+    cells = cells.dropna(subset="value").withColumn("value", candidate)
     value = F.col("value")
     is_number = value.rlike(_PLAIN_NUMBER)
     scale = F.when(is_number, F.length(F.split_part(value, F.lit("."), F.lit(2))))

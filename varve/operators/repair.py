@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.functions.events import FILENAME, OP, sorted_texts, source_columns
-from varve.operators.skew import HotKeys, salted_join
+from varve.operators.skew import lookup_join
 from varve.sources.scratch import pin
 
 # The log-odds in favour of a column being where it belongs, before any value is seen. It is set so
@@ -27,8 +27,8 @@ _LONGEST_SHAPE = 8
 def repair_shifted_columns(log: DataFrame) -> DataFrame:
     """The whole log with its values back in their columns, which ``repaired_columns`` names."""
     columns = [*source_columns(log), OP]
-    found = shifted_files(log, columns).withColumnRenamed("stored_in", "_cdc_stored_in")
-    rows = salted_join(log, found, [FILENAME], "left", HotKeys.find(log, [FILENAME]))
+    found = pin(shifted_files(log, columns)).withColumnRenamed("stored_in", "_cdc_stored_in")
+    rows = lookup_join(log, found, [FILENAME], "left")
     values = F.array(*columns)
     slots = {name: F.get("_cdc_stored_in", place) for place, name in enumerate(columns)}
     moved = {name: slots[name] != place for place, name in enumerate(columns)}
@@ -74,7 +74,7 @@ def _log_likelihoods(log: DataFrame, columns: Sequence[str]) -> DataFrame:
         for place in places
     )
     return (
-        salted_join(counts, model, ["shape"], "inner", HotKeys.find(counts, ["shape"]))
+        lookup_join(counts, model, ["shape"], "inner")
         .groupBy(FILENAME, "slot")
         .agg(F.array(*evidence).alias("scores"))
     )

@@ -17,6 +17,7 @@ MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 # Seeing this many of a key's rows tells its size to within about a tenth.
 _ROWS_TO_SEE = 250
 
+_FIXED_BYTES_PER_ROW = 64
 _MAX_SALTS = 2_048
 _SALT = "_cdc_salt"
 
@@ -67,6 +68,22 @@ def broadcast_if_small(rows: DataFrame, size_bytes: int) -> DataFrame:
     return rows.hint("broadcast" if size_bytes <= MAX_BROADCAST_BYTES else "merge")
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether rows are small enough to broadcast, by a generous count. This computes them."""
+    row_bytes = 2 * F.octet_length(F.to_json(F.struct("*"))) + _FIXED_BYTES_PER_ROW
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
+def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Like :func:`salted_join` for a lookup that is cheap to compute and usually small.
+
+    If it proves to be small, the facts are neither shuffled nor searched for hot keys.
+    """
+    if fits_broadcast(lookup):
+        return join_on_keys(facts, F.broadcast(lookup), keys, how)
+    return salted_join(facts, lookup.hint("merge"), keys, how, HotKeys.find(facts, keys))
+
+
 def salted_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, hot: HotKeys
 ) -> DataFrame:

@@ -9,6 +9,8 @@ stay whole and pay for none of this.
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -21,8 +23,7 @@ from varve.operators.skew import HotKeys
 # What is left for a whole key is one row per hour of its history.
 _SLICE_WIDTHS = {"_cdc_block": STAMP_LENGTH + POSITION_DIGITS - 4, "_cdc_hour": len("yyyyMMdd-HH")}
 
-# Sorting by a hash first is cheaper than comparing the keys themselves.
-_LANE = ("_cdc_hash", "_cdc_key")
+_KEY, _GROUP_HASH = "_cdc_key", "_cdc_group_hash"
 
 
 @dataclass(frozen=True)
@@ -48,7 +49,7 @@ class Previous(Look):
     """The nearest non-null value among the earlier events."""
 
     def within(self, name: str, window: WindowSpec) -> Column:
-        return F.last(name, ignorenulls=True).over(_earlier(window))
+        return F.expr(f"lag({name}) IGNORE NULLS").over(window)
 
     def summary(self, name: str, place: Column) -> Column:
         return F.max_by(name, F.when(F.isnotnull(name), place))
@@ -68,7 +69,7 @@ class SumBefore(Look):
     """The sum of the earlier events' values; 0 for the first event."""
 
     def within(self, name: str, window: WindowSpec) -> Column:
-        return F.zeroifnull(F.sum(name).over(_earlier(window)))
+        return F.zeroifnull(F.sum(name).over(window.rowsBetween(Window.unboundedPreceding, -1)))
 
     def summary(self, name: str, place: Column) -> Column:
         return F.sum(name)
@@ -90,18 +91,16 @@ def along_keys(
     The first column of ``order`` must be shaped like a sequence.
     """
     values = {name: look.value for name, look in looks.items()}
-    rows = events.withColumns(dict(zip(_LANE, (F.xxhash64(*hot.keys), F.struct(*hot.keys)))))
-    if not hot:
-        rows = _without_copies(rows, _LANE, order).withColumns(values)
-        return _windowed(rows, looks, _LANE, order).drop(*_LANE)
-
-    slices = list(_SLICE_WIDTHS)
-    starts = {name: F.substring(order[0], 1, width) for name, width in _SLICE_WIDTHS.items()}
-    heavy = rows.where(hot.matches()).distinct().withColumns(starts)
-    light = rows.where(~hot.matches()).withColumns(dict.fromkeys(slices, F.lit("")))
-    rows = _without_copies(light.unionByName(heavy), [*_LANE, slices[0]], order)
-    rows = _sliced(rows.withColumns(values), heavy.withColumns(values), looks, order, slices)
-    return rows.drop(*_LANE, *slices)
+    rows = heavy = events.withColumn(_KEY, F.struct(*hot.keys))
+    slices = list(_SLICE_WIDTHS) if hot else []
+    if hot:
+        starts = {name: F.substring(order[0], 1, _SLICE_WIDTHS[name]) for name in slices}
+        heavy = rows.where(hot.matches()).distinct().withColumns(starts)
+        light = rows.where(~hot.matches()).withColumns(dict.fromkeys(slices, F.lit("")))
+        rows = light.unionByName(heavy)
+    rows = _without_copies(_hashed(rows, slices), order, slices).withColumns(values)
+    rows = _sliced(rows, heavy.withColumns(values), looks, order, slices)
+    return rows.drop(_GROUP_HASH, _KEY, *slices)
 
 
 def _sliced(
@@ -112,31 +111,31 @@ def _sliced(
     slices: Sequence[str],
 ) -> DataFrame:
     """Look within the finest of the slices, and add what the ``heavy`` rows outside it tell."""
-    group = [*_LANE, *slices[:1]]
-    inside = _windowed(rows, looks, group, order)
+    group = _group(slices)
+    window = Window.partitionBy(*group).orderBy(*order)
+    inside = rows.withColumns({name: look.within(name, window) for name, look in looks.items()})
     if not slices:
         return inside
-    summaries = heavy.groupBy(*_LANE, *slices).agg(
+    finest, *coarser = slices
+    summaries = heavy.groupBy(_KEY, *slices).agg(
         *(look.summary(name, F.struct(*order)).alias(name) for name, look in looks.items())
     )
-    outside = _sliced(summaries, summaries, looks, slices[:1], slices[1:])
-    joined = inside.join(outside.select(*group, F.struct(*looks).alias("_cdc_out")), group, "left")
-    answers = {name: look.combined(name, f"_cdc_out.{name}") for name, look in looks.items()}
-    return joined.withColumns(answers).select(*rows.columns)
+    outside = _sliced(_hashed(summaries, coarser), summaries, looks, [finest], coarser)
+    outside = _hashed(outside, slices).select(*group, F.struct(*looks).alias("_cdc_outside"))
+    answers = {name: look.combined(name, f"_cdc_outside.{name}") for name, look in looks.items()}
+    return inside.join(outside, group, "left").withColumns(answers).select(*rows.columns)
 
 
-def _without_copies(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
-    window = Window.partitionBy(*groups).orderBy(*order)
-    is_first_copy = F.rank().over(window) == F.row_number().over(window)
-    return rows.withColumn("_cdc_first", is_first_copy).where("_cdc_first").drop("_cdc_first")
+def _without_copies(rows: DataFrame, order: Sequence[str], slices: Sequence[str]) -> DataFrame:
+    window = Window.partitionBy(*_group(slices)).orderBy(*order)
+    is_new = reduce(or_, (~F.equal_null(name, F.lag(name).over(window)) for name in order))
+    return rows.withColumn("_cdc_is_new", is_new).where("_cdc_is_new").drop("_cdc_is_new")
 
 
-def _windowed(
-    rows: DataFrame, looks: Mapping[str, Look], groups: Sequence[str], order: Sequence[str]
-) -> DataFrame:
-    window = Window.partitionBy(*groups).orderBy(*order)
-    return rows.withColumns({name: look.within(name, window) for name, look in looks.items()})
+def _group(slices: Sequence[str]) -> list[str]:
+    """The columns of one window. Sorting by a hash first saves most comparisons of the others."""
+    return [_GROUP_HASH, _KEY, *slices[:1]]
 
 
-def _earlier(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
+def _hashed(rows: DataFrame, slices: Sequence[str]) -> DataFrame:
+    return rows.withColumn(_GROUP_HASH, F.xxhash64(_KEY, *slices[:1]))

@@ -4,6 +4,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +39,7 @@ class TableBacklog:
     valid_files: int
     invalid_files: int
     large_files: int
+    total_bytes: int
     bytes_by_day: dict[date, int]
     manifest_bytes: int
     oldest_ms: int
@@ -57,12 +59,14 @@ class Backlog:
         self.staging = staging
         self._scratch = scratch
         self.manifest = pin(describe_files(listing.hint("rebalance"), staging.recorded_as), scratch)
-        self.tables = {path: TableBacklog(*facts) for path, *facts in self._summary().collect()}
+        summary = self._summary().collect()
+        self.tables = {path: TableBacklog(**facts.asDict()) for path, facts in summary}
 
-    @property
+    @cached_property
     def table_paths(self) -> list[str]:
-        """The tables that have validly named files."""
-        return sorted(path for path, table in self.tables.items() if table.valid_files)
+        """The tables that have validly named files, the largest first so that it ends in time."""
+        paths = (path for path, table in self.tables.items() if table.valid_files)
+        return sorted(paths, key=lambda path: (-self.tables[path].total_bytes, path))
 
     def events(self, table_path: str) -> DataFrame:
         """The records of one table's files as log rows, with every column that any header has.
@@ -101,26 +105,30 @@ class Backlog:
         return validly_named(self.manifest).where(F.col("table_path") == table_path)
 
     def _summary(self) -> DataFrame:
-        """One row per table: its path, then the fields of :class:`TableBacklog`."""
-        is_large = self.staging.is_large(F.col("size_bytes"))
+        """One row per table: its path, and a struct with the fields of :class:`TableBacklog`."""
+        is_valid, is_large = F.isnotnull("stamp"), self.staging.is_large(F.col("size_bytes"))
+        sums = {
+            "valid_files": F.count_if(is_valid),
+            "invalid_files": F.count_if(~is_valid),
+            "large_files": F.count_if(is_valid & is_large),
+            "total_bytes": F.sum("size_bytes"),
+            "manifest_bytes": F.sum(2 * F.octet_length("file_path") + _FIXED_BYTES_PER_FILE),
+        }
         day = F.col("stamp_time").cast("date").alias("day")
         days = self.manifest.groupBy("table_path", day).agg(
-            F.count("stamp").alias("valid"),
-            F.count_if(F.isnull("stamp")).alias("invalid"),
-            F.count_if(F.isnotnull("stamp") & is_large).alias("large"),
+            *(total.alias(name) for name, total in sums.items()),
             F.sum(F.when(is_large, 0).otherwise(F.col("size_bytes"))).alias("bytes"),
-            F.sum(2 * F.octet_length("file_path") + _FIXED_BYTES_PER_FILE).alias("manifest_bytes"),
-            F.min("modified_ms").alias("first_ms"),
-            F.max("modified_ms").alias("last_ms"),
+            F.min("modified_ms").alias("oldest_ms"),
+            F.max("modified_ms").alias("newest_ms"),
         )
         day_and_bytes = F.when(F.isnotnull("day"), F.struct("day", "bytes"))
-        return days.groupBy("table_path").agg(
-            *map(F.sum, ("valid", "invalid", "large")),
-            F.map_from_entries(F.collect_list(day_and_bytes)),
-            F.sum("manifest_bytes"),
-            F.min("first_ms"),
-            F.max("last_ms"),
+        facts = F.struct(
+            *(F.sum(name).alias(name) for name in sums),
+            F.map_from_entries(F.collect_list(day_and_bytes)).alias("bytes_by_day"),
+            F.min("oldest_ms").alias("oldest_ms"),
+            F.max("newest_ms").alias("newest_ms"),
         )
+        return days.groupBy("table_path").agg(facts)
 
 
 @contextmanager

@@ -5,9 +5,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from varve.plans.ingest import IngestReport, ingest
-from varve.plans.parallel import TABLES_AT_ONCE
-from varve.plans.snapshot import DEFAULT_OPTIONS, SnapshotOptions, snapshot_zone
+from varve.operators.keys import keys_of
+from varve.plans.ingest import IngestReport, ingest_run
+from varve.plans.parallel import TABLES_AT_ONCE, for_each_table
+from varve.plans.snapshot import DEFAULT_OPTIONS, SnapshotOptions, snapshot_table
 from varve.sources.staging import StagingZone
 from varve.sources.zones import LogZone, SnapshotZone
 
@@ -30,11 +31,23 @@ def run_day(
     settle_seconds: float = 0,
     tables_at_once: int = TABLES_AT_ONCE,
 ) -> DailyReport:
-    """Ingest all staged files, then snapshot every table, old or new, under one run date.
+    """Ingest all staged files and snapshot every table, old or new, under one run date.
 
-    No snapshot starts unless the whole ingest succeeded. Both stages can be repeated, so after a
-    stop in either the run is simply started again.
+    A table's snapshot starts as soon as its own ingest is complete, so a slow or failing table
+    holds up no other. Both stages can be repeated: after a stop the run is simply started again.
     """
-    ingested = ingest(staging, logs, settle_seconds=settle_seconds, tables_at_once=tables_at_once)
-    modes = snapshot_zone(logs, snapshots, registry, run_date, options, tables_at_once)
-    return DailyReport(ingested, modes)
+    with ingest_run(staging.listing(settle_seconds=settle_seconds), staging, logs) as run:
+        staged = run.backlog.table_paths
+        paths = list(dict.fromkeys([*staged, *logs.table_paths()]))
+        keys, modes = keys_of(paths, registry), {}
+
+        def ingest_and_snapshot(path: str) -> None:
+            if path in staged:
+                run.append(path)
+            log, store = logs.table(path), snapshots.table(path)
+            if log.has_data():
+                modes[path] = snapshot_table(log, store, keys[path], run_date, options)
+
+        outcomes = for_each_table(logs.spark, paths, ingest_and_snapshot, tables_at_once)
+    outcomes.or_raise()
+    return DailyReport(run.report, modes)

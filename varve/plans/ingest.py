@@ -1,15 +1,15 @@
 """From the staging zone to the event logs."""
 
 import logging
-import time
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varve.operators.manifest import describe_files
-from varve.plans.backlog import backlog_of
+from varve.plans.backlog import Backlog, backlog_of
 from varve.plans.parallel import TABLES_AT_ONCE, for_each_table
 from varve.sources.staging import StagingZone
 from varve.sources.zones import LogZone
@@ -25,6 +25,46 @@ class IngestReport:
     quarantined_files: int
 
 
+class IngestRun:
+    """An ingest under way, which is driven table by table."""
+
+    def __init__(self, backlog: Backlog, logs: LogZone):
+        self.backlog = backlog
+        self.logs = logs
+        self.report = IngestReport({}, sum(t.invalid_files for t in backlog.tables.values()))
+        self._is_recorded = False
+
+    def append(self, table_path: str) -> None:
+        """Add to a table's log those records of its files that the log does not hold yet."""
+        log, files = self.logs.table(table_path), self.backlog.tables[table_path].valid_files
+        with log.lock():
+            log.append(self.backlog.unlogged_events(table_path, log), gathered=True)
+        self.report.consumed_files[table_path] = files
+        logger.info("Ingested %d files of %s", files, table_path)
+        if len(self.report.consumed_files) == len(self.backlog.table_paths):
+            self.record()
+
+    def record(self) -> None:
+        """Enter the files into the ledger, except those of tables that were not appended to."""
+        if not self._is_recorded:
+            unfinished = set(self.backlog.table_paths) - set(self.report.consumed_files)
+            self.backlog.enter_into(self.logs.ledger, but_tables=unfinished)
+            self._is_recorded = True
+
+
+@contextmanager
+def ingest_run(listing: DataFrame, staging: StagingZone, logs: LogZone) -> Iterator[IngestRun]:
+    """Begin to ingest those files of a listing that the ledger lacks, each record exactly once.
+
+    Files enter the ledger when the last table is appended to, or else at the end of the block. A
+    run may therefore stop anywhere, be repeated, or overlap with another.
+    """
+    with backlog_of(staging, logs.ledger.unseen(listing)) as backlog:
+        run = IngestRun(backlog, logs)
+        yield run
+        run.record()
+
+
 def ingest(
     staging: StagingZone,
     logs: LogZone,
@@ -41,34 +81,18 @@ def ingest(
         settle_seconds: Files written to more recently than this are left for a later run. Use it
             where a file can be seen before it is complete; object stores do not need it.
     """
-    listing = staging.listing(under)
+    listing = staging.listing(under, settle_seconds)
     if kinds:
         files = describe_files(listing, staging.recorded_as)
         listing = files.where(F.col("file_kind").isin(*kinds)).select(*listing.columns)
-    if settle_seconds:
-        listing = listing.where(F.col("modified_ms") <= (time.time() - settle_seconds) * 1000)
     return ingest_listed(listing, staging, logs, tables_at_once)
 
 
 def ingest_listed(
     listing: DataFrame, staging: StagingZone, logs: LogZone, tables_at_once: int = TABLES_AT_ONCE
 ) -> IngestReport:
-    """Ingest those files of a listing that the ledger lacks, each record exactly once.
-
-    Records that a log already holds are skipped, and files enter the ledger only once their table
-    is written. A run may therefore stop anywhere, be repeated, or overlap with another. Tables
-    that succeed are recorded even if others fail.
-    """
-    with backlog_of(staging, logs.ledger.unseen(listing)) as backlog:
-
-        def append(table_path: str) -> int:
-            table, log = backlog.tables[table_path], logs.table(table_path)
-            with log.lock():
-                log.append(backlog.unlogged_events(table_path, log), gathered=True)
-            logger.info("Ingested %d files of %s", table.valid_files, table_path)
-            return table.valid_files
-
-        outcomes = for_each_table(staging.spark, backlog.table_paths, append, tables_at_once)
-        backlog.enter_into(logs.ledger, but_tables=outcomes.failures)
-    quarantined = sum(table.invalid_files for table in backlog.tables.values())
-    return IngestReport(outcomes.or_raise(), quarantined)
+    """Like :func:`ingest` for the files of a listing. A table that fails holds up no other."""
+    with ingest_run(listing, staging, logs) as run:
+        outcomes = for_each_table(logs.spark, run.backlog.table_paths, run.append, tables_at_once)
+    outcomes.or_raise()
+    return run.report

@@ -1,4 +1,4 @@
-"""Jobs that rewrite stored data in place: compaction, retention and erasure.
+"""Jobs that rewrite stored data in place: compaction, retention, erasure and retraction.
 
 A stream that follows a log sees rewritten files as new ones, so it must be one that tolerates
 repeats.
@@ -10,10 +10,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from varve.functions.events import CHANGE_ORDER
+from varve.functions.events import CHANGE_ORDER, FILENAME
 from varve.operators.frames import distinct_values, union_by_name, with_at_least
 from varve.operators.history import collapse_before, deleted_before
-from varve.operators.skew import HotKeys, salted_join
+from varve.operators.skew import fits_broadcast, lookup_join
 from varve.sources.dated_table import DatedTable
 from varve.sources.event_log import EventLog
 from varve.sources.scratch import pin
@@ -22,7 +22,7 @@ from varve.sources.snapshot_store import SnapshotStore
 
 def compact(log: EventLog, since: date = date.min) -> None:
     """Rewrite the log's days, or its recent ones, into few ordered files with each row once."""
-    with log.lock():
+    with log.exclusive_lock():
         days = [day for day in log.dates() if day >= since]
         log.rewrite(log.read(days).distinct(), days, CHANGE_ORDER)
 
@@ -33,7 +33,7 @@ def apply_retention(log: EventLog, keys: Sequence[str], horizon: date) -> None:
     Snapshots rebuilt for the eve of the horizon or any later date stay the same.
     """
     _require_keys(log, keys)
-    with log.lock():
+    with log.exclusive_lock():
         kept = collapse_before(with_at_least(log.read(), keys), keys, horizon)
         log.rewrite(kept, log.dates(), CHANGE_ORDER)
 
@@ -48,30 +48,42 @@ def purge_deleted_keys(
     with ``deleted_at`` and the rows removed from each side.
     """
     _require_keys(log, keys)
-    sides = {"snapshot_rows_removed": (store, keys), "log_rows_removed": (log, CHANGE_ORDER)}
-    with log.lock(), store.lock():
+    with log.exclusive_lock(), store.lock():
         log.require_whole()
-        rows = {name: with_at_least(table.read(), keys) for name, (table, _) in sides.items()}
-        per_date = union_by_name(
-            rows[name]
-            .groupBy(*keys, table.row_date().alias("_cdc_day"))
-            .agg(F.count("*").alias(name))
-            for name, (table, _) in sides.items()
-        )
-        due = pin(deleted_before(rows["log_rows_removed"], keys, before).join(per_date, list(keys)))
-        for name, (table, order) in sides.items():
-            _erase(table, due.dropna(subset=name), keys, order)
-    return due.groupBy(*keys, "deleted_at").agg(
-        *(F.zeroifnull(F.sum(name)).alias(name) for name in sorted(sides))
-    )
-
-
-def _erase(table: DatedTable, due: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
-    if dates := distinct_values(due, "_cdc_day"):
-        rows = table.read(dates)
-        doomed = due.select(*keys).distinct()
-        kept = salted_join(rows, doomed, keys, "left_anti", HotKeys.find(rows, keys))
-        table.rewrite(kept, dates, order)
+        due = pin(deleted_before(with_at_least(log.read(), keys), keys, before))
+        removed = {
+            "snapshot_rows_removed": _erase(store, due.select(*keys), order=keys),
+            "log_rows_removed": _erase(log, due.select(*keys), order=CHANGE_ORDER),
+        }
+    counts = (rows.withColumnRenamed("_cdc_rows", name) for name, rows in removed.items())
+    totals = (F.zeroifnull(F.sum(name)).alias(name) for name in sorted(removed))
+    purged = union_by_name([due, *counts]).groupBy(*keys)
+    return purged.agg(F.max("deleted_at").alias("deleted_at"), *totals)
+
+
+def retract_files(log: EventLog, files: DataFrame) -> DataFrame:
+    """Take the records of some files out of a log, as of files that were sent again by mistake.
+
+    The files, given by ``file_path``, stay in the ledger and so are not ingested again. Snapshots
+    from their day on must be rebuilt. Returns each ``cdc_filename`` with its ``rows_removed``.
+    """
+    names = pin(files.select(F.col("file_path").alias(FILENAME)).distinct())
+    with log.exclusive_lock():
+        log.require_whole()
+        removed = _erase(log, names, order=CHANGE_ORDER)
+    return removed.groupBy(FILENAME).agg(F.sum("_cdc_rows").alias("rows_removed"))
+
+
+def _erase(table: DatedTable, doomed: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Rewrite the dates in which rows match a doomed one, and count the matches of each date."""
+    columns = doomed.columns
+    matches = lookup_join(with_at_least(table.read(), columns), doomed, columns, "left_semi")
+    per_date = matches.groupBy(*columns, table.row_date().alias("_cdc_day"))
+    removed = pin(per_date.agg(F.count("*").alias("_cdc_rows")))
+    if dates := distinct_values(removed, "_cdc_day"):
+        kept = lookup_join(table.read(dates), doomed, columns, "left_anti")
+        table.rewrite(kept, dates, order, gathered=fits_broadcast(doomed))
+    return removed
 
 
 def _require_keys(log: EventLog, keys: Sequence[str]) -> None:

@@ -32,16 +32,13 @@ def publish_typed(
 ) -> None:
     """Store all-text rows with real types, and the values that do not convert beside them.
 
-    A typed row names its failed conversions in ``bad_columns``. The quarantine holds the key, the
-    ``column_name`` and the ``original_text`` of each.
+    A typed row names its failed conversions in ``bad_columns`` and keeps their texts in
+    ``rejected``. The quarantine lists the key, the ``column_name`` and the ``original_text`` of
+    each, and is made from just those columns of the stored table.
     """
-    typed = with_types(rows, conversions).persist()
-    try:
-        rejected = F.explode("rejected").alias("column_name", "original_text")
-        quarantine.replace(typed.select(*keys, rejected))
-        table.replace(typed.withColumn("bad_columns", F.map_keys("rejected")).drop("rejected"))
-    finally:
-        typed.unpersist()
+    typed = with_types(rows, conversions).withColumn("bad_columns", F.map_keys("rejected"))
+    rejected = F.explode("rejected").alias("column_name", "original_text")
+    quarantine.replace(table.replace(typed).select(*keys, rejected))
 
 
 def publish_sample(

@@ -32,7 +32,7 @@ def restate(
     with (
         backlog_of(staging, listing) as backlog,
         workspace(log.spark, "late") as scratch,
-        log.lock(),
+        log.exclusive_lock(),
         store.lock(),
     ):
         late = pin(backlog.unlogged_events(table_path, log), scratch)
@@ -45,7 +45,7 @@ def restate(
 def _rewrite_dates(
     known: DataFrame, late: DataFrame, store: SnapshotStore, keys: Sequence[str]
 ) -> DataFrame:
-    corrected = pin(corrections(known, late, keys, store.dates()))
+    corrected = pin(corrections(known, late, keys, store.attempted_dates()))
     if dates := distinct_values(corrected, SNAPSHOT_DATE):
         store.write_dates(fold_daily(union_by_name([known, late]), keys, dates), dates, keys)
     return corrected

@@ -80,14 +80,15 @@ def snapshot_table(
 
     The run is ``incremental`` if yesterday's snapshot has rows: it then reads only that date and
     the run date's events. Otherwise it is a ``rebuild`` from the log. Returns which it was.
+    Ingests may go on meanwhile; what they append after the start is left to a later run.
     """
-    with log.lock(), store.lock():
-        log.require_whole()
+    with log.reader_lock(), store.lock():
         stored = _stored_base(store, run_date, options)
         if stored is None:
             events, few_changes = _events_for_rebuild(log, run_date, options), False
         else:
-            events = log.read(_days(run_date - options.overlap_days * _DAY, run_date))
+            first_day = run_date - options.overlap_days * _DAY
+            events = log.read_between_appends(_days(first_day, run_date))
             is_large = store.size_bytes([run_date - _DAY]) >= LARGE_TABLE_BYTES
             few_changes = is_large and events.count() <= FEW_EVENTS
         if options.overlap_days and not keys:
@@ -114,8 +115,9 @@ def backfill(
     The unbroken run of complete dates at the start is kept, so a stopped backfill goes on where
     it was. Returns the new dates.
     """
-    with log.lock(), store.lock():
-        event_days = log.dates()
+    with log.reader_lock(), store.lock():
+        with log.lock():
+            event_days = log.dates()
         calendar = _days(event_days[0], through or event_days[-1]) if event_days else []
         complete = set(store.complete_dates())
         done = len(list(takewhile(lambda day: day in complete, calendar)))
@@ -134,7 +136,7 @@ def catch_up(
 
     Only the log days since that snapshot are read. Without one, nothing is written.
     """
-    with log.lock(), store.lock():
+    with log.reader_lock(), store.lock():
         for base in reversed(store.complete_dates()):
             if base < run_date and not store.state_on(base).isEmpty():
                 dates = _days(base + _DAY, run_date)
@@ -151,10 +153,10 @@ def _roll_forward(
     dates_per_pass: int,
 ) -> list[date]:
     """Each pass shuffles the table once for many dates, and is all that a stop can cost."""
-    log.require_whole()
     for days in batched(dates, dates_per_pass):
         stored = store.state_on(base) if base else None
-        store.write_dates(fold_daily(log.read(days), keys, days, stored), days, keys)
+        rows = fold_daily(log.read_between_appends(days), keys, days, stored)
+        store.write_dates(rows, days, keys)
         base = days[-1]
     return dates
 
@@ -169,7 +171,7 @@ def _stored_base(
 
 
 def _events_for_rebuild(log: EventLog, run_date: date, options: SnapshotOptions) -> DataFrame:
-    events = log.read()
+    events = log.read_between_appends()
     if options.skip_later_days:
         events = events.where(event_date() <= run_date)
     return since_latest_reload(events) if options.from_latest_reload else events

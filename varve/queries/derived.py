@@ -79,7 +79,7 @@ def typed_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = fold(lake.export.log(ORDERS), ORDERS.keys).select(*ORDERS.columns)
     table = lake.result_table("typed_orders")
     publish_typed(orders, ORDERS.keys, _ORDER_TYPES, table, lake.result_table("rejected_values"))
-    return table.read()
+    return table.read().drop("rejected")
 
 
 def lines_with_orders_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,10 @@ from varve.functions.file_names import CHANGE, FULL_LOAD, INVALID
 from varve.operators.frames import conform
 from varve.operators.log_audit import rows_per_file
 from varve.operators.manifest import validly_named
+from varve.operators.staging_audit import resent_files
 from varve.plans.daily import run_day
 from varve.plans.ingest import ingest
+from varve.plans.maintenance import retract_files
 from varve.plans.parallel import for_each_table
 from varve.plans.restate import restate
 from varve.plans.snapshot import snapshot_table
@@ -118,6 +120,15 @@ def late_file_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return restate(lake.staging, lake.logs, lake.snapshots, ORDERS.path, ORDERS.keys)
 
 
+def resent_file_retraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the stores' stock, take the resent files out again, and return the log."""
+    lake = WorkingLake(spark, data_dir).restore(files_under=STORE_STOCK.path)
+    ingest(lake.staging, lake.logs)
+    log = lake.logs.table(STORE_STOCK.path)
+    retract_files(log, resent_files(lake.staging.manifest()))
+    return conform(log.read(), STORE_STOCK.log_columns)
+
+
 def _ingested(lake: WorkingLake, table: MillTable, kind: str) -> DataFrame:
     lake.restore(files_under=table.path)
     ingest(lake.staging, lake.logs, under=table.path, kinds=[kind, INVALID])

@@ -11,6 +11,7 @@ from varve.queries.mill_sql import (
     states_on,
     tonight,
 )
+from varve.queries.staging_sql import RESENT_FILE_DETECTION
 
 _UNLOGGED = f"""(
     SELECT * EXCLUDE (header, fields) FROM {STAGED_EVENTS}
@@ -66,3 +67,7 @@ LATE_FILE_RESTATEMENT = f"""
     FULL JOIN {states_on(_STORED_DATES, _EXTENDED_ORDER_LOG, "order_no")} n
         ON o.cdc_snapshot_date = n.cdc_snapshot_date AND o.order_no IS NOT DISTINCT FROM n.order_no
     WHERE (o.cdc_file_seq || o.cdc_filename) IS DISTINCT FROM (n.cdc_file_seq || n.cdc_filename)"""
+
+RESENT_FILE_RETRACTION = f"""
+    FROM {staged_log(STORE_STOCK.path, STORE_STOCK.columns)}
+    WHERE cdc_filename NOT IN (SELECT file_path FROM ({RESENT_FILE_DETECTION}))"""

@@ -193,7 +193,7 @@ class WorkingLake:
         self.staging.restore(files.where(F.col("file_path").startswith(prefix)))
 
     def _restore_log(self, table: MillTable) -> None:
-        self.logs.table(table.path).append(self.export.log(table))
+        self.logs.table(table.path).append(self.export.log(table), gathered=True)
 
     def _restore_snapshots(self, table: MillTable) -> None:
         rows = self.export.snapshots(table)

@@ -6,12 +6,14 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager, suppress
 from datetime import date
+from itertools import chain
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from varve.functions.events import SEQUENCE
 from varve.operators.frames import no_rows
 from varve.sources.locks import table_lock
 from varve.sources.storage import Location
@@ -32,6 +34,7 @@ class DatedTable(ABC):
     system_schema: str
     _folder_format: str
     _folder_pattern: str
+    _month_glob_format: str
 
     def __init__(self, location: Location, rows_per_file: int = ROWS_PER_FILE):
         self.location = location
@@ -45,15 +48,15 @@ class DatedTable(ABC):
 
     def dates(self) -> list[date]:
         """The dates with data files, in order. Markers and leftovers of failed writes are none."""
-        return sorted({day for folder, day in self._folders().items() if self._data_file(folder)})
+        return sorted({day for folder, day in self._folders() if self._data_file(folder)})
 
     def has_data(self) -> bool:
         """Whether any date has a data file."""
-        return any(map(self._data_file, self._folders()))
+        return any(self._data_file(folder) for folder, _ in self._folders())
 
     def size_bytes(self, dates: Iterable[date]) -> int:
         """What the folders of some dates hold."""
-        return sum((self.location / folder).size_bytes() for folder in self._folders(dates))
+        return sum((self.location / folder).size_bytes() for folder in dict(self._folders(dates)))
 
     def read(self, dates: Iterable[date] | None = None) -> DataFrame:
         """The rows of some dates, or of all, with the columns of all their files in lower case.
@@ -61,7 +64,7 @@ class DatedTable(ABC):
         No file of another date is listed or opened. Where there are no data files the result is
         empty and has only the system columns.
         """
-        folders = list(self._folders(dates))
+        folders = dict(self._folders(dates))
         if not any(map(self._data_file, folders)):
             return self.read_system_columns(dates=[])
         try:
@@ -77,24 +80,27 @@ class DatedTable(ABC):
 
     def read_system_columns(self, dates: Iterable[date] | None = None) -> DataFrame:
         """Like :meth:`read` without the source columns, which saves merging the files' schemas."""
-        if folders := list(self._folders(dates)):
+        if folders := dict(self._folders(dates)):
             return self._load(folders, schema=self.system_schema)
         return no_rows(self.spark, StructType.fromDDL(self.system_schema))
 
     @contextmanager
     def lock(self) -> Iterator[None]:
-        """Keep other jobs off the table, first completing any rewrite that was cut short."""
+        """Keep other writers off the table, first completing any rewrite that was cut short."""
         with table_lock(self.location):
             if rewrite := self._pending().get("rewrite"):
                 logger.warning("Completing a rewrite from %s/%s", self.location, rewrite["copy"])
                 self._install(rewrite)
             yield
 
-    def rewrite(self, rows: DataFrame, dates: Sequence[date], order: Sequence[str]) -> None:
+    def rewrite(
+        self, rows: DataFrame, dates: Sequence[date], order: Sequence[str], gathered: bool = False
+    ) -> None:
         """Replace some dates by rows that derive from them, so that a stop loses nothing.
 
         The new rows are first saved whole in a hidden copy. Only then are the dates overwritten,
-        and if that is cut short, whoever takes the lock next repeats it from the copy.
+        and if that is cut short, whoever takes the lock next repeats it from the copy. Rows that
+        are still ``gathered`` by date, as they were read, are not shuffled.
         """
         if not dates:
             return
@@ -104,6 +110,7 @@ class DatedTable(ABC):
             "copy": copy.name,
             "dates": [day.isoformat() for day in dates],
             "order": list(order),
+            "gathered": gathered,
             "schema": rows.schema.jsonValue(),
         }
         self._note(rewrite=rewrite)
@@ -114,11 +121,12 @@ class DatedTable(ABC):
         reader = self.spark.read.schema(StructType.fromJson(rewrite["schema"]))
         rows = reader.parquet((self.location / rewrite["copy"]).escaped)
         dates = [date.fromisoformat(day) for day in rewrite["dates"]]
-        self._overwrite(self._gathered(rows), dates, rewrite["order"])
+        rows = rows if rewrite["gathered"] else self._gathered(rows)
+        self._overwrite(rows, dates, rewrite["order"])
         self._note(rewrite=None)
 
     def _overwrite(self, rows: DataFrame, dates: Sequence[date], order: Sequence[str]) -> None:
-        folders = {*map(self._folder_format.format, dates), *self._folders(dates)}
+        folders = {*map(self._folder_format.format, dates), *dict(self._folders(dates))}
         files_before = {folder: self._data_file(folder) for folder in folders}
         writer = self._writer(rows, order).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.location.path, mode="overwrite")
@@ -135,17 +143,26 @@ class DatedTable(ABC):
     def _writer(self, rows: DataFrame, order: Sequence[str]) -> DataFrameWriter:
         ordered = rows.sortWithinPartitions(*self.partition_columns, *order)
         writer = ordered.write.partitionBy(*self.partition_columns)
+        # Sequences hardly ever repeat, so trying a dictionary on them is wasted time.
+        writer = writer.option(f"parquet.enable.dictionary#{SEQUENCE}", False)
         return writer.option("maxRecordsPerFile", self.rows_per_file)
 
-    def _folders(self, dates: Iterable[date] | None = None) -> dict[str, date]:
+    def _folders(self, dates: Iterable[date] | None = None) -> Iterator[tuple[str, date]]:
         """The existing folders that name a real date, optionally only those of some dates."""
-        wanted = None if dates is None else set(dates)
-        folders = {}
-        for folder in self.location.glob("/".join(f"{n}=*" for n in self.partition_columns)):
-            if match := re.fullmatch(self._folder_pattern, folder):
-                with suppress(ValueError):
-                    folders[folder] = date(*map(int, match.groups()))
-        return {folder: day for folder, day in folders.items() if wanted is None or day in wanted}
+        if dates is None:
+            globs = ["/".join(f"{name}=*" for name in self.partition_columns)]
+        else:
+            dates = set(dates)
+            globs = sorted(set(map(self._month_glob_format.format, dates)))
+        for folder in chain.from_iterable(map(self.location.glob, globs)):
+            if (day := self._date_of(folder)) and (dates is None or day in dates):
+                yield folder, day
+
+    def _date_of(self, folder: str) -> date | None:
+        if match := re.fullmatch(self._folder_pattern, folder):
+            with suppress(ValueError):
+                return date(*map(int, match.groups()))
+        return None
 
     def _data_file(self, folder: str) -> str | None:
         """The name of the first data file that a folder lists, if it has any."""
@@ -154,7 +171,7 @@ class DatedTable(ABC):
                 return entry.name
         return None
 
-    def _load(self, folders: Sequence[str], **options) -> DataFrame:
+    def _load(self, folders: Iterable[str], **options) -> DataFrame:
         return self.spark.read.load(
             [(self.location / folder).escaped for folder in folders],
             format="parquet",

@@ -1,7 +1,8 @@
 """A table's event log: every ingested record, in one folder per event day."""
 
 import secrets
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,7 @@ from varve.functions.events import (
 )
 from varve.operators import skew
 from varve.sources.dated_table import DatedTable
+from varve.sources.locks import table_lock
 
 # What a record's identity takes in a hash table, apart from its file name.
 _FIXED_BYTES_PER_ID = 200
@@ -33,6 +35,7 @@ class EventLog(DatedTable):
     system_schema = LOG_SCHEMA
     _folder_format = "cdc_year={0.year}/cdc_month={0.month}/cdc_day={0.day}"
     _folder_pattern = r"cdc_year=([0-9]{1,4})/cdc_month=([0-9]{1,2})/cdc_day=([0-9]{1,2})"
+    _month_glob_format = "cdc_year=*{0.year}/cdc_month=*{0.month}/cdc_day=*"
 
     @staticmethod
     def row_date() -> Column:
@@ -64,7 +67,7 @@ class EventLog(DatedTable):
         Args:
             files: The events' ``cdc_filename`` values, where they are known without the events.
         """
-        if not self._folders(days):
+        if not any(self._folders(days)):
             return events
         logged = self.read_system_columns(days).select(*EVENT_ID)
         files = events.select(FILENAME).distinct() if files is None else files
@@ -81,6 +84,22 @@ class EventLog(DatedTable):
             new = self._gathered(events.join(known, list(EVENT_ID), "left_anti"))
         return new.select(*events.columns)
 
+    def reader_lock(self) -> AbstractContextManager[None]:
+        """Keep the log's files in place for a job that reads them at length. Appends may go on."""
+        return table_lock(self.location, "readers")
+
+    @contextmanager
+    def exclusive_lock(self) -> Iterator[None]:
+        """Keep both readers and writers off the log."""
+        with self.reader_lock(), self.lock():
+            yield
+
+    def read_between_appends(self, dates: Iterable[date] | None = None) -> DataFrame:
+        """Like :meth:`read`, with every append either wholly in the result or not at all."""
+        with self.lock():
+            self.require_whole()
+            return self.read(dates)
+
     def require_whole(self) -> None:
         """Refuse to go on if the log may hold half of an append. Call it under the lock."""
         if self._pending().get("append"):

@@ -32,7 +32,7 @@ class Ledger:
 
     def read(self) -> DataFrame:
         """All entries, each with the status ``consumed`` or ``quarantined``."""
-        return self._entries(self.location.glob("*"))
+        return self._entries(list(self.location.glob("*")))
 
     def quarantined(self) -> DataFrame:
         """The files that were set aside unread because of their names."""
@@ -40,7 +40,7 @@ class Ledger:
 
     def unseen(self, listing: DataFrame) -> DataFrame:
         """The listed files that have no entry yet."""
-        days = self.location.glob("*")
+        days = list(self.location.glob("*"))
         if len(days) > 1:
             oldest = _day_of(listing.agg(F.min("modified_ms")).first()[0] or 0)
             days = [day for day in days if day >= oldest]

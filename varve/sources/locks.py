@@ -1,4 +1,4 @@
-"""A lock per table, so that jobs in different applications take turns.
+"""Locks on tables, so that jobs in different applications take turns.
 
 A job writes a claim file of its own and then lists the claims. It holds the lock if it sees no
 other live claim; otherwise it withdraws and tries again. This needs only that a listing shows
@@ -21,10 +21,13 @@ _LONGEST_PAUSE_SECONDS = 5.0
 
 @contextmanager
 def table_lock(
-    table: Location, lease_seconds: float = LEASE_SECONDS, wait_seconds: float = WAIT_SECONDS
+    table: Location,
+    name: str = "writers",
+    lease_seconds: float = LEASE_SECONDS,
+    wait_seconds: float = WAIT_SECONDS,
 ) -> Iterator[None]:
-    """Hold a table's lock for a ``with`` block; raise TimeoutError if it never comes free."""
-    claims = table / "_locks"
+    """Hold one of a table's locks for a ``with`` block; raise TimeoutError if it stays taken."""
+    claims = table / "_locks" / name
     claim = claims.fresh_child("claim")
     deadline = time.monotonic() + wait_seconds
     pause = 0.05

@@ -17,6 +17,7 @@ class SnapshotStore(DatedTable):
     system_schema = SNAPSHOT_SCHEMA
     _folder_format = "cdc_snapshot_date={0}"
     _folder_pattern = r"cdc_snapshot_date=([0-9]{4})-([0-9]{2})-([0-9]{2})"
+    _month_glob_format = "cdc_snapshot_date={0.year:04}-{0.month:02}-*"
 
     @staticmethod
     def row_date() -> Column:
@@ -28,6 +29,10 @@ class SnapshotStore(DatedTable):
         unfinished = self._unfinished()
         return [day for day in self.dates() if day not in unfinished]
 
+    def attempted_dates(self) -> list[date]:
+        """The stored dates, and those that a write which was cut short left without files."""
+        return sorted({*self.dates(), *self._unfinished()})
+
     def state_on(self, day: date) -> DataFrame:
         """The rows with op S of exactly this date; none if it is missing or half written."""
         return self.read({day} - self._unfinished()).where(has_op(SNAPSHOT))

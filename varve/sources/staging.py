@@ -1,5 +1,6 @@
 """The staging zone: CSV files that a replication tool drops into one folder per table."""
 
+import time
 import uuid
 from collections.abc import Iterator, Sequence
 from os import PathLike
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from varve.functions.file_names import stamp_of
 from varve.functions.lake_paths import below, folder_of, within
+from varve.operators.frames import union_by_name
 from varve.operators.manifest import describe_files
 from varve.operators.pieces import chunks_of, cut_into_pieces, find_cuts
 from varve.sources.scratch import pin
@@ -52,13 +54,16 @@ class StagingZone:
         self.recorded_as = (recorded_as or self.root.qualified).rstrip("/")
         self.whole_file_bytes = whole_file_bytes
 
-    def listing(self, under: str = "") -> DataFrame:
+    def listing(self, under: str = "", settle_seconds: float = 0) -> DataFrame:
         """``file_path``, ``size_bytes`` and ``modified_ms`` of the files below a folder.
 
-        No content is read. A file of zero bytes is not listed until it has some, and neither is
-        a file or folder whose name starts with a dot or an underscore.
+        No content is read. A file is not listed until it has some and is ``settle_seconds`` old,
+        and neither is a file or folder whose name starts with a dot or an underscore.
         """
-        return self._listed(self._scan(under))
+        files = self._listed(self._scan(under))
+        if settle_seconds:
+            return files.where(F.col("modified_ms") <= (time.time() - settle_seconds) * 1000)
+        return files
 
     def table_listing(self, table_path: str) -> DataFrame:
         """Like :meth:`listing` for one table's own files, without those of folders within it."""
@@ -68,15 +73,18 @@ class StagingZone:
         """The files below a folder as the staging audits take them, each with its whole text.
 
         ``arrived_at`` is the time of writing in the session's time zone, which should be that of
-        the stamps. An audit that does not look at ``file_text`` reads no content.
+        the stamps. A badly named file is never opened and has no text, and an audit that does not
+        look at ``file_text`` opens no file at all.
         """
-        files = self._scan(under).select(
+        files = self._scan(under)
+        strays = files.where(~_is_validly_named()).drop("content")
+        described = union_by_name([files.where(_is_validly_named()), strays]).select(
             self._recorded(F.col("path")).alias("file_path"),
             F.col("length").alias("size_bytes"),
             F.col("modificationTime").cast("timestamp_ntz").alias("arrived_at"),
             F.col("content").cast("string").alias("file_text"),
         )
-        return describe_files(files, self.recorded_as)
+        return describe_files(described, self.recorded_as)
 
     def listing_stream(self, under: str = "", bytes_per_batch: int | None = None) -> DataFrame:
         """Like :meth:`listing`, as a stream that reports each file once, when it has landed."""
@@ -98,7 +106,7 @@ class StagingZone:
         opens a stray file or one that a much earlier run consumed.
         """
         files = self._scan(table_path).where(
-            F.isnotnull(stamp_of(F.col("_metadata.file_name")))
+            _is_validly_named()
             & ~self.is_large(F.col("_metadata.file_size"))
             & F.unix_millis("_metadata.file_modification_time").between(first_ms, last_ms)
         )
@@ -172,3 +180,8 @@ class StagingZone:
 
     def _recorded(self, path: Column) -> Column:
         return within(self.recorded_as, below(self.root.qualified, path))
+
+
+def _is_validly_named() -> Column:
+    """A test that a file scan applies to its listing, before any task starts."""
+    return F.isnotnull(stamp_of(F.col("_metadata.file_name")))

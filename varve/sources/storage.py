@@ -78,14 +78,16 @@ class Location:
                     status.getModificationTime(),
                 )
 
-    def glob(self, pattern: str) -> list[str]:
-        """The sorted relative paths below this folder that match a glob."""
-        matches = self._file_system.globStatus(
-            self._java("org.apache.hadoop.fs.Path")(f"{self.escaped}/{pattern}")
-        )
-        paths = (status.getPath().toString() for status in matches or ())
-        depth = pattern.count("/") + 1
-        return sorted("/".join(path.split("/")[-depth:]) for path in paths)
+    def glob(self, pattern: str) -> Iterator[str]:
+        """The matching relative paths in order. Folders are listed only as they are reached."""
+        first, _, rest = pattern.partition("/")
+        path = self._java("org.apache.hadoop.fs.Path")(f"{self.escaped}/{first}")
+        matches = self._file_system.globStatus(path) or ()
+        for name in sorted(status.getPath().getName() for status in matches):
+            if rest:
+                yield from (f"{name}/{inner}" for inner in (self / name).glob(rest))
+            else:
+                yield name
 
     def read_json(self) -> dict:
         """The content of a small JSON file; empty if there is none."""

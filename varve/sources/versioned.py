@@ -116,23 +116,28 @@ class UpsertTable(VersionedTable):
         """The rows of all layers, superseded ones included, for filtering without a shuffle."""
         return super().read()
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Commit rows, each replacing its key's stored row if preferred. They may add columns."""
+    def upsert(self, rows: DataFrame, one_per_key: bool = False) -> None:
+        """Commit rows, each replacing its key's stored row if preferred. They may add columns.
+
+        Rows that are known to be ``one_per_key`` are written without a shuffle.
+        """
         version = self.latest()
         lacking = [column for column in version.schema if column.name not in rows.columns]
         schema = StructType([*rows.schema, *lacking])
         kept = self._layers_to_keep(version.layers)
         if folded := version.layers[len(kept) :]:
             rows = self._scan(folded, schema).unionByName(rows, allowMissingColumns=True)
-        layer = self._write_layer(self._preferred(rows))
+        layer = self._write_layer(rows if one_per_key and not folded else self._preferred(rows))
         self._commit(Version(version.number + 1, [*kept, layer], schema))
 
     def _layers_to_keep(self, layers: Sequence[str]) -> Sequence[str]:
-        """The oldest layer is spared from a fold until the others have reached half its size."""
+        """A fold spares the oldest layers as long as each outweighs all that came after it."""
         if len(layers) < self.max_layers:
             return layers
-        oldest, *others = ((self.location / name).size_bytes() for name in layers)
-        return layers[:1] if 2 * sum(others) < oldest else []
+        sizes, spared = [(self.location / name).size_bytes() for name in layers], 0
+        while spared < self.max_layers // 2 and sizes[spared] > sum(sizes[spared + 1 :]):
+            spared += 1
+        return layers[:spared]
 
     def _preferred(self, rows: DataFrame) -> DataFrame:
         return first_per_key(rows, self.keys, self.preference)

@@ -1,6 +1,7 @@
 """The event-log and snapshot zones: one table per folder, under the same path in each zone."""
 
-from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from itertools import chain, compress
 from os import PathLike
 
 from pyspark.sql import SparkSession
@@ -11,6 +12,8 @@ from varve.sources.ledger import Ledger
 from varve.sources.snapshot_store import SnapshotStore
 from varve.sources.storage import Location
 
+_LISTINGS_AT_ONCE = 16
+
 
 class _Zone[Table: DatedTable]:
     table_type: type[Table]
@@ -29,23 +32,23 @@ class _Zone[Table: DatedTable]:
     def table_paths(self) -> list[str]:
         """The tables with data files, at any depth.
 
-        The search stops at each table's partition folders, so its cost follows the number of
-        tables and not the number of files.
+        The search stops at each table's first data file, so its cost follows the number of tables
+        and not the number of files.
         """
-        return sorted(path for path in self._partitioned("") if self.table(path).has_data())
-
-    def _partitioned(self, prefix: str) -> Iterator[str]:
-        children = [
-            entry.name
+        found, level = [], self._subfolders("")
+        with ThreadPoolExecutor(_LISTINGS_AT_ONCE) as pool:
+            while level:
+                found += compress(level, pool.map(lambda path: self.table(path).has_data(), level))
+                level = list(chain(*pool.map(lambda path: self._subfolders(f"{path}/"), level)))
+        return sorted(found)
+
+    def _subfolders(self, prefix: str) -> list[str]:
+        no_table = ("_", ".", f"{self.table_type.partition_columns[0]}=")
+        return [
+            prefix + entry.name
             for entry in (self.root / prefix).entries()
-            if entry.is_folder and entry.name[0] not in "_."
+            if entry.is_folder and not entry.name.startswith(no_table)
         ]
-        marker = self.table_type.partition_columns[0] + "="
-        others = [name for name in children if not name.startswith(marker)]
-        if prefix and others != children:
-            yield prefix.rstrip("/")
-        for name in others:
-            yield from self._partitioned(f"{prefix}{name}/")
 
 
 class LogZone(_Zone[EventLog]):

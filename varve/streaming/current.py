@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from varve.functions.events import LOG_SCHEMA, is_live, is_sequenced
-from varve.operators.frames import join_on_keys, with_at_least
+from varve.operators.frames import with_at_least
 from varve.operators.newest import is_newer, newest_first, side_by_side
+from varve.operators.skew import lookup_join
 from varve.operators.snapshots import survivors
 from varve.sources.storage import Location
 from varve.sources.versioned import UpsertTable, VersionedTable
@@ -73,7 +74,7 @@ class CurrentTotals:
 
     def _exchanged(self, before: DataFrame, events: DataFrame) -> DataFrame:
         """The rows that the events replace, signed -1, and those that replace them, signed 1."""
-        touched = join_on_keys(before, events.select(*self.keys).distinct(), self.keys, "left_semi")
+        touched = lookup_join(before, events.select(*self.keys).distinct(), self.keys, "left_semi")
         sides = side_by_side(self.keys, events.columns, _cdc_old=touched, _cdc_new=events)
         old = F.col("_cdc_old").withField(_SIGN, F.lit(-1))
         new = F.col("_cdc_new").withField(_SIGN, F.lit(1))

@@ -49,7 +49,8 @@ class DayCloser:
         closed_through = self.closed_through()
         self._route(distinct_events(rows), list(last_times), closed_through)
 
-        passed = datetime.fromisoformat(max(last_times.values())) - self.grace
+        # One stamp from the far future must not close days that have not even ended.
+        passed = min(datetime.fromisoformat(max(last_times.values())), datetime.now()) - self.grace
         due_through = passed.date() - timedelta(days=1)
         if due_through > closed_through:
             backfill(self.accepted, self.store, self.keys, due_through)

@@ -16,8 +16,9 @@ from varve.functions.events import (
     source_columns,
 )
 from varve.operators.frames import union_by_name, with_at_least
-from varve.operators.skew import HotKeys, salted_join
+from varve.operators.skew import HotKeys, lookup_join
 from varve.operators.timeline import Next, along_keys
+from varve.sources.scratch import pin, workspace
 from varve.sources.storage import Location
 from varve.sources.versioned import UpsertTable
 
@@ -38,12 +39,12 @@ class HistoryTable:
     def apply(self, events: DataFrame) -> None:
         """Merge a batch of events, cutting short the periods that they fall into."""
         events = with_at_least(events, self.keys).where(is_sequenced())
-        affected = union_by_name([events, self._reopened(events)]).persist()
-        try:
-            hot = HotKeys.find(affected, self.keys)
-            self.stored.upsert(along_keys(affected, hot, {"valid_to": Next(event_time())}))
-        finally:
-            affected.unpersist()
+        with workspace(events.sparkSession, "reopened") as scratch:
+            if self.stored.latest().layers:
+                events = union_by_name([events, pin(self._reopened(events), scratch)])
+            hot = HotKeys.find(events, self.keys)
+            periods = along_keys(events, hot, {"valid_to": Next(event_time())})
+            self.stored.upsert(periods, one_per_key=True)
 
     def read(self) -> DataFrame:
         """The live versions, with ``valid_from`` and ``valid_to``, which is null while current."""
@@ -58,12 +59,10 @@ class HistoryTable:
         whole history. A superseded copy among them does no harm: it can only yield a later end.
         """
         stored = with_at_least(self.stored.read_copies(), self.keys)
-        if not self.stored.latest().layers:
-            return stored.drop("valid_to")
         batch_start = F.lit(events.agg(F.min(LAST_MODIFIED)).first()[0]).cast("timestamp_ntz")
         stored = stored.where(_lasts_until(batch_start))
         earliest = events.groupBy(*self.keys).agg(F.min(event_time()).alias("_cdc_since"))
-        touched = salted_join(stored, earliest, self.keys, "inner", HotKeys.find(stored, self.keys))
+        touched = lookup_join(stored, earliest, self.keys, "inner")
         return touched.where(_lasts_until(F.col("_cdc_since"))).drop("valid_to", "_cdc_since")
 
 

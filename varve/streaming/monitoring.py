@@ -25,7 +25,8 @@ class ReplicationMonitor:
 
     def follow(self, log_streams: Logs, run: StreamRun) -> StreamingQuery:
         """Count the rows of some streams, updating the stored hours after each batch."""
-        return run.follow(activity_by_hour(log_streams), self.stored.upsert)
+        hours = activity_by_hour(log_streams)
+        return run.follow(hours, lambda updated: self.stored.upsert(updated, one_per_key=True))
 
     def hours(self) -> DataFrame:
         """The counts by kind of op, and the first and last event time, per log and hour."""
