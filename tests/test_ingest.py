@@ -19,7 +19,7 @@ from tests.builders import (
 )
 from varve import ingest
 from varve.operators import skew
-from varve.plans.backlog import backlog_of
+from varve.plans.backlog import StagedFilesChangedError, backlog_of
 from varve.plans.ingest import IngestReport, ingest_listed
 from varve.sources.event_log import EventLog
 from varve.sources.ledger import Ledger
@@ -125,6 +125,16 @@ def test_a_file_that_lands_during_a_run_waits_for_the_next(staging, logs, log):
     assert _keys(log) == ["a", "b"]
 
 
+def test_a_file_that_changes_after_it_was_listed_is_not_passed_over(staging):
+    file = stage(staging, FIRST, _changes("a"))
+    stage(staging, SECOND, "\n")
+    with backlog_of(staging, staging.listing()) as backlog:
+        assert backlog.events("db/s/t").count() == 1
+        os.utime(file, (0, time.time() + 60))
+        with pytest.raises(StagedFilesChangedError):
+            backlog.events("db/s/t")
+
+
 def test_files_may_settle_grow_and_come_with_old_times(staging, logs, log):
     def deliver(path, text, days_ago):
         os.utime(stage(staging, path, text), (0, time.time() - days_ago * 86_400))
@@ -157,6 +167,16 @@ def test_a_night_of_sizeable_files_is_not_shuffled(staging):
         assert "- Exchange" not in plan_of(backlog.events("db/s/t"))
 
 
+def test_a_wide_table_keeps_every_value_in_its_column(staging, logs, log):
+    names = [f"c{n}" for n in range(150)]
+    for path, header in ((FIRST, names), (SECOND, names[:0:-1])):
+        fields = (f'"{name},""x"""' for name in header)
+        stage(staging, path, f"{','.join(header)},Op\n{','.join(fields)},U\n")
+    ingest(staging, logs)
+    values = [f'{name},"x"' for name in names]
+    assert rows_of(log.read(), *names, "op") == {(*values, "U"): 1, (None, *values[1:], "U"): 1}
+
+
 def test_source_columns_cannot_overwrite_the_lineage(staging, logs, log):
     stage(staging, FIRST, "Op,CDC_Year,a.b\nI,1999,x\n")
     ingest(staging, logs)

@@ -52,11 +52,16 @@ def slot_of(header: Column, name: Column) -> Column:
 def field_at(fields: str, slot: str) -> Column:
     """The value in a slot of :func:`csv_fields`; null if it is empty or there is no such slot.
 
-    Both arguments are SQL. A table needs this for each of its columns, which may be hundreds, and
-    one parsed expression is built far faster than a dozen ``Column`` objects.
+    Both arguments are SQL. A table needs this for each of its columns, and one parsed expression
+    is built far faster than a dozen ``Column`` objects.
     """
     return F.expr(_UNQUOTED.format(field=f"get({fields}, {slot})"))
 
 
+def fields_at(fields: str, slots: str) -> Column:
+    """An array with :func:`field_at` for each of an array of slots."""
+    return F.expr(f"transform({slots}, slot -> {_UNQUOTED.format(field=f'get({fields}, slot)')})")
+
+
 def _split_outside_quotes(line: Column) -> Column:
     return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)

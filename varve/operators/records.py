@@ -3,11 +3,19 @@
 from collections.abc import Mapping, Sequence
 from datetime import date
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from varve.functions.csv_text import csv_fields, csv_lines, field_at, header_names, slot_of
+from varve.functions.csv_text import (
+    csv_fields,
+    csv_lines,
+    field_at,
+    fields_at,
+    header_names,
+    slot_of,
+)
 from varve.functions.events import (
     DAY_COLUMNS,
     FILENAME,
@@ -27,6 +35,16 @@ _LEAST_TASK_BYTES = 512 * 1024
 _MOST_TASK_BYTES = 128 * 1024 * 1024
 _BYTES_PER_NEW_FILE = 64 * 1024
 
+# Beyond this, code generated for each column grows so large that a loop over them is faster.
+_MOST_UNROLLED_COLUMNS = 90
+
+
+class Headers(NamedTuple):
+    """The source ``columns`` that any text has, in about their order, and the number of texts."""
+
+    columns: list[str]
+    text_count: int
+
 
 def gathered_by_day(texts: DataFrame, bytes_by_day: Mapping[date, int]) -> DataFrame:
     """Deal texts to tasks of equal size so that each day ends up in few Parquet files.
@@ -45,19 +63,20 @@ def gathered_by_day(texts: DataFrame, bytes_by_day: Mapping[date, int]) -> DataF
     return texts.repartitionById(tasks, (place * (tasks / total)).cast("int"))
 
 
-def header_columns(texts: DataFrame) -> list[str]:
-    """The source columns that any of one table's files has, in about the order of their headers."""
-    names = texts.select(F.posexplode(header_names(F.col("file_text"))).alias("slot", "name"))
-    slots = dict(names.groupBy("name").min("slot").collect())
-    return sorted(slots.keys() - {OP, ""}, key=lambda name: (slots[name], name))
+def read_headers(texts: DataFrame) -> Headers:
+    """Look at the header of each of one table's texts."""
+    names = texts.select(F.posexplode_outer(header_names(F.col("file_text"))).alias("slot", "name"))
+    slot = F.zeroifnull("slot")
+    found = names.groupBy("name").agg(F.min(slot), F.count_if(slot == 0)).collect()
+    columns = sorted((first, name) for name, first, _ in found if name and name != OP)
+    return Headers([name for _, name in columns], sum(count for *_, count in found))
 
 
 def to_events(texts: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One log row per record, with each field bound by its own file's header.
 
     A record's position comes from its place in the text and not from the task that read it, so
-    every run gives it the same sequence. Nothing is shuffled, and all that is done per record
-    runs in generated code.
+    every run gives it the same sequence. Nothing is shuffled.
 
     Args:
         texts: ``file_path``, ``file_kind``, ``stamp`` and ``stamp_time`` as in a manifest, with
@@ -80,7 +99,12 @@ def to_events(texts: DataFrame, columns: Sequence[str]) -> DataFrame:
     lines = per_file.select("*", F.posexplode(csv_lines(text)).alias("line_no", "line"))
     records = lines.where(F.col("line_no") > 0).withColumn("fields", csv_fields(F.col("line")))
 
-    *values, op_field = (field_at("fields", f"slots[{n}]") for n in range(len(columns) + 1))
+    places = range(len(columns) + 1)
+    if len(columns) <= _MOST_UNROLLED_COLUMNS:
+        *values, op_field = (field_at("fields", f"slots[{place}]") for place in places)
+    else:
+        records = records.withColumn("values", fields_at("fields", "slots"))
+        *values, op_field = (F.get("values", place) for place in places)
     position = F.col("first_record_no") + F.col("line_no") - 1
     return records.select(
         *(value.alias(stored_name(name)) for name, value in zip(columns, values)),

@@ -27,7 +27,7 @@ from varve.operators.frames import Logs
 from varve.operators.keys import key_columns_by_table
 from varve.operators.log_audit import rows_per_file
 from varve.operators.manifest import of_kind, validly_named
-from varve.operators.records import header_columns, to_events
+from varve.operators.records import read_headers, to_events
 from varve.operators.skew import HotKeys, salted_join
 from varve.operators.snapshots import fold
 from varve.sources.scratch import pin
@@ -267,7 +267,7 @@ def harm_of_resent_files(files: DataFrame, keys: Sequence[str]) -> DataFrame:
     in its ``changed_columns``.
     """
     files = validly_named(files).withColumn("first_record_no", F.lit(0))
-    columns = list(dict.fromkeys([*keys, *header_columns(files)]))
+    columns = list(dict.fromkeys([*keys, *read_headers(files).columns]))
     originals = files.join(resent_files(files).select("file_path"), "file_path", "left_anti")
     sound, actual = (fold(to_events(texts, columns), keys) for texts in (originals, files))
     harms = {"added": "revived", "removed": "lost", "changed": "reverted"}

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from varve.functions.events import FILENAME
 from varve.operators.frames import distinct_values, union_by_name
 from varve.operators.manifest import describe_files, validly_named
-from varve.operators.records import gathered_by_day, header_columns, to_events
+from varve.operators.records import gathered_by_day, read_headers, to_events
 from varve.operators.skew import broadcast_if_small
 from varve.sources.event_log import EventLog
 from varve.sources.ledger import Ledger
@@ -26,6 +26,10 @@ _TINY_FILE_BYTES = 1024 * 1024
 _FIXED_BYTES_PER_FILE = 200
 
 
+class StagedFilesChangedError(RuntimeError):
+    """A listed file was rewritten or removed. It must not count as consumed; run the job again."""
+
+
 @dataclass(frozen=True)
 class TableBacklog:
     """What a job needs to know of one table's files in order to read no more than it must.
@@ -64,7 +68,7 @@ class Backlog:
 
     @cached_property
     def table_paths(self) -> list[str]:
-        """The tables that have validly named files, the largest first so that it ends in time."""
+        """The tables that have validly named files, the largest first since it takes longest."""
         paths = (path for path, table in self.tables.items() if table.valid_files)
         return sorted(paths, key=lambda path: (-self.tables[path].total_bytes, path))
 
@@ -75,8 +79,10 @@ class Backlog:
         read them, without any shuffle; tiny files and those of many days are first gathered.
         """
         table, files = self.tables[table_path], self._files(table_path)
-        headers = self.staging.whole_texts(table_path, table.oldest_ms, table.newest_ms)
-        texts = headers.join(broadcast_if_small(files, table.manifest_bytes), "file_path")
+        small = self.staging.whole_texts(table_path, table.oldest_ms, table.newest_ms)
+        texts = one_per_file = small.join(
+            broadcast_if_small(files, table.manifest_bytes), "file_path"
+        )
         if table.is_scattered:
             texts = gathered_by_day(texts, table.bytes_by_day)
         if table.large_files:
@@ -84,8 +90,11 @@ class Backlog:
             split = self.staging.split(distinct_values(large, "file_path"), self._scratch)
             # The pieces are described afresh: a join would send all of one file's to one task.
             texts = union_by_name([texts, describe_files(split.pieces, self.staging.recorded_as)])
-            headers = union_by_name([headers, split.headers])
-        return to_events(texts, header_columns(headers))
+            one_per_file = union_by_name([one_per_file, split.headers])
+        headers = read_headers(one_per_file)
+        if headers.text_count != table.valid_files:
+            raise StagedFilesChangedError(f"files of {table_path} changed since they were listed")
+        return to_events(texts, headers.columns)
 
     def unlogged_events(self, table_path: str, log: EventLog) -> DataFrame:
         """Those of :meth:`events` that a log does not hold yet. Call it under the log's lock."""

@@ -103,7 +103,10 @@ class EventLog(DatedTable):
     def require_whole(self) -> None:
         """Refuse to go on if the log may hold half of an append. Call it under the lock."""
         if self._pending().get("append"):
-            raise UnfinishedIngestError(f"run the ingest again to complete {self.location}")
+            raise UnfinishedIngestError(
+                f"run the ingest again to complete {self.location}; if the files of the failed "
+                "ingest were withdrawn, strike the append from _pending.json there"
+            )
 
     def stream(self, schema: str | None = None, bytes_per_batch: int | None = None) -> DataFrame:
         """The log as a stream of its files, with the given columns or else those it has now."""

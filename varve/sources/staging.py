@@ -21,6 +21,9 @@ from varve.sources.storage import Location
 
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
+# Some stores give a file's time in milliseconds when listing it and in seconds otherwise.
+_TIME_SLACK_MS = 1_000
+
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
@@ -67,7 +70,8 @@ class StagingZone:
 
     def table_listing(self, table_path: str) -> DataFrame:
         """Like :meth:`listing` for one table's own files, without those of folders within it."""
-        return self.listing(table_path).where(self._lies_in(table_path))
+        is_own = folder_of(F.col("file_path")) == f"{self.recorded_as}/{table_path}"
+        return self.listing(table_path).where(is_own)
 
     def manifest(self, under: str = "") -> DataFrame:
         """The files below a folder as the staging audits take them, each with its whole text.
@@ -99,22 +103,23 @@ class StagingZone:
         """Whether a file of this size is read by :meth:`split` and not by :meth:`whole_texts`."""
         return size_bytes > self.whole_file_bytes
 
-    def whole_texts(self, table_path: str, first_ms: int, last_ms: int) -> DataFrame:
-        """``file_path``, ``first_record_no`` and ``file_text`` of a table's own small files.
+    def whole_texts(self, under: str, first_ms: int, last_ms: int) -> DataFrame:
+        """``file_path``, ``first_record_no`` and ``file_text`` of the small files below a folder.
 
         Name, size and the span in which they were written are tested on the listing, so no task
         opens a stray file or one that a much earlier run consumed.
         """
-        files = self._scan(table_path).where(
+        written_ms = F.unix_millis("_metadata.file_modification_time")
+        files = self._scan(under).where(
             _is_validly_named()
             & ~self.is_large(F.col("_metadata.file_size"))
-            & F.unix_millis("_metadata.file_modification_time").between(first_ms, last_ms)
+            & written_ms.between(first_ms - _TIME_SLACK_MS, last_ms + _TIME_SLACK_MS)
         )
         return files.select(
             self._recorded(F.col("path")).alias("file_path"),
             F.lit(0).cast("long").alias("first_record_no"),
             F.col("content").cast("string").alias("file_text"),
-        ).where(self._lies_in(table_path))
+        )
 
     def split(self, file_paths: Sequence[str], scratch: Location | None = None) -> SplitFiles:
         """Cut some large files into pieces, which have the columns of :meth:`whole_texts`."""
@@ -130,7 +135,7 @@ class StagingZone:
         path = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
         return SplitFiles(
             pieces=cut_into_pieces(chunks, cuts).withColumn("file_path", self._recorded(path)),
-            headers=cuts.select(F.col("header").cast("string").alias("file_text")),
+            headers=cuts.selectExpr("file_path", "string(header) AS file_text").distinct(),
         )
 
     def restore(self, archive: DataFrame) -> None:
@@ -175,9 +180,6 @@ class StagingZone:
             F.unix_millis("modificationTime").alias("modified_ms"),
         )
 
-    def _lies_in(self, table_path: str) -> Column:
-        return folder_of(F.col("file_path")) == f"{self.recorded_as}/{table_path}"
-
     def _recorded(self, path: Column) -> Column:
         return within(self.recorded_as, below(self.root.qualified, path))
 
