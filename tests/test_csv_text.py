@@ -8,8 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import rows_of, stage
+from tests.sql_check import assert_matches_sql
 from varve import StagingZone, ingest
 from varve.functions.csv_text import csv_fields, csv_lines, field_at, header_names, record_count
+from varve.queries.mill import ORDERS, Export
+from varve.queries.mill_sql import staged_log
 
 # The texts are made up for the test, the damaged ones included.
 RECORDS = {
@@ -106,10 +109,26 @@ def test_large_files_give_the_same_records_as_small_ones(splitting, logs):
     }
 
 
-def test_a_large_file_with_unpaired_quotes_fails_and_stays_unconsumed(splitting, logs):
-    # Deliberately corrupted for the test.
-    stage(splitting, "db/s/t/20240101-000000000.csv", 'Op,K\nI,"open\n' + "I,1\n" * 200)
+def test_awkward_files_survive_being_cut_into_pieces(spark, splitting, logs, exports):
+    files = Export(spark, exports["awkward"]).staged_files()
+    splitting.restore(files.where(F.col("file_path").contains(ORDERS.path)))
+    splitting.whole_file_bytes = 0
+
+    ingest(splitting, logs)
+
+    logged = logs.table(ORDERS.path).read().select(*ORDERS.log_columns)
+    assert_matches_sql(logged, staged_log(ORDERS.path, ORDERS.columns), exports["awkward"])
+
+
+# Deliberately corrupted for the test.
+@pytest.mark.parametrize("damage", ['I,"open\nI,1\n', 'I,5" pipe\nI,6" pipe\n'])
+def test_a_large_file_with_odd_quotes_fails_until_read_whole(splitting, staging, logs, damage):
+    stage(staging, "db/s/t/20240101-000000000.csv", f"Op,K\n{damage}" + "I,1\n" * 200)
     with pytest.raises(ExceptionGroup) as failure:
         ingest(splitting, logs)
     assert failure.group_contains(Exception, match="unpaired quotes")
     assert logs.ledger.read().isEmpty()
+    assert logs.table("db/s/t").read_between_appends().isEmpty()
+
+    ingest(staging, logs)
+    assert logs.table("db/s/t").read().count() == 202

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import KEYS, values_of
+from varve.sources import versioned
 from varve.sources.locks import table_lock
 from varve.sources.scratch import SHARED_FOLDER_SETTING, pin, workspace
 from varve.sources.storage import Location
@@ -59,6 +60,17 @@ def test_readers_keep_their_version_while_a_table_is_replaced(spark, folder):
     assert len(table.superseded_folders()) == 1
 
 
+def test_a_writer_removes_only_the_old_versions_that_it_wrote(spark, folder, monkeypatch):
+    monkeypatch.setattr(versioned, "KEEP_SUPERSEDED_SECONDS", 0)
+    of_an_earlier_run = VersionedTable(folder).replace(_pairs(spark, a=1))
+    table = VersionedTable(folder)
+    for value in (2, 3):
+        table.replace(_pairs(spark, a=value))
+
+    assert len(table.superseded_folders()) == 1
+    assert (values_of(of_an_earlier_run), values_of(table.read())) == ({"a": 1}, {"a": 3})
+
+
 def test_a_commit_never_overwrites_another(folder):
     folder.publish_json("1.json", {"by": "first"})
     with pytest.raises(FileExistsError):

@@ -22,7 +22,7 @@ from varve.sources.event_log import EventLog
 from varve.sources.registry import read_registry
 from varve.sources.scratch import release_scratch
 from varve.sources.snapshot_store import SnapshotStore
-from varve.sources.staging import StagingZone
+from varve.sources.staging import WHOLE_FILE_BYTES, StagingZone
 from varve.sources.zones import LogZone, SnapshotZone
 from varve.streaming.files import stream_into_logs
 from varve.streaming.runner import StreamRun
@@ -73,6 +73,7 @@ _OPTIONS = {
     "date": {**_DATE, "default": date.today(), "help": "the run date (default: today)"},
     "since": {**_DATE, "default": date.min, "help": "first day to rewrite (default: all)"},
     "recorded-as": {"help": "staging root to record in the logs, if not the real one"},
+    "whole-file-bytes": {"type": int, "default": WHOLE_FILE_BYTES, "help": "cut up larger files"},
     "under": {"default": "", "help": "confine the run to a database, schema or table"},
     "settle-seconds": {"type": float, "default": 0, "help": "leave younger files for later"},
     "tables-at-once": {"type": int, "default": TABLES_AT_ONCE, "help": "tables run in parallel"},
@@ -83,7 +84,8 @@ _OPTIONS = {
     "every": {"help": "keep running at this interval, such as '1 minute'"},
     "out": {"help": "new folder for the whole result as Parquet (default: show its first rows)"},
 }
-_INGEST = "staging recorded-as logs settle-seconds tables-at-once"
+_STAGING = "staging recorded-as whole-file-bytes"
+_INGEST = f"{_STAGING} logs settle-seconds tables-at-once"
 _SNAPSHOT = "snapshots registry date overlap-days rebuild from-latest-reload skip-later-days"
 _ONE_TABLE = "logs snapshots registry table"
 
@@ -161,7 +163,8 @@ class Commands:
         return INVENTORY_REPORTS[self.args.report](listing, self.args)
 
     def _staging(self) -> StagingZone:
-        return StagingZone(self.spark, self.args.staging, self.args.recorded_as)
+        args = self.args
+        return StagingZone(self.spark, args.staging, args.recorded_as, args.whole_file_bytes)
 
     def _logs(self) -> LogZone:
         return LogZone(self.spark, self.args.logs)
@@ -201,16 +204,16 @@ _OPTIONS_OF = {
     Commands.ingest: f"{_INGEST} under",
     Commands.snapshot: f"logs {_SNAPSHOT} tables-at-once",
     Commands.run_day: f"{_INGEST} {_SNAPSHOT}",
-    Commands.follow: "staging recorded-as logs checkpoint every",
+    Commands.follow: f"{_STAGING} logs checkpoint every",
     Commands.backfill: _ONE_TABLE,
     Commands.catch_up: f"{_ONE_TABLE} date",
-    Commands.restate: f"staging recorded-as {_ONE_TABLE} out",
+    Commands.restate: f"{_STAGING} {_ONE_TABLE} out",
     Commands.compact: "logs table since",
     Commands.retain: "logs registry table before",
     Commands.purge: f"{_ONE_TABLE} before out",
     Commands.retract: "logs table files out",
     Commands.verify: f"{_ONE_TABLE} out",
-    Commands.staging_report: "staging recorded-as under out",
+    Commands.staging_report: f"{_STAGING} under out",
     Commands.log_report: "logs registry table out",
     Commands.inventory_report: "listing logs snapshots date out",
 }

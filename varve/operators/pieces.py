@@ -16,25 +16,26 @@ from itertools import count, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from varve.functions.csv_text import record_count
 from varve.operators.skew import broadcast_if_small
 
 _CHUNK = ["file_path", "block", "chunk_no"]
 _CHUNK_SCHEMA = (
     "file_path string, block long, chunk_no long, text binary, first_line binary, quotes long, "
-    "starts array<long>, head_bytes array<long>"
+    "starts array<long>, head_bytes array<long>, is_regular array<boolean>"
 )
 _FIXED_BYTES_PER_CUT = 100
+_CANNOT_CUT = "stray or unpaired quotes in %s; raise whole_file_bytes to read it in one task"
 
 
 def chunks_of(lines: DataFrame) -> DataFrame:
     """One row per Arrow batch of a block's lines, which saves sorting and shuffling each line.
 
-    ``starts`` tells how many records start in a chunk and ``head_bytes`` what precedes the first.
-    Each has two entries: for an even and for an odd number of quotes before the chunk.
+    ``starts`` tells how many records start in a chunk, ``head_bytes`` what precedes the first, and
+    ``is_regular`` that no quote stands within an unquoted field. Each has two entries: for an even
+    and for an odd number of quotes before the chunk.
 
     Args:
         lines: ``file_path``, ``block`` (ordered within the file) and the bytes of each ``line``,
@@ -48,12 +49,17 @@ def chunks_of(lines: DataFrame) -> DataFrame:
         cases = [is_filled & (parity == parity_before) for parity_before in (0, 1)]
         sizes = pc.binary_length(texts).to_numpy() + 1
         as_list = pa.ListArray.from_arrays([0, len(texts)], texts)
+        text = pc.binary_join(as_list, pa.scalar(b"\n", texts.type))[0].as_py() + b"\n"
+        octets = np.frombuffer(text, np.uint8)
+        # A quote at the very start looks back at the closing line feed, which is just as well.
+        may_open = np.isin(octets[np.flatnonzero(octets == ord('"')) - 1], list(b',\n"'))
         return {
-            "text": pc.binary_join(as_list, pa.scalar(b"\n", texts.type))[0].as_py() + b"\n",
+            "text": text,
             "first_line": texts[is_filled.argmax()].as_py() if is_filled.any() else b"",
             "quotes": quotes.sum(),
             "starts": [is_start.sum() for is_start in cases],
             "head_bytes": [sizes[is_start.cumsum() == 0].sum() for is_start in cases],
+            "is_regular": [may_open[parity_before::2].all() for parity_before in (0, 1)],
         }
 
     def chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,16 +76,21 @@ def chunks_of(lines: DataFrame) -> DataFrame:
 
 
 def find_cuts(chunks: DataFrame) -> DataFrame:
-    """For each chunk: where its first record starts, the records before it, and the header."""
+    """For each chunk: where its first record starts, the records before it, and the header.
+
+    A file with unpaired or stray quotes fails the job, since counting them would mislead.
+    """
     in_file = Window.partitionBy("file_path").orderBy("block", "chunk_no")
     earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
     whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     parity = (F.zeroifnull(F.sum("quotes").over(earlier)) % 2).cast("int")
+    is_sound = F.get("is_regular", parity) & (F.sum("quotes").over(whole_file) % 2 == 0)
     header = F.first("first_line", ignorenulls=True).over(whole_file)
+    failure = F.raise_error(F.format_string(_CANNOT_CUT, "file_path"))
     settled = chunks.select(
         *_CHUNK,
         *(F.get(name, parity).alias(name) for name in ("starts", "head_bytes")),
-        _checked(header, F.sum("quotes").over(whole_file) % 2 == 0).alias("header"),
+        F.when(is_sound, header).otherwise(failure).alias("header"),
     )
     return settled.withColumn("starts_before", F.zeroifnull(F.sum("starts").over(earlier)))
 
@@ -87,8 +98,7 @@ def find_cuts(chunks: DataFrame) -> DataFrame:
 def cut_into_pieces(chunks: DataFrame, cuts: DataFrame) -> DataFrame:
     """Small CSV texts that each begin with their file's header, given stored :func:`find_cuts`.
 
-    Returns ``file_path``, ``first_record_no`` and ``file_text``. A file whose quotes do not pair
-    up fails the job, since its records could not be numbered.
+    Returns ``file_path``, ``first_record_no`` and ``file_text``.
     """
     cut_bytes = F.octet_length("file_path") + F.octet_length("header") + _FIXED_BYTES_PER_CUT
     cuts = broadcast_if_small(cuts, cuts.agg(F.sum(cut_bytes)).first()[0] or 0)
@@ -108,18 +118,9 @@ def cut_into_pieces(chunks: DataFrame, cuts: DataFrame) -> DataFrame:
         F.min(before).alias("starts_before"),
         F.first("header").cast("string").alias("header"),
         F.array_join(in_order["part"].cast("array<string>"), "").alias("text"),
-    ).withColumns(
-        {
-            "first_record_no": F.greatest(before - 1, F.lit(0)),
-            "file_text": F.concat_ws("\n", F.when(before > 0, F.col("header")), "text"),
-        }
     )
-    text = F.col("file_text")
-    is_sound = record_count(text) == F.col("piece") - 1 - F.col("first_record_no")
-    pieces = pieces.withColumn("file_text", _checked(text, is_sound))
-    return pieces.select("file_path", "first_record_no", "file_text")
-
-
-def _checked(value: Column, is_sound: Column) -> Column:
-    failure = F.raise_error(F.concat(F.lit("unpaired quotes in "), "file_path"))
-    return F.when(is_sound, value).otherwise(failure)
+    return pieces.select(
+        "file_path",
+        F.greatest(before - 1, F.lit(0)).alias("first_record_no"),
+        F.concat_ws("\n", F.when(before > 0, F.col("header")), "text").alias("file_text"),
+    )

@@ -4,6 +4,7 @@ New rows go to a new Parquet folder, which becomes part of the table when a smal
 file names it. A reader sees the version before or the version after, never a mix.
 """
 
+import time
 from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -14,10 +15,13 @@ from pyspark.sql.types import StructType
 
 from varve.operators.frames import no_rows
 from varve.operators.newest import first_per_key
-from varve.sources.storage import Location
+from varve.sources.storage import Location, OwnLocation
 
 MAX_LAYERS = 16
 
+# How long a reader may go on using a version after a newer one was committed.
+KEEP_SUPERSEDED_SECONDS = 24 * 3600.0
+
 
 @dataclass(frozen=True)
 class Version:
@@ -39,6 +43,8 @@ class VersionedTable:
         self.location = location
         self.initial_schema = initial_schema or StructType()
         self._commits = location / "_commits"
+        self._own_layers: list[OwnLocation] = []
+        self._superseded_at: dict[str, float] = {}
 
     def latest(self) -> Version:
         """The version that readers get now. Numbers have no gaps, so it is found by bisection."""
@@ -65,7 +71,10 @@ class VersionedTable:
         return self._scan(version.layers, version.schema)
 
     def superseded_folders(self) -> list[str]:
-        """The folders that the latest version no longer needs, for a clean-up policy to act on."""
+        """The folders that the latest version no longer needs, for a clean-up policy to act on.
+
+        A writer that keeps running removes those that it wrote itself, once they are a day old.
+        """
         needed = self.latest().layers
         return [f"{self.location}/{n}" for n in self.location.glob("layer-*") if n not in needed]
 
@@ -78,11 +87,21 @@ class VersionedTable:
     def _write_layer(self, rows: DataFrame) -> str:
         layer = self.location.fresh_child("layer")
         rows.write.parquet(layer.path)
+        self._own_layers.append(layer)
         return layer.name
 
     def _commit(self, version: Version) -> None:
         content = vars(version) | {"schema": version.schema.jsonValue()}
         self._commits.publish_json(f"{version.number}.json", content)
+        self._remove_own_leftovers(version)
+
+    def _remove_own_leftovers(self, latest: Version) -> None:
+        now = time.monotonic()
+        for layer in [layer for layer in self._own_layers if layer.name not in latest.layers]:
+            if now - self._superseded_at.setdefault(layer.name, now) >= KEEP_SUPERSEDED_SECONDS:
+                layer.remove()
+                self._own_layers.remove(layer)
+                del self._superseded_at[layer.name]
 
 
 class UpsertTable(VersionedTable):
