@@ -36,9 +36,13 @@ def test_compaction_keeps_each_row_once_in_bounded_ordered_files(spark, folder):
     events, log = random_events(0), EventLog(folder, rows_per_file=40)
     for half in (events[::2], events[1::2]):
         log.append(log_of(spark, half))
-    for _ in range(2):
-        compact(log)
-        assert rows_of(log.read()) == dict.fromkeys(events, 1)
+    compact(log)
+    files = data_files(folder)
+    assert compact(log) == [] and data_files(folder) == files
+
+    log.append(log_of(spark, events[:1]))
+    assert compact(log) == [date(*events[0][-3:])]
+    assert rows_of(log.read()) == dict.fromkeys(events, 1)
     for sequences in column_by_file(folder, "cdc_file_seq"):
         assert len(sequences) <= 40
         assert sequences == sorted(sequences, key=lambda sequence: sequence or "")

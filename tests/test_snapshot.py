@@ -183,7 +183,7 @@ def test_tables_are_found_at_any_depth_and_only_by_their_data_files(logs):
     ):
         (logs.root / path).write_json({})
     assert logs.table_paths() == ["shallow", "shallow/nested"]
-    assert logs.table("shallow/nested").size_bytes([THURSDAY]) > 0
+    assert logs.table("shallow/nested").sizes([THURSDAY, FRIDAY]).keys() == {THURSDAY}
 
 
 def test_a_stopped_backfill_goes_on_from_the_last_complete_date(spark, log, store):

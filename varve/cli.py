@@ -71,7 +71,6 @@ _OPTIONS = {
     "checkpoint": {"required": True, "help": "shared folder for the stream's progress"},
     "before": {"required": True, **_DATE, "help": "first day that is left alone"},
     "date": {**_DATE, "default": date.today(), "help": "the run date (default: today)"},
-    "since": {**_DATE, "default": date.min, "help": "first day to rewrite (default: all)"},
     "recorded-as": {"help": "staging root to record in the logs, if not the real one"},
     "whole-file-bytes": {"type": int, "default": WHOLE_FILE_BYTES, "help": "cut up larger files"},
     "under": {"default": "", "help": "confine the run to a database, schema or table"},
@@ -127,9 +126,9 @@ class Commands:
         zones = self._staging(), self._logs(), self._snapshots()
         return restate(*zones, self.args.table, self._required_keys())
 
-    def compact(self) -> None:
-        """Rewrite a log into few ordered files per day, with each row once."""
-        maintenance.compact(self._log(), self.args.since)
+    def compact(self) -> list[date]:
+        """Rewrite a log's changed days into few ordered files, with each row once."""
+        return maintenance.compact(self._log())
 
     def retain(self) -> None:
         """Collapse a log's old history to one event per key."""
@@ -208,7 +207,7 @@ _OPTIONS_OF = {
     Commands.backfill: _ONE_TABLE,
     Commands.catch_up: f"{_ONE_TABLE} date",
     Commands.restate: f"{_STAGING} {_ONE_TABLE} out",
-    Commands.compact: "logs table since",
+    Commands.compact: "logs table",
     Commands.retain: "logs registry table before",
     Commands.purge: f"{_ONE_TABLE} before out",
     Commands.retract: "logs table files out",

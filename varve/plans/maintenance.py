@@ -20,11 +20,19 @@ from varve.sources.scratch import pin
 from varve.sources.snapshot_store import SnapshotStore
 
 
-def compact(log: EventLog, since: date = date.min) -> None:
-    """Rewrite the log's days, or its recent ones, into few ordered files with each row once."""
+def compact(log: EventLog) -> list[date]:
+    """Rewrite the log's days into few ordered files with each row once, and tell which they were.
+
+    A day that still has the size that the last compaction left is skipped, so a nightly compaction
+    costs as much as the days that got new events.
+    """
     with log.exclusive_lock():
-        days = [day for day in log.dates() if day >= since]
+        record = log.location / "_compacted.json"
+        compact_sizes, sizes = record.read_json(), log.sizes()
+        days = [day for day in log.dates() if sizes[day] != compact_sizes.get(str(day))]
         log.rewrite(log.read(days).distinct(), days, CHANGE_ORDER)
+        record.write_json({str(day): size for day, size in log.sizes().items()})
+    return days
 
 
 def apply_retention(log: EventLog, keys: Sequence[str], horizon: date) -> None:

@@ -89,7 +89,7 @@ def snapshot_table(
         else:
             first_day = run_date - options.overlap_days * _DAY
             events = log.read_between_appends(_days(first_day, run_date))
-            is_large = store.size_bytes([run_date - _DAY]) >= LARGE_TABLE_BYTES
+            is_large = store.sizes([run_date - _DAY]).total() >= LARGE_TABLE_BYTES
             few_changes = is_large and events.count() <= FEW_EVENTS
         if options.overlap_days and not keys:
             rows = fold_each_event_once(events, stored, few_changes)

@@ -3,6 +3,7 @@
 import logging
 import re
 from abc import ABC, abstractmethod
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager, suppress
 from datetime import date
@@ -54,9 +55,12 @@ class DatedTable(ABC):
         """Whether any date has a data file."""
         return any(self._data_file(folder) for folder, _ in self._folders())
 
-    def size_bytes(self, dates: Iterable[date]) -> int:
-        """What the folders of some dates hold."""
-        return sum((self.location / folder).size_bytes() for folder in dict(self._folders(dates)))
+    def sizes(self, dates: Iterable[date] | None = None) -> Counter[date]:
+        """The bytes that the folders of some dates hold, or those of all."""
+        sizes = Counter()
+        for folder, day in dict(self._folders(dates)).items():
+            sizes[day] += (self.location / folder).size_bytes()
+        return sizes
 
     def read(self, dates: Iterable[date] | None = None) -> DataFrame:
         """The rows of some dates, or of all, with the columns of all their files in lower case.
