@@ -6,7 +6,16 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import KEYS, event, in_change_order, log_of, plan_of, random_events, rows_of
+from tests.builders import (
+    KEYS,
+    data_files,
+    event,
+    in_change_order,
+    log_of,
+    plan_of,
+    random_events,
+    rows_of,
+)
 from tests.sql_check import assert_matches_sql, queries_with_sql
 from varve.operators import skew
 from varve.operators.renumbering import final_keys
@@ -71,6 +80,14 @@ def test_no_task_of_a_join_gets_a_whole_hot_key(skewed):
     assert joined.count() == 300_000
 
 
+def test_a_hot_day_is_written_by_many_tasks_and_a_small_one_by_one(skewed, log, configure):
+    configure("spark.sql.adaptive.enabled", True)
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "512k")
+    log.append(skewed.selectExpr("*", "2024 cdc_year", "3 cdc_month", "if(k = '1', 8, 7) cdc_day"))
+    hot, small = (data_files(log.location / f"cdc_year=2024/cdc_month=3/cdc_day={n}") for n in "78")
+    assert len(hot) >= 4 and len(small) == 1
+
+
 def test_a_lookup_is_broadcast_only_while_it_is_counted_small(skewed, monkeypatch):
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 10_000)
     many = skewed.select("k").distinct()

@@ -5,10 +5,10 @@ from varve.queries.mill import STORE_STOCK
 from varve.queries.mill_sql import (
     FILES,
     RECORDS,
+    STAGED_EVENTS,
     VALID_FILES,
     all_tables,
     key_columns,
-    staged_log,
     state,
 )
 
@@ -116,13 +116,12 @@ RESENT_FILE_DETECTION = f"""
     QUALIFY file_path <> original_path"""
 
 _STOCK_KEY = ", ".join(STORE_STOCK.keys)
-_CHANGED_STOCK_COLUMNS = ", ".join(
-    f"CASE WHEN sound.{name} IS DISTINCT FROM actual.{name} THEN '{name}' END"
-    for name in sorted(STORE_STOCK.columns)
-)
 
 RESENT_FILE_IMPACT = f"""
-    WITH stock AS {staged_log(STORE_STOCK.path, STORE_STOCK.columns)},
+    WITH stock AS (
+        SELECT *, fields[list_position(header, 'site_cd')] AS site_cd,
+            fields[list_position(header, 'sku')] AS sku
+        FROM {STAGED_EVENTS} WHERE table_path = '{STORE_STOCK.path}'),
     resent AS (SELECT file_path FROM ({RESENT_FILE_DETECTION})),
     sound AS {state("stock", _STOCK_KEY, "cdc_filename NOT IN (FROM resent)")},
     actual AS {state("stock", _STOCK_KEY)}
@@ -130,8 +129,10 @@ RESENT_FILE_IMPACT = f"""
         coalesce(sound.sku, actual.sku) AS sku,
         CASE WHEN sound.op IS NULL THEN 'revived' WHEN actual.op IS NULL THEN 'lost'
             ELSE 'reverted' END AS harm,
-        list_filter([{_CHANGED_STOCK_COLUMNS}],
-            lambda name: name IS NOT NULL AND sound.op = actual.op) AS changed_columns,
+        list_sort(list_distinct([
+            split_part(cell, '=', 1) FOR cell IN list_concat(sound.cells, actual.cells)
+            IF list_contains(sound.cells, cell) <> list_contains(actual.cells, cell)
+        ])) AS changed_columns,
         sound.cdc_file_seq AS sound_seq, actual.cdc_file_seq AS replayed_seq
     FROM sound FULL JOIN actual ON sound.site_cd IS NOT DISTINCT FROM actual.site_cd
         AND sound.sku IS NOT DISTINCT FROM actual.sku
