@@ -4,16 +4,21 @@ import atexit
 import shutil
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from functools import cache
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from varve.sources.storage import Location, OwnLocation
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 16 << 20
+
 _lasting_folders: list[OwnLocation] = []
+_session_folders: list[OwnLocation] = []
 
 
 @contextmanager
@@ -33,21 +38,54 @@ def scratch_folder(spark: SparkSession, label: str) -> Location:
     return folder
 
 
+def session_folder(spark: SparkSession, label: str) -> Location:
+    """Like :func:`workspace`, for files that executors may ask for until the program ends."""
+    folder = _shared_folder(spark).fresh_child(f"varve-{label}")
+    _session_folders.append(folder)
+    return folder
+
+
 def release_scratch() -> None:
-    """Remove the folders that :func:`scratch_folder` made, once no result needs them any more."""
+    """Remove the folders that :func:`scratch_folder` made, once no result needs them any more.
+
+    This also happens when the program ends.
+    """
     while _lasting_folders:
         _lasting_folders.pop().remove()
 
 
+@atexit.register
+def _release_all() -> None:
+    # A program that has already shut its JVM down can no longer reach the folders.
+    with suppress(Py4JError, OSError):
+        for folder in (*_lasting_folders, *_session_folders):
+            folder.remove()
+
+
 def pin(rows: DataFrame, scratch: Location | None = None) -> DataFrame:
     """Compute rows once into a table, in a given workspace or a new scratch folder.
 
     This cuts the lineage, fixes the rows against later changes of their source, and gives the
     planner their true size.
     """
+    return _written(rows, scratch)[0]
+
+
+def pin_lookup(rows: DataFrame, scratch: Location | None = None) -> DataFrame:
+    """:func:`pin` the smaller side of a join, and broadcast it if its measured size allows.
+
+    A larger one is shuffled. As it is then a plain table, adaptive execution can split the join's
+    hot keys, which it cannot do when a side comes straight from an aggregation.
+    """
+    table, folder = _written(rows, scratch)
+    is_small = folder.size_bytes() <= BROADCAST_BYTES and table.count() <= BROADCAST_ROWS
+    return table.hint("broadcast") if is_small else table
+
+
+def _written(rows: DataFrame, scratch: Location | None) -> tuple[DataFrame, Location]:
     folder = (scratch or scratch_folder(rows.sparkSession, "pinned")).fresh_child("rows")
     rows.write.parquet(folder.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.escaped)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.escaped), folder
 
 
 def _shared_folder(spark: SparkSession) -> Location:

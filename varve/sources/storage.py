@@ -102,9 +102,13 @@ class Location:
 
     def write_json(self, content: dict) -> None:
         """Write a small JSON file."""
+        self.write_bytes(json.dumps(content).encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Write a small file."""
         stream = self._file_system.create(self._hadoop_path, True)
         try:
-            stream.write(json.dumps(content).encode())
+            stream.write(content)
         finally:
             stream.close()
 
