@@ -1,16 +1,22 @@
-"""Sending this library to the Python workers, so that it need not be installed on executors."""
+"""Running this library's own code in Python workers, without installing it on the executors."""
 
 import io
 import zipfile
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 from pathlib import Path
 from threading import Lock
 from weakref import WeakSet
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from varve.sources.scratch import session_folder
 
 _PACKAGE = Path(__file__).resolve().parents[1]
+_BATCH_ROWS, _BATCH_BYTES = 10_000, 4 << 20
 
 _served: WeakSet = WeakSet()
 _turn = Lock()
@@ -30,3 +36,34 @@ def ship_library(spark: SparkSession) -> None:
         target.write_bytes(content.getvalue())
         spark.sparkContext.addPyFile(target.qualified)
         _served.add(spark.sparkContext)
+
+
+def map_rows(
+    rows: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str
+) -> DataFrame:
+    """Turn each partition's tuples into others, which travel in Arrow batches of bounded size.
+
+    This suits rows that each stand for much work, such as a file or a page.
+    """
+    row_type = to_arrow_type(StructType.fromDDL(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        given = (zip(*(column.to_pylist() for column in batch.columns)) for batch in batches)
+        for made in _batched(function(chain.from_iterable(given))):
+            yield pa.RecordBatch.from_struct_array(pa.array(made, row_type))
+
+    ship_library(rows.sparkSession)
+    return rows.mapInArrow(run, schema)
+
+
+def _batched(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
+    """Batches of rows, which are weighed by their last value if that is a text or bytes."""
+    batch, size = [], 0
+    for row in rows:
+        batch.append(row)
+        size += len(row[-1]) if isinstance(row[-1], str | bytes) else 0
+        if len(batch) == _BATCH_ROWS or size >= _BATCH_BYTES:
+            yield batch
+            batch, size = [], 0
+    if batch:
+        yield batch
