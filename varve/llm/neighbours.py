@@ -23,6 +23,7 @@ from varve.sources.scratch import pin, pin_lookup
 _CELL_SCHEMA = "id long, vector binary, cell int, distance double"
 _RESULT_SCHEMA = "query_id long, vec_id long, score long"
 _MATRIX_ROWS = 256
+_SAMPLE_PER_PIVOT = 8
 # Bounds are computed in floating point, and loosened by this share so that rounding loses nothing.
 _SLACK = 1e-9
 
@@ -31,8 +32,8 @@ _SLACK = 1e-9
 class Layout:
     """How the work is divided. It never changes the result.
 
-    The pivots are a sample of at most ``max_pivots`` vectors. A task meets about ``group_queries``
-    queries with about ``slice_vectors`` vectors, however full a single cell is.
+    At most ``max_pivots`` pivots are chosen from a sample eight times as large. A task meets about
+    ``group_queries`` queries with about ``slice_vectors`` vectors, however full a single cell is.
     """
 
     max_pivots: int = 1024
@@ -65,8 +66,9 @@ def top_inner_products(
     n_vectors, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
     if not n_vectors or k < 1:
         return _ranked(spark.createDataFrame([], _RESULT_SCHEMA), k)
-    sample = vectors.orderBy(F.xxhash64("id")).limit(min(layout.max_pivots, int(n_vectors**0.5)))
-    pivots = _chained(_padded(sample.toArrow()["vector"].combine_chunks(), max(1, width)))
+    n_pivots = min(layout.max_pivots, int(n_vectors**0.5))
+    sample = vectors.orderBy(F.xxhash64("id")).limit(_SAMPLE_PER_PIVOT * n_pivots).toArrow()
+    pivots = _chained(_far_apart(_padded(sample["vector"].combine_chunks(), width or 1), n_pivots))
 
     queries, vectors = pin(_in_cells(queries, pivots)), pin(_in_cells(vectors, pivots))
     cells = _Cells.of(vectors, pivots, k)
@@ -82,7 +84,8 @@ def top_inner_products(
         .groupBy("group", "slice")
         .cogroup(needed.select("group", slice_no, "id", "vector").groupBy("group", "slice"))
     )
-    return _ranked(tasks.applyInArrow(lambda ours, theirs: _best(ours, theirs, k), _RESULT_SCHEMA), k)
+    found = tasks.applyInArrow(lambda ours, theirs: _best(ours, theirs, k), _RESULT_SCHEMA)
+    return _ranked(found, k)
 
 
 class _Cells(NamedTuple):
@@ -97,7 +100,8 @@ class _Cells(NamedTuple):
     @classmethod
     def of(cls, vectors: DataFrame, pivots: np.ndarray, k: int) -> "_Cells":
         sizes, radii = np.zeros(len(pivots), np.int64), np.full(len(pivots), -1.0)
-        for cell, size, radius in vectors.groupBy("cell").agg(F.count("*"), F.max("distance")).collect():
+        extents = vectors.groupBy("cell").agg(F.count("*"), F.max("distance"))
+        for cell, size, radius in extents.collect():
             sizes[cell], radii[cell] = size, radius
         place = F.row_number().over(Window.partitionBy("cell").orderBy("distance", "id"))
         nearest = vectors.withColumn("place", place).where(F.col("place") <= k + 1)
@@ -123,9 +127,19 @@ def _usable(rows: DataFrame) -> DataFrame:
     return pin(by_id.agg(F.min(vector).alias("vector")))
 
 
-def _chained(sample: np.ndarray) -> np.ndarray:
+def _far_apart(sample: np.ndarray, count: int) -> np.ndarray:
+    """Take the vector farthest from those taken, again and again, so no cluster goes without."""
+    sample = sample.astype(float)
+    squares, gaps, taken = (sample**2).sum(axis=1), np.full(len(sample), np.inf), [0]
+    while len(taken) < count:
+        gaps = np.minimum(gaps, squares + squares[taken[-1]] - 2 * (sample @ sample[taken[-1]]))
+        taken.append(gaps.argmax())
+    return sample[taken]
+
+
+def _chained(pivots: np.ndarray) -> np.ndarray:
     """The distinct pivots, each followed by the nearest that is left, so runs of them are close."""
-    left = np.unique(sample, axis=0).astype(float)
+    left = np.unique(pivots, axis=0)
     for place in range(1, len(left)):
         nearest = place + np.linalg.norm(left[place:] - left[place - 1], axis=1).argmin()
         left[[place, nearest]] = left[[nearest, place]]
@@ -181,7 +195,8 @@ def _routes(queries: DataFrame, cells: _Cells, layout: Layout) -> DataFrame:
 
     grouped = queries.select("group", "vector").repartition("group").sortWithinPartitions("group")
     bounds = map_batches(grouped, bound, "group long, cell int, size long, from_distance double")
-    routes = bounds.groupBy("group", "cell", "size").agg(F.min("from_distance").alias("from_distance"))
+    least = F.min("from_distance").alias("from_distance")
+    routes = bounds.groupBy("group", "cell", "size").agg(least)
     slices = F.ceil(F.sum("size").over(Window.partitionBy("group")) / layout.slice_vectors)
     return pin_lookup(routes.withColumn("slices", slices).drop("size"))
 
