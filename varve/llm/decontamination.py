@@ -40,7 +40,7 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, window: int = WI
     ``spans`` as word positions with exclusive ends, and the ``item_ids`` as sorted strings.
 
     Null texts have no words on either side. An item that is repeated counts once, and one without
-    an id causes hits but is not listed. Rows with null or repeated ids are judged by their own text.
+    an id causes hits but is not listed. Each row is judged by its own text, whatever its id.
     """
     n_words = F.regexp_count(text_or_empty(), F.lit(_WORD)).cast("long")
     sizes = docs.select(document_key().alias("key"), n_words.alias("n_words"))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark import SparkFiles
 
 from varve.llm.batches import Batches, runs
-from varve.llm.task_files import is_mounted, resolve
+from varve.sources.task_files import is_mounted, resolve
 
 BLOCK_SCHEMA = "shard int, size long, hashes binary, counts binary"
 

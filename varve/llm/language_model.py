@@ -25,8 +25,8 @@ from xxhash import xxh3_64_intdigest
 from varve.llm.batches import Batches, map_batches, slices, split_words
 from varve.llm.columns import ids_and_texts
 from varve.llm.hash_arrays import BLOCK_SCHEMA, HashArrays
-from varve.llm.task_files import is_mounted
 from varve.sources.storage import Location
+from varve.sources.task_files import is_mounted
 
 # The counts of an n-gram. The highest order has only the first, which is also its adjusted count.
 _OCCURRENCES, _ADJUSTED, _FOLLOWER_TOTAL, _FOLLOWERS_BY_COUNT = 0, -1, 1, slice(2, 5)

@@ -16,7 +16,7 @@ _SOLVER_STEPS = 60
 
 
 def plan_patterns(histogram: np.ndarray) -> list[Pattern]:
-    """Patterns that use each piece once. ``histogram[n]`` pieces have length n, up to the window."""
+    """Patterns that use each piece once, given the number of each length from 0 to the window."""
     combinations = full_combinations(histogram)
     repeats = _rounded(solve_repeats(combinations, histogram))
     chosen = np.flatnonzero(repeats)

@@ -178,7 +178,8 @@ def _read_attributes(attributes: str) -> tuple[str, bool]:
         name = name.lower()
         if name in ("class", "id", "role"):
             words += [word.lower() for word in _NAME_WORD.findall(value) if word]
-        is_hidden |= name == "hidden" or name == "style" and "display:none" in value.replace(" ", "")
+        elif name == "hidden" or name == "style" and "display:none" in value.replace(" ", ""):
+            is_hidden = True
     return " ".join(words), is_hidden or not _FURNITURE_WORDS.isdisjoint(words)
 
 

@@ -39,7 +39,8 @@ def passage_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     n_words = np.diff(words.bounds)
     n_passages = np.maximum(1, -(-n_words // PASSAGE_WORDS))
     owner = np.repeat(np.arange(len(texts)), n_passages)
-    first_word = words.bounds[owner] + places_within(n_passages) * n_words[owner] // n_passages[owner]
+    words_before = places_within(n_passages) * n_words[owner] // n_passages[owner]
+    first_word = words.bounds[owner] + words_before
     word_bounds, bags = np.append(first_word, words.bounds[-1]), bounds_of(n_passages)
     features = np.column_stack(
         [_byte_shares(texts, first_word, bags), *_word_features(words, word_bounds)]

@@ -90,7 +90,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's identifiers, counted and digested, and all the spans to be replaced."""
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        texts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(texts, ",")
 
     def of_kinds(*names: str) -> Column:
         return F.filter("spans", lambda span: span.kind.isin(*names))

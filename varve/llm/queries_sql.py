@@ -2,9 +2,9 @@
 
 NEAREST_EMBEDDINGS = """
 WITH vectors AS (
-    SELECT vec_id, list_transform(embedding, x -> floor(1024 * x::DOUBLE)) AS vector
+    SELECT vec_id, list_transform(embedding, lambda x: floor(1024 * x::DOUBLE)) AS vector
     FROM embeddings
-    WHERE len(list_filter(embedding, x -> x IS NULL OR NOT isfinite(x))) = 0
+    WHERE len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
 ), scored AS (
     SELECT q.vec_id AS query_id, v.vec_id, list_inner_product(q.vector, v.vector)::BIGINT AS score
     FROM vectors q JOIN vectors v ON q.vec_id <> v.vec_id
@@ -28,12 +28,12 @@ WITH texts AS (
     )
 ), windows AS (
     SELECT id::VARCHAR AS item_id, n, unnest(
-        list_transform(range(len(words) - n + 1), i -> array_to_string(words[i + 1 : i + n], ' '))
+        [array_to_string(words[i + 1 : i + n], ' ') FOR i IN range(len(words) - n + 1)]
     ) AS phrase
     FROM (SELECT *, least(len(words), 10) AS n FROM texts WHERE is_item AND len(words) > 0)
 ), runs AS (
     SELECT id, n, unnest(range(len(words) - n + 1)) AS start, unnest(
-        list_transform(range(len(words) - n + 1), i -> array_to_string(words[i + 1 : i + n], ' '))
+        [array_to_string(words[i + 1 : i + n], ' ') FOR i IN range(len(words) - n + 1)]
     ) AS phrase
     FROM texts JOIN (SELECT DISTINCT n FROM windows) ON n <= len(words)
     WHERE NOT is_item

@@ -106,7 +106,8 @@ def _revealing_terms(docs: DataFrame, disclosure: Disclosure) -> DataFrame:
 
         content = -F.log(F.col("with_entity") / docs.count())
         disclosed = F.log(F.col("with_both") / F.col("with_term")) + content
-        counted = pairs.join(pin_lookup(entities, scratch), "entity").join(pin(terms, scratch), "term")
+        counted = pairs.join(pin_lookup(entities, scratch), "entity")
+        counted = counted.join(pin(terms, scratch), "term")
         risky = counted.where(disclosed >= content / disclosure.strictness)
         risky = pin_lookup(risky.select("entity", "term"), scratch)
 
@@ -127,7 +128,8 @@ def _mentions(docs: DataFrame, reach: int) -> DataFrame:
             F.concat(before, after).alias("terms"),
         )
 
-    found = docs.select(document_key().alias("key"), F.inline(identifiers(text_or_empty(), mention)))
+    mentions = identifiers(text_or_empty(), mention)
+    found = docs.select(document_key().alias("key"), F.inline(mentions))
     return found.groupBy("key", "entity").agg(
         (F.count("*") / F.size(F.collect_set("start"))).cast("long").alias("copies"),
         _with_stems(F.flatten(F.collect_set("terms"))).alias("terms"),

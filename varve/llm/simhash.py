@@ -56,7 +56,7 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Exactly one row of each group, with all its columns: that with the smallest id, nulls last."""
+    """Exactly one whole row of each group: that with the smallest id, nulls last."""
     keepers = _keepers(pin(fingerprints(docs, shingle_words)), max_distance)
     keys = pin_lookup(keepers.select(F.col("keeper").alias("key")).distinct())
     copies = Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").cast("string")))

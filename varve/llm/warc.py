@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from varve.llm.batches import Batches, arrow_schema, batch_of, map_batches, rows_of, slices
 from varve.llm.columns import text_or_empty
-from varve.llm.task_files import resolve
 from varve.llm.warc_records import (
     RESPONSE,
     REVISIT,
@@ -27,6 +26,7 @@ from varve.llm.warc_records import (
 )
 from varve.sources.scratch import pin_lookup, workspace
 from varve.sources.storage import Location
+from varve.sources.task_files import resolve
 
 _INDEX_SCHEMA = (
     "archive string, offset long, length long, url string, payload_digest string, "
@@ -78,7 +78,8 @@ def write_archives(
 
     folder.make_folder()
     with workspace(pages.sparkSession, "warc") as scratch:
-        index = map_batches(_with_originals(pages, min_revisit_bytes, scratch), write, _INDEX_SCHEMA)
+        rows = _with_originals(pages, min_revisit_bytes, scratch)
+        index = map_batches(rows, write, _INDEX_SCHEMA)
         index.write.parquet((folder / "index").path)
     return read_index(folder)
 
@@ -120,7 +121,7 @@ def read_records(folder: Location, selected: DataFrame, max_gap: int = 64 << 10)
 def responses_for(index: DataFrame, selected: DataFrame) -> DataFrame:
     """The rows of the index that hold the payloads of some of its rows, revisits included."""
     digests = selected.select("payload_digest").distinct()
-    return index.where(F.col("record_type") == RESPONSE).join(digests, "payload_digest", "left_semi")
+    return index.where(F.col("record_type") == RESPONSE).join(digests, "payload_digest", "semi")
 
 
 def coalesced(spans: Iterable[Span], max_gap: int) -> Iterator[list[Span]]:
@@ -143,7 +144,8 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int, scratch: Location)
         page_id.alias("page_id"),
         F.col("url").cast("string").alias("url"),
     )
-    rows = pages.select(capture.alias("own"), payload.alias("payload"), F.sha1(payload).alias("sha1"))
+    rows = pages.select(capture.alias("own"), payload.alias("payload"))
+    rows = rows.withColumn("sha1", F.sha1("payload"))
     repeated = (
         rows.where(F.length("payload") >= min_revisit_bytes)
         .groupBy("sha1")

@@ -24,7 +24,7 @@ class Capture(NamedTuple):
 
 
 class Record(NamedTuple):
-    """A record as read back. A revisit has the size and digest of its payload, but not the bytes."""
+    """A record as read back. A revisit has its payload's size and digest, but not the bytes."""
 
     page_id: int | None
     url: str
@@ -41,7 +41,7 @@ def payload_digest(payload: bytes) -> str:
 
 
 def target_uri(url: str | None) -> str:
-    """A URL with what cannot stand in a header percent-encoded; ``about:blank`` if there is none."""
+    """A URL with what cannot stand in a header percent-encoded; ``about:blank`` for none."""
     return quote(url, _URI_PUNCTUATION) if url else "about:blank"
 
 
