@@ -5,18 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from varve.functions import bloom
 from varve.functions.events import CHANGE_ORDER, EVENT_ID, SEQUENCE, is_sequenced
 from varve.operators.frames import conform, union_by_name
 
 _RANK = "_cdc_rank"
 _SIDE = "_cdc_side"
-_HASH, _WORD_NO, _WORD = "_cdc_hash", "_cdc_word_no", "_cdc_word"
-
-# The filter of repeated keys has at most 2**21 rows of two numbers, whatever the table's size. It
-# spares 98% of the other rows if 10 million keys repeat, and still 70% if 50 million do.
-_FILTER_SCALE = 21
-_BITS_PER_KEY = 2
 
 
 def newest_first(order: Sequence[str] = CHANGE_ORDER) -> list[Column]:
@@ -34,28 +27,6 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], preference: Sequence[Col
     return rows.withColumn(_RANK, rank).where(F.col(_RANK) == 1).drop(_RANK)
 
 
-def first_per_rarely_repeated_key(
-    rows: DataFrame, keys: Sequence[str], preference: Sequence[Column]
-) -> DataFrame:
-    """Like :func:`first_per_key`, but without shuffling the rows whose key occurs only once.
-
-    Hashes of the keys are counted instead, and those that repeat go into a Bloom filter of fixed
-    size. A row that the filter rules out stays in the task that read it. A false hit merely sends
-    a row through the shuffle, so the result is exact.
-    """
-    rows = rows.withColumn(_HASH, F.xxhash64(*keys))
-    word_no, bits = bloom.word_no(_HASH, _FILTER_SCALE), bloom.key_bits(_HASH, _BITS_PER_KEY)
-    repeated = rows.groupBy(_HASH).count().where(F.col("count") > 1)
-    words = repeated.groupBy(word_no.alias(_WORD_NO)).agg(F.bit_or(bits).alias(_WORD))
-
-    probed = rows.withColumn(_WORD_NO, word_no).join(F.broadcast(words), _WORD_NO, "left")
-    contested, settled = (
-        probed.where(test).drop(_HASH, _WORD_NO, _WORD)
-        for test in (bloom.may_hold(_WORD, bits), ~bloom.may_hold(_WORD, bits))
-    )
-    return settled.unionByName(first_per_key(contested, keys, preference))
-
-
 def last_events(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The last event of each key, whatever its op. Rows without a sequence do not count."""
     return first_per_key(log.where(is_sequenced()), keys, newest_first())

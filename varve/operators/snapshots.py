@@ -22,12 +22,7 @@ from varve.functions.events import (
     source_columns,
 )
 from varve.operators.frames import union_by_name, with_at_least
-from varve.operators.newest import (
-    first_per_key,
-    first_per_rarely_repeated_key,
-    newest_first,
-    sequenced,
-)
+from varve.operators.newest import first_per_key, newest_first, sequenced
 
 _FROM_LOG = "_cdc_from_log"
 _FROM, _UNTIL = "_cdc_from", "_cdc_until"
@@ -41,32 +36,23 @@ def survivors(rows: DataFrame) -> DataFrame:
     return rows.where(is_live()).withColumn(OP, F.lit(SNAPSHOT))
 
 
-def fold(
-    log: DataFrame, keys: Sequence[str], stored: DataFrame | None = None, few_changes: bool = False
-) -> DataFrame:
+def fold(log: DataFrame, keys: Sequence[str], stored: DataFrame | None = None) -> DataFrame:
     """A table's rows after the events of a log, starting from nothing or from stored rows.
 
     With keys, each key's last row decides, and it is chosen before deletes are dropped so that a
     delete hides all older rows. Key columns that the table lacks are null. Without keys nothing
     can be merged: every live row stays, and a delete removes nothing.
-
-    Args:
-        few_changes: The events touch little of a large stored table, whose other rows should then
-            not be shuffled. This changes the plan and never the result.
     """
     rows = _with_stored(log, stored)
     if keys:
-        newest = first_per_rarely_repeated_key if few_changes else first_per_key
         events = with_at_least(rows, keys).where(is_sequenced())
-        rows = newest(events, keys, newest_first(_FOLD_ORDER)).select(*rows.columns)
+        rows = first_per_key(events, keys, newest_first(_FOLD_ORDER)).select(*rows.columns)
     return survivors(rows.drop(_FROM_LOG))
 
 
-def fold_each_event_once(
-    log: DataFrame, stored: DataFrame | None = None, few_changes: bool = False
-) -> DataFrame:
+def fold_each_event_once(log: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Like :func:`fold` without keys, for a log that may repeat events already stored."""
-    return fold(log.where(is_live()), EVENT_ID, stored, few_changes)
+    return fold(log.where(is_live()), EVENT_ID, stored)
 
 
 def fold_by(changes: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

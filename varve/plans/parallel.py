@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from threading import current_thread
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -31,10 +32,20 @@ def for_each_table[Result](
     job: Callable[[str], Result],
     tables_at_once: int = TABLES_AT_ONCE,
 ) -> Outcomes[Result]:
-    """Run a job for every table. One table's failure does not keep the others from finishing."""
+    """Run a job for every table. One table's failure does not keep the others from finishing.
+
+    Each thread has a scheduler pool of its own, so under fair scheduling the tables that are
+    running share the cluster equally.
+    """
+
+    def in_own_pool(path: str) -> Result:
+        spark.sparkContext.setLocalProperty("spark.scheduler.pool", current_thread().name)
+        return job(path)
+
     with ThreadPoolExecutor(tables_at_once, thread_name_prefix="varve-table") as pool:
         futures = {
-            path: pool.submit(inheritable_thread_target(spark)(job), path) for path in table_paths
+            path: pool.submit(inheritable_thread_target(spark)(in_own_pool), path)
+            for path in table_paths
         }
     failures = {path: error for path, future in futures.items() if (error := future.exception())}
     results = {path: future.result() for path, future in futures.items() if path not in failures}

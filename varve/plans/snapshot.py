@@ -8,7 +8,7 @@ from itertools import batched, takewhile
 
 from pyspark.sql import DataFrame
 
-from varve.functions.events import event_date
+from varve.functions.events import event_date, is_sequenced
 from varve.operators.keys import keys_of
 from varve.operators.snapshots import fold, fold_daily, fold_each_event_once, since_latest_reload
 from varve.plans.parallel import TABLES_AT_ONCE, for_each_table
@@ -19,11 +19,6 @@ from varve.sources.zones import LogZone, SnapshotZone
 INCREMENTAL, REBUILD = "incremental", "rebuild"
 DATES_PER_PASS = 60
 
-# An incremental run spares a table's untouched rows the shuffle if the table is this large and has
-# no more new events than this. For a smaller table the shuffle costs less than avoiding it.
-LARGE_TABLE_BYTES = 64 * 1024**3
-FEW_EVENTS = 50_000_000
-
 _DAY = timedelta(days=1)
 
 logger = logging.getLogger(__name__)
@@ -85,16 +80,14 @@ def snapshot_table(
     with log.reader_lock(), store.lock():
         stored = _stored_base(store, run_date, options)
         if stored is None:
-            events, few_changes = _events_for_rebuild(log, run_date, options), False
+            events = _events_for_rebuild(log, run_date, options)
         else:
             first_day = run_date - options.overlap_days * _DAY
             events = log.read_between_appends(_days(first_day, run_date))
-            is_large = store.sizes([run_date - _DAY]).total() >= LARGE_TABLE_BYTES
-            few_changes = is_large and events.count() <= FEW_EVENTS
         if options.overlap_days and not keys:
-            rows = fold_each_event_once(events, stored, few_changes)
+            rows = fold_each_event_once(events, stored)
         else:
-            rows = fold(events, keys, stored, few_changes)
+            rows = fold(events, keys, stored)
         if lacking := [name for name in keys if name not in rows.columns]:
             logger.warning("%s lacks the key columns %s, taken as null", log.location, lacking)
         store.write(rows, run_date, keys)
@@ -110,15 +103,17 @@ def backfill(
     through: date | None = None,
     dates_per_pass: int = DATES_PER_PASS,
 ) -> list[date]:
-    """Write a snapshot for every day from the log's first to its last, or to ``through``.
+    """Write a snapshot for every day from the log's first event to its last, or to ``through``.
 
     The unbroken run of complete dates at the start is kept, so a stopped backfill goes on where
     it was. Returns the new dates.
     """
     with log.reader_lock(), store.lock():
         with log.lock():
-            event_days = log.dates()
-        calendar = _days(event_days[0], through or event_days[-1]) if event_days else []
+            days = log.dates()
+            first = _first_with_events(log, days)
+            last = through or _first_with_events(log, days[::-1])
+        calendar = _days(first, last) if first else []
         complete = set(store.complete_dates())
         done = len(list(takewhile(lambda day: day in complete, calendar)))
         base = calendar[done - 1] if done else None
@@ -161,6 +156,14 @@ def _roll_forward(
     return dates
 
 
+def _first_with_events(log: EventLog, days: Sequence[date]) -> date | None:
+    """A day whose rows all lack a sequence has no events."""
+    for day in days:
+        if not log.read_system_columns([day]).where(is_sequenced()).isEmpty():
+            return day
+    return None
+
+
 def _stored_base(
     store: SnapshotStore, run_date: date, options: SnapshotOptions
 ) -> DataFrame | None:

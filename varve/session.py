@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Tables that run side by side each get a pool, so that the largest cannot starve the others.
+    "spark.scheduler.mode": "FAIR",
     # Writers leave the sizing of their tasks to adaptive execution.
     "spark.sql.adaptive.enabled": "true",
     # Recording a Python call site for every expression slows the planning of wide tables.
