@@ -13,7 +13,11 @@ from varve.operators.newest import distinct_rows
 
 Conversions = Mapping[str, Callable[[Column], Column]]
 
-_PLAIN_NUMBER = r"^-?(?:0|[1-9][0-9]{0,17})(?:\.[0-9]{1,18})?\z"
+_PLAIN_NUMBER = r"^-?(?:0|([1-9][0-9]*))(?:\.(?=[0-9])([0-9]*[1-9])?0*)?\z"
+
+# How many digits each of Spark's number types always holds.
+_INTEGER_DIGITS = {"tinyint": 2, "smallint": 4, "int": 9, "bigint": 18}
+_MOST_DIGITS = 38
 
 
 def profile_columns(logs: Logs) -> DataFrame:
@@ -81,47 +85,63 @@ def candidate_keys(log: DataFrame, max_columns: int = 3) -> DataFrame:
 
 
 def suggest_types(logs: Logs, fitting_share: float = 0.95) -> DataFrame:
-    """For each source column with values, the narrowest type that nearly all its live values fit.
+    """For each source column with values, the narrowest type that nearly all its live rows fit.
 
-    Digits with leading zeros are taken for codes and not for numbers. Each value is classified in
-    the task that reads it, so only a few counts per column are shuffled.
+    Whole numbers come first, then decimals by their precision, dates, times and text. A number
+    type is chosen by the digits before and after the point, without trailing zeros; digits with
+    leading zeros are taken for codes. A row that was logged repeatedly counts once.
     """
-    cells = stack_logs(
-        logs,
-        lambda log: log.where(is_live()).unpivot([], source_columns(log), "column_name", "value"),
-    )
-    # Only what starts like a number is worth the patterns.
-    candidate = F.when(F.trim("value").between("-", ":"), F.trim("value"))
-    cells = cells.dropna(subset="value").withColumn("value", candidate)
-    value = F.col("value")
-    is_number = value.rlike(_PLAIN_NUMBER)
-    scale = F.when(is_number, F.length(F.split_part(value, F.lit("."), F.lit(2))))
-    counts = cells.groupBy("table_path", "column_name").agg(
-        F.count("*").alias("filled_rows"),
-        F.count_if(scale == 0).alias("integers"),
-        F.count(scale).alias("numbers"),
-        F.max(scale).alias("scale"),
-        F.count(to_date(value)).alias("dates"),
-        F.count(to_timestamp(value)).alias("times"),
+    column = ["table_path", "column_name"]
+    forms = _value_forms(stack_logs(logs, _cells_of).dropna(subset="value"))
+    per_column = forms.groupBy(*column).agg(
+        F.collect_list(F.struct("kind", "digits", "scale", "count")).alias("forms"),
+        F.sum("count").alias("filled_rows"),
     )
-    decimal = F.format_string("decimal(38,%d)", "scale")
-    types = {"integers": "bigint", "numbers": decimal, "dates": "date", "times": "timestamp_ntz"}
-    fits = (
-        F.when(
-            F.col(count) >= fitting_share * F.col("filled_rows"),
-            F.struct(F.lit(name).alias("name"), F.col(count).alias("rows")),
+
+    def option(name: Column | str, holds: Callable[[Column], Column]) -> Column:
+        counts = F.filter("forms", holds)["count"]
+        rows = F.aggregate(counts, F.lit(0).cast("long"), lambda total, count: total + count)
+        return F.struct(F.lit(name).alias("name"), rows.alias("rows"))
+
+    def number(name: Column | str, digits: Column | int, scale: Column | int) -> Column:
+        return option(name, lambda form: (form.digits <= digits) & (form.scale <= scale))
+
+    def decimals(precision: Column) -> Column:
+        return F.transform(
+            F.sequence(F.lit(0), precision),
+            lambda s: number(F.format_string("decimal(%d,%d)", precision, s), precision - s, s),
         )
-        for count, name in (types | {"filled_rows": "string"}).items()
+
+    options = F.concat(
+        F.array(*(number(name, digits, 0) for name, digits in _INTEGER_DIGITS.items())),
+        F.flatten(F.transform(F.sequence(F.lit(1), F.lit(_MOST_DIGITS)), decimals)),
+        F.transform(F.lit(["date", "timestamp_ntz"]), lambda t: option(t, lambda f: f.kind == t)),
+        F.array(option("string", lambda _: F.lit(True))),
     )
-    return counts.withColumn("best", F.coalesce(*fits)).select(
-        "table_path",
-        "column_name",
+    best = F.filter(options, lambda type_: type_.rows >= fitting_share * F.col("filled_rows"))[0]
+    return per_column.withColumn("best", best).select(
+        *column,
         F.col("best.name").alias("suggested_type"),
         "filled_rows",
         (F.col("filled_rows") - F.col("best.rows")).alias("misfit_rows"),
     )
 
 
+def _value_forms(cells: DataFrame) -> DataFrame:
+    """Each column's ``count`` of values by ``kind`` of time, or by ``digits`` and ``scale``."""
+    # Only what starts like a number is worth the patterns.
+    cells = cells.withColumn("value", F.when(F.trim("value").between("-", ":"), F.trim("value")))
+    value = F.col("value")
+    whole, fraction = (
+        F.when(value.rlike(_PLAIN_NUMBER), F.length(F.regexp_extract(value, _PLAIN_NUMBER, part)))
+        for part in (1, 2)
+    )
+    kind = F.when(to_date(value).isNotNull(), "date")
+    kind = kind.when(to_timestamp(value).isNotNull(), "timestamp_ntz")
+    form = kind.alias("kind"), whole.alias("digits"), fraction.alias("scale")
+    return cells.groupBy("table_path", "column_name", *form).count()
+
+
 def with_types(rows: DataFrame, conversions: Conversions) -> DataFrame:
     """Convert text columns after trimming spaces.
 

@@ -21,7 +21,8 @@ from varve.sources.scratch import pin
 # that one odd value in a tiny file moves nothing.
 STAY_LOG_ODDS = 6.0
 
-_LONGEST_SHAPE = 8
+# A shape that is rarer than this many values is judged mostly by its outline.
+_OUTLINE_WEIGHT = 5.0
 
 
 def repair_shifted_columns(log: DataFrame) -> DataFrame:
@@ -54,8 +55,13 @@ def value_shape(text: Column) -> Column:
     """What a value looks like: ``WO123`` is ``WO9``, ``12.50`` is ``9.9`` and ``HOLD`` is ``@``."""
     shape = F.regexp_replace(text, "[0-9]+", "9")
     shape = F.regexp_replace(shape, r"[\p{L}\p{M}&&[^A-Z]]+", "a")
-    shape = F.regexp_replace(shape, "[A-Z]{3,}", "@")
-    return F.regexp_replace(shape, rf"(?s)^.{{{_LONGEST_SHAPE + 1},}}", "prose")
+    return F.regexp_replace(shape, "[A-Z]{3,}", "@")
+
+
+def shape_outline(shape: Column) -> Column:
+    """What even a shape that occurs once shares with others: its kinds of part and rough length."""
+    kinds = (shape.rlike(kind).cast("int") for kind in ("9", "a", "[A-Z@]", r"\s"))
+    return F.concat_ws("", *kinds, F.floor(F.log(4.0, F.length(shape) + 1)))
 
 
 def _log_likelihoods(log: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -63,11 +69,24 @@ def _log_likelihoods(log: DataFrame, columns: Sequence[str]) -> DataFrame:
     places = range(len(columns))
     slot, count = F.col("slot"), F.col("count")
     cells = log.select(FILENAME, F.posexplode(F.array(*columns)).alias("slot", "value"))
-    counts = pin(cells.groupBy(FILENAME, slot, value_shape(F.col("value")).alias("shape")).count())
-
-    in_column = (F.sum(F.when(slot == place, count).otherwise(0)) for place in places)
-    log_shares = (F.log((n + 0.5) / (F.sum(count) + 0.5 * len(columns))) for n in in_column)
-    model = counts.groupBy("shape").agg(F.array(*log_shares).alias("log_shares"))
+    shapes = cells.withColumn("shape", value_shape(F.col("value")))
+    look = F.xxhash64("shape").alias("shape"), shape_outline(F.col("shape")).alias("outline")
+    counts = pin(shapes.groupBy(FILENAME, slot, *look).count())
+
+    in_column = [F.sum(F.when(slot == place, count).otherwise(0)) for place in places]
+    shares = ((n + 0.5) / (F.sum(count) + 0.5 * len(columns)) for n in in_column)
+    outlines = counts.groupBy("outline").agg(F.array(*shares).alias("outline_shares"))
+    seen = counts.groupBy("shape", "outline").agg(
+        F.array(*in_column).alias("in_column"), F.sum(count).alias("total")
+    )
+    log_shares = F.zip_with(
+        "in_column",
+        "outline_shares",
+        lambda n, share: F.log((n + _OUTLINE_WEIGHT * share) / (F.col("total") + _OUTLINE_WEIGHT)),
+    )
+    # Four kinds of part and sixteen lengths make at most 256 outlines, and one for null.
+    model = seen.join(F.broadcast(outlines), "outline")
+    model = model.select("shape", log_shares.alias("log_shares"))
 
     evidence = (
         F.sum(count * F.get("log_shares", place)) + (slot == place).cast("int") * STAY_LOG_ODDS

@@ -167,33 +167,36 @@ COLUMN_TYPE_INFERENCE = rf"""
     WITH cells AS (
         SELECT table_path, split_part(cell, '=', 1) AS column_name,
             trim(cell[len(column_name) + 2:], ' ') AS text
-        FROM (SELECT table_path, unnest(cells) AS cell FROM {all_tables("log")} WHERE {LIVE})),
-    kinds AS (
-        SELECT *, CASE
-            WHEN regexp_full_match(text, '-?(0|[1-9]\d{{0,17}})') THEN 'bigint'
-            WHEN regexp_full_match(text, '-?(0|[1-9]\d{{0,17}})\.\d{{1,18}}') THEN 'decimal'
+        FROM (
+            SELECT table_path, unnest(cells) AS cell
+            FROM (SELECT DISTINCT * FROM {all_tables("log")} WHERE {LIVE}))),
+    forms AS (
+        SELECT table_path, column_name, CASE
+            WHEN regexp_full_match(text, '-?(0|[1-9]\d*)(\.\d+)?') THEN 'number'
             WHEN NOT regexp_matches(text, '^\d{{4}}-\d\d-\d\d') OR text LIKE '0000%'
                 OR try_cast(text[:10] AS DATE) IS NULL THEN 'string'
             WHEN len(text) = 10 THEN 'date'
             WHEN regexp_full_match(text[11:], ' ([01]\d|2[0-3])(:[0-5]\d){{2}}(\.\d{{1,6}})?')
-                THEN 'timestamp_ntz' END AS kind
-        FROM cells),
-    counts AS (
-        SELECT table_path, column_name, count(*) AS filled_rows,
-            max(len(split_part(text, '.', 2))) FILTER (kind = 'decimal') AS scale,
-            [count(*) FILTER (kind = 'bigint'), count(*) FILTER (kind IN ('bigint', 'decimal')),
-                count(*) FILTER (kind = 'date'), count(*) FILTER (kind = 'timestamp_ntz'),
-                count(*)] AS fitting
-        FROM kinds GROUP BY table_path, column_name),
-    chosen AS (
-        SELECT *, list_position(list_transform(fitting, lambda n: n >= 0.95 * filled_rows), true)
-            AS best
-        FROM counts)
-    SELECT table_path, column_name,
-        ['bigint', 'decimal(38,' || scale || ')', 'date', 'timestamp_ntz', 'string'][best]
-            AS suggested_type,
-        filled_rows, filled_rows - fitting[best] AS misfit_rows
-    FROM chosen"""
+                THEN 'timestamp_ntz' END AS kind,
+            len(ltrim(split_part(text, '.', 1), '-0')) AS digits,
+            len(rtrim(split_part(text, '.', 2), '0')) AS scale, count(*) AS n
+        FROM cells GROUP BY ALL),
+    types(place, name, most_digits, most_scale) AS (
+        VALUES (1, 'tinyint', 2, 0), (2, 'smallint', 4, 0), (3, 'int', 9, 0), (4, 'bigint', 18, 0),
+            (9001, 'date', NULL, NULL), (9002, 'timestamp_ntz', NULL, NULL),
+            (9003, 'string', NULL, NULL)
+        UNION ALL
+        SELECT 100 * p + s, 'decimal(' || p || ',' || s || ')', p - s, s
+        FROM range(1, 39) a(p) JOIN range(39) b(s) ON s <= p),
+    fits AS (
+        SELECT table_path, column_name, place, name, sum(n)::BIGINT AS filled_rows,
+            (sum(n) FILTER (name IN ('string', kind)
+                OR kind = 'number' AND digits <= most_digits AND scale <= most_scale))::BIGINT
+                AS fitting
+        FROM forms, types GROUP BY ALL)
+    SELECT table_path, column_name, arg_min(name, place) AS suggested_type, filled_rows,
+        filled_rows - arg_min(fitting, place) AS misfit_rows
+    FROM fits WHERE fitting >= 0.95 * filled_rows GROUP BY table_path, column_name, filled_rows"""
 
 KEY_VARIANT_AUDIT = rf"""
     WITH orders AS (

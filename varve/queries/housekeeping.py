@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from varve.operators import inventory
 from varve.operators.frames import conform, union_by_name
 from varve.operators.log_audit import storage_by_day
+from varve.operators.repair import repair_shifted_columns
 from varve.plans.maintenance import apply_retention, compact, purge_deleted_keys
 from varve.plans.parallel import for_each_table
 from varve.plans.publish import publish_sample
@@ -55,6 +56,12 @@ def deleted_key_purge(spark: SparkSession, data_dir: str) -> DataFrame:
     return purge_deleted_keys(log, store, ORDERS.keys, PURGE_BEFORE)
 
 
+def legacy_log_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The annex's order log, whose older ingest bound fields by position, with them moved back."""
+    log = Export(spark, data_dir).table("legacy_order_log", ORDERS.log_schema)
+    return repair_shifted_columns(log)
+
+
 def key_consistent_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut a test lake with the whole history of a tenth of the orders, and count their rows."""
     lake = WorkingLake(spark, data_dir)
