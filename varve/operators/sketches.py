@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from varve.functions import bloom
 from varve.functions.events import event_date
-from varve.operators.frames import Logs, distinct_values, stack_logs
+from varve.operators.frames import Logs, stack_logs
+from varve.operators.skew import broadcast_if_small
 
 # 2**14 HyperLogLog registers take 16 kB and give a standard error of 0.8%.
 _REGISTER_BITS = 14
@@ -17,6 +18,10 @@ _REGISTER_BITS = 14
 _KEYS_PER_WORD = 4
 _BITS_PER_KEY = 6
 
+# Filters of fewer than 2**10 words are small. In a hash table, a word takes this many bytes.
+_SMALL_SCALES = 10
+_BYTES_PER_WORD = 64
+
 _MERGE_GROUPS = 256
 
 
@@ -95,18 +100,23 @@ def key_index_by_day(log: DataFrame, keys: Sequence[str]) -> DataFrame:
 def possible_days(index: DataFrame, probes: DataFrame) -> DataFrame:
     """For each distinct probe, a row of key columns, the days on which the index may have it.
 
-    No day that has the key is missed.
+    No day that has the key is missed. A quiet day's filter has so few words that all probes would
+    meet on them, so the small filters are counted and broadcast, and only the others are shuffled.
     """
     keys = probes.columns
-    scales = F.lit(distinct_values(index, "scale"))
-    lookups = (
-        probes.dropna()
-        .distinct()
-        .select(F.struct(*keys).alias("probe"), F.xxhash64(*keys).alias("hash"))
-        .withColumn("scale", F.explode(scales.cast("array<int>")))
-        .withColumn("word_no", bloom.word_no("hash", "scale"))
-    )
-    hits = lookups.join(index, ["scale", "word_no"])
+    words = dict(index.groupBy("scale").count().collect())
+    small = [scale for scale in words if scale < _SMALL_SCALES]
+    hashed = probes.dropna().distinct()
+    hashed = hashed.select(F.struct(*keys).alias("probe"), F.xxhash64(*keys).alias("hash"))
+
+    def looked_up(scales: list[int]) -> DataFrame:
+        lookups = hashed.withColumn("scale", F.explode(F.lit(scales).cast("array<int>")))
+        lookups = lookups.withColumn("word_no", bloom.word_no("hash", "scale"))
+        size = _BYTES_PER_WORD * sum(map(words.get, scales))
+        filters = broadcast_if_small(index.where(F.col("scale").isin(scales)), size)
+        return lookups.join(filters, ["scale", "word_no"])
+
+    hits = looked_up(small).union(looked_up([scale for scale in words if scale not in small]))
     hits = hits.where(bloom.may_hold("bits", bloom.key_bits("hash", _BITS_PER_KEY)))
     return hits.select("probe.*", "event_date")
 

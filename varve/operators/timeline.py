@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from varve.functions.events import CHANGE_ORDER, POSITION_DIGITS, STAMP_LENGTH
 from varve.operators.skew import HotKeys
+from varve.sources.scratch import pin
+from varve.sources.storage import Location
 
 # Events whose sequences begin alike are adjacent, so the start of a sequence names a slice.
 # Events are sliced into blocks of 10,000 positions of one stamp, and those blocks by hour.
@@ -83,19 +85,21 @@ def along_keys(
     hot: HotKeys,
     looks: Mapping[str, Look],
     order: Sequence[str] = CHANGE_ORDER,
+    scratch: Location | None = None,
 ) -> DataFrame:
     """Each event once, with one more column per look. The key is ``hot.keys``.
 
     Rows of one key that are equal in ``order`` are copies. They are dropped in the same shuffle
     that orders the key; only those of hot keys, which may be countless, are dropped before it.
-    The first column of ``order`` must be shaped like a sequence.
+    The first column of ``order`` must be shaped like a sequence. The hot keys' events are needed
+    several times, and so are computed once into ``scratch``.
     """
     values = {name: look.value for name, look in looks.items()}
     rows = heavy = events.withColumn(_KEY, F.struct(*hot.keys))
     slices = list(_SLICE_WIDTHS) if hot else []
     if hot:
         starts = {name: F.substring(order[0], 1, _SLICE_WIDTHS[name]) for name in slices}
-        heavy = rows.where(hot.matches()).distinct().withColumns(starts)
+        heavy = pin(rows.where(hot.matches()).distinct(), scratch).withColumns(starts)
         light = rows.where(~hot.matches()).withColumns(dict.fromkeys(slices, F.lit("")))
         rows = light.unionByName(heavy)
     rows = _without_copies(_hashed(rows, slices), order, slices).withColumns(values)

@@ -11,13 +11,14 @@ from varve.operators.frames import Logs
 from varve.operators.profiling import Conversions, with_types
 from varve.operators.sketches import sample_by_key
 from varve.plans.parallel import for_each_table
+from varve.sources.scratch import pin
 from varve.sources.versioned import VersionedTable
 from varve.sources.zones import LogZone
 
 
 def merge_changes(table: VersionedTable, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Upsert and delete in a current-state table, all at once, and tell what befell each key."""
-    actions = merge_actions(table.read(), changes, keys)
+    actions = pin(merge_actions(table.read(), changes, keys))
     stays = F.col("merge_action").isin(KEPT, UPDATED, INSERTED)
     table.replace(actions.where(stays).drop("merge_action").withColumn(OP, F.lit(SNAPSHOT)))
     return actions
