@@ -93,6 +93,11 @@ def stored_name(source_name: str) -> str:
     return source_name.replace(".", "_").replace("`", "_")
 
 
+def clear_of(names: Sequence[str], columns: Sequence[str]) -> list[Column]:
+    """Some source columns, with a prefix on those that are named like a result's own."""
+    return [F.col(name).alias(_CLASH_PREFIX * (name in names) + name) for name in columns]
+
+
 def cells(columns: Sequence[str]) -> Column:
     """A row's non-null values as sorted ``name=value`` texts: one shape for rows of any table."""
     return sorted_texts(

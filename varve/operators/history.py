@@ -14,6 +14,7 @@ from varve.functions.events import (
     OP,
     SEQUENCE,
     UPDATE,
+    clear_of,
     event_date,
     event_time,
     has_op,
@@ -28,19 +29,22 @@ from varve.operators.timeline import Next, Previous, SumBefore, along_keys
 
 
 def version_history(log: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per live event, numbered within its key and valid until the key's next event."""
+    """One row per live event, numbered within its key and valid until the key's next event.
+
+    A source column that is named like one of the history's own gets the prefix ``source-``.
+    """
     columns = source_columns(log)
     events = sequenced(log, [*columns, OP, LAST_MODIFIED])
-    looks = {"valid_to": Next(event_time()), "version_no": SumBefore(is_live().cast("long"))}
+    looks = {"_cdc_until": Next(event_time()), "_cdc_earlier": SumBefore(is_live().cast("long"))}
     versions = along_keys(events, HotKeys.find(log, keys), looks).where(is_live())
-    return versions.select(
-        *columns,
-        *EVENT_ID,
-        (F.col("version_no") + 1).alias("version_no"),
-        event_time().alias("valid_from"),
-        "valid_to",
-        F.isnull("valid_to").alias("is_current"),
-    )
+    own = {
+        "version_no": F.col("_cdc_earlier") + 1,
+        "valid_from": event_time(),
+        "valid_to": F.col("_cdc_until"),
+        "is_current": F.isnull("_cdc_until"),
+    }
+    period = (value.alias(name) for name, value in own.items())
+    return versions.select(*clear_of(list(own), columns), *EVENT_ID, *period)
 
 
 def column_changes(log: DataFrame, keys: Sequence[str]) -> DataFrame:

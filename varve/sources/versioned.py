@@ -11,17 +11,22 @@ from dataclasses import dataclass, field
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from varve.operators.frames import no_rows
+from varve.operators.frames import distinct_values, no_rows
 from varve.operators.newest import first_per_key
+from varve.operators.skew import lookup_join
 from varve.sources.storage import Location, OwnLocation
 
 MAX_LAYERS = 16
+BUCKETS = 16
 
 # How long a reader may go on using a version after a newer one was committed.
 KEEP_SUPERSEDED_SECONDS = 24 * 3600.0
 
+_BUCKET = "_cdc_bucket"
+
 
 @dataclass(frozen=True)
 class Version:
@@ -82,11 +87,12 @@ class VersionedTable:
         spark = self.location.spark
         if not layers:
             return no_rows(spark, schema)
-        return spark.read.schema(schema).parquet(*((self.location / n).escaped for n in layers))
+        folders = ((self.location / name).escaped for name in layers)
+        return spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
 
-    def _write_layer(self, rows: DataFrame) -> str:
+    def _write_layer(self, rows: DataFrame, *folder_columns: str) -> str:
         layer = self.location.fresh_child("layer")
-        rows.write.parquet(layer.path)
+        rows.write.partitionBy(list(folder_columns)).parquet(layer.path)
         self._own_layers.append(layer)
         return layer.name
 
@@ -110,6 +116,9 @@ class UpsertTable(VersionedTable):
     Each upsert adds a layer, and a read takes each key's preferred row among the layers. As the
     preference lies in the rows and not in their arrival, upserts may come twice or out of order.
     Layers are folded together before they become many.
+
+    Each layer is divided into ``buckets`` by a hash of the keys, or of the columns ``bucket_by``.
+    Choose about one per GB, and keep the number for the life of the table.
     """
 
     def __init__(
@@ -118,27 +127,39 @@ class UpsertTable(VersionedTable):
         keys: Sequence[str],
         preference: Sequence[Column],
         initial_schema: StructType | None = None,
+        bucket_by: Sequence[str] = (),
+        buckets: int = BUCKETS,
         max_layers: int = MAX_LAYERS,
     ):
         super().__init__(location, initial_schema)
         self.keys = list(keys)
         self.preference = preference
         self.max_layers = max_layers
+        self._bucket = F.pmod(F.xxhash64(*bucket_by or keys), buckets)
 
     def read(self) -> DataFrame:
-        """Each key's preferred row."""
+        """Each key's preferred row. Of the oldest layer, only keys with later rows are ranked."""
         version = self.latest()
-        rows = self._scan(version.layers, version.schema)
-        return self._preferred(rows) if len(version.layers) > 1 else rows
-
-    def read_copies(self) -> DataFrame:
-        """The rows of all layers, superseded ones included, for filtering without a shuffle."""
-        return super().read()
+        base = self._scan(version.layers[:1], version.schema)
+        later = self._scan(version.layers[1:], version.schema)
+        if len(version.layers) < 2:
+            return base
+        touched = later.select(*self.keys).distinct()
+        settled = lookup_join(base, touched, self.keys, "left_anti")
+        contested = lookup_join(base, touched, self.keys, "left_semi")
+        return settled.unionByName(self._preferred(contested.unionByName(later)))
+
+    def read_copies(self, near: DataFrame) -> DataFrame:
+        """The rows, superseded ones included, of just those buckets into which some rows fall."""
+        version = self.latest()
+        wanted = {f"{_BUCKET}={number}" for number in distinct_values(near, self._bucket)}
+        folders = (f for name in version.layers for f in self.location.glob(f"{name}/{_BUCKET}=*"))
+        return self._scan([f for f in folders if f.rpartition("/")[2] in wanted], version.schema)
 
     def upsert(self, rows: DataFrame, one_per_key: bool = False) -> None:
         """Commit rows, each replacing its key's stored row if preferred. They may add columns.
 
-        Rows that are known to be ``one_per_key`` are written without a shuffle.
+        Rows that are known to be ``one_per_key`` are not ranked again.
         """
         version = self.latest()
         lacking = [column for column in version.schema if column.name not in rows.columns]
@@ -146,7 +167,9 @@ class UpsertTable(VersionedTable):
         kept = self._layers_to_keep(version.layers)
         if folded := version.layers[len(kept) :]:
             rows = self._scan(folded, schema).unionByName(rows, allowMissingColumns=True)
-        layer = self._write_layer(rows if one_per_key and not folded else self._preferred(rows))
+        rows = rows if one_per_key and not folded else self._preferred(rows)
+        bucketed = rows.withColumn(_BUCKET, self._bucket).hint("rebalance", _BUCKET)
+        layer = self._write_layer(bucketed, _BUCKET)
         self._commit(Version(version.number + 1, [*kept, layer], schema))
 
     def _layers_to_keep(self, layers: Sequence[str]) -> Sequence[str]:

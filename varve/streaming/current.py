@@ -12,7 +12,7 @@ from varve.operators.newest import is_newer, newest_first, side_by_side
 from varve.operators.skew import lookup_join
 from varve.operators.snapshots import survivors
 from varve.sources.storage import Location
-from varve.sources.versioned import UpsertTable, VersionedTable
+from varve.sources.versioned import BUCKETS, UpsertTable, VersionedTable
 
 _SIGN = "_cdc_sign"
 
@@ -24,9 +24,9 @@ class CurrentTable:
     cannot bring it back.
     """
 
-    def __init__(self, location: Location, keys: Sequence[str]):
-        self.keys = keys
-        self.stored = UpsertTable(location, keys, newest_first(), StructType.fromDDL(LOG_SCHEMA))
+    def __init__(self, location: Location, keys: Sequence[str], buckets: int = BUCKETS):
+        self.keys, schema = keys, StructType.fromDDL(LOG_SCHEMA)
+        self.stored = UpsertTable(location, keys, newest_first(), schema, buckets=buckets)
 
     def apply(self, events: DataFrame) -> None:
         """Upsert and delete by a batch of events. Applying it again changes no row."""
@@ -49,16 +49,21 @@ class CurrentTotals:
     """
 
     def __init__(
-        self, location: Location, keys: Sequence[str], groups: Sequence[str], sums: Sequence[str]
+        self,
+        location: Location,
+        keys: Sequence[str],
+        groups: Sequence[str],
+        sums: Sequence[str],
+        buckets: int = BUCKETS,
     ):
         self.keys, self.groups, self.sums = keys, groups, ["row_count", *sums]
-        self.rows = CurrentTable(location / "rows", keys).stored
+        self.rows = CurrentTable(location / "rows", keys, buckets).stored
         columns = [f"{name} string" for name in groups] + [f"{name} bigint" for name in self.sums]
         self.totals = VersionedTable(location / "totals", StructType.fromDDL(", ".join(columns)))
 
     def apply(self, events: DataFrame) -> None:
         """Update the totals by a batch of events. Applying it again changes none of them."""
-        version, before = self.rows.latest().number, self.rows.read_copies()
+        version, before = self.rows.latest().number, self.rows.read_copies(near=events)
         self.rows.upsert(events.where(is_sequenced()))
         if self.totals.latest().note.get("rows_version") == version:
             terms = self.read().unionByName(self._terms(self._exchanged(before, events)))

@@ -10,6 +10,7 @@ from varve.functions.events import (
     EVENT_ID,
     LAST_MODIFIED,
     LOG_SCHEMA,
+    clear_of,
     event_time,
     is_live,
     is_sequenced,
@@ -20,7 +21,9 @@ from varve.operators.skew import HotKeys, lookup_join
 from varve.operators.timeline import Next, along_keys
 from varve.sources.scratch import pin, workspace
 from varve.sources.storage import Location
-from varve.sources.versioned import UpsertTable
+from varve.sources.versioned import BUCKETS, UpsertTable
+
+_UNTIL = "_cdc_until"
 
 
 class HistoryTable:
@@ -31,10 +34,11 @@ class HistoryTable:
     first is the right one, in whatever order the batches came.
     """
 
-    def __init__(self, location: Location, keys: Sequence[str]):
+    def __init__(self, location: Location, keys: Sequence[str], buckets: int = BUCKETS):
         self.keys = keys
-        schema = StructType.fromDDL(f"{LOG_SCHEMA}, valid_to timestamp_ntz")
-        self.stored = UpsertTable(location, EVENT_ID, [F.asc_nulls_last("valid_to")], schema)
+        schema = StructType.fromDDL(f"{LOG_SCHEMA}, {_UNTIL} timestamp_ntz")
+        ends_first = [F.asc_nulls_last(_UNTIL)]
+        self.stored = UpsertTable(location, EVENT_ID, ends_first, schema, keys, buckets)
 
     def apply(self, events: DataFrame) -> None:
         """Merge a batch of events, cutting short the periods that they fall into."""
@@ -43,14 +47,18 @@ class HistoryTable:
             if self.stored.latest().layers:
                 events = union_by_name([events, pin(self._reopened(events), scratch)])
             hot = HotKeys.find(events, self.keys)
-            periods = along_keys(events, hot, {"valid_to": Next(event_time())})
+            periods = along_keys(events, hot, {_UNTIL: Next(event_time())}, scratch=scratch)
             self.stored.upsert(periods, one_per_key=True)
 
     def read(self) -> DataFrame:
-        """The live versions, with ``valid_from`` and ``valid_to``, which is null while current."""
+        """The live versions, with ``valid_from`` and ``valid_to``, which is null while current.
+
+        A source column of either name gets the prefix ``source-``.
+        """
         versions = self.stored.read().where(is_live())
-        columns = source_columns(versions, but=["valid_to"])
-        return versions.select(*columns, *EVENT_ID, event_time().alias("valid_from"), "valid_to")
+        columns = clear_of(["valid_from", "valid_to"], source_columns(versions, but=[_UNTIL]))
+        period = event_time().alias("valid_from"), F.col(_UNTIL).alias("valid_to")
+        return versions.select(*columns, *EVENT_ID, *period)
 
     def _reopened(self, events: DataFrame) -> DataFrame:
         """The stored events that had not ended before their key's earliest new event.
@@ -58,13 +66,13 @@ class HistoryTable:
         When changes come in order these are the last few events of the touched keys, not their
         whole history. A superseded copy among them does no harm: it can only yield a later end.
         """
-        stored = with_at_least(self.stored.read_copies(), self.keys)
+        stored = with_at_least(self.stored.read_copies(near=events), self.keys)
         batch_start = F.lit(events.agg(F.min(LAST_MODIFIED)).first()[0]).cast("timestamp_ntz")
         stored = stored.where(_lasts_until(batch_start))
         earliest = events.groupBy(*self.keys).agg(F.min(event_time()).alias("_cdc_since"))
         touched = lookup_join(stored, earliest, self.keys, "inner")
-        return touched.where(_lasts_until(F.col("_cdc_since"))).drop("valid_to", "_cdc_since")
+        return touched.where(_lasts_until(F.col("_cdc_since"))).drop(_UNTIL, "_cdc_since")
 
 
 def _lasts_until(time: Column) -> Column:
-    return F.isnull("valid_to") | (F.col("valid_to") >= time)
+    return F.isnull(_UNTIL) | (F.col(_UNTIL) >= time)
