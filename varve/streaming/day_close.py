@@ -1,13 +1,17 @@
 """Publishing each day's snapshot as soon as a stream has passed that day."""
 
+import math
+from collections import Counter
 from collections.abc import Sequence
-from datetime import date, datetime, timedelta
+from contextlib import suppress
+from datetime import date, timedelta
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from varve.functions.events import LAST_MODIFIED, event_date, is_sequenced
-from varve.operators.frames import union_by_name
+from varve.functions.events import FILENAME, event_date, event_time, is_sequenced
+from varve.operators.frames import distinct_values, union_by_name
 from varve.operators.newest import distinct_events
 from varve.plans.snapshot import backfill
 from varve.sources.event_log import EventLog
@@ -15,7 +19,7 @@ from varve.sources.snapshot_store import SnapshotStore
 
 
 class DayCloser:
-    """Closes a day once an event from ``grace`` after its end has been seen.
+    """Closes a day once several files confirm that the stream is ``grace`` beyond its end.
 
     A published snapshot is never changed. An event that comes for a closed day is a straggler and
     goes to the corrections instead, so every event ends up in exactly one of the two logs.
@@ -24,6 +28,9 @@ class DayCloser:
         accepted: The events that came in time, from which the snapshots are built.
         corrections: The stragglers. They are in no snapshot until the table is rebuilt.
         grace: Must cover the usual delay of files and the skew of the source's clock.
+        quorum, quorum_share: The stream has reached a time when this many of the files that just
+            came, and this share of them, are stamped at or after it. So the few files that a wrong
+            clock stamps days ahead close nothing, whether they come live or in a replayed backlog.
     """
 
     def __init__(
@@ -33,27 +40,25 @@ class DayCloser:
         store: SnapshotStore,
         keys: Sequence[str],
         grace: timedelta = timedelta(hours=1),
+        quorum: int = 3,
+        quorum_share: float = 0.125,
     ):
         self.accepted = accepted
         self.corrections = corrections
         self.store = store
         self.keys = keys
         self.grace = grace
+        self.quorum = quorum
+        self.quorum_share = quorum_share
 
     def apply(self, rows: DataFrame) -> None:
         """Route a batch of events and publish the days that it closes. It may come again."""
-        per_day = rows.where(is_sequenced()).groupBy(event_date()).agg(F.max(LAST_MODIFIED))
-        last_times = dict(per_day.collect())
-        if not last_times:
-            return
-        closed_through = self.closed_through()
-        self._route(distinct_events(rows), list(last_times), closed_through)
-
-        # One stamp from the far future must not close days that have not even ended.
-        passed = min(datetime.fromisoformat(max(last_times.values())), datetime.now()) - self.grace
-        due_through = passed.date() - timedelta(days=1)
-        if due_through > closed_through:
-            backfill(self.accepted, self.store, self.keys, due_through)
+        events = rows.where(is_sequenced())
+        if days := distinct_values(events, event_date()):
+            closed_through = self.closed_through()
+            self._route(distinct_events(rows), days, closed_through)
+            if (reached := self._day_reached(events)) > closed_through + timedelta(days=1):
+                backfill(self.accepted, self.store, self.keys, reached - timedelta(days=1))
 
     def summary(self) -> DataFrame:
         """For each day: whether it is closed, its snapshot's rows and its events by route."""
@@ -75,6 +80,23 @@ class DayCloser:
         """The last day whose snapshot is published."""
         return max(self.store.complete_dates(), default=date.min)
 
+    def _day_reached(self, events: DataFrame) -> date:
+        """The last day that a quorum of files is ``grace`` into. Too few files wait for more."""
+        record, waiting = self.accepted.location / "_waiting-files.json", {}
+        with suppress(ValueError):
+            waiting = record.read_json()
+        day = (event_time() - self.grace).cast("date").cast("string").alias("day")
+        files = events.select(FILENAME, day).distinct().where(~F.col(FILENAME).isin(*waiting))
+        per_day = Counter(waiting.values()) + Counter(dict(files.groupBy("day").count().collect()))
+        if per_day.total() < self.quorum:
+            record.write_json(waiting | dict(files.collect()))
+            return date.min
+        record.write_json({})
+        needed = max(self.quorum, math.ceil(self.quorum_share * per_day.total()))
+        days = sorted(per_day, reverse=True)
+        confirmations = accumulate(per_day[day] for day in days)
+        return next(date.fromisoformat(day) for day, n in zip(days, confirmations) if n >= needed)
+
     def _route(self, events: DataFrame, days: list[date], closed_through: date) -> None:
         with self.accepted.lock(), self.corrections.lock():
             new = self.accepted.lacking(events, days)
