@@ -13,10 +13,12 @@ from varve.operators import activity, compare, history, inventory, log_audit, st
 from varve.operators.keys import keys_of
 from varve.plans import maintenance
 from varve.plans.daily import run_day
+from varve.plans.erasure import erase_subject
 from varve.plans.ingest import ingest
 from varve.plans.parallel import TABLES_AT_ONCE
 from varve.plans.restate import restate
 from varve.plans.snapshot import SnapshotOptions, backfill, catch_up, snapshot_zone
+from varve.plans.sweep import sweep
 from varve.session import build_session
 from varve.sources.event_log import EventLog
 from varve.sources.registry import read_registry
@@ -37,6 +39,7 @@ STAGING_REPORTS = {
     "delivery-lag": staging_audit.delivery_lag,
     "overlap": staging_audit.losses_by_overlap,
 }
+_REPORTS_WITHOUT_CONTENT = {"late-files", "delivery-lag"}
 LOG_REPORTS = {
     "history": history.version_history,
     "column-changes": history.column_changes,
@@ -69,6 +72,11 @@ _OPTIONS = {
     "listing": {"required": True, "help": "Parquet table of the lake's objects"},
     "files": {"required": True, "help": "Parquet table with a file_path column, such as a report"},
     "checkpoint": {"required": True, "help": "shared folder for the stream's progress"},
+    "archive": {"required": True, "help": "root for the staged files that are wholly logged"},
+    "quarantine": {"required": True, "help": "root for the staged files with bad names"},
+    "column": {"required": True, "type": str.lower, "help": "column that names the subject"},
+    "value": {"required": True, "help": "the subject's value in that column"},
+    "link": {"required": True, "type": str.lower, "help": "column that ties other rows to its"},
     "before": {"required": True, **_DATE, "help": "first day that is left alone"},
     "date": {**_DATE, "default": date.today(), "help": "the run date (default: today)"},
     "recorded-as": {"help": "staging root to record in the logs, if not the real one"},
@@ -113,6 +121,11 @@ class Commands:
         run = StreamRun(self.args.checkpoint, self.args.every)
         stream_into_logs(self._staging(), self._logs(), run).awaitTermination()
 
+    def sweep(self) -> DataFrame:
+        """Move wholly logged files to an archive, and badly named ones to a quarantine."""
+        roots = self.args.archive, self.args.quarantine
+        return sweep(self._staging(), self._logs(), *roots, **self._pace())
+
     def backfill(self) -> list[date]:
         """Write a table's snapshot for every day of its log."""
         return backfill(self._log(), self._store(), self._keys())
@@ -122,7 +135,7 @@ class Commands:
         return catch_up(self._log(), self._store(), self._keys(), self.args.date)
 
     def restate(self) -> DataFrame:
-        """Ingest a table's late files and rewrite the snapshots that they correct."""
+        """Rewrite the snapshots that a table's late files correct, ingesting those that are new."""
         zones = self._staging(), self._logs(), self._snapshots()
         return restate(*zones, self.args.table, self._required_keys())
 
@@ -130,9 +143,9 @@ class Commands:
         """Rewrite a log's changed days into few ordered files, with each row once."""
         return maintenance.compact(self._log())
 
-    def retain(self) -> None:
+    def retain(self) -> list[date]:
         """Collapse a log's old history to one event per key."""
-        maintenance.apply_retention(self._log(), self._required_keys(), self.args.before)
+        return maintenance.apply_retention(self._log(), self._required_keys(), self.args.before)
 
     def purge(self) -> DataFrame:
         """Erase a table's long-deleted keys from its log and its snapshots."""
@@ -140,8 +153,14 @@ class Commands:
         return maintenance.purge_deleted_keys(self._log(), self._store(), keys, before)
 
     def retract(self) -> DataFrame:
-        """Take the records of some files out of a table's log."""
-        return maintenance.retract_files(self._log(), self.spark.read.parquet(self.args.files))
+        """Take the records of some files out of a table's log and its snapshots."""
+        files = self.spark.read.parquet(self.args.files)
+        return maintenance.retract_files(self._log(), self._store(), self._keys(), files)
+
+    def erase(self) -> DataFrame:
+        """Erase a subject and the rows linked to it from all tables, and bar them from ingests."""
+        zones, args = (self._staging(), self._logs(), self._snapshots()), self.args
+        return erase_subject(*zones, args.column, args.value, args.link, args.tables_at_once)
 
     def verify(self) -> DataFrame:
         """List where a table's stored snapshots disagree with its log."""
@@ -150,7 +169,9 @@ class Commands:
 
     def staging_report(self) -> DataFrame:
         """Report on the staged files."""
-        return STAGING_REPORTS[self.args.report](self._staging().manifest(self.args.under))
+        staging, report = self._staging(), self.args.report
+        files = staging.manifest if report in _REPORTS_WITHOUT_CONTENT else staging.contents
+        return STAGING_REPORTS[report](files(self.args.under))
 
     def log_report(self) -> DataFrame:
         """Report on the event log of a keyed table."""
@@ -204,18 +225,23 @@ _OPTIONS_OF = {
     Commands.snapshot: f"logs {_SNAPSHOT} tables-at-once",
     Commands.run_day: f"{_INGEST} {_SNAPSHOT}",
     Commands.follow: f"{_STAGING} logs checkpoint every",
+    Commands.sweep: f"{_INGEST} archive quarantine out",
     Commands.backfill: _ONE_TABLE,
     Commands.catch_up: f"{_ONE_TABLE} date",
     Commands.restate: f"{_STAGING} {_ONE_TABLE} out",
     Commands.compact: "logs table",
     Commands.retain: "logs registry table before",
     Commands.purge: f"{_ONE_TABLE} before out",
-    Commands.retract: "logs table files out",
+    Commands.retract: f"{_ONE_TABLE} files out",
+    Commands.erase: f"{_STAGING} logs snapshots column value link tables-at-once out",
     Commands.verify: f"{_ONE_TABLE} out",
     Commands.staging_report: f"{_STAGING} under out",
     Commands.log_report: "logs registry table out",
     Commands.inventory_report: "listing logs snapshots date out",
 }
+# These jobs cannot make their report a second time, so it must be written whole.
+_REPORTING_ONCE = {"sweep", "restate", "purge", "retract", "erase"}
+_REQUIRED_OUT = {"out": {"required": True, "help": "new folder for the report as Parquet"}}
 _REPORTS_OF = {
     Commands.staging_report: STAGING_REPORTS,
     Commands.log_report: LOG_REPORTS,
@@ -233,8 +259,9 @@ def build_parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         if command in _REPORTS_OF:
             subparser.add_argument("report", choices=_REPORTS_OF[command])
+        settings = _OPTIONS | _REQUIRED_OUT if name in _REPORTING_ONCE else _OPTIONS
         for option in options.split():
-            subparser.add_argument(f"--{option}", **_OPTIONS[option])
+            subparser.add_argument(f"--{option}", **settings[option])
     return parser
 
 

@@ -136,6 +136,28 @@ def corrections(
         old=last_events_on(known, keys, dates),
         new=last_events_on(late, keys, dates),
     )
+    return _corrections(sides, keys)
+
+
+def missed_by_snapshots(
+    log: DataFrame,
+    late: DataFrame,
+    snapshots: DataFrame,
+    keys: Sequence[str],
+    dates: Sequence[date],
+) -> DataFrame:
+    """Like :func:`corrections` for events that the log holds already, but snapshots may lack."""
+    touched = with_at_least(late, keys).select(*keys).distinct()
+    events, stored = (
+        lookup_join(with_at_least(rows, keys), touched, keys, "left_semi")
+        for rows in (log, snapshots.where(has_op(SNAPSHOT)))
+    )
+    due = last_events_on(events, keys, dates)
+    sides = side_by_side([SNAPSHOT_DATE, *keys], [*CHANGE_ORDER, OP], old=stored, new=due)
+    return _corrections(sides, keys)
+
+
+def _corrections(sides: DataFrame, keys: Sequence[str]) -> DataFrame:
     was_live, now_live = is_live(f"old.{OP}"), is_live(f"new.{OP}")
     correction = F.when(~was_live, "added").when(~now_live, "removed").otherwise("replaced")
     return sides.where(is_newer("new", "old") & (was_live | now_live)).select(

@@ -3,7 +3,6 @@
 from collections.abc import Mapping, Sequence
 from datetime import date
 from itertools import accumulate
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,37 +38,21 @@ _BYTES_PER_NEW_FILE = 64 * 1024
 _MOST_UNROLLED_COLUMNS = 90
 
 
-class Headers(NamedTuple):
-    """The source ``columns`` that any text has, in about their order, and the number of texts."""
-
-    columns: list[str]
-    text_count: int
-
-
-def gathered_by_day(texts: DataFrame, bytes_by_day: Mapping[date, int]) -> DataFrame:
-    """Deal texts to tasks of equal size so that each day ends up in few Parquet files.
+def gathered_by_day(pieces: DataFrame, bytes_by_day: Mapping[date, int]) -> DataFrame:
+    """Deal pieces of files to tasks of equal size so that each day ends up in few Parquet files.
 
     The days are laid end to end by their size and that line is cut evenly: small days share a
-    task, and a large one is spread over many. A text is several times smaller than the log rows
-    made from it, so it is the texts that are shuffled.
+    task, and a large one is spread over many. The pieces have not been read yet, so this shuffles
+    no text.
     """
     sizes = {day: size + _BYTES_PER_NEW_FILE for day, size in sorted(bytes_by_day.items())}
     *starts, total = accumulate(sizes.values(), initial=0)
-    busy_tasks = min(shuffle_partitions(texts), total // _LEAST_TASK_BYTES)
+    busy_tasks = min(shuffle_partitions(pieces), total // _LEAST_TASK_BYTES)
     tasks = max(busy_tasks, total // _MOST_TASK_BYTES + 1)
     spans = (f"DATE'{day}', array({start}L, {sizes[day]}L)" for day, start in zip(sizes, starts))
     span = F.expr(f"map({', '.join(spans)})[date(stamp_time)]")
-    place = span[0] + F.pmod(F.xxhash64("file_path"), span[1])
-    return texts.repartitionById(tasks, (place * (tasks / total)).cast("int"))
-
-
-def read_headers(texts: DataFrame) -> Headers:
-    """Look at the header of each of one table's texts."""
-    names = texts.select(F.posexplode_outer(header_names(F.col("file_text"))).alias("slot", "name"))
-    slot = F.zeroifnull("slot")
-    found = names.groupBy("name").agg(F.min(slot), F.count_if(slot == 0)).collect()
-    columns = sorted((first, name) for name, first, _ in found if name and name != OP)
-    return Headers([name for _, name in columns], sum(count for *_, count in found))
+    place = span[0] + (F.pmod(F.xxhash64("file_path"), span[1]) + F.col("start")) % span[1]
+    return pieces.repartitionById(tasks, (place * (tasks / total)).cast("int"))
 
 
 def to_events(texts: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -1,12 +1,11 @@
 """Checks on staged files before they are trusted.
 
-Each takes a manifest from :func:`varve.operators.manifest.describe_files`, with ``file_text``
-where it looks at content and ``arrived_at`` where it looks at delivery. Texts are examined in the
-task that reads them and never shuffled.
+Each takes a manifest from :func:`varve.operators.manifest.describe_files`, with ``arrived_at``
+where it looks at delivery. Where it looks at content, a file may come as several rows: each has a
+``file_text`` that begins with the header, and the ``first_record_no`` in it, which is 0 only for
+the first. Texts are examined in the task that reads them and never shuffled.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,21 +14,20 @@ from varve.functions.csv_text import (
     csv_fields,
     csv_lines,
     field_at,
+    fields_at,
     header_names,
     record_count,
     slot_of,
 )
-from varve.functions.events import OP, is_known
+from varve.functions.events import FILENAME, LOAD, OP, SEQUENCE, is_known, is_live, padded_position
 from varve.functions.file_names import CHANGE, FULL_LOAD, INVALID
 from varve.functions.lake_paths import within
-from varve.operators.compare import differences
 from varve.operators.frames import Logs
 from varve.operators.keys import key_columns_by_table
 from varve.operators.log_audit import rows_per_file
 from varve.operators.manifest import of_kind, validly_named
-from varve.operators.records import read_headers, to_events
-from varve.operators.skew import HotKeys, salted_join
-from varve.operators.snapshots import fold
+from varve.operators.newest import last_where
+from varve.operators.skew import HotKeys, lookup_join, salted_join
 from varve.sources.scratch import pin
 
 _LAG_QUANTILES = {"p50_lag_ms": 0.5, "p90_lag_ms": 0.9, "p99_lag_ms": 0.99}
@@ -56,6 +54,7 @@ def find_problems(manifest: DataFrame) -> DataFrame:
         "file_path",
         "file_name",
         "file_kind",
+        "first_record_no",
         header_names(text).alias("header"),
         csv_lines(text).alias("lines"),
     )
@@ -79,10 +78,10 @@ def find_problems(manifest: DataFrame) -> DataFrame:
         F.when(surplus < 0, "too_few_fields").when(surplus > 0, "too_many_fields"),
         F.when((F.col("op_slot") >= 0) & ~is_known(), "unknown_op"),
     )
-    problems = F.when(is_record, record_problems).otherwise(F.array("file_problem"))
+    problems = F.when(is_record, record_problems).when(_is_first_piece(), F.array("file_problem"))
     return lines.select(
         "file_path",
-        F.when(is_record, F.col("line_no") - 1).cast("long").alias("record_no"),
+        F.when(is_record, _record_no()).cast("long").alias("record_no"),
         F.explode(problems).alias("problem"),
         F.coalesce("line", "file_name").alias("offending_text"),
     ).dropna(subset="problem")
@@ -90,7 +89,8 @@ def find_problems(manifest: DataFrame) -> DataFrame:
 
 def header_layouts(manifest: DataFrame) -> DataFrame:
     """Each column layout of each table's files, and how it differs from the earliest file's."""
-    headers = validly_named(manifest).withColumn("header", header_names(F.col("file_text")))
+    files = validly_named(manifest).where(_is_first_piece())
+    headers = files.withColumn("header", header_names(F.col("file_text")))
     layouts = (
         headers.groupBy("table_path", F.array_join("header", ",").alias("layout"))
         .agg(
@@ -215,7 +215,7 @@ def losses_by_overlap(manifest: DataFrame) -> DataFrame:
     """For each overlap worth choosing, the change records that incremental snapshots would miss.
 
     A run at the end of each day applies a file only if it came at most ``overlap_days`` after the
-    day of its stamp. There is a row for each number of days by which some file was late.
+    day of its stamp. There is a row for each number of days from 0 to the greatest delay.
     """
     days_late = F.date_diff(F.col("arrived_at").cast("date"), F.col("stamp_time").cast("date"))
     arrivals = (
@@ -223,6 +223,10 @@ def losses_by_overlap(manifest: DataFrame) -> DataFrame:
         .groupBy("table_path", F.greatest(days_late, F.lit(0)).alias("overlap_days"))
         .agg(F.sum(record_count(F.col("file_text"))).alias("records"))
     )
+    greatest = arrivals.groupBy("table_path").agg(F.max("overlap_days").alias("days"))
+    overlaps = greatest.select("table_path", F.explode(F.sequence(F.lit(0), "days")), F.lit(0))
+    arrivals = arrivals.union(overlaps).groupBy("table_path", "overlap_days")
+    arrivals = arrivals.agg(F.sum("records").alias("records"))
     table = Window.partitionBy("table_path")
     caught = F.sum("records").over(table.orderBy("overlap_days"))
     return arrivals.select(
@@ -236,14 +240,17 @@ def losses_by_overlap(manifest: DataFrame) -> DataFrame:
 def resent_files(manifest: DataFrame) -> DataFrame:
     """The change files whose text an earlier file of the same table already had.
 
-    Texts are read once and compared by their SHA-256 digests.
+    Texts are read once and compared by the SHA-256 digests of their pieces, which are cut alike.
     """
     text = F.col("file_text")
-    digests = of_kind(manifest, CHANGE).select(
-        "file_path",
-        "table_path",
-        F.sha2(text, 256).alias("digest"),
-        record_count(text).alias("record_count"),
+    pieces = F.sort_array(F.collect_list(F.struct("first_record_no", F.sha2(text, 256))))
+    digests = (
+        of_kind(manifest, CHANGE)
+        .groupBy("file_path", "table_path")
+        .agg(
+            F.sha2(pieces.cast("string"), 256).alias("digest"),
+            F.sum(record_count(text)).alias("record_count"),
+        )
     )
     files = pin(digests).where(F.col("record_count") > 0)
     content = ["table_path", "digest"]
@@ -259,21 +266,53 @@ def resent_files(manifest: DataFrame) -> DataFrame:
     )
 
 
-def harm_of_resent_files(files: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys of one table whose current row is wrong because old changes were replayed.
+def harm_of_resent_files(manifest: DataFrame, registry: DataFrame) -> DataFrame:
+    """The keys of all keyed tables whose current row is wrong because old changes were replayed.
 
-    The table is built with and without its resent files. ``harm`` is ``revived`` for a row that
-    should be gone, ``lost`` for one that should be there, and ``reverted`` for one with old values
-    in its ``changed_columns``.
+    One aggregation finds each key's last record with and without the resent files. ``key`` holds
+    its non-null values as ``name=value``. ``harm`` is ``revived`` for a row that should be gone,
+    ``lost`` for one that should be there, and ``reverted`` for one with old ``changed_columns``.
     """
-    files = validly_named(files).withColumn("first_record_no", F.lit(0))
-    columns = list(dict.fromkeys([*keys, *read_headers(files).columns]))
-    originals = files.join(resent_files(files).select("file_path"), "file_path", "left_anti")
-    sound, actual = (fold(to_events(texts, columns), keys) for texts in (originals, files))
-    harms = {"added": "revived", "removed": "lost", "changed": "reverted"}
-    names = {"change_kind": "harm", "old_seq": "sound_seq", "new_seq": "replayed_seq"}
-    rows = differences(sound, actual, keys).withColumnsRenamed(names)
-    return rows.replace(harms, subset="harm")
+    resent = pin(resent_files(manifest))
+    tables = pin(key_columns_by_table(resent.select("table_path").distinct(), registry))
+    texts = lookup_join(validly_named(manifest), tables, ["table_path"], "inner")
+    flags = resent.select("file_path", "original_path")
+    texts = lookup_join(texts.where(F.size("key_columns") > 0), flags, ["file_path"], "left")
+
+    def name_of(cell: Column) -> Column:
+        return F.substring_index(cell, "=", 1)
+
+    values = fields_at("fields", "sequence(0, size(header) - 1)")
+    names = F.transform("header", lambda name: F.nullif(name, F.lit(OP)))
+    cells = F.zip_with(names, values, lambda name, value: F.concat(name, F.lit("="), value))
+    op = field_at("fields", f"int(array_position(header, '{OP}')) - 1")
+    records = _records(texts).withColumns(
+        {
+            "cells": F.sort_array(F.array_compact(cells)),
+            OP: F.when(F.col("file_kind") == FULL_LOAD, LOAD).otherwise(op),
+            FILENAME: F.col("file_path"),
+            SEQUENCE: F.concat("stamp", padded_position(_record_no())),
+        }
+    )
+    key = F.filter("cells", lambda cell: F.array_contains("key_columns", name_of(cell)))
+    last = records.groupBy("table_path", key.alias("key")).agg(
+        last_where(F.isnull("original_path"), [OP, SEQUENCE, "cells"]).alias("sound"),
+        last_where(F.lit(True), [OP, SEQUENCE, "cells"]).alias("actual"),
+    )
+    sound, actual = (F.when(is_live(f"{side}.{OP}"), F.col(side)) for side in ("sound", "actual"))
+    changed = F.array_except(
+        F.array_union(sound.cells, actual.cells), F.array_intersect(sound.cells, actual.cells)
+    )
+    changed = F.sort_array(F.array_distinct(F.transform(changed, name_of)))
+    harm = F.when(sound.isNull(), "revived").when(actual.isNull(), "lost").otherwise("reverted")
+    return last.where(~F.equal_null(sound.cells, actual.cells)).select(
+        "table_path",
+        "key",
+        harm.alias("harm"),
+        F.coalesce(changed, F.array()).alias("changed_columns"),
+        sound[SEQUENCE].alias("sound_seq"),
+        actual[SEQUENCE].alias("replayed_seq"),
+    )
 
 
 def key_coverage(manifest: DataFrame, registry: DataFrame) -> DataFrame:
@@ -282,22 +321,14 @@ def key_coverage(manifest: DataFrame, registry: DataFrame) -> DataFrame:
     Every column of every file is counted first. The registry is joined to those few totals
     instead of to the files.
     """
-    text = F.col("file_text")
-    files = validly_named(manifest).select(
-        "table_path", header_names(text).alias("header"), csv_lines(text).alias("lines")
-    )
-    records = (
-        files.select("table_path", "header", F.posexplode_outer("lines").alias("line_no", "line"))
-        .where(F.col("line_no") > 0)
-        .withColumn("fields", csv_fields(F.col("line")))
-    )
+    records = _records(validly_named(manifest))
     # A null name stands for the record as a whole, which gives the table's own totals.
     names = F.concat("header", F.array(F.lit(None).cast("string")))
     counts = (
         records.select("*", F.posexplode(names).alias("slot", "key_column"))
         .groupBy("table_path", "key_column")
         .agg(
-            F.count_if(F.col("line_no") == 1).alias("files"),
+            F.count_if(_record_no() == 0).alias("files"),
             F.count("*").alias("records"),
             F.count(field_at("fields", "slot")).alias("filled"),
         )
@@ -321,6 +352,25 @@ def key_coverage(manifest: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
+def _records(texts: DataFrame) -> DataFrame:
+    """A row per record, with its ``header``, its ``line_no`` in its text and its ``fields``."""
+    text = F.col("file_text")
+    split = texts.withColumns({"header": header_names(text), "lines": csv_lines(text)})
+    return (
+        split.select("*", F.posexplode_outer("lines").alias("line_no", "line"))
+        .where(F.col("line_no") > 0)
+        .withColumn("fields", csv_fields(F.col("line")))
+    )
+
+
+def _record_no() -> Column:
+    return F.col("first_record_no") + F.col("line_no") - 1
+
+
+def _is_first_piece() -> Column:
+    return F.col("first_record_no") == 0
+
+
 def _with_lag(manifest: DataFrame) -> DataFrame:
     lag = millis_between(F.col("stamp_time"), F.col("arrived_at"))
     return of_kind(manifest, CHANGE).withColumn("lag_ms", lag)

@@ -9,60 +9,51 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from varve.functions.events import FILENAME
-from varve.operators.frames import distinct_values, union_by_name
-from varve.operators.manifest import describe_files, validly_named
-from varve.operators.records import gathered_by_day, read_headers, to_events
-from varve.operators.skew import broadcast_if_small
+from varve.functions.csv_text import header_names
+from varve.functions.events import FILENAME, OP
+from varve.operators.manifest import validly_named
+from varve.operators.records import gathered_by_day, to_events
 from varve.sources.event_log import EventLog
-from varve.sources.ledger import Ledger
-from varve.sources.scratch import pin, workspace
-from varve.sources.staging import StagingZone
+from varve.sources.ledger import CONSUMED, QUARANTINED, Ledger
+from varve.sources.scratch import workspace
+from varve.sources.staged_files import StagedFilesChangedError
+from varve.sources.staging import StagingZone, as_single_pieces
 from varve.sources.storage import Location
 
-_TINY_FILE_BYTES = 1024 * 1024
-
-# What a manifest row takes in a hash table, apart from two copies of its path.
-_FIXED_BYTES_PER_FILE = 200
-
-
-class StagedFilesChangedError(RuntimeError):
-    """A listed file was rewritten or removed. It must not count as consumed; run the job again."""
-
 
 @dataclass(frozen=True)
 class TableBacklog:
-    """What a job needs to know of one table's files in order to read no more than it must.
+    """What a job needs to know of one table's files in order to plan their reading.
 
     Attributes:
-        bytes_by_day: For each day that has valid files, the size of those that are not large.
-        manifest_bytes: A bound on the size of the table's manifest rows in memory.
-        oldest_ms, newest_ms: The span of time in which the files were written.
+        changed_files: The valid files that no longer were as listed when their headers were read.
+        bytes_by_day: The size of the valid files of each day that has some.
+        header_names: The names in any header, with each slot in which one has them, by slot.
+        newest_ms: When the last of the files was written.
     """
 
     valid_files: int
     invalid_files: int
     large_files: int
-    total_bytes: int
+    changed_files: int
     bytes_by_day: dict[date, int]
-    manifest_bytes: int
-    oldest_ms: int
+    header_names: list[tuple[int, str]]
     newest_ms: int
 
     @property
-    def is_scattered(self) -> bool:
-        """Whether the tasks that read the files would each write only slivers of a day."""
-        mean_bytes = sum(self.bytes_by_day.values()) / max(self.valid_files - self.large_files, 1)
-        return len(self.bytes_by_day) > 2 or mean_bytes < _TINY_FILE_BYTES
+    def columns(self) -> list[str]:
+        """The source columns that any file has, in about their order."""
+        return list(dict.fromkeys(name for _, name in self.header_names if name and name != OP))
 
 
 class Backlog:
     """A fixed list of staged files. Whatever lands after it was made is left to the next run."""
 
-    def __init__(self, staging: StagingZone, listing: DataFrame, scratch: Location):
+    def __init__(self, staging: StagingZone, listing: DataFrame, folder: Location):
         self.staging = staging
-        self._scratch = scratch
-        self.manifest = pin(describe_files(listing.hint("rebalance"), staging.recorded_as), scratch)
+        files = staging.surveyed(listing)
+        files.write.parquet(folder.path)
+        self.manifest = staging.spark.read.schema(files.schema).parquet(folder.escaped)
         summary = self._summary().collect()
         self.tables = {path: TableBacklog(**facts.asDict()) for path, facts in summary}
 
@@ -70,71 +61,63 @@ class Backlog:
     def table_paths(self) -> list[str]:
         """The tables that have validly named files, the largest first since it takes longest."""
         paths = (path for path, table in self.tables.items() if table.valid_files)
-        return sorted(paths, key=lambda path: (-self.tables[path].total_bytes, path))
+        return sorted(paths, key=lambda path: (-sum(self.tables[path].bytes_by_day.values()), path))
+
+    def files(self, table_path: str) -> DataFrame:
+        """The manifest of one table's validly named files."""
+        return validly_named(self.manifest).where(F.col("table_path") == table_path)
 
     def events(self, table_path: str) -> DataFrame:
         """The records of one table's files as log rows, with every column that any header has.
 
-        They come ready to be written. A night's files of a fair size are parsed by the tasks that
-        read them, without any shuffle; tiny files and those of many days are first gathered.
+        They come gathered by day, ready to be written. Exactly these files are opened, and only
+        their names are shuffled: each task parses the bytes that it reads.
         """
-        table, files = self.tables[table_path], self._files(table_path)
-        small = self.staging.whole_texts(table_path, table.oldest_ms, table.newest_ms)
-        texts = one_per_file = small.join(
-            broadcast_if_small(files, table.manifest_bytes), "file_path"
-        )
-        if table.is_scattered:
-            texts = gathered_by_day(texts, table.bytes_by_day)
-        if table.large_files:
-            large = files.where(self.staging.is_large(F.col("size_bytes")))
-            split = self.staging.split(distinct_values(large, "file_path"), self._scratch)
-            # The pieces are described afresh: a join would send all of one file's to one task.
-            texts = union_by_name([texts, describe_files(split.pieces, self.staging.recorded_as)])
-            one_per_file = union_by_name([one_per_file, split.headers])
-        headers = read_headers(one_per_file)
-        if headers.text_count != table.valid_files:
+        table, files = self.tables[table_path], self.files(table_path)
+        if table.changed_files:
             raise StagedFilesChangedError(f"files of {table_path} changed since they were listed")
-        return to_events(texts, headers.columns)
+        pieces = self.staging.pieces(files) if table.large_files else as_single_pieces(files)
+        texts = self.staging.texts(gathered_by_day(pieces, table.bytes_by_day))
+        return to_events(texts, table.columns)
 
-    def unlogged_events(self, table_path: str, log: EventLog) -> DataFrame:
-        """Those of :meth:`events` that a log does not hold yet. Call it under the log's lock."""
-        if table_path not in self.table_paths:
-            return log.read(dates=[])
-        days = list(self.tables[table_path].bytes_by_day)
-        files = self._files(table_path).select(F.col("file_path").alias(FILENAME))
-        return log.lacking(self.events(table_path), days, files)
+    def unlogged(self, events: DataFrame, table_path: str, log: EventLog) -> DataFrame:
+        """Those of a table's :meth:`events` that its log never took. Hold the log's lock."""
+        files = self.files(table_path).select(F.col("file_path").alias(FILENAME))
+        return log.lacking(events, list(self.tables[table_path].bytes_by_day), files)
 
     def enter_into(self, ledger: Ledger, but_tables: Iterable[str] = ()) -> None:
-        """Record the files as dealt with. Call it only once their events are in the logs."""
+        """Record the files as dealt with. Call it only once their events are written."""
         if self.tables:
+            status = F.when(F.isnull("stamp"), QUARANTINED).otherwise(CONSUMED)
             done = self.manifest.where(~F.col("table_path").isin(*but_tables))
-            ledger.record(done, max(table.newest_ms for table in self.tables.values()))
-
-    def _files(self, table_path: str) -> DataFrame:
-        return validly_named(self.manifest).where(F.col("table_path") == table_path)
+            newest_ms = max(table.newest_ms for table in self.tables.values())
+            ledger.record(done.withColumn("status", status), newest_ms)
 
     def _summary(self) -> DataFrame:
         """One row per table: its path, and a struct with the fields of :class:`TableBacklog`."""
-        is_valid, is_large = F.isnotnull("stamp"), self.staging.is_large(F.col("size_bytes"))
-        sums = {
-            "valid_files": F.count_if(is_valid),
-            "invalid_files": F.count_if(~is_valid),
-            "large_files": F.count_if(is_valid & is_large),
-            "total_bytes": F.sum("size_bytes"),
-            "manifest_bytes": F.sum(2 * F.octet_length("file_path") + _FIXED_BYTES_PER_FILE),
+        is_valid = F.isnotnull("stamp")
+        counts = {
+            "valid_files": is_valid,
+            "invalid_files": ~is_valid,
+            "large_files": is_valid & self.staging.is_large(F.col("size_bytes")),
+            "changed_files": is_valid & F.isnull("header_text"),
         }
         day = F.col("stamp_time").cast("date").alias("day")
         days = self.manifest.groupBy("table_path", day).agg(
-            *(total.alias(name) for name, total in sums.items()),
-            F.sum(F.when(is_large, 0).otherwise(F.col("size_bytes"))).alias("bytes"),
-            F.min("modified_ms").alias("oldest_ms"),
+            *(F.count_if(test).alias(name) for name, test in counts.items()),
+            F.sum("size_bytes").alias("bytes"),
+            F.collect_set(header_names(F.col("header_text").cast("string"))).alias("headers"),
             F.max("modified_ms").alias("newest_ms"),
         )
         day_and_bytes = F.when(F.isnotnull("day"), F.struct("day", "bytes"))
+        slots = F.transform(
+            F.flatten(F.collect_set("headers")),
+            lambda names: F.transform(names, lambda name, slot: F.struct(slot, name)),
+        )
         facts = F.struct(
-            *(F.sum(name).alias(name) for name in sums),
+            *(F.sum(name).alias(name) for name in counts),
             F.map_from_entries(F.collect_list(day_and_bytes)).alias("bytes_by_day"),
-            F.min("oldest_ms").alias("oldest_ms"),
+            F.sort_array(F.flatten(slots)).alias("header_names"),
             F.max("newest_ms").alias("newest_ms"),
         )
         return days.groupBy("table_path").agg(facts)

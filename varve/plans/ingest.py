@@ -4,13 +4,17 @@ import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from varve.operators.manifest import describe_files
-from varve.plans.backlog import Backlog, backlog_of
+from varve.operators.frames import union_by_name
+from varve.operators.manifest import describe_files, validly_named
+from varve.plans.backlog import Backlog
 from varve.plans.parallel import TABLES_AT_ONCE, for_each_table
+from varve.sources.event_log import EventLog
+from varve.sources.scratch import workspace
 from varve.sources.staging import StagingZone
 from varve.sources.zones import LogZone
 
@@ -26,30 +30,65 @@ class IngestReport:
 
 
 class IngestRun:
-    """An ingest under way, which is driven table by table."""
+    """An ingest under way, which is driven table by table.
 
-    def __init__(self, backlog: Backlog, logs: LogZone):
+    Its list of files lies in the log zone under its ``name``, and each append carries that name.
+    An append that was cut short is thus complete only once all of those files have been consumed.
+    """
+
+    def __init__(self, backlog: Backlog, logs: LogZone, name: str):
         self.backlog = backlog
         self.logs = logs
+        self.name = name
         self.report = IngestReport({}, sum(t.invalid_files for t in backlog.tables.values()))
-        self._is_recorded = False
+        self.half_written: set[str] = set()
+        self._recording, self._is_recorded = Lock(), False
 
     def append(self, table_path: str) -> None:
-        """Add to a table's log those records of its files that the log does not hold yet."""
-        log, files = self.logs.table(table_path), self.backlog.tables[table_path].valid_files
+        """Add the new records of a table's files to its log."""
+        log = self.logs.table(table_path)
         with log.lock():
-            log.append(self.backlog.unlogged_events(table_path, log), gathered=True)
-        self.report.consumed_files[table_path] = files
-        logger.info("Ingested %d files of %s", files, table_path)
+            self.write(table_path, log, self.new_events(table_path, log))
         if len(self.report.consumed_files) == len(self.backlog.table_paths):
             self.record()
 
+    def new_events(self, table_path: str, log: EventLog) -> DataFrame:
+        """The records that are not barred and that the log never took. Call it under its lock."""
+        if table_path not in self.backlog.table_paths:
+            return log.read(dates=[])
+        events = self.logs.barred.admit(self.backlog.events(table_path))
+        return self.backlog.unlogged(events, table_path, log)
+
+    def write(self, table_path: str, log: EventLog, events: DataFrame) -> None:
+        """Append a table's :meth:`new_events`, under the same lock."""
+        if table_path not in self.backlog.table_paths:
+            return
+        self.half_written.add(table_path)
+        log.append(events, gathered=True, source=self.name)
+        self.half_written.remove(table_path)
+        for source in log.unfinished_appends():
+            if self._has_completed(source, table_path):
+                log.finish_append(source)
+        files = self.report.consumed_files[table_path] = self.backlog.tables[table_path].valid_files
+        logger.info("Ingested %d files of %s", files, table_path)
+
     def record(self) -> None:
         """Enter the files into the ledger, except those of tables that were not appended to."""
-        if not self._is_recorded:
-            unfinished = set(self.backlog.table_paths) - set(self.report.consumed_files)
-            self.backlog.enter_into(self.logs.ledger, but_tables=unfinished)
-            self._is_recorded = True
+        with self._recording:
+            if not self._is_recorded:
+                unfinished = set(self.backlog.table_paths) - set(self.report.consumed_files)
+                self.backlog.enter_into(self.logs.ledger, but_tables=unfinished)
+                self._is_recorded = True
+
+    def _has_completed(self, other_run: str, table_path: str) -> bool:
+        folder = self.logs.ingest_runs / other_run
+        if not folder.exists():
+            return False
+        files = validly_named(self.logs.spark.read.parquet(folder.escaped)).alias("begun")
+        done = union_by_name([self.backlog.manifest, self.logs.ledger.read()]).alias("done")
+        is_same_file = F.col("done.file_path") == F.col("begun.file_path")
+        covers = is_same_file & (F.col("done.modified_ms") >= F.col("begun.modified_ms"))
+        return files.where(files.table_path == table_path).join(done, covers, "left_anti").isEmpty()
 
 
 @contextmanager
@@ -59,10 +98,16 @@ def ingest_run(listing: DataFrame, staging: StagingZone, logs: LogZone) -> Itera
     Files enter the ledger when the last table is appended to, or else at the end of the block. A
     run may therefore stop anywhere, be repeated, or overlap with another.
     """
-    with backlog_of(staging, logs.ledger.unseen(listing)) as backlog:
-        run = IngestRun(backlog, logs)
+    folder, run = logs.ingest_runs.fresh_child("run"), None
+    try:
+        with workspace(logs.spark, "listing") as scratch:
+            backlog = Backlog(staging, logs.ledger.unseen(listing, scratch), folder)
+        run = IngestRun(backlog, logs, folder.name)
         yield run
         run.record()
+    finally:
+        if not (run and run.half_written):
+            folder.remove()
 
 
 def ingest(

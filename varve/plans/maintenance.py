@@ -10,12 +10,15 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from varve.functions.events import CHANGE_ORDER, FILENAME
+from varve.functions.events import CHANGE_ORDER, DAY_COLUMNS, FILENAME, event_date
 from varve.operators.frames import distinct_values, union_by_name, with_at_least
 from varve.operators.history import collapse_before, deleted_before
+from varve.operators.newest import sequenced
 from varve.operators.skew import fits_broadcast, lookup_join
+from varve.plans.restate import rebuild_dates, restatable_dates
 from varve.sources.dated_table import DatedTable
 from varve.sources.event_log import EventLog
+from varve.sources.leftovers import scrub_leftovers
 from varve.sources.scratch import pin
 from varve.sources.snapshot_store import SnapshotStore
 
@@ -23,27 +26,44 @@ from varve.sources.snapshot_store import SnapshotStore
 def compact(log: EventLog) -> list[date]:
     """Rewrite the log's days into few ordered files with each row once, and tell which they were.
 
-    A day that still has the size that the last compaction left is skipped, so a nightly compaction
-    costs as much as the days that got new events.
+    A day that still has just the files that the last compaction left is skipped, so a nightly
+    compaction costs as much as the days that got new events.
     """
     with log.exclusive_lock():
         record = log.location / "_compacted.json"
-        compact_sizes, sizes = record.read_json(), log.sizes()
-        days = [day for day in log.dates() if sizes[day] != compact_sizes.get(str(day))]
+        try:
+            compacted = record.read_json()
+        except ValueError:
+            compacted = {}
+        days = [day for day, names in log.file_names().items() if names != compacted.get(str(day))]
         log.rewrite(log.read(days).distinct(), days, CHANGE_ORDER)
-        record.write_json({str(day): size for day, size in log.sizes().items()})
+        record.write_json({str(day): names for day, names in log.file_names().items()})
     return days
 
 
-def apply_retention(log: EventLog, keys: Sequence[str], horizon: date) -> None:
+def apply_retention(log: EventLog, keys: Sequence[str], horizon: date) -> list[date]:
     """Collapse the history before a day to one event per key, and drop rows that are no events.
 
-    Snapshots rebuilt for the eve of the horizon or any later date stay the same.
+    Snapshots rebuilt for the eve of the horizon or any later date stay the same. Only the days
+    that lose a row are rewritten, and they are returned.
     """
-    _require_keys(log, keys)
     with log.exclusive_lock():
-        kept = collapse_before(with_at_least(log.read(), keys), keys, horizon)
-        log.rewrite(kept, log.dates(), CHANGE_ORDER)
+        events = _keyed_events(log, keys)
+        identities = sequenced(events, [*keys, *DAY_COLUMNS])
+        staying = collapse_before(identities, keys, horizon)
+        weighed = union_by_name(
+            rows.select(event_date().alias("day"), F.lit(weight).alias("weight"))
+            for rows, weight in ((events, 1), (staying, -1))
+        )
+        losses = weighed.groupBy("day").agg(F.sum("weight").alias("lost"))
+        days = distinct_values(losses.where("lost > 0"), "day")
+        log.note_horizon(horizon)
+        if old_days := [day for day in days if day < horizon]:
+            is_rewritten = event_date().isin(old_days)
+            log.remember_removed(identities.subtract(staying).where(is_rewritten))
+        kept = collapse_before(events, keys, horizon)
+        log.rewrite(kept.where(event_date().isin(days)), days, CHANGE_ORDER)
+    return days
 
 
 def purge_deleted_keys(
@@ -51,17 +71,25 @@ def purge_deleted_keys(
 ) -> DataFrame:
     """Erase the keys deleted before a day from the log and from every snapshot date.
 
-    Only dates that hold such a key are rewritten. The log goes last, because it alone tells which
-    keys are due, so a run that stops is completed by running it again. Returns the purged keys
-    with ``deleted_at`` and the rows removed from each side.
+    Only dates that hold such a key are rewritten, and what stopped writes left of it goes too. The
+    log goes last, because it alone tells which keys are due, so a run that stops is completed by
+    running it again. Returns the purged keys with ``deleted_at`` and each side's rows removed.
     """
-    _require_keys(log, keys)
     with log.exclusive_lock(), store.lock():
         log.require_whole()
-        due = pin(deleted_before(with_at_least(log.read(), keys), keys, before))
+        events, snapshots = _keyed_events(log, keys), with_at_least(store.read(), keys)
+        due = pin(deleted_before(events, keys, before))
+        doomed = due.select(*keys)
+
+        def rows_due(rows: DataFrame) -> DataFrame:
+            return lookup_join(rows, doomed, keys, "left_semi")
+
+        for table in (store, log):
+            scrub_leftovers(table, keys, rows_due)
+        log.remember_removed(rows_due(events))
         removed = {
-            "snapshot_rows_removed": _erase(store, due.select(*keys), order=keys),
-            "log_rows_removed": _erase(log, due.select(*keys), order=CHANGE_ORDER),
+            "snapshot_rows_removed": _erase(store, snapshots, doomed, order=keys),
+            "log_rows_removed": _erase(log, events, doomed, order=CHANGE_ORDER),
         }
     counts = (rows.withColumnRenamed("_cdc_rows", name) for name, rows in removed.items())
     totals = (F.zeroifnull(F.sum(name)).alias(name) for name in sorted(removed))
@@ -69,32 +97,45 @@ def purge_deleted_keys(
     return purged.agg(F.max("deleted_at").alias("deleted_at"), *totals)
 
 
-def retract_files(log: EventLog, files: DataFrame) -> DataFrame:
+def retract_files(
+    log: EventLog, store: SnapshotStore, keys: Sequence[str], files: DataFrame
+) -> DataFrame:
     """Take the records of some files out of a log, as of files that were sent again by mistake.
 
-    The files, given by ``file_path``, stay in the ledger and so are not ingested again. Snapshots
-    from their day on must be rebuilt. Returns each ``cdc_filename`` with its ``rows_removed``.
+    The files are given by ``file_path``, and no later ingest brings their records back. The stored
+    snapshots from their first day on are rebuilt without them before the log changes, so a run
+    that stops is completed by running it again. Returns each ``cdc_filename``'s ``rows_removed``.
     """
     names = pin(files.select(F.col("file_path").alias(FILENAME)).distinct())
-    with log.exclusive_lock():
+    with log.exclusive_lock(), store.lock():
         log.require_whole()
-        removed = _erase(log, names, order=CHANGE_ORDER)
+        events = log.read()
+        going, staying = (lookup_join(events, names, [FILENAME], how) for how in ("semi", "anti"))
+        first_day = going.agg(F.min(event_date())).first()[0] or date.max
+        dates = [day for day in restatable_dates(log, store) if day >= first_day]
+        rebuild_dates(staying, store, keys, dates)
+        log.remember_removed(going)
+        removed = _erase(log, events, names, order=CHANGE_ORDER)
     return removed.groupBy(FILENAME).agg(F.sum("_cdc_rows").alias("rows_removed"))
 
 
-def _erase(table: DatedTable, doomed: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Rewrite the dates in which rows match a doomed one, and count the matches of each date."""
-    columns = doomed.columns
-    matches = lookup_join(with_at_least(table.read(), columns), doomed, columns, "left_semi")
-    per_date = matches.groupBy(*columns, table.row_date().alias("_cdc_day"))
+def _erase(
+    table: DatedTable, rows: DataFrame, doomed: DataFrame, order: Sequence[str]
+) -> DataFrame:
+    """Rewrite the dates in which a table's rows match a doomed one, and count them by date."""
+    columns, day = doomed.columns, table.row_date()
+    matches = lookup_join(rows, doomed, columns, "left_semi")
+    per_date = matches.groupBy(*columns, day.alias("_cdc_day"))
     removed = pin(per_date.agg(F.count("*").alias("_cdc_rows")))
     if dates := distinct_values(removed, "_cdc_day"):
-        kept = lookup_join(table.read(dates), doomed, columns, "left_anti")
+        kept = lookup_join(rows.where(day.isin(dates)), doomed, columns, "left_anti")
         table.rewrite(kept, dates, order, gathered=fits_broadcast(doomed))
     return removed
 
 
-def _require_keys(log: EventLog, keys: Sequence[str]) -> None:
-    """A wrong key would merge rows that are different, and these jobs cannot be undone."""
-    if not keys or (log.has_data() and not set(keys) <= set(log.read().columns)):
+def _keyed_events(log: EventLog, keys: Sequence[str]) -> DataFrame:
+    """The whole log. A wrong key would merge rows that differ, and these jobs cannot be undone."""
+    events = log.read()
+    if not keys or (log.has_data() and not set(keys) <= set(events.columns)):
         raise ValueError(f"{list(keys)} is not a key made of columns of {log.location}")
+    return with_at_least(events, keys)

@@ -1,14 +1,22 @@
 """Correcting stored snapshots for files that arrived after their day's run."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from varve.functions.events import SNAPSHOT_DATE
-from varve.operators.compare import corrections
+from varve.functions.events import FILENAME, SNAPSHOT_DATE, event_date
+from varve.functions.file_names import stamp_of, stamp_time
+from varve.functions.lake_paths import name_of
+from varve.operators.compare import corrections, missed_by_snapshots
 from varve.operators.frames import distinct_values, union_by_name
+from varve.operators.newest import first_per_key
+from varve.operators.skew import lookup_join
 from varve.operators.snapshots import fold_daily
-from varve.plans.backlog import backlog_of
+from varve.plans.ingest import ingest_run
+from varve.sources.event_log import EventLog
+from varve.sources.ledger import Ledger
 from varve.sources.scratch import pin, workspace
 from varve.sources.snapshot_store import SnapshotStore
 from varve.sources.staging import StagingZone
@@ -22,30 +30,60 @@ def restate(
     table_path: str,
     keys: Sequence[str],
 ) -> DataFrame:
-    """Ingest one keyed table's new files and rewrite the snapshot dates that they correct.
+    """Rewrite the snapshot dates of one keyed table that its late files correct.
 
-    The log is appended to last: until then the events still count as new, so a run that stops is
-    completed by running it again. Returns one row per corrected date and key.
+    Those are its new files, which this ingests, and the files that ingests have consumed since the
+    last restatement, where a stored snapshot lacks what they changed. The snapshots are written
+    first, so a run that stops is completed by running it again. Returns one row per corrected date
+    and key.
     """
     log, store = logs.table(table_path), snapshots.table(table_path)
-    listing = logs.ledger.unseen(staging.table_listing(table_path))
+    checked = Ledger(store.location / "_restated")
     with (
-        backlog_of(staging, listing) as backlog,
+        ingest_run(staging.table_listing(table_path), staging, logs) as run,
         workspace(log.spark, "late") as scratch,
         log.exclusive_lock(),
         store.lock(),
     ):
-        late = pin(backlog.unlogged_events(table_path, log), scratch)
-        corrected = _rewrite_dates(log.read(), late, store, keys)
-        log.append(late)
-        backlog.enter_into(logs.ledger)
-    return corrected
+        known, dates = log.read(), restatable_dates(log, store)
+        late = pin(run.new_events(table_path, log), scratch)
+        events = union_by_name([known, late])
+        corrected = corrections(known, late, keys, dates)
 
+        files = pin(checked.unseen(_consumed(logs.ledger, table_path, dates), scratch), scratch)
+        if days := distinct_values(files, "day"):
+            names = files.select(F.col("file_path").alias(FILENAME)).distinct()
+            taken = lookup_join(known.where(event_date().isin(days)), names, [FILENAME], "semi")
+            since = [day for day in dates if day >= days[0]]
+            missed = missed_by_snapshots(events, taken, store.read(since), keys, since)
+            corrected = first_per_key(
+                corrected.unionByName(missed), [SNAPSHOT_DATE, *keys], [F.asc("old_seq")]
+            )
 
-def _rewrite_dates(
-    known: DataFrame, late: DataFrame, store: SnapshotStore, keys: Sequence[str]
-) -> DataFrame:
-    corrected = pin(corrections(known, late, keys, store.attempted_dates()))
-    if dates := distinct_values(corrected, SNAPSHOT_DATE):
-        store.write_dates(fold_daily(union_by_name([known, late]), keys, dates), dates, keys)
+        corrected = pin(corrected)
+        rebuild_dates(events, store, keys, distinct_values(corrected, SNAPSHOT_DATE))
+        run.write(table_path, log, late)
+        if days:
+            checked.record(files, files.agg(F.max("modified_ms")).first()[0])
     return corrected
+
+
+def restatable_dates(log: EventLog, store: SnapshotStore) -> list[date]:
+    """The stored dates that the log still has all the events for."""
+    first = log.first_rebuildable_date()
+    return [day for day in store.attempted_dates() if day >= first]
+
+
+def rebuild_dates(
+    events: DataFrame, store: SnapshotStore, keys: Sequence[str], dates: Sequence[date]
+) -> None:
+    """Replace some snapshot dates by what the events up to each of them give."""
+    if dates:
+        store.write_dates(fold_daily(events, keys, dates), dates, keys)
+
+
+def _consumed(ledger: Ledger, table_path: str, dates: Sequence[date]) -> DataFrame:
+    """A table's ledger entries with their ``day``, as far as any of the dates should hold them."""
+    day = stamp_time(stamp_of(name_of(F.col("file_path")))).cast("date")
+    entries = ledger.read().where(F.col("table_path") == table_path).withColumn("day", day)
+    return entries.where(F.col("day") <= str(max(dates, default=date.min)))

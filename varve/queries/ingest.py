@@ -1,28 +1,34 @@
 """Taking the mill's staged files into its event logs."""
 
+from collections.abc import Iterator
 from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.functions.csv_text import record_count
-from varve.functions.events import EVENT_ID, OP, SNAPSHOT_DATE
+from varve.functions.events import EVENT_ID, FILENAME, OP, SNAPSHOT_DATE, event_date, is_live
 from varve.functions.file_names import CHANGE, FULL_LOAD, INVALID
-from varve.operators.frames import conform
+from varve.functions.lake_paths import below
+from varve.operators.frames import conform, union_by_name, with_at_least
 from varve.operators.log_audit import rows_per_file
 from varve.operators.manifest import validly_named
+from varve.operators.skew import lookup_join
 from varve.operators.staging_audit import resent_files
 from varve.plans.daily import run_day
-from varve.plans.ingest import ingest
+from varve.plans.erasure import erase_subject
+from varve.plans.ingest import ingest, ingest_run
 from varve.plans.maintenance import retract_files
 from varve.plans.parallel import for_each_table
 from varve.plans.restate import restate
 from varve.plans.snapshot import snapshot_table
+from varve.plans.sweep import sweep
 from varve.queries.mill import (
     LOGGED_TABLES,
     ORDERS,
     RUN_DATE,
+    SCANS,
     STORE_STOCK,
     STYLES,
     TOMORROW,
@@ -30,8 +36,11 @@ from varve.queries.mill import (
     WorkingLake,
     zone_contents,
 )
+from varve.sources.bar_list import BARRED
+from varve.sources.scratch import pin
 
 LAST_INGEST = datetime(2024, 1, 1, 14)
+ERASED_BUYER = "B0000"
 
 
 def staging_to_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +93,8 @@ def ingest_during_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run two ingests and a snapshot at once while the afternoon's files are still landing.
 
     One more ingest then takes what those left. The logs that are returned hold each record once,
-    however the jobs interleaved.
+    however the jobs interleaved. The snapshot is of the scans, which keep all live rows, and
+    ``half_seen`` would mark the rows of a file of which it got only a part.
     """
     lake = WorkingLake(spark, data_dir)
     files = lake.export.staged_files()
@@ -94,11 +104,18 @@ def ingest_during_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     jobs = {
         "delivery": lambda: lake.staging.restore(files.where(~has_landed)),
         "first ingest": lambda: ingest(lake.staging, lake.logs),
-        "second ingest and snapshot": lambda: _ingest_and_snapshot(lake, STORE_STOCK),
+        "second ingest and snapshot": lambda: _ingest_and_snapshot(lake, SCANS),
     }
     for_each_table(spark, jobs, lambda name: jobs[name]()).or_raise()
     ingest(lake.staging, lake.logs)
-    return zone_contents(lake.logs)
+
+    seen, logged = (
+        zone.table(SCANS.path).read_system_columns().where(is_live()).groupBy(FILENAME).count()
+        for zone in (lake.snapshots, lake.logs)
+    )
+    torn = pin(seen.subtract(logged))
+    rows = lookup_join(zone_contents(lake.logs), torn, [FILENAME], "left")
+    return rows.withColumn("half_seen", F.isnotnull("count")).drop("count")
 
 
 def onboard_new_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,11 +141,66 @@ def resent_file_retraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the stores' stock, take the resent files out again, and return the log."""
     lake = WorkingLake(spark, data_dir).restore(files_under=STORE_STOCK.path)
     ingest(lake.staging, lake.logs)
-    log = lake.logs.table(STORE_STOCK.path)
-    retract_files(log, resent_files(lake.staging.manifest()))
+    log, store = lake.logs.table(STORE_STOCK.path), lake.snapshots.table(STORE_STOCK.path)
+    retract_files(log, store, STORE_STOCK.keys, resent_files(lake.staging.contents()))
     return conform(log.read(), STORE_STOCK.log_columns)
 
 
+def staging_archive_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest what landed before the run date, then sweep the zone and tell where each file is."""
+    lake = WorkingLake(spark, data_dir).restore(logs=LOGGED_TABLES)
+    files = union_by_name([lake.export.staged_files(), lake.export.uploads()])
+    is_early = F.col("arrived_at") < F.lit(RUN_DATE).cast("timestamp_ntz")
+    lake.staging.root.make_folder()
+    lake.staging.restore(files.where(is_early), order="piece_no")
+    ingest(lake.staging, lake.logs)
+    lake.staging.restore(files.where(~is_early), order="piece_no")
+
+    swept = sweep(lake.staging, lake.logs, f"{lake.folder}/archive", f"{lake.folder}/quarantine")
+    moved_to = F.concat(F.lit("store://"), below(lake.folder.qualified, F.col("final_path")))
+    return swept.withColumn("final_path", F.coalesce(moved_to, "final_path"))
+
+
+def lake_wide_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase one buyer everywhere, ingest all staged files, and account for each date's rows."""
+    lake = WorkingLake(spark, data_dir).restore("", LOGGED_TABLES, LOGGED_TABLES)
+    parts = [pin(union_by_name(_stored_rows(lake, "rows_before")))]
+    zones = lake.staging, lake.logs, lake.snapshots
+    parts.append(erase_subject(*zones, column="buyer_cd", value=ERASED_BUYER, link="order_no"))
+
+    with ingest_run(lake.staging.listing(), lake.staging, lake.logs) as run:
+
+        def count_blocked_and_append(path: str) -> DataFrame:
+            records = lake.logs.barred.mark(run.backlog.events(path))
+            per_day = records.groupBy(*_place(path, "log", event_date()))
+            run.append(path)
+            return pin(per_day.agg(F.count_if(BARRED).alias("records_blocked")))
+
+        outcomes = for_each_table(spark, run.backlog.table_paths, count_blocked_and_append)
+    parts += [*outcomes.or_raise().values(), *_stored_rows(lake, "rows_after")]
+
+    names = ["rows_before", "rows_removed", "records_blocked", "rows_after"]
+    before, removed, blocked, after = (
+        F.zeroifnull(F.sum(F.col(name).cast("long"))).alias(name) for name in names
+    )
+    rows = with_at_least(union_by_name(parts), names).groupBy("table_path", "zone", "lake_date")
+    return rows.agg(before, removed, blocked, (after - before + removed).alias("rows_added"), after)
+
+
+def _stored_rows(lake: WorkingLake, name: str) -> Iterator[DataFrame]:
+    """The number of rows of each table, zone and date."""
+    for zone_name, zone in {"log": lake.logs, "snapshot": lake.snapshots}.items():
+        for path in zone.table_paths() or [ORDERS.path]:
+            table = zone.table(path)
+            dates = table.read_system_columns().groupBy(*_place(path, zone_name, table.row_date()))
+            yield dates.agg(F.count("*").alias(name))
+
+
+def _place(table_path: str, zone: str, day: Column) -> list[Column]:
+    names = [F.lit(table_path).alias("table_path"), F.lit(zone).alias("zone")]
+    return [*names, day.alias("lake_date")]
+
+
 def _ingested(lake: WorkingLake, table: MillTable, kind: str) -> DataFrame:
     lake.restore(files_under=table.path)
     ingest(lake.staging, lake.logs, under=table.path, kinds=[kind, INVALID])

@@ -2,6 +2,8 @@
 
 from varve.queries.mill import ORDERS, STORE_STOCK, STYLES
 from varve.queries.mill_sql import (
+    DAY,
+    FILES,
     ORDER_COLUMNS,
     STAGED_EVENTS,
     VALID_FILES,
@@ -46,7 +48,7 @@ INGEST_RESTART = f"""
     FROM {VALID_FILES}
     LEFT JOIN logged USING (table_path, file_path) LEFT JOIN added USING (file_path)"""
 
-INGEST_DURING_DELIVERY = STAGING_TO_EVENT_LOG
+INGEST_DURING_DELIVERY = f"SELECT *, false AS half_seen FROM ({STAGING_TO_EVENT_LOG})"
 
 ONBOARD_NEW_TABLE = f"""
     SELECT *, DATE '2024-01-02' AS cdc_snapshot_date
@@ -71,3 +73,59 @@ LATE_FILE_RESTATEMENT = f"""
 RESENT_FILE_RETRACTION = f"""
     FROM {staged_log(STORE_STOCK.path, STORE_STOCK.columns)}
     WHERE cdc_filename NOT IN (SELECT file_path FROM ({RESENT_FILE_DETECTION}))"""
+
+_FIELD = r"""(?:"(?:[^"]|"")*"[^,\n]*|[^,\n]*)"""
+
+STAGING_ARCHIVE_SWEEP = rf"""
+    WITH whole_files AS (
+        SELECT file_path, arrived_at, file_text FROM staging_files UNION ALL
+        SELECT file_path, max(arrived_at), string_agg(piece_text, '' ORDER BY piece_no)
+        FROM staging_uploads GROUP BY file_path),
+    files AS (
+        SELECT file_path, table_path, stamp, arrived_at, strlen(file_text) AS size_bytes,
+            CASE WHEN file_kind <> 'invalid' THEN greatest(0, len(list_filter(
+                regexp_extract_all(file_text, '{_FIELD}(?:,{_FIELD})*\n?'),
+                lambda line: line NOT IN ('', e'\n', e'\r\n'))) - 1) END AS record_count
+        FROM {FILES.replace("staging_files", "whole_files")}),
+    missing AS (
+        SELECT cdc_filename AS file_path, count(*) AS records
+        FROM (
+            SELECT table_path, file_path AS cdc_filename,
+                stamp || lpad(unnest(range(record_count))::VARCHAR, 64, '0') AS cdc_file_seq
+            FROM files WHERE arrived_at >= DATE '2024-01-01')
+        ANTI JOIN {all_tables("log")} USING (table_path, cdc_filename, cdc_file_seq)
+        GROUP BY ALL)
+    SELECT file_path, table_path, size_bytes, record_count,
+        coalesce(records, 0 * record_count) AS missing_records,
+        CASE WHEN record_count IS NULL THEN 'quarantined' WHEN records IS NULL THEN 'archived'
+            ELSE 'kept' END AS outcome,
+        CASE outcome WHEN 'quarantined' THEN 'store://quarantine' WHEN 'archived'
+            THEN 'store://archive' ELSE 'store://staging' END || file_path[16:] AS final_path
+    FROM files LEFT JOIN missing USING (file_path)"""
+
+LAKE_WIDE_ERASURE = f"""
+    WITH everything AS (
+        SELECT *, list_contains(cells, 'buyer_cd=B0000') AS of_buyer,
+            list_filter(cells, lambda cell: starts_with(cell, 'order_no='))[1] AS order_cell
+        FROM (
+            SELECT *, 'log' AS zone, {DAY} AS lake_date, true AS stored FROM {all_tables("log")}
+            UNION ALL BY NAME
+            SELECT *, 'snapshot' AS zone, cdc_snapshot_date AS lake_date, true AS stored
+            FROM {all_tables("snapshots")}
+            UNION ALL BY NAME
+            SELECT *, 'log' AS zone, {DAY} AS lake_date, false AS stored FROM {STAGED_EVENTS})),
+    marked AS (
+        SELECT *, coalesce(
+            of_buyer OR order_cell IN (SELECT order_cell FROM everything WHERE of_buyer), false)
+            AS barred
+        FROM everything),
+    matched AS (
+        SELECT *, bool_or(stored AND NOT barred) OVER (
+            PARTITION BY table_path, zone, cdc_filename, cdc_file_seq) AS logged
+        FROM marked)
+    SELECT table_path, zone, lake_date, count(*) FILTER (stored) AS rows_before,
+        count(*) FILTER (stored AND barred) AS rows_removed,
+        count(*) FILTER (NOT stored AND barred) AS records_blocked,
+        count(*) FILTER (NOT (stored OR barred OR logged)) AS rows_added,
+        rows_before - rows_removed + rows_added AS rows_after
+    FROM matched GROUP BY table_path, zone, lake_date"""

@@ -19,6 +19,7 @@ from varve.functions.events import (
 )
 from varve.operators.frames import distinct_values, stack_logs
 from varve.operators.manifest import describe_files
+from varve.operators.skew import lookup_join
 from varve.plans.parallel import for_each_table
 from varve.sources.registry import REGISTRY_COLUMNS, read_registry, write_registry
 from varve.sources.scratch import scratch_folder
@@ -135,7 +136,15 @@ class Export:
     def manifest(self) -> DataFrame:
         """The staged files with their size and what their paths say."""
         size = F.octet_length("file_text").cast("long")
-        return describe_files(self.staged_files().withColumn("size_bytes", size), STAGING_ROOT)
+        files = self.staged_files().withColumns({"size_bytes": size, "first_record_no": F.lit(0)})
+        return describe_files(files, STAGING_ROOT)
+
+    def uploads(self) -> DataFrame:
+        """Further staged files, as pieces in order of ``piece_no``; each has its file's arrival."""
+        schema = "file_path string, piece_no bigint, arrived_at timestamp_ntz, piece_text string"
+        pieces = self.table("staging_uploads", schema).withColumnRenamed("piece_text", "file_text")
+        arrivals = pieces.groupBy("file_path").agg(F.max("arrived_at").alias("arrived_at"))
+        return lookup_join(pieces.drop("arrived_at"), arrivals, ["file_path"], "inner")
 
     def registry(self) -> DataFrame:
         """The key registry."""

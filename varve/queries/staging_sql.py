@@ -1,7 +1,6 @@
 """The results of :mod:`varve.queries.staging`, stated in DuckDB SQL."""
 
 from varve.queries.housekeeping_sql import LOG_FILES
-from varve.queries.mill import STORE_STOCK
 from varve.queries.mill_sql import (
     FILES,
     RECORDS,
@@ -115,18 +114,16 @@ RESENT_FILE_DETECTION = f"""
     FROM {VALID_FILES} WHERE file_kind = 'change' AND record_count > 0
     QUALIFY file_path <> original_path"""
 
-_STOCK_KEY = ", ".join(STORE_STOCK.keys)
-
 RESENT_FILE_IMPACT = f"""
-    WITH stock AS (
-        SELECT *, fields[list_position(header, 'site_cd')] AS site_cd,
-            fields[list_position(header, 'sku')] AS sku
-        FROM {STAGED_EVENTS} WHERE table_path = '{STORE_STOCK.path}'),
+    WITH keyed AS (
+        SELECT *, list_filter(
+            cells, lambda cell: list_contains(key_columns, split_part(cell, '=', 1))) AS key
+        FROM {STAGED_EVENTS} JOIN {key_columns(FILES)} USING (table_path)
+        WHERE len(key_columns) > 0),
     resent AS (SELECT file_path FROM ({RESENT_FILE_DETECTION})),
-    sound AS {state("stock", _STOCK_KEY, "cdc_filename NOT IN (FROM resent)")},
-    actual AS {state("stock", _STOCK_KEY)}
-    SELECT coalesce(sound.site_cd, actual.site_cd) AS site_cd,
-        coalesce(sound.sku, actual.sku) AS sku,
+    sound AS {state("keyed", "table_path, key", "cdc_filename NOT IN (FROM resent)")},
+    actual AS {state("keyed", "table_path, key")}
+    SELECT table_path, key,
         CASE WHEN sound.op IS NULL THEN 'revived' WHEN actual.op IS NULL THEN 'lost'
             ELSE 'reverted' END AS harm,
         list_sort(list_distinct([
@@ -134,8 +131,7 @@ RESENT_FILE_IMPACT = f"""
             IF list_contains(sound.cells, cell) <> list_contains(actual.cells, cell)
         ])) AS changed_columns,
         sound.cdc_file_seq AS sound_seq, actual.cdc_file_seq AS replayed_seq
-    FROM sound FULL JOIN actual ON sound.site_cd IS NOT DISTINCT FROM actual.site_cd
-        AND sound.sku IS NOT DISTINCT FROM actual.sku
+    FROM sound FULL JOIN actual USING (table_path, key)
     WHERE harm <> 'reverted' OR len(changed_columns) > 0"""
 
 OVERLAP_SIZING = f"""
@@ -146,7 +142,9 @@ OVERLAP_SIZING = f"""
     SELECT table_path, CAST(overlap AS INT) AS overlap_days,
         CAST(sum(if(days_late <= overlap, record_count, 0)) AS BIGINT) AS caught_records,
         CAST(sum(if(days_late > overlap, record_count, 0)) AS BIGINT) AS missed_records
-    FROM files JOIN (SELECT DISTINCT table_path, days_late AS overlap FROM files) USING (table_path)
+    FROM files JOIN (
+        SELECT table_path, unnest(range(max(days_late) + 1)) AS overlap FROM files GROUP BY 1)
+        USING (table_path)
     GROUP BY table_path, overlap"""
 
 _ALL_TABLES = f"(SELECT table_path FROM {FILES} UNION SELECT table_path FROM {LOG_FILES})"

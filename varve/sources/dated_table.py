@@ -3,8 +3,8 @@
 import logging
 import re
 from abc import ABC, abstractmethod
-from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager, suppress
 from datetime import date
 from itertools import chain
@@ -21,6 +21,9 @@ from varve.sources.storage import Location
 
 ROWS_PER_FILE = 5_000_000
 
+# How the folders are named in which Spark and this library prepare a write.
+LEFTOVER_PREFIXES = ("_temporary", ".spark-staging-", "_rewrite-")
+
 logger = logging.getLogger(__name__)
 
 
@@ -41,6 +44,7 @@ class DatedTable(ABC):
         self.location = location
         self.spark = location.spark
         self.rows_per_file = rows_per_file
+        self._require_lease: Callable[[], None] | None = None
 
     @staticmethod
     @abstractmethod
@@ -55,12 +59,12 @@ class DatedTable(ABC):
         """Whether any date has a data file."""
         return any(self._data_file(folder) for folder, _ in self._folders())
 
-    def sizes(self, dates: Iterable[date] | None = None) -> Counter[date]:
-        """The bytes that the folders of some dates hold, or those of all."""
-        sizes = Counter()
-        for folder, day in dict(self._folders(dates)).items():
-            sizes[day] += (self.location / folder).size_bytes()
-        return sizes
+    def file_names(self) -> dict[date, list[str]]:
+        """The sorted names of the data files of each date that has some."""
+        names = defaultdict(list)
+        for folder, day in self._folders():
+            names[day] += self._data_files(folder)
+        return {day: sorted(files) for day, files in sorted(names.items()) if files}
 
     def read(self, dates: Iterable[date] | None = None) -> DataFrame:
         """The rows of some dates, or of all, with the columns of all their files in lower case.
@@ -91,11 +95,19 @@ class DatedTable(ABC):
     @contextmanager
     def lock(self) -> Iterator[None]:
         """Keep other writers off the table, first completing any rewrite that was cut short."""
-        with table_lock(self.location):
-            if rewrite := self._pending().get("rewrite"):
-                logger.warning("Completing a rewrite from %s/%s", self.location, rewrite["copy"])
-                self._install(rewrite)
-            yield
+        with table_lock(self.location) as self._require_lease:
+            try:
+                if rewrite := self._pending().get("rewrite"):
+                    logger.warning("Completing a rewrite from %s", self.location / rewrite["copy"])
+                    self._install(rewrite)
+                yield
+            finally:
+                self._require_lease = None
+
+    def leftover_folders(self) -> list[Location]:
+        """What stopped writes left behind. Under the lock, no job needs any of it."""
+        names = (entry.name for entry in self.location.entries() if entry.is_folder)
+        return [self.location / name for name in names if name.startswith(LEFTOVER_PREFIXES)]
 
     def rewrite(
         self, rows: DataFrame, dates: Sequence[date], order: Sequence[str], gathered: bool = False
@@ -170,10 +182,12 @@ class DatedTable(ABC):
 
     def _data_file(self, folder: str) -> str | None:
         """The name of the first data file that a folder lists, if it has any."""
+        return next(self._data_files(folder), None)
+
+    def _data_files(self, folder: str) -> Iterator[str]:
         for entry in (self.location / folder).entries():
             if entry.name.endswith(".parquet") and entry.name[0] not in "_." and entry.size_bytes:
-                return entry.name
-        return None
+                yield entry.name
 
     def _load(self, folders: Iterable[str], **options) -> DataFrame:
         return self.spark.read.load(
@@ -185,8 +199,15 @@ class DatedTable(ABC):
         )
 
     def _pending(self) -> dict:
-        return (self.location / "_pending.json").read_json()
+        try:
+            return (self.location / "_pending.json").read_json()
+        except ValueError:
+            return (self.location / "_pending-spare.json").read_json()
 
     def _note(self, **writes) -> None:
+        """A spare copy is written first, so that one of the two files is always whole."""
+        if self._require_lease:
+            self._require_lease()
         pending = {name: value for name, value in (self._pending() | writes).items() if value}
-        (self.location / "_pending.json").write_json(pending)
+        for name in ("_pending-spare.json", "_pending.json"):
+            (self.location / name).write_json(pending)

@@ -3,7 +3,7 @@
 import secrets
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +15,10 @@ from varve.functions.events import (
     FILENAME,
     LOG_SCHEMA,
     event_date,
+    is_sequenced,
 )
 from varve.operators import skew
+from varve.operators.frames import union_by_name
 from varve.sources.dated_table import DatedTable
 from varve.sources.locks import table_lock
 
@@ -42,23 +44,46 @@ class EventLog(DatedTable):
         """An event lies in the folder of its stamp's day, however late it arrived."""
         return event_date()
 
-    def append(self, events: DataFrame, gathered: bool = False) -> None:
+    def append(self, events: DataFrame, gathered: bool = False, source: str = "rows") -> None:
         """Add events as new files, each in change order. They may bring new columns.
 
-        Unless the caller has ``gathered`` each day's events into few tasks, a shuffle does so.
+        Unless the caller has ``gathered`` each day's events into few tasks, a shuffle does so. If
+        the append is cut short, the log counts as unfinished until one from the same ``source``
+        succeeds or :meth:`finish_append` is called for it.
         """
         writer = self._writer(events if gathered else self._gathered(events), CHANGE_ORDER)
         # Hadoop commits every task folder under _temporary/<attempt>. With the default attempt
         # of 0 that would include the leftovers of a killed append, and double their records.
         writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(30) + 1)
-        self._note(append=True)
+        self._note(appends=sorted({*self.unfinished_appends(), source}))
         writer.parquet(self.location.path, mode="append")
-        self._note(append=False)
+        self.finish_append(source)
+
+    def unfinished_appends(self) -> list[str]:
+        """The sources of the appends that were begun and not completed."""
+        return self._pending().get("appends", [])
+
+    def finish_append(self, source: str) -> None:
+        """Note that all the events of an append are in the log."""
+        self._note(appends=[other for other in self.unfinished_appends() if other != source])
+
+    def remember_removed(self, events: DataFrame) -> None:
+        """Keep the identities of events that are about to go, so no ingest brings them back."""
+        self._removed().append(events.where(is_sequenced()).select(*EVENT_ID, *DAY_COLUMNS))
+
+    def note_horizon(self, horizon: date) -> None:
+        """Note that the history before a day is about to be collapsed."""
+        first = max(self.first_rebuildable_date(), horizon - timedelta(days=1))
+        self._note(rebuildable_from=first.isoformat())
+
+    def first_rebuildable_date(self) -> date:
+        """The first date whose snapshot the log can still give."""
+        return date.fromisoformat(self._pending().get("rebuildable_from", date.min.isoformat()))
 
     def lacking(
         self, events: DataFrame, days: Sequence[date], files: DataFrame | None = None
     ) -> DataFrame:
-        """Those of some days' events that the log does not hold yet.
+        """Those of some days' events that the log neither holds nor had removed from it.
 
         The log's rows from the same files are counted first. Usually there are none, and the
         events pass without a join. A few are broadcast. Many are made distinct and shuffled, so a
@@ -67,9 +92,10 @@ class EventLog(DatedTable):
         Args:
             files: The events' ``cdc_filename`` values, where they are known without the events.
         """
-        if not any(self._folders(days)):
+        memories = [table for table in (self, self._removed()) if any(table._folders(days))]
+        if not memories:
             return events
-        logged = self.read_system_columns(days).select(*EVENT_ID)
+        logged = union_by_name(t.read_system_columns(days).select(*EVENT_ID) for t in memories)
         files = events.select(FILENAME).distinct() if files is None else files
         seen = logged.groupBy(FILENAME).count().join(files, FILENAME, "left_semi")
         id_bytes = F.octet_length(FILENAME) + _FIXED_BYTES_PER_ID
@@ -84,7 +110,7 @@ class EventLog(DatedTable):
             new = self._gathered(events.join(known, list(EVENT_ID), "left_anti"))
         return new.select(*events.columns)
 
-    def reader_lock(self) -> AbstractContextManager[None]:
+    def reader_lock(self) -> AbstractContextManager:
         """Keep the log's files in place for a job that reads them at length. Appends may go on."""
         return table_lock(self.location, "readers")
 
@@ -102,7 +128,7 @@ class EventLog(DatedTable):
 
     def require_whole(self) -> None:
         """Refuse to go on if the log may hold half of an append. Call it under the lock."""
-        if self._pending().get("append"):
+        if self.unfinished_appends():
             raise UnfinishedIngestError(
                 f"run the ingest again to complete {self.location}; if the files of the failed "
                 "ingest were withdrawn, strike the append from _pending.json there"
@@ -115,3 +141,6 @@ class EventLog(DatedTable):
         if bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
         return reader.parquet(self.location.escaped, pathGlobFilter="*.parquet")
+
+    def _removed(self) -> "EventLog":
+        return EventLog(self.location / "_removed")

@@ -7,14 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from varve.functions.file_names import INVALID
 from varve.operators.frames import no_rows
+from varve.sources.scratch import pin
+from varve.sources.staging import FILE_VERSION
 from varve.sources.storage import Location
 
 CONSUMED, QUARANTINED = "consumed", "quarantined"
 
-# A file that grew or was delivered again differs in size or time, and so is read again.
-_FILE_VERSION = ["file_path", "size_bytes", "modified_ms"]
 _SCHEMA = "file_path string, size_bytes long, modified_ms long, table_path string, status string"
 
 
@@ -38,18 +37,18 @@ class Ledger:
         """The files that were set aside unread because of their names."""
         return self.read().where(F.col("status") == QUARANTINED).drop("status").distinct()
 
-    def unseen(self, listing: DataFrame) -> DataFrame:
-        """The listed files that have no entry yet."""
+    def unseen(self, listing: DataFrame, scratch: Location | None = None) -> DataFrame:
+        """The listed files that have no entry yet. One that grew or came again counts as new."""
         days = list(self.location.glob("*"))
         if len(days) > 1:
+            listing = pin(listing, scratch)
             oldest = _day_of(listing.agg(F.min("modified_ms")).first()[0] or 0)
             days = [day for day in days if day >= oldest]
-        return listing.join(self._entries(days), _FILE_VERSION, "left_anti") if days else listing
+        return listing.join(self._entries(days), FILE_VERSION, "left_anti") if days else listing
 
-    def record(self, manifest: DataFrame, newest_ms: int) -> None:
-        """Enter files written up to a time: badly named ones as quarantined, others as consumed."""
-        status = F.when(F.col("file_kind") == INVALID, QUARANTINED).otherwise(CONSUMED)
-        entries = manifest.select(*_FILE_VERSION, "table_path", status.alias("status"))
+    def record(self, files: DataFrame, newest_ms: int) -> None:
+        """Enter listed files written up to a time, with their ``table_path`` and ``status``."""
+        entries = files.select(*FILE_VERSION, "table_path", "status").hint("rebalance")
         entries.write.parquet((self.location / _day_of(newest_ms)).fresh_child("run").path)
 
     def _entries(self, days: Sequence[str]) -> DataFrame:

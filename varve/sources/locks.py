@@ -6,18 +6,31 @@ finished writes, which object stores promise too. The holder renews its claim in
 so the claim of a job that died runs out and is ignored from then on.
 """
 
+import logging
 import random
 import threading
 import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JError
+
 from varve.sources.storage import Location
 
 LEASE_SECONDS = 600.0
 WAIT_SECONDS = 6 * 3600.0
 _LONGEST_PAUSE_SECONDS = 5.0
 
+# A holder renews its claim this often in a lease, and gives up well before others may take over.
+_RENEWALS_PER_LEASE = 10
+_TRUSTED_SHARE = 0.75
+
+logger = logging.getLogger(__name__)
+
+
+class LeaseLostError(RuntimeError):
+    """A lock could not be renewed in time, so another job may hold it now."""
+
 
 @contextmanager
 def table_lock(
@@ -25,8 +38,12 @@ def table_lock(
     name: str = "writers",
     lease_seconds: float = LEASE_SECONDS,
     wait_seconds: float = WAIT_SECONDS,
-) -> Iterator[None]:
-    """Hold one of a table's locks for a ``with`` block; raise TimeoutError if it stays taken."""
+) -> Iterator[Callable[[], None]]:
+    """Hold one of a table's locks for a ``with`` block; raise TimeoutError if it stays taken.
+
+    The block gets a function that raises if the lock was lost, to call before it commits anything.
+    Its Spark jobs are cancelled on such a loss.
+    """
     claims = table / "_locks" / name
     claim = claims.fresh_child("claim")
     deadline = time.monotonic() + wait_seconds
@@ -38,8 +55,9 @@ def table_lock(
                 raise TimeoutError(f"another job still holds {table}")
             time.sleep(random.uniform(0, pause))
             pause = min(pause * 1.3, _LONGEST_PAUSE_SECONDS)
-        with _renewed(claim, every_seconds=lease_seconds / 4):
-            yield
+        with _renewed(claim, lease_seconds) as require_held:
+            yield require_held
+            require_held()
     finally:
         claim.remove()
 
@@ -53,17 +71,35 @@ def _is_only_claim(claims: Location, claim: Location, lease_seconds: float) -> b
 
 
 @contextmanager
-def _renewed(claim: Location, every_seconds: float) -> Iterator[None]:
-    released = threading.Event()
+def _renewed(claim: Location, lease_seconds: float) -> Iterator[Callable[[], None]]:
+    context, released, renewed_at = claim.spark.sparkContext, threading.Event(), time.monotonic()
+
+    def is_held() -> bool:
+        return time.monotonic() - renewed_at < lease_seconds * _TRUSTED_SHARE
+
+    def require_held() -> None:
+        if not is_held():
+            raise LeaseLostError(f"{claim} could not be renewed in time")
 
     def renew() -> None:
-        while not released.wait(every_seconds):
-            claim.write_json({})
+        nonlocal renewed_at
+        while not released.wait(lease_seconds / _RENEWALS_PER_LEASE):
+            try:
+                if is_held():
+                    claim.write_json({})
+                if is_held():
+                    renewed_at = time.monotonic()
+                else:
+                    context.cancelJobsWithTag(claim.name)
+            except Py4JError:
+                logger.warning("Could not renew %s; trying again", claim)
 
     thread = threading.Thread(target=renew, name="varve-lease", daemon=True)
     thread.start()
+    context.addJobTag(claim.name)
     try:
-        yield
+        yield require_held
     finally:
         released.set()
         thread.join()
+        context.removeJobTag(claim.name)

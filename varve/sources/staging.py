@@ -1,48 +1,47 @@
 """The staging zone: CSV files that a replication tool drops into one folder per table."""
 
 import time
-import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from os import PathLike
-from typing import NamedTuple
 
-import pyarrow as pa
-from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varve.functions.file_names import stamp_of
-from varve.functions.lake_paths import below, folder_of, within
+from varve.functions.csv_bounds import Chunk, Reading, cut_into_pieces
+from varve.functions.lake_paths import folder_of
 from varve.operators.frames import union_by_name
-from varve.operators.manifest import describe_files
-from varve.operators.pieces import chunks_of, cut_into_pieces, find_cuts
+from varve.operators.manifest import describe_files, validly_named
 from varve.sources.scratch import pin
+from varve.sources.shipping import map_rows
+from varve.sources.staged_files import StagedFiles
 from varve.sources.storage import Location
 
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
+FILE_VERSION = ["file_path", "size_bytes", "modified_ms"]
 
-# Some stores give a file's time in milliseconds when listing it and in seconds otherwise.
-_TIME_SLACK_MS = 1_000
-
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-
-
-class SplitFiles(NamedTuple):
-    """Large files as self-contained ``pieces``, and their ``headers`` without reading those."""
-
-    pieces: DataFrame
-    headers: DataFrame
+_SMALLEST_CHUNK_BYTES = 128
+_TABLE_DEPTH = 3
+_FILE_SCHEMA = "file_path string, size_bytes long, modified_ms long"
+_PIECE_SCHEMA = "first_record_no long, start long, end long"
+_CHUNK_SCHEMA = (
+    "offset long, has_odd_run boolean, "
+    "readings array<struct<starts: long, first_start: long, ends_quoted: boolean>>"
+)
 
 
 class StagingZone:
-    """Lists and reads staged files. Ingesting never moves or deletes one.
+    """Lists and reads staged files, both in executors. Ingesting never moves or deletes one.
 
     Args:
         root: Where the files are.
         recorded_as: The root under which their paths are recorded as lineage, if not ``root``.
             A record is identified by its file's path, so this keeps identities stable when the
             zone is reached through another scheme or mount.
-        whole_file_bytes: Files up to this size are read by one task; larger ones by many.
+        whole_file_bytes: Larger files are read in pieces of about this size, by many tasks. It
+            never changes which records a file has.
     """
 
     def __init__(
@@ -58,12 +57,21 @@ class StagingZone:
         self.whole_file_bytes = whole_file_bytes
 
     def listing(self, under: str = "", settle_seconds: float = 0) -> DataFrame:
-        """``file_path``, ``size_bytes`` and ``modified_ms`` of the files below a folder.
+        """``file_path``, ``size_bytes`` and ``modified_ms`` of every file below a folder.
 
-        No content is read. A file is not listed until it has some and is ``settle_seconds`` old,
-        and neither is a file or folder whose name starts with a dot or an underscore.
+        Only the names of the tables' folders pass through the driver, and no content is read. A
+        file is not listed until it is ``settle_seconds`` old.
         """
-        files = self._listed(self._scan(under))
+        if not self.root.exists():
+            raise FileNotFoundError(f"there is no staging zone at {self.root}")
+        folders = list(self._folders(under))
+
+        def list_folders(files: StagedFiles, places: Iterator[tuple]) -> Iterator[tuple]:
+            for (place,) in places:
+                yield from files.listed(*folders[place])
+
+        tasks = min(len(folders), self.spark.sparkContext.defaultParallelism)
+        files = self._map(self.spark.range(0, len(folders), 1, tasks), list_folders, _FILE_SCHEMA)
         if settle_seconds:
             return files.where(F.col("modified_ms") <= (time.time() - settle_seconds) * 1000)
         return files
@@ -74,116 +82,133 @@ class StagingZone:
         return self.listing(table_path).where(is_own)
 
     def manifest(self, under: str = "") -> DataFrame:
-        """The files below a folder as the staging audits take them, each with its whole text.
+        """The files below a folder as the audits of names and delivery take them.
 
         ``arrived_at`` is the time of writing in the session's time zone, which should be that of
-        the stamps. A badly named file is never opened and has no text, and an audit that does not
-        look at ``file_text`` opens no file at all.
+        the stamps.
+        """
+        return _with_arrival(describe_files(self.listing(under), self.recorded_as))
+
+    def contents(self, under: str = "") -> DataFrame:
+        """Like :meth:`manifest`, with a row for each of a validly named file's :meth:`texts`."""
+        files = pin(self.surveyed(self.listing(under)))
+        texts = self.texts(self._spread(self.pieces(validly_named(files))))
+        strays = files.where(F.isnull("stamp")).withColumn("first_record_no", F.lit(0))
+        return _with_arrival(union_by_name([texts, strays]).drop("header_text"))
+
+    def surveyed(self, listing: DataFrame) -> DataFrame:
+        """Describe listed files, and read the ``header_text`` of the validly named ones.
+
+        It is null for the others, which are never opened, and for files that have since changed.
         """
-        files = self._scan(under)
-        strays = files.where(~_is_validly_named()).drop("content")
-        described = union_by_name([files.where(_is_validly_named()), strays]).select(
-            self._recorded(F.col("path")).alias("file_path"),
-            F.col("length").alias("size_bytes"),
-            F.col("modificationTime").cast("timestamp_ntz").alias("arrived_at"),
-            F.col("content").cast("string").alias("file_text"),
-        )
-        return describe_files(described, self.recorded_as)
-
-    def listing_stream(self, under: str = "", bytes_per_batch: int | None = None) -> DataFrame:
-        """Like :meth:`listing`, as a stream that reports each file once, when it has landed."""
-        reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-        # By default a file stream would pass over files a week older than the newest it has seen.
-        reader = reader.options(recursiveFileLookup=True, maxFileAge="36500d")
-        if bytes_per_batch:
-            reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
-        return self._listed(reader.load((self.root / under).escaped))
+
+        def read_headers(files: StagedFiles, rows: Iterator[tuple]) -> Iterator[tuple]:
+            for path, size, modified_ms, is_valid in rows:
+                yield path, size, modified_ms, files.header(path, size) if is_valid else None
+
+        named = describe_files(self._spread(listing), self.recorded_as)
+        rows = named.select(*FILE_VERSION, F.isnotnull("stamp").alias("is_valid"))
+        headed = self._map(rows, read_headers, f"{_FILE_SCHEMA}, header_text binary")
+        return describe_files(headed, self.recorded_as)
 
     def is_large(self, size_bytes: Column) -> Column:
-        """Whether a file of this size is read by :meth:`split` and not by :meth:`whole_texts`."""
+        """Whether a file of this size is read in several pieces."""
         return size_bytes > self.whole_file_bytes
 
-    def whole_texts(self, under: str, first_ms: int, last_ms: int) -> DataFrame:
-        """``file_path``, ``first_record_no`` and ``file_text`` of the small files below a folder.
+    def pieces(self, files: DataFrame) -> DataFrame:
+        """Surveyed files as ranges of whole records: ``first_record_no``, ``start`` and ``end``.
 
-        Name, size and the span in which they were written are tested on the listing, so no task
-        opens a stray file or one that a much earlier run consumed.
+        Many tasks scan a large file for this, and shuffle only a few numbers for each piece.
         """
-        written_ms = F.unix_millis("_metadata.file_modification_time")
-        files = self._scan(under).where(
-            _is_validly_named()
-            & ~self.is_large(F.col("_metadata.file_size"))
-            & written_ms.between(first_ms - _TIME_SLACK_MS, last_ms + _TIME_SLACK_MS)
-        )
-        return files.select(
-            self._recorded(F.col("path")).alias("file_path"),
-            F.lit(0).cast("long").alias("first_record_no"),
-            F.col("content").cast("string").alias("file_text"),
-        )
-
-    def split(self, file_paths: Sequence[str], scratch: Location | None = None) -> SplitFiles:
-        """Cut some large files into pieces, which have the columns of :meth:`whole_texts`."""
-        paths = [self.root / path.removeprefix(f"{self.recorded_as}/") for path in file_paths]
-        lines = self.spark.read.text([path.escaped for path in paths], lineSep="\n").select(
-            "_metadata.file_path",
-            F.col("_metadata.file_block_start").alias("block"),
-            F.col("value").cast("binary").alias("line"),
-        )
-        chunks = pin(chunks_of(lines), scratch)
-        cuts = pin(find_cuts(chunks), scratch)
-        # This scan gives paths as URIs, in which a plus stands for itself.
-        path = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
-        return SplitFiles(
-            pieces=cut_into_pieces(chunks, cuts).withColumn("file_path", self._recorded(path)),
-            headers=cuts.selectExpr("file_path", "string(header) AS file_text").distinct(),
-        )
-
-    def restore(self, archive: DataFrame) -> None:
+        is_large = self.is_large(F.col("size_bytes"))
+        small, large = files.where(~is_large), files.where(is_large)
+        return as_single_pieces(small).unionByName(self._cut(large))
+
+    def texts(self, pieces: DataFrame) -> DataFrame:
+        """Read each piece as a ``file_text`` that begins with its file's header."""
+
+        def read(files: StagedFiles, rows: Iterator[tuple]) -> Iterator[tuple]:
+            for *file, first_record_no, start, end, header in rows:
+                content = files.read(file, start, end)
+                yield *file, first_record_no, header + content if start else content
+
+        rows = pieces.select(*FILE_VERSION, "first_record_no", "start", "end", "header_text")
+        texts = self._map(rows, read, f"{_FILE_SCHEMA}, first_record_no long, file_text binary")
+        texts = texts.withColumn("file_text", F.col("file_text").cast("string"))
+        return describe_files(texts, self.recorded_as)
+
+    def restore(self, archive: DataFrame, order: str | None = None) -> None:
         """Put archived files, given as ``file_path`` and ``file_text``, back into the zone.
 
-        Executors write each file under a hidden name and then rename it, so it appears whole,
-        and a task that runs twice leaves the same file.
+        A file may be given in several rows if a column tells their ``order``.
         """
-        scheme, _, path = self.root.qualified.partition(":")
-        uri = f"{'s3' if scheme.startswith('s3') else scheme}:{path}"
-
-        def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if scheme == "file":
-                store, root = arrow_fs.LocalFileSystem(), path
-            else:
-                store, root = arrow_fs.FileSystem.from_uri(uri)
-            draft_name = f".draft-{uuid.uuid4().hex}"
-            for batch in batches:
-                for relative_path, text in zip(*batch.columns):
-                    folder, _, name = f"{root}/{relative_path.as_py()}".rpartition("/")
-                    store.create_dir(folder)
-                    with store.open_output_stream(f"{folder}/{draft_name}") as draft:
-                        draft.write(text.as_buffer())
-                    store.move(f"{folder}/{draft_name}", f"{folder}/{name}")
+
+        def write(files: StagedFiles, parts: Iterator[tuple]) -> Iterator[tuple]:
+            files.write(parts)
             return iter(())
 
-        relative = below(self.recorded_as, F.col("file_path"))
-        outside = F.concat(F.lit("not a path inside the staging zone: "), "file_path")
-        checked = F.when(~relative.rlike(r"(^|/)\.\.(/|\z)"), relative)
-        target = F.coalesce(checked, F.raise_error(outside))
-        files = archive.select(target.alias("path"), "file_text")
-        files.mapInArrow(write_files, "path string").write.save(format="noop", mode="append")
+        if order:
+            archive = archive.repartition("file_path").sortWithinPartitions("file_path", order)
+        parts = archive.select("file_path", F.col("file_text").cast("binary"))
+        self._map(parts, write, "file_path string").write.save(format="noop", mode="append")
+
+    def move_out(self, files: DataFrame) -> DataFrame:
+        """Move listed files to the same paths below their ``target_root``, in the same store.
+
+        Returns each ``file_path`` with the ``suffix`` that its name got because the plain one was
+        taken. That is null if the file has changed since it was listed, and so stays.
+        """
+
+        def move(zone: StagedFiles, rows: Iterator[tuple]) -> Iterator[tuple]:
+            for *file, root in rows:
+                yield file[0], zone.move(file, root)
+
+        rows = self._spread(files.select(*FILE_VERSION, "target_root"))
+        return pin(self._map(rows, move, "file_path string, suffix string"))
+
+    def _cut(self, files: DataFrame) -> DataFrame:
+        step = max(self.whole_file_bytes, _SMALLEST_CHUNK_BYTES)
+        file_schema = f"{_FILE_SCHEMA}, header_text binary"
+
+        def sum_up(zone: StagedFiles, rows: Iterator[tuple]) -> Iterator[tuple]:
+            for *file, header, start in rows:
+                yield *file, header, *zone.chunk(file, start, start + step)
+
+        def cut(chunks: Iterator[tuple]) -> Iterator[tuple]:
+            for file, own in groupby(chunks, itemgetter(0, 1, 2, 3)):
+                known = [Chunk(at, odd, [Reading(**r) for r in rs]) for *_, at, odd, rs in own]
+                yield from ((*file, *piece) for piece in cut_into_pieces(known, size=file[1]))
+
+        starts = F.explode(F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(step)))
+        ranges = self._spread(files.select(*FILE_VERSION, "header_text", starts))
+        chunks = self._map(ranges, sum_up, f"{file_schema}, {_CHUNK_SCHEMA}")
+        in_order = chunks.repartition("file_path").sortWithinPartitions("file_path", "offset")
+        pieces = map_rows(in_order, cut, f"{file_schema}, {_PIECE_SCHEMA}")
+        return describe_files(pieces, self.recorded_as)
+
+    def _folders(self, under: str) -> Iterator[tuple[str, bool]]:
+        """The folders to list, and whether with all that lies in them, as those of tables are."""
+        is_table = under.count("/") + 1 >= _TABLE_DEPTH
+        entries = [] if is_table else list((self.root / under).entries())
+        if not entries or not all(entry.is_folder for entry in entries):
+            yield under, is_table
+        for entry in entries:
+            if entry.is_folder:
+                yield from self._folders(f"{under}/{entry.name}".lstrip("/"))
+
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self.spark.sparkContext.defaultParallelism)
 
-    def _scan(self, under: str) -> DataFrame:
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        return reader.load((self.root / under).escaped)
+    def _map(self, rows: DataFrame, function: Callable, schema: str) -> DataFrame:
+        open_zone = partial(StagedFiles, self.root.qualified, self.recorded_as)
+        return map_rows(rows, lambda own: function(open_zone(), own), schema)
 
-    def _listed(self, files: DataFrame) -> DataFrame:
-        return files.select(
-            self._recorded(F.col("path")).alias("file_path"),
-            F.col("length").alias("size_bytes"),
-            F.unix_millis("modificationTime").alias("modified_ms"),
-        )
 
-    def _recorded(self, path: Column) -> Column:
-        return within(self.recorded_as, below(self.root.qualified, path))
+def as_single_pieces(files: DataFrame) -> DataFrame:
+    """Each file as one piece."""
+    zero = F.lit(0).cast("long")
+    return files.withColumns({"first_record_no": zero, "start": zero, "end": F.col("size_bytes")})
 
 
-def _is_validly_named() -> Column:
-    """A test that a file scan applies to its listing, before any task starts."""
-    return F.isnotnull(stamp_of(F.col("_metadata.file_name")))
+def _with_arrival(files: DataFrame) -> DataFrame:
+    return files.withColumn("arrived_at", F.timestamp_millis("modified_ms").cast("timestamp_ntz"))

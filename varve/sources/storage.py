@@ -90,7 +90,7 @@ class Location:
                 yield name
 
     def read_json(self) -> dict:
-        """The content of a small JSON file; empty if there is none."""
+        """The content of a small JSON file; empty if there is none, a ValueError if it is torn."""
         if not self.exists():
             return {}
         stream = self._file_system.open(self._hadoop_path)
@@ -98,7 +98,7 @@ class Location:
             content = self._java("org.apache.hadoop.io.IOUtils").readFullyToByteArray(stream)
         finally:
             stream.close()
-        return json.loads(content or "{}")
+        return json.loads(content)
 
     def write_json(self, content: dict) -> None:
         """Write a small JSON file."""

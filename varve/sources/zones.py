@@ -6,7 +6,8 @@ from os import PathLike
 
 from pyspark.sql import SparkSession
 
-from varve.sources.dated_table import ROWS_PER_FILE, DatedTable
+from varve.sources.bar_list import BarList
+from varve.sources.dated_table import LEFTOVER_PREFIXES, ROWS_PER_FILE, DatedTable
 from varve.sources.event_log import EventLog
 from varve.sources.ledger import Ledger
 from varve.sources.snapshot_store import SnapshotStore
@@ -14,6 +15,9 @@ from varve.sources.storage import Location
 
 _LISTINGS_AT_ONCE = 16
 
+# The folders that the library keeps beside the data. Any other name may be that of a table.
+_OWN_FOLDERS = {"_barred", "_ingests", "_ledger", "_locks", "_removed", "_restated"}
+
 
 class _Zone[Table: DatedTable]:
     table_type: type[Table]
@@ -43,12 +47,9 @@ class _Zone[Table: DatedTable]:
         return sorted(found)
 
     def _subfolders(self, prefix: str) -> list[str]:
-        no_table = ("_", ".", f"{self.table_type.partition_columns[0]}=")
-        return [
-            prefix + entry.name
-            for entry in (self.root / prefix).entries()
-            if entry.is_folder and not entry.name.startswith(no_table)
-        ]
+        no_table = (*LEFTOVER_PREFIXES, f"{self.table_type.partition_columns[0]}=")
+        names = {entry.name for entry in (self.root / prefix).entries() if entry.is_folder}
+        return [prefix + name for name in names - _OWN_FOLDERS if not name.startswith(no_table)]
 
 
 class LogZone(_Zone[EventLog]):
@@ -61,6 +62,16 @@ class LogZone(_Zone[EventLog]):
         """The staged files that were consumed into this zone or quarantined."""
         return Ledger(self.root / "_ledger")
 
+    @property
+    def barred(self) -> BarList:
+        """The values that no ingest lets into this zone."""
+        return BarList(self.root / "_barred")
+
+    @property
+    def ingest_runs(self) -> Location:
+        """Where each ingest that is under way, or was cut short, keeps its list of files."""
+        return self.root / "_ingests"
+
 
 class SnapshotZone(_Zone[SnapshotStore]):
     """The daily snapshots of all tables."""

@@ -1,15 +1,27 @@
 """Streams over the staging zone.
 
-Only the listing is streamed. Each batch then reads its files as the batch ingest does, so tables
-and columns may first appear in mid-stream, and large files are still read by many tasks. Files
-must land whole, as they do in object stores or by a rename.
+Spark's file source would keep every path that it ever saw in the driver, or else pass over late
+files. So the stream's source only ticks. In each micro-batch executors list the zone, and a ledger
+tells which files are new. They are read as the batch ingest reads them: tables and columns may
+first appear in mid-stream, and large files are read by many tasks. Files must land whole, as they
+do in object stores or by a rename.
+
+A source that ticks is never drained, so do not wait for one with ``processAllAvailable``. To take
+what is there and stop, run the stream without an interval.
 """
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from varve.plans.backlog import backlog_of
 from varve.plans.ingest import ingest_listed
+from varve.sources.bar_list import BarList
+from varve.sources.ledger import Ledger
+from varve.sources.scratch import pin, workspace
 from varve.sources.staging import StagingZone
 from varve.sources.zones import LogZone
 from varve.streaming.current import CurrentTable
@@ -24,8 +36,11 @@ def stream_into_logs(
     The stream shares its ledger with the batch ingest. No record is added twice, even if the two
     are mixed or the checkpoint is lost.
     """
-    listing = staging.listing_stream(bytes_per_batch=bytes_per_batch)
-    return run.follow(listing, lambda landed: ingest_listed(landed, staging, logs))
+
+    def apply(landed: DataFrame) -> None:
+        ingest_listed(landed, staging, logs)
+
+    return _follow(staging.listing, logs.ledger, apply, run, bytes_per_batch)
 
 
 def stream_into_current_table(
@@ -34,12 +49,42 @@ def stream_into_current_table(
     table: CurrentTable,
     run: StreamRun,
     bytes_per_batch: int | None = None,
+    barred: BarList | None = None,
 ) -> StreamingQuery:
-    """Keep one table's current rows straight from its files, without going through a log."""
+    """Keep one table's current rows straight from its files, without going through a log.
+
+    Pass the logs' list as ``barred`` to keep erased values out of this table too.
+    """
+    ledger = Ledger(table.stored.location / "_ledger")
 
     def apply(landed: DataFrame) -> None:
         with backlog_of(staging, landed) as backlog:
             if table_path in backlog.table_paths:
-                table.apply(backlog.events(table_path))
+                events = backlog.events(table_path)
+                table.apply(barred.admit(events) if barred else events)
+            backlog.enter_into(ledger)
+
+    return _follow(lambda: staging.table_listing(table_path), ledger, apply, run, bytes_per_batch)
+
+
+def _follow(
+    listing: Callable[[], DataFrame],
+    ledger: Ledger,
+    apply: Callable[[DataFrame], None],
+    run: StreamRun,
+    bytes_per_batch: int | None,
+) -> StreamingQuery:
+    """On each trigger, hand the files that the ledger lacks to ``apply``, in batches of a size."""
+    spark = ledger.location.spark
+
+    def take_new_files(_: DataFrame) -> None:
+        with workspace(spark, "landed") as scratch:
+            landed = pin(ledger.unseen(listing(), scratch), scratch)
+            files, size = landed.agg(F.count("*"), F.sum("size_bytes")).first()
+            wanted = math.ceil(size / bytes_per_batch) if size and bytes_per_batch else 1
+            batches = min(files, wanted)
+            for number in range(batches):
+                apply(landed.where(F.pmod(F.xxhash64("file_path"), batches) == number))
 
-    return run.follow(staging.listing_stream(table_path, bytes_per_batch), apply)
+    ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    return run.follow(ticks, take_new_files)
