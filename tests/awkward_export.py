@@ -5,6 +5,7 @@ All of it is made up for the tests, the damaged names and values included.
 
 import random
 from datetime import date, datetime, timedelta
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
@@ -90,6 +91,8 @@ _LINEAGE = [
 _TIME = pa.timestamp("us")
 _SCHEMAS = {
     "staging_files": [("file_path", "string"), ("arrived_at", _TIME), ("file_text", "string")],
+    "staging_uploads": [("file_path", "string"), ("piece_no", "int64"), ("arrived_at", _TIME)]
+    + [("piece_text", "string")],
     "key_registry": [(name, "string") for name in REGISTRY_COLUMNS],
     "lake_objects": [("object_path", "string"), ("size_bytes", "int64"), ("modified_at", _TIME)],
     "events": [("event_id", "int64"), ("ts", _TIME), ("user_id", "int64")]
@@ -115,7 +118,7 @@ def write_awkward_export(folder: Path, seed: int = 0) -> None:
         log = tables[f"{table.export}_log"] = _log_rows(draw, table)
         dates = [date(2023, 12, day) for day in days]
         tables[f"{table.export}_snapshots"] = _snapshot_rows(draw, table, log, dates)
-    write_export(folder, **tables)
+    write_export(folder, **tables, staging_uploads=_uploads(draw))
 
 
 def write_export(folder: Path, **tables: list[tuple]) -> None:
@@ -152,6 +155,9 @@ def _log_rows(draw: random.Random, table: MillTable) -> list[tuple]:
             place = None if draw.random() < 0.05 else position
             origin = lineage(time, place, f"{STAGING_ROOT}/{table.path}/{name}")
             rows += [(*_values(draw, table.columns), op, *origin)] * draw.choice([1, 1, 1, 2, 3])
+    # On this last day the log has a row, but no event.
+    stray = lineage(datetime(2024, 1, 6), None, "stray.csv")
+    rows.append((*rows[0][: len(table.columns)], "I", *stray))
     draw.shuffle(rows)
     return rows
 
@@ -181,6 +187,18 @@ def _staged_files(draw: random.Random) -> list[tuple]:
     return [*files, (f"{STAGING_ROOT}/MILL/PLAN/ONLY_NOTES/notes.csv", _TIMES[0], 'one " quote')]
 
 
+def _uploads(draw: random.Random) -> list[tuple]:
+    pieces, table = [], MillTable("MILL/.trial/_audit", ("k", "v"))
+    for name, time in [*draw.sample(_file_names(), 12), (".hidden", _TIMES[0])]:
+        text = draw.choice([_csv(draw, table), 'Op,K\nI,5" tape\nI,"a\nI,b"\nI,6" tape'])
+        cuts = [0, *sorted(draw.choices(range(len(text) + 1), k=3)), len(text)]
+        for number, (start, end) in enumerate(pairwise(cuts)):
+            path = f"{STAGING_ROOT}/{table.path}/{name}"
+            pieces.append((path, number, max(time, draw.choice(_TIMES)), text[start:end]))
+    draw.shuffle(pieces)
+    return pieces
+
+
 def _csv(draw: random.Random, table: MillTable) -> str:
     header = [name for name in ("op", *table.columns) if draw.random() < 0.9] or ["op"]
     if table is ORDERS and draw.random() < 0.5:

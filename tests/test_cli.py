@@ -45,21 +45,28 @@ def test_jobs(varve, staging, log, store, tmp_path):
     assert json.loads(printed) == {"db/s/t": "incremental"}
 
     stage(staging, "db/s/t/20240309-080000000.csv", "Op,K,V\nU,a,3\n")
-    assert "replaced" in varve("restate", f"staging {table}")
+    varve("restate", f"staging {table}", out=tmp_path / "corrected")
+    assert staging.spark.read.parquet(str(tmp_path / "corrected")).first().correction == "replaced"
     varve("verify", table, out=tmp_path / "drift")
     assert staging.spark.read.parquet(str(tmp_path / "drift")).isEmpty()
 
     stage(staging, "db/s/t/20240311-080000000.csv", "Op,K,V\nU,a,2\nD,b\n")
     varve("ingest", "staging logs")
     varve("staging-report resent-files", "staging", out=tmp_path / "resent")
-    varve("retract", "logs table", files=tmp_path / "resent")
+    varve("retract", table, files=tmp_path / "resent", out=tmp_path / "retracted")
 
-    varve("purge", table, before="2024-03-10")
+    with pytest.raises(SystemExit):
+        varve("purge", table, before="2024-03-10")
+    varve("purge", table, before="2024-03-10", out=tmp_path / "purged")
     varve("retain", "logs registry table", before="2024-03-10")
     varve("compact", "logs table")
     assert rows_of(log.read(), "k", "v") == {("a", "3"): 1}
     assert values_of(store.state_on(date(2024, 3, 10))) == {"a": "3"}
 
+    varve("erase", "staging logs snapshots", column="V", value=3, link="K", out=tmp_path / "erased")
+    varve("sweep", "staging logs", **{n: tmp_path / n for n in ("archive", "quarantine", "out")})
+    assert log.read().isEmpty() and store.read().isEmpty() and staging.listing().isEmpty()
+
 
 def test_reports(varve, staging, exports):
     stage(staging, "db/s/t/20240307-080000000.csv", "Op,K,Kilos\nI,a,1\nX,b,1\nI,A,1\n")

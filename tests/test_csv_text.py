@@ -2,6 +2,7 @@
 
 import csv
 import random
+from functools import partial
 from io import StringIO
 
 import pytest
@@ -9,10 +10,12 @@ from pyspark.sql import functions as F
 
 from tests.builders import rows_of, stage
 from tests.sql_check import assert_matches_sql
-from varve import StagingZone, ingest
+from varve import LogZone, StagingZone, ingest
 from varve.functions.csv_text import csv_fields, csv_lines, field_at, header_names, record_count
+from varve.operators import staging_audit
 from varve.queries.mill import ORDERS, Export
 from varve.queries.mill_sql import staged_log
+from varve.sources.registry import REGISTRY_COLUMNS
 
 # The texts are made up for the test, the damaged ones included.
 RECORDS = {
@@ -81,7 +84,6 @@ def test_header_names_lose_case_quotes_and_byte_order_mark(spark):
 @pytest.fixture
 def splitting(spark, staging, configure):
     """A view of the staging zone that cuts files into pieces of a few lines."""
-    configure("spark.sql.files.maxPartitionBytes", 8_000)
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
     return StagingZone(spark, staging.root.path, staging.recorded_as, whole_file_bytes=500)
 
@@ -120,15 +122,48 @@ def test_awkward_files_survive_being_cut_into_pieces(spark, splitting, logs, exp
     assert_matches_sql(logged, staged_log(ORDERS.path, ORDERS.columns), exports["awkward"])
 
 
-# Deliberately corrupted for the test.
-@pytest.mark.parametrize("damage", ['I,"open\nI,1\n', 'I,5" pipe\nI,6" pipe\n'])
-def test_a_large_file_with_odd_quotes_fails_until_read_whole(splitting, staging, logs, damage):
-    stage(staging, "db/s/t/20240101-000000000.csv", f"Op,K\n{damage}" + "I,1\n" * 200)
-    with pytest.raises(ExceptionGroup) as failure:
-        ingest(splitting, logs)
-    assert failure.group_contains(Exception, match="unpaired quotes")
-    assert logs.ledger.read().isEmpty()
-    assert logs.table("db/s/t").read_between_appends().isEmpty()
+def _damaged_texts(count):
+    """Texts with stray, doubled and unclosed quotes, deliberately corrupted for the test."""
+    draw = random.Random(2)
+    parts = ['"', '""', ",", ',"', "\n", "\n", "\r\n", "\r", "I", "é", "x" * 20]
+    known = ['I,"open\n' + "I,1\n" * 200, 'I,5" pipe\n' * 100, "\n" * 300 + "I,1", ""]
+    bodies = known + ["".join(draw.choices(parts, k=draw.randrange(300))) for _ in range(count)]
+    return [draw.choice(["", "\n" * 200]) + f"Op,K,V\n{body}" for body in bodies]
 
-    ingest(staging, logs)
-    assert logs.table("db/s/t").read().count() == 202
+
+@pytest.fixture
+def both_ways(spark, staging):
+    """A zone of damaged files, as read whole and as read in the smallest pieces."""
+    texts = _damaged_texts(150)
+    for number, text in enumerate([*texts, texts[1], '"Op,K\n' + "I,1\n" * 2_000]):
+        stage(staging, f"db/s/t/20240101-000000{number:03d}.csv", text)
+    stage(staging, "db/s/t/FULLLOAD-20240101-000000000-LOAD00000002.csv", texts[0])
+    stage(staging, "db/s/t/_notes", "")
+    return staging, StagingZone(spark, staging.root.path, staging.recorded_as, whole_file_bytes=0)
+
+
+def test_the_size_limit_never_changes_what_is_logged(spark, both_ways, tmp_path):
+    logged = []
+    for zone in both_ways:
+        logs = LogZone(spark, tmp_path / f"logs-{zone.whole_file_bytes}")
+        ingest(zone, logs)
+        logged.append(rows_of(logs.table("db/s/t").read(), "k", "v", "op", "cdc_file_seq"))
+    assert logged[0] == logged[1]
+    assert sum(row[0] == '5" pipe' for row in logged[1]) == 200
+
+
+def test_audits_give_the_same_answers_from_pieces(spark, both_ways):
+    registry = spark.createDataFrame([("t", "K", "db", "s")], list(REGISTRY_COLUMNS))
+    whole, pieces = (zone.contents() for zone in both_ways)
+    assert pieces.count() > 2 * whole.count()
+    for audit in (
+        staging_audit.find_problems,
+        staging_audit.header_layouts,
+        staging_audit.load_completeness,
+        staging_audit.losses_by_overlap,
+        staging_audit.resent_files,
+        partial(staging_audit.key_coverage, registry=registry),
+        partial(staging_audit.harm_of_resent_files, registry=registry),
+    ):
+        expected, actual = (sorted(map(repr, audit(rows).collect())) for rows in (whole, pieces))
+        assert actual == expected

@@ -2,8 +2,8 @@
 
 import os
 import time
-from datetime import date
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
@@ -19,10 +19,12 @@ from tests.builders import (
 )
 from varve import ingest
 from varve.operators import skew
-from varve.plans.backlog import StagedFilesChangedError, backlog_of
+from varve.plans.backlog import backlog_of
 from varve.plans.ingest import IngestReport, ingest_listed
 from varve.sources.event_log import EventLog
 from varve.sources.ledger import Ledger
+from varve.sources.scratch import pin
+from varve.sources.staged_files import StagedFiles, StagedFilesChangedError
 
 FIRST, SECOND = "db/s/t/20240101-080000000.csv", "db/s/t/20240102-080000000.csv"
 
@@ -116,7 +118,7 @@ def test_a_failing_table_does_not_hold_up_the_others(staging, logs):
 
 def test_a_file_that_lands_during_a_run_waits_for_the_next(staging, logs, log):
     first = stage(staging, FIRST, _changes("a"))
-    listing = staging.listing()
+    listing = pin(staging.listing())
     os.utime(stage(staging, SECOND, _changes("b")), ns=(0, first.stat().st_mtime_ns))
 
     ingest_listed(listing, staging, logs)
@@ -131,8 +133,52 @@ def test_a_file_that_changes_after_it_was_listed_is_not_passed_over(staging):
     with backlog_of(staging, staging.listing()) as backlog:
         assert backlog.events("db/s/t").count() == 1
         os.utime(file, (0, time.time() + 60))
-        with pytest.raises(StagedFilesChangedError):
-            backlog.events("db/s/t")
+        with pytest.raises(Exception, match=StagedFilesChangedError.__name__):
+            backlog.events("db/s/t").count()
+
+
+def test_a_file_that_grew_since_the_listing_fails_its_table_before_any_write(staging, logs, log):
+    stage(staging, FIRST, _changes("a"))
+    listing = pin(staging.listing())
+    stage(staging, FIRST, _changes("a", "b"))
+    with pytest.raises(ExceptionGroup) as failure:
+        ingest_listed(listing, staging, logs)
+    assert failure.group_contains(StagedFilesChangedError)
+    assert logs.ledger.read().isEmpty() and log.read_between_appends().isEmpty()
+
+
+def test_empty_files_and_names_that_spark_hides_are_dealt_with(staging, logs):
+    for table in ("db/s/_audit", "db/.trial/t"):
+        stage(staging, f"{table}/20240101-080000000.csv", _changes(table))
+    others = {FIRST: "", "db/s/t/empty.csv": "", "db/s/t/_bad.csv": "K\n1", "db/s/t/.bad": "K\n1"}
+    for path, text in others.items():
+        stage(staging, path, text)
+
+    ingest(staging, logs)
+
+    assert [_keys(logs.table(p)) for p in logs.table_paths()] == [["db/.trial/t"], ["db/s/_audit"]]
+    assert rows_of(logs.ledger.read(), "status") == {("consumed",): 3, ("quarantined",): 3}
+    assert ingest(staging, logs) == IngestReport({}, 0)
+
+
+def test_only_the_backlogs_files_are_opened_and_each_is_read_once(staging, logs, tmp_path):
+    for number in range(1_000):
+        stage(staging, f"db/s/t/20231231-080000{number:03d}.csv", _changes(number))
+    ingest(staging, logs)
+    os.utime(stage(staging, FIRST, _changes("with an old time")), (0, 0))
+    stage(staging, SECOND, _changes("b"))
+    trace = tmp_path / "opened.txt"
+
+    class TracedFiles(StagedFiles):
+        def _open(self, file_path):
+            with trace.open("a") as opened:
+                opened.write(f"{file_path}\n")
+            return super()._open(file_path)
+
+    with mock.patch("varve.sources.staging.StagedFiles", TracedFiles):
+        ingest(staging, logs)
+    for_header_and_content = 2 * [f"store://staging/{path}" for path in (FIRST, SECOND)]
+    assert sorted(trace.read_text().split()) == sorted(for_header_and_content)
 
 
 def test_files_may_settle_grow_and_come_with_old_times(staging, logs, log):
@@ -160,11 +206,15 @@ def test_many_tiny_files_become_one_ordered_file_per_day(staging, logs, log):
     assert all(sequences == sorted(sequences) for sequences in files)
 
 
-def test_a_night_of_sizeable_files_is_not_shuffled(staging):
+@pytest.mark.parametrize("whole_file_bytes", [1_000, 10_000_000])
+def test_no_text_is_shuffled_even_beside_a_late_file(staging, whole_file_bytes):
+    staging.whole_file_bytes = whole_file_bytes
     stage(staging, FIRST, _changes("x" * 2_000_000))
+    stage(staging, SECOND, _changes("a"))
+    stage(staging, "db/s/t/20231201-080000000.csv", _changes("late"))
     with backlog_of(staging, staging.listing()) as backlog:
-        assert list(backlog.tables["db/s/t"].bytes_by_day) == [date(2024, 1, 1)]
-        assert "- Exchange" not in plan_of(backlog.events("db/s/t"))
+        after_reading = plan_of(backlog.events("db/s/t")).rpartition("file_text")[0]
+    assert after_reading and "Exchange" not in after_reading
 
 
 def test_a_wide_table_keeps_every_value_in_its_column(staging, logs, log):

@@ -18,9 +18,12 @@ from tests.builders import (
     stopping_in,
     values_of,
 )
+from varve import ingest, snapshot_table
 from varve.functions.conversions import to_decimal
+from varve.operators.compare import drift_from_log
+from varve.operators.frames import listed
 from varve.operators.snapshots import fold
-from varve.plans.maintenance import apply_retention, compact, purge_deleted_keys
+from varve.plans.maintenance import apply_retention, compact, purge_deleted_keys, retract_files
 from varve.plans.publish import merge_changes, publish_typed
 from varve.plans.restate import restate
 from varve.plans.snapshot import backfill
@@ -70,8 +73,8 @@ def test_retention_changes_no_later_snapshot(spark, log):
     assert len(old_keys) == len(set(old_keys))
     for day in (date(2024, 3, 9), SUNDAY, date.max):
         assert replayed(kept, day) == replayed(events, day)
-    apply_retention(log, KEYS, SUNDAY)
-    assert rows_of(log.read()) == kept
+    files = data_files(log.location)
+    assert apply_retention(log, KEYS, SUNDAY) == [] and data_files(log.location) == files
 
 
 @pytest.mark.parametrize("keys", [[], ["misspelt"]])
@@ -130,6 +133,41 @@ def test_a_restatement_rewrites_only_the_corrected_dates(staging, logs, snapshot
     assert log.read().count() == 6
 
 
+def test_a_restatement_also_applies_late_files_that_an_ingest_took(staging, logs, snapshots):
+    log, store = logs.table("db/s/t"), snapshots.table("db/s/t")
+    nights = [
+        {"07-08": "I,a,old\nI,b,old\nI,c,old"},
+        {"07-23": "U,a,late\nD,b\nU,c,late", "08-08": "D,c"},
+    ]
+    for day, files in zip((THURSDAY, FRIDAY), nights):
+        for time, records in files.items():
+            stage(staging, f"db/s/t/202403{time}0000000.csv", f"Op,K,V\n{records}")
+        ingest(staging, logs)
+        snapshot_table(log, store, KEYS, day)
+
+    corrected = restate(staging, logs, snapshots, "db/s/t", KEYS)
+
+    assert set(rows_of(corrected, "cdc_snapshot_date", "k", "correction")) == {
+        *((day, "a", "replaced") for day in (THURSDAY, FRIDAY)),
+        *((day, "b", "removed") for day in (THURSDAY, FRIDAY)),
+        (THURSDAY, "c", "replaced"),
+    }
+    assert drift_from_log(log.read(), store.read(), KEYS).isEmpty()
+    assert restate(staging, logs, snapshots, "db/s/t", KEYS).isEmpty()
+
+
+def test_a_retraction_corrects_the_snapshots_from_the_files_day_on(spark, log, store):
+    replay = [event(key, "I", "2024-03-08 08:00", "replayed", file="again.csv") for key in "ab"]
+    log.append(log_of(spark, [event("a", "I", "2024-03-07 08:00", "true"), *replay]))
+    backfill(log, store, KEYS, through=SUNDAY)
+    thursday = data_files(store.location / f"cdc_snapshot_date={THURSDAY}")
+
+    retract_files(log, store, KEYS, listed(spark, "file_path", ["again.csv"]))
+
+    assert rows_of(store.read(), "k", "v") == {("a", "true"): 4}
+    assert data_files(store.location / f"cdc_snapshot_date={THURSDAY}") == thursday
+
+
 def test_a_merge_happens_wholly_or_not_at_all_and_only_once(spark, folder):
     events, table = random_events(3), VersionedTable(folder)
     rows = log_of(spark, events)

@@ -1,36 +1,53 @@
 """Reports on small cases whose answers are plain to see."""
 
 import hashlib
+import random
 from datetime import datetime
 
 import pytest
 
-from tests.builders import KEYS, event, log_of, rows_of
+from tests.builders import KEYS, event, lineage, log_of, rows_of
+from varve.functions.events import LOG_SCHEMA
 from varve.operators import compare, history, log_audit, profiling, staging_audit
+from varve.operators.frames import union_by_name
 from varve.operators.manifest import describe_files
+from varve.operators.repair import repair_shifted_columns
+from varve.queries.housekeeping import legacy_log_repair
 
 
 @pytest.fixture
 def manifest_of(spark):
     """Makes a manifest of one table from the stamp day, arrival day and text of each file."""
 
-    def manifest(*files):
+    def manifest(*files, table="t"):
         rows = [
-            (f"zone/t/202403{stamped:02d}-080000000.csv", datetime(2024, 3, arrived, 9), text)
-            for stamped, arrived, text in files
+            (f"zone/{table}/202403{day:02d}-080000000.csv", datetime(2024, 3, arrived, 9), text, 0)
+            for day, arrived, text in files
         ]
-        schema = "file_path string, arrived_at timestamp_ntz, file_text string"
+        schema = "file_path string, arrived_at timestamp_ntz, file_text string, first_record_no int"
         return describe_files(spark.createDataFrame(rows, schema), "zone")
 
     return manifest
 
 
-def test_a_resent_file_revives_loses_and_reverts_rows(manifest_of):
+def test_a_resent_file_revives_loses_and_reverts_rows_of_any_keyed_table(spark, manifest_of):
     sent_twice = "Op,K,V\nI,revived,1\nD,lost,\nU,reverted,1\nU,unharmed,1\n"
     between = "Op,K,V\nD,revived,\nI,lost,2\nU,reverted,2\n"
-    files = manifest_of((1, 1, sent_twice), (2, 2, between), (3, 3, sent_twice))
-    harmed = staging_audit.harm_of_resent_files(files, KEYS)
-    assert rows_of(harmed, "k", "harm") == {(n, n): 1 for n in ("revived", "lost", "reverted")}
+    files = (1, 1, sent_twice), (2, 2, between), (3, 3, sent_twice)
+    renamed = [(*days, text.replace("K", "Id")) for *days, text in files]
+    manifest = union_by_name(
+        [manifest_of(*files), manifest_of(*renamed, table="u"), manifest_of(*files, table="no key")]
+    )
+    schema = "table_name string, column_name string, db_name string, schema_name string"
+    registry = spark.createDataFrame([("t", "K", None, None), ("u", "ID", None, None)], schema)
+
+    harmed = staging_audit.harm_of_resent_files(manifest, registry)
+
+    assert rows_of(harmed.selectExpr("table_path", "key[0] AS key", "harm")) == {
+        (table, f"{key}={harm}", harm): 1
+        for table, key in (("t", "k"), ("u", "id"))
+        for harm in ("revived", "lost", "reverted")
+    }
 
 
 def test_only_a_name_that_succeeds_another_is_a_renaming(manifest_of):
@@ -45,7 +62,8 @@ def test_only_a_name_that_succeeds_another_is_a_renaming(manifest_of):
 def test_each_overlap_misses_the_records_that_came_later_still(manifest_of):
     files = manifest_of((2, 1, "K\nearly"), (3, 3, "K\n1"), (4, 5, "K\n1\n2"), (5, 9, "K\n1"))
     losses = staging_audit.losses_by_overlap(files)
-    assert rows_of(losses, "overlap_days", "missed_records") == {(0, 3): 1, (1, 1): 1, (4, 0): 1}
+    missed = sorted(rows_of(losses, "overlap_days", "missed_records").elements())
+    assert missed == [(0, 3), (1, 1), (2, 1), (3, 1), (4, 0)]
 
 
 def test_spellings_of_one_key_are_grouped(spark):
@@ -56,20 +74,55 @@ def test_spellings_of_one_key_are_grouped(spark):
     assert rows_of(variants, "k", "is_newest") == {("WO10", False): 1, (" wo010", True): 1}
 
 
-def test_types_tolerate_few_misfits_and_leave_codes_as_text(spark):
-    rows = [("I", str(n), f"{n}.25", f"{n:03d}", "2024-02-29", None) for n in range(39)]
-    rows += [("I", "n/a", "7", "007", "2023-02-29", None), ("D", *["ignored"] * 5)]
-    columns = ["op", "qty", "price", "code", "due", "unused"]
-    log = spark.createDataFrame(rows, ", ".join(f"{name} string" for name in columns))
+def test_types_are_the_narrowest_that_nearly_all_distinct_rows_fit(spark):
+    rows = [(str(n), str(n * 10**8), f"{n}.250", f"{n:03d}", "2024-02-29", None) for n in range(39)]
+    rows += [("n/a", "-1", "0.125", "007", "2023-02-29", None), ("deleted",) * 6]
+    events = [
+        (*row, "D" if row[-1] else "I", *lineage(datetime(2024, 3, 7), position, "a.csv"))
+        for position, row in enumerate(rows)
+    ]
+    columns = "qty string, id string, price string, code string, due string, unused string, "
+    log = spark.createDataFrame(events + [events[-2]] * 9, columns + LOG_SCHEMA)
     suggested = profiling.suggest_types({"t": log})
     assert set(rows_of(suggested, "column_name", "suggested_type", "misfit_rows")) == {
-        ("qty", "bigint", 1),
-        ("price", "decimal(38,2)", 0),
+        ("qty", "tinyint", 1),
+        ("id", "bigint", 0),
+        ("price", "decimal(4,2)", 1),
         ("code", "string", 0),
         ("due", "date", 1),
     }
 
 
+def test_a_time_and_a_remark_that_were_swapped_are_moved_back(spark):
+    draw, words = random.Random(0), ["seam", "loose,", "OK", "size 12", "re-cut", "Hem.", "(twice)"]
+    sound = [
+        (f"2024-03-07 08:{n % 60:02d}:00", " ".join(draw.choices(words, k=9)), "I", str(n // 20))
+        for n in range(400)
+    ]
+    stored = [(remark, time, *rest) for time, remark, *rest in sound[:20]] + sound[20:]
+    log = spark.createDataFrame(stored, ["checked_at", "remark", "op", "cdc_filename"])
+    assert rows_of(repair_shifted_columns(log), *log.columns) == dict.fromkeys(sound, 1)
+
+
+def test_the_legacy_logs_order_numbers_return_to_their_column(spark, exports):
+    def misplaced(rows):
+        return rows.where("NOT contains(upper(order_no), 'WO')").count()
+
+    stored = spark.read.parquet(f"{exports['medium']}/legacy_order_log.parquet")
+    repaired = legacy_log_repair(spark, exports["medium"])
+    assert repaired.count() == stored.count()
+    assert misplaced(repaired) <= 0.05 * misplaced(stored) and misplaced(stored) > 20
+
+
+def test_a_history_keeps_source_columns_that_are_named_like_its_own(spark):
+    log = log_of(spark, [event("a", "I", "2024-03-07", "x"), event("a", "D", "2024-03-08")])
+    log = log.withColumnsRenamed({"k": "version_no", "v": "valid_to"})
+    versions = history.version_history(log, ["version_no"])
+    assert rows_of(versions, "source-version_no", "source-valid_to", "version_no", "valid_to") == {
+        ("a", "x", 1, datetime(2024, 3, 8)): 1
+    }
+
+
 def test_checksums_can_be_computed_without_spark(spark):
     def digest(text):
         return int(hashlib.md5(text.encode()).hexdigest()[:15], 16)

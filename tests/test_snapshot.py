@@ -2,6 +2,7 @@
 
 from datetime import date, timedelta
 from pathlib import Path
+from threading import Barrier
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -22,7 +23,7 @@ from tests.builders import (
 )
 from varve import SnapshotOptions, ingest, read_registry, run_day, snapshot_table
 from varve.operators.snapshots import fold
-from varve.plans import snapshot
+from varve.plans.parallel import for_each_table
 from varve.plans.snapshot import backfill, catch_up
 from varve.sources.event_log import EventLog, UnfinishedIngestError
 from varve.sources.registry import REGISTRY_COLUMNS
@@ -67,9 +68,7 @@ def test_a_fold_shuffles_once_and_shrinks_each_key_first(spark):
     assert "Partial" in plan.partition("Exchange")[2].partition("WindowGroupLimit")[2]
 
 
-@pytest.mark.parametrize("large_bytes", [0, snapshot.LARGE_TABLE_BYTES])
-def test_nightly_runs_equal_a_replay(spark, log, store, monkeypatch, large_bytes):
-    monkeypatch.setattr(snapshot, "LARGE_TABLE_BYTES", large_bytes)
+def test_nightly_runs_equal_a_replay(spark, log, store):
     events = random_events(1, count=80)
     log.append(log_of(spark, events))
 
@@ -88,14 +87,22 @@ def test_the_store_itself_sorts_each_file_by_key(spark, store):
     assert all(keys == sorted(keys) for keys in column_by_file(store.location, "k"))
 
 
-def test_sparing_untouched_rows_still_merges_keys_that_were_stored_twice(spark):
-    stored = log_of(spark, random_events(2, count=40)).where("op = 'U'")
-    events = log_of(spark, random_events(3, count=5))
-    assert rows_of(fold(events, KEYS, stored, few_changes=True)) == rows_of(
-        fold(events, KEYS, stored)
+def test_a_fold_merges_keys_that_were_stored_twice(spark):
+    stored = [row for row in random_events(2, count=40) if row[2] == "U"]
+    events = [event("a", "U", "2024-03-13 08:00", "new")]
+    assert values_of(fold(log_of(spark, events), KEYS, log_of(spark, stored))) == replayed(
+        stored + events
     )
 
 
+def test_a_backfill_spans_only_the_days_with_sequenced_events(spark, log, store):
+    strays = [event("b", "I", f"{day} 08:00", position=None) for day in (THURSDAY, DAYS[-1])]
+    log.append(log_of(spark, strays))
+    assert backfill(log, store, KEYS) == []
+    log.append(log_of(spark, [event("a", "I", "2024-03-08 08:00")]))
+    assert backfill(log, store, KEYS) == [FRIDAY]
+
+
 def test_an_incremental_run_opens_no_file_of_another_date(spark, log, store):
     log.append(log_of(spark, [event(str(day), "I", f"{day} 08:00") for day in DAYS]))
     backfill(log, store, KEYS, through=FRIDAY)
@@ -148,6 +155,33 @@ def test_a_half_written_log_is_refused(spark, log, store):
         snapshot_table(log, store, KEYS, THURSDAY)
 
 
+def test_only_the_files_of_a_stopped_append_can_complete_it(staging, logs, log, store):
+    stage(staging, "db/s/t/20240307-080000000.csv", "Op,K\nI,a\nI,b\n")
+    stage(staging, "db/s/t/FULLLOAD-20240307-010000000-LOAD00000001.csv", "K\nc\n")
+    with stopping_in(EventLog, "finish_append"):
+        ingest(staging, logs)
+
+    ingest(staging, logs, kinds=["full_load"])
+    log.append(log_of(staging.spark, [event("d", "I", "2024-03-07 09:00")]))
+    with pytest.raises(UnfinishedIngestError):
+        snapshot_table(log, store, KEYS, THURSDAY)
+
+    ingest(staging, logs, kinds=["change"])
+    snapshot_table(log, store, KEYS, THURSDAY)
+    assert set(values_of(store.state_on(THURSDAY))) == set("abcd")
+
+
+def test_tables_that_run_together_are_in_different_fair_pools(spark):
+    together = Barrier(3)
+
+    def pool_of(_):
+        together.wait()
+        return spark.sparkContext.getLocalProperty("spark.scheduler.pool")
+
+    assert len(set(for_each_table(spark, "abc", pool_of).or_raise().values())) == 3
+    assert spark.conf.get("spark.scheduler.mode") == "FAIR"
+
+
 def test_an_ingest_neither_waits_for_a_snapshot_nor_shows_in_it(staging, logs, log, store):
     log.append(log_of(staging.spark, [event("before", "I", "2024-03-07 08:00")]))
     stage(staging, "db/s/t/20240307-090000000.csv", "Op,K\nI,meanwhile\n")
@@ -183,7 +217,7 @@ def test_tables_are_found_at_any_depth_and_only_by_their_data_files(logs):
     ):
         (logs.root / path).write_json({})
     assert logs.table_paths() == ["shallow", "shallow/nested"]
-    assert logs.table("shallow/nested").sizes([THURSDAY, FRIDAY]).keys() == {THURSDAY}
+    assert logs.table("shallow/nested").file_names() == {THURSDAY: ["a.parquet"]}
 
 
 def test_a_stopped_backfill_goes_on_from_the_last_complete_date(spark, log, store):

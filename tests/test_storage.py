@@ -3,14 +3,17 @@
 import os
 import time
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JError
 from pyspark.sql import functions as F
 
-from tests.builders import KEYS, values_of
+from tests.builders import KEYS, event, log_of, stopping_in, values_of
 from varve.sources import versioned
-from varve.sources.locks import table_lock
+from varve.sources.event_log import EventLog, UnfinishedIngestError
+from varve.sources.locks import LeaseLostError, table_lock
 from varve.sources.scratch import SHARED_FOLDER_SETTING, pin, workspace
 from varve.sources.storage import Location
 from varve.sources.versioned import UpsertTable, VersionedTable
@@ -49,6 +52,45 @@ def test_the_claim_of_a_dead_job_runs_out(folder):
         assert claim.exists()
 
 
+def _refuse(*_):
+    raise Py4JError("the store is away")
+
+
+def test_a_renewal_that_fails_is_tried_again(folder, monkeypatch):
+    with table_lock(folder, lease_seconds=3) as require_held:
+        with monkeypatch.context() as outage:
+            outage.setattr(Location, "write_json", _refuse)
+            time.sleep(0.7)
+        time.sleep(2)
+        require_held()
+
+
+def test_a_job_that_lost_its_lease_fails_before_it_writes(spark, log, monkeypatch):
+    short_lock = partial(table_lock, lease_seconds=1)
+    monkeypatch.setattr("varve.sources.dated_table.table_lock", short_lock)
+    with pytest.raises(LeaseLostError), log.lock():
+        with monkeypatch.context() as outage:
+            outage.setattr(Location, "write_json", _refuse)
+            time.sleep(1)
+        log.append(log_of(spark, [event("a", "I", "2024-03-07")]))
+    assert not log.has_data()
+
+
+def test_losing_the_lease_cancels_a_running_write(spark, folder, monkeypatch):
+    endless = spark.range(0, 10**13, numPartitions=1).where("xxhash64(id) = 0")
+    with pytest.raises(Exception, match="cancelled"), table_lock(folder, lease_seconds=1):
+        monkeypatch.setattr(Location, "write_json", _refuse)
+        endless.write.parquet(f"{folder}/rows")
+
+
+def test_a_torn_note_still_tells_of_an_unfinished_append(spark, log):
+    with stopping_in(EventLog, "finish_append"):
+        log.append(log_of(spark, [event("a", "I", "2024-03-07")]))
+    (log.location / "_pending.json").write_bytes(b"")
+    with pytest.raises(UnfinishedIngestError):
+        log.read_between_appends()
+
+
 def test_readers_keep_their_version_while_a_table_is_replaced(spark, folder):
     table = VersionedTable(folder)
     assert table.read().isEmpty()

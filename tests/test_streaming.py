@@ -1,7 +1,8 @@
 """Streams give the same result for any order and split, and after stops and replays."""
 
 from collections import Counter
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
+from time import monotonic
 
 from pyspark.sql import functions as F
 
@@ -99,7 +100,8 @@ def test_a_monitor_resumes_without_counting_twice_and_joins_stretches(spark, fol
 
 
 def test_days_close_once_passed_and_stragglers_go_to_the_corrections(spark, folder, store):
-    closer = DayCloser(EventLog(folder / "accepted"), EventLog(folder / "late"), store, KEYS)
+    logs = EventLog(folder / "accepted"), EventLog(folder / "late")
+    closer = DayCloser(*logs, store, KEYS, quorum=1)
     thursday = date(2024, 3, 7)
 
     def apply(*events):
@@ -121,11 +123,34 @@ def test_days_close_once_passed_and_stragglers_go_to_the_corrections(spark, fold
     }
 
 
-def test_a_stamp_from_the_future_closes_no_day_that_has_not_ended(spark, folder, store):
+def test_a_stamp_from_a_wrong_clock_closes_no_day(spark, folder, store):
     closer = DayCloser(EventLog(folder / "accepted"), EventLog(folder / "late"), store, KEYS)
-    times = [datetime.now() + timedelta(days=days) for days in (-3, 400)]
-    closer.apply(log_of(spark, [event("a", "U", time) for time in times]))
-    assert times[0].date() < closer.closed_through() < date.today()
+
+    def closed_after(*times):
+        for time in times:
+            closer.apply(log_of(spark, [event("a", "U", f"2024-03-{time}")]))
+        return store.dates()
+
+    assert closed_after("07 08:00", "17 08:00", "17 08:00", "17 08:00", "07 09:00") == []
+    assert closed_after("08 02:00", "08 03:00") == []
+    assert closed_after("18 08:00") == [date(2024, 3, 7)]
+    assert closer.corrections.read().isEmpty()
+
+
+def test_a_streamed_history_keeps_a_source_column_named_valid_to(spark, folder):
+    table = HistoryTable(folder, KEYS)
+    for row in (event("a", "I", "2024-03-07", "x"), event("a", "D", "2024-03-08")):
+        table.apply(log_of(spark, [row]).withColumnRenamed("v", "valid_to"))
+    assert rows_of(table.read(), "source-valid_to", "valid_to") == {("x", datetime(2024, 3, 8)): 1}
+
+
+def test_a_batch_of_one_key_reads_one_bucket(spark, folder):
+    table, batch = CurrentTable(folder, KEYS), log_of(spark, [event("busy", "U", "2024-03-13")])
+    for rows in (log_of(spark, random_events(0)), batch):
+        table.apply(rows)
+    stored = table.stored.read_copies(near=batch)
+    assert len({path.split("/")[-2] for path in stored.inputFiles()}) == 1
+    assert rows_of(stored, "k")["busy",] == 2
 
 
 def test_a_file_stream_takes_new_tables_and_columns_and_no_row_twice(staging, logs, folder):
@@ -150,11 +175,17 @@ def test_a_delete_holds_against_an_older_file_that_lands_later(staging, folder):
     stage(staging, "db/s/t/20240308-080000000.csv", "Op,K\nD,a\n")
     run = StreamRun(folder / "checkpoint", every="100 milliseconds")
     query = stream_into_current_table(staging, "db/s/t", table, run)
+
+    def await_version(number):
+        deadline = monotonic() + 120
+        while table.stored.latest().number < number:
+            assert not query.awaitTermination(0.1) and monotonic() < deadline
+
     try:
-        query.processAllAvailable()
-        draft = stage(staging, "db/s/t/.draft", "Op,K,V\nI,a,old\nI,b,old\n")
-        draft.rename(draft.with_name("20240307-080000000.csv"))
-        query.processAllAvailable()
+        await_version(1)
+        draft = stage(staging, "draft", "Op,K,V\nI,a,old\nI,b,old\n")
+        draft.rename(draft.parent / "db/s/t/20240307-080000000.csv")
+        await_version(2)
     finally:
         query.stop()
     assert values_of(table.read()) == {"b": "old"}
