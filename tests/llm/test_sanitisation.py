@@ -5,6 +5,7 @@ All addresses, numbers and names here are made up for the tests.
 
 import random
 import re
+from itertools import product
 
 import pytest
 
@@ -70,6 +71,14 @@ def test_very_long_runs_and_very_many_matches_take_linear_time(spark):
     )
 
 
+def test_a_long_list_of_revealing_names_takes_no_quadratic_time(spark):
+    names = map("".join, product("abcdefghijklm", repeat=4))
+    text = "".join(f"{name} {name}@example.com\n" for name in names)
+    rows = [(1, text), (2, text), (3, "other")]
+    clean = sanitise(docs_of(spark, rows))
+    assert rows_of(clean, "text") == {("[REMOVED] [EMAIL]\n" * 13**4,): 2, ("other",): 1}
+
+
 def test_rewriting_removes_overlapping_spans_whole_and_touches_nothing_else(spark):
     changed = {
         "😀 ann@example.com, é 192.0.2.1": "😀 [EMAIL], é [IP]",

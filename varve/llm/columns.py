@@ -73,9 +73,20 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
             partial, lambda own, i: combine(own, F.coalesce(F.get(partial, i - distance), F.lit(0)))
         )
 
-    def scan(array: Column) -> Column:
-        steps = F.ceil(F.log2(F.size(array) + 1)).cast("int")
-        distances = F.transform(integers(0, steps), lambda power: F.pow(2, power).cast("int"))
-        return F.aggregate(distances, array, step)
+    return bind(values, lambda array: F.aggregate(_powers_of_two(array), array, step))
 
-    return bind(values, scan)
+
+def sorted_contains(values: Column, wanted: Column) -> Column:
+    """Whether a sorted array holds a value, by bisection."""
+
+    def step(place: Column, distance: Column) -> Column:
+        return F.when(F.get(values, place + distance) <= wanted, place + distance).otherwise(place)
+
+    last_not_above = F.aggregate(F.reverse(_powers_of_two(values)), F.lit(0), step)
+    return F.get(values, last_not_above).eqNullSafe(wanted)
+
+
+def _powers_of_two(array: Column) -> Column:
+    """1, 2, 4 and so on, up to the size of an array."""
+    steps = F.ceil(F.log2(F.size(array) + 1)).cast("int")
+    return F.transform(integers(0, steps), lambda power: F.pow(2, power).cast("int"))

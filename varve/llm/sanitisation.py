@@ -19,6 +19,7 @@ from varve.llm.columns import (
     keyed_rows,
     matches,
     running,
+    sorted_contains,
     text_or_empty,
 )
 from varve.llm.identifiers import KINDS, Kind, identifiers, located_matches
@@ -66,7 +67,7 @@ def sanitise(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFram
 
 
 def _with_spans(docs: DataFrame, disclosure: Disclosure) -> DataFrame:
-    text, replacements = text_or_empty("row.text"), F.col("replacements")
+    text, risky = text_or_empty("row.text"), F.col("risky")
 
     def span(found: Column, rank: int, kind: str, replacement: Column) -> Column:
         return F.struct(
@@ -81,20 +82,20 @@ def _with_spans(docs: DataFrame, disclosure: Disclosure) -> DataFrame:
         return span(found, KINDS.index(kind), kind.name, F.lit(f"[{kind.name.upper()}]"))
 
     def term_span(found: Column) -> Column:
-        return span(found, len(KINDS), "term", F.try_element_at(replacements, F.lower(found.match)))
+        return span(found, len(KINDS), "term", _remedy(F.lower(found.match), risky))
 
     terms = F.transform(located_matches(text, _TERM), term_span)
     revealing = F.filter(terms, lambda term: term.replacement.isNotNull())
     spans = F.concat(
         identifiers(text, identifier_span),
-        F.when(replacements.isNotNull(), revealing).otherwise(F.array()),
+        F.when(risky.isNotNull(), revealing).otherwise(F.array()),
     )
     rows = keyed_rows(docs).join(_revealing_terms(docs, disclosure), "key", "left")
     return rows.select("key", "row", F.sort_array(spans).alias("spans"))
 
 
 def _revealing_terms(docs: DataFrame, disclosure: Disclosure) -> DataFrame:
-    """For the ``key`` of each document with revealing terms, a map to their ``replacements``."""
+    """For the ``key`` of each document that has any, its ``risky`` terms and stems in order."""
     with workspace(docs.sparkSession, "sanitisation") as scratch:
         mentions = pin(_mentions(docs, disclosure.reach), scratch)
         neighbours = mentions.select("key", "copies", "entity", F.explode("terms").alias("term"))
@@ -112,8 +113,8 @@ def _revealing_terms(docs: DataFrame, disclosure: Disclosure) -> DataFrame:
         risky = pin_lookup(risky.select("entity", "term"), scratch)
 
         own = neighbours.join(risky, ["entity", "term"], "left_semi")
-        own = own.groupBy("key").agg(F.collect_set("term").alias("terms"))
-        return pin_lookup(own.select("key", bind(F.col("terms"), _remedies).alias("replacements")))
+        in_order = F.sort_array(F.collect_set("term")).alias("risky")
+        return pin_lookup(own.groupBy("key").agg(in_order))
 
 
 def _mentions(docs: DataFrame, reach: int) -> DataFrame:
@@ -146,14 +147,10 @@ def _with_stems(words: Column) -> Column:
     return bind(terms, lambda own: F.concat(own, F.array_distinct(F.transform(own, _stem))))
 
 
-def _remedies(risky: Column) -> Column:
-    """A map from each risky term to its stem, or to a mark where the stem would not hide it."""
-
-    def remedy(term: Column) -> Column:
-        is_exposed = (F.length(term) <= _STEM_LETTERS) | F.array_contains(risky, _stem(term))
-        return F.when(is_exposed, F.lit(_REMOVED)).otherwise(_stem(term))
-
-    return F.map_from_arrays(risky, F.transform(risky, remedy))
+def _remedy(term: Column, risky: Column) -> Column:
+    """Null for a harmless term; else its stem, or a mark where the stem would not hide it."""
+    is_exposed = (F.length(term) <= _STEM_LETTERS) | sorted_contains(risky, _stem(term))
+    return F.when(sorted_contains(risky, term), F.when(is_exposed, _REMOVED).otherwise(_stem(term)))
 
 
 def _replaced(text: Column, spans: Column) -> Column:
