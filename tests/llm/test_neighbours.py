@@ -12,13 +12,17 @@ from varve.llm.neighbours import Layout, quantise, top_inner_products
 SMALL_TASKS = Layout(max_pivots=12, group_queries=8, slice_vectors=100)
 
 
+def _score(left, right):
+    return max(1 - 2**63, min(sum(map(int.__mul__, left, right)), 2**63 - 1))
+
+
 def _assert_exact(spark, rows, k, layout=Layout(), ignored=(), every=10):
     def table(own):
         return table_of(spark, [*own, *ignored], "vec_id long, vector array<long>")
 
     expected = []
     for query_id, query in rows[::every]:
-        scores = [(-sum(map(int.__mul__, query, v)), i) for i, v in rows if i != query_id]
+        scores = [(-_score(query, v), i) for i, v in rows if i != query_id]
         expected += [(query_id, n, i, -s) for n, (s, i) in enumerate(sorted(scores)[:k], 1)]
     found = top_inner_products(table(rows[::every]), table(rows), k, layout)
     assert rows_of(found) == counted(expected)
@@ -49,12 +53,14 @@ def test_clustered_vectors_reach_only_the_groups_that_need_them(spark, monkeypat
 
 def test_odd_rows_take_no_part_and_few_candidates_are_all_returned(spark):
     rows = [(-5, [1, 2, 3]), (0, []), (1, [4]), (2, [-1, -1, -1, 7])]
-    ignored = [(None, [9]), (7, None), (8, [9, None]), (9, [2**32]), (1, [4]), (1, [5])]
+    ignored = [(None, [9]), (7, None), (8, [9, None]), (1, [4]), (1, [5])]
     _assert_exact(spark, rows, 10, ignored=ignored, every=1)
 
 
-def test_scores_beyond_the_precision_of_doubles_are_exact(spark):
-    vectors = 2**30 + np.random.default_rng(2).integers(-2, 3, (80, 4))
+@pytest.mark.parametrize("size", [2**29, 2**30, 2**40])
+def test_scores_beyond_the_precision_of_doubles_are_exact(spark, size):
+    draw = np.random.default_rng(2)
+    vectors = size * draw.choice([-1, 0, 1, 1, 1], (80, 1)) + draw.integers(-2, 3, (80, 4))
     _assert_exact(spark, list(enumerate(vectors.tolist())), 3, SMALL_TASKS)
 
 

@@ -26,6 +26,7 @@ _MATRIX_ROWS = 256
 _SAMPLE_PER_PIVOT = 8
 # Bounds are computed in floating point, and loosened by this share so that rounding loses nothing.
 _SLACK = 1e-9
+_GREATEST_SCORE = 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -59,7 +60,7 @@ def top_inner_products(
     Both tables have a ``vec_id`` and an integer ``vector``. A query never finds its own id, ties
     go to the smaller id, and a query with fewer candidates gets them all. Shorter vectors count as
     padded with zeros. A repeated id counts once, with its smallest vector. A row takes no part if
-    its id, its vector or a component is null, or if its score with itself would overflow 64 bits.
+    its id, its vector or a component is null. A score beyond 64 bits counts as the nearest within.
     """
     spark = vectors.sparkSession
     queries, vectors = _usable(queries), _usable(vectors)
@@ -114,6 +115,7 @@ class _Cells(NamedTuple):
             return np.zeros((len(queries), len(self.pivots)))
         # The floor is the (k + 1)-th best witness, since one of them may be the query itself.
         floor = np.partition(queries @ witnesses.T, -self.k - 1, axis=1)[:, [-self.k - 1]]
+        floor = np.where(floor > -_GREATEST_SCORE / 2, np.minimum(floor, _GREATEST_SCORE), -np.inf)
         lengths = np.maximum(np.linalg.norm(queries, axis=1, keepdims=True), 1)
         scale = np.linalg.norm(self.pivots, axis=1).max() + self.radii.max()
         return np.maximum((floor - queries @ self.pivots.T) / lengths - _SLACK * scale, 0)
@@ -121,8 +123,7 @@ class _Cells(NamedTuple):
 
 def _usable(rows: DataFrame) -> DataFrame:
     vector = F.col("vector").cast("array<long>")
-    square = F.aggregate(vector, F.lit(0.0), lambda total, x: total + F.pow(x, 2))
-    valid = rows.where(F.col("vec_id").isNotNull() & (square < 2.0**63 * (1 - _SLACK)))
+    valid = rows.where(F.col("vec_id").isNotNull() & F.forall(vector, lambda x: x.isNotNull()))
     by_id = valid.groupBy(F.col("vec_id").cast("long").alias("id"))
     return pin(by_id.agg(F.min(vector).alias("vector")))
 
@@ -211,7 +212,7 @@ def _best(queries: pa.Table, vectors: pa.Table, k: int) -> pa.Table:
             query_ids = block["id"].to_numpy()
             scores = _exact_products(_unpacked(block["vector"]), matrix)
             is_own = query_ids[:, None] == ids
-            scores[is_own] = np.iinfo(np.int64).min
+            scores[is_own] = -_GREATEST_SCORE - 1
             wanted = min(k, len(ids))
             last = np.partition(scores, -wanted, axis=1)[:, [-wanted]]
             is_better, is_tied = scores > last, scores == last
@@ -224,9 +225,12 @@ def _best(queries: pa.Table, vectors: pa.Table, k: int) -> pa.Table:
 
 def _exact_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Doubles multiply much faster than integers, and are exact while no sum reaches 2 ** 53."""
-    if left.shape[1] * int(abs(left).max()) * int(abs(right).max()) < 2**53:
+    greatest = left.shape[1] * abs(left.astype(float)).max() * abs(right.astype(float)).max()
+    if greatest < 2**53:
         return (left.astype(float) @ right.astype(float).T).astype(np.int64)
-    return left @ right.T
+    kind = np.int64 if greatest < _GREATEST_SCORE / 2 else object
+    exact = left.astype(kind) @ right.astype(kind).T
+    return exact.clip(-_GREATEST_SCORE, _GREATEST_SCORE).astype(np.int64)
 
 
 def _ranked(found: DataFrame, k: int) -> DataFrame:
