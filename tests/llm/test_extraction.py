@@ -126,6 +126,8 @@ def test_odd_rows_each_give_a_row(spark):
         ("<nav>a</nav><footer>b</footer><form>c<button>d</button></form>", ""),
         ("<form><nav>a</nav><main><p>b</p><form>c</form></main></form>", "b"),
         ('<div class="has-sidebar"><p>a</p><p hidden>b</p><p class="cookieNotice">c</div>', "a"),
+        ('<div class="sidebar-left"><aside><article>a</article></aside><article>b', "b"),
+        ('<div class="c-3ad9"><p>a</p><div class="ad2">b</div></div>', "a"),
         ('<article><p>a</p><ul><li><a href="/">b</a></ul><ul><li>c<li>d</ul></article>', "a\nc\nd"),
         ('<article><p><a href="/">a</a></p><svg/><p>b</p></article>', "a\nb"),
         (f"<h1>Title</h1><div><p>{NOTICE}</p></div><div>Day 1</div>", f"Title\n{NOTICE.strip()}"),

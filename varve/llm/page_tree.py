@@ -1,7 +1,7 @@
 """Reading HTML, however broken, into a tree of block elements and the texts that they hold.
 
 Every element and text gets a *token*: a hash of its role. An element's role is its path of tags
-and class words, with its place among like containers; a text's is its words and its element's role.
+and class names, with its place among like containers; a text's is its words and its element's role.
 """
 
 import re
@@ -54,7 +54,10 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
-_NAME_WORD = re.compile(r"\b(?:has|no|with|tag|category)[-_]\S*|([A-Z]?[a-z]+|[A-Z]+)")
+# Names that describe an element and do not name it, and generated ones, yield no words.
+_NAME_WORD = re.compile(
+    r"\b(?:has|no|with|tag|category)[-_]\S*|\b[A-Za-z]*+[0-9]++[A-Za-z]\w*|([A-Z]?[a-z]+|[A-Z]+)"
+)
 _HUGE_REFERENCE = re.compile(r"&#0*+([0-9]{0,8})[0-9]*(?<=[0-9])")
 
 
@@ -154,7 +157,7 @@ class _Builder:
         self.page.elements.append(self._current)
         self._open_tags[tag] += 1
         if tag in ("main", "article") and not self._has_frame:
-            self._clear_frame(forms_only=tag == "article")
+            self._clear_frame()
 
     def close(self, tag: str) -> None:
         ended = None
@@ -163,24 +166,22 @@ class _Builder:
             self._open_tags[ended] -= 1
             self.in_link = False
 
-    def _clear_frame(self, forms_only: bool) -> None:
-        """What wraps the main element, or a form around an article, frames the whole page."""
-        self._has_frame, element = True, self._current
-        while element := element.parent:
-            element.is_furniture &= forms_only and element.tag != "form"
+    def _clear_frame(self) -> None:
+        """The boxes and forms around the first article frame the page, whatever they are called."""
+        if not any(self._open_tags[tag] for tag in _FURNITURE - {"form"}):
+            self._has_frame, element = True, self._current
+            while not self._current.is_furniture and (element := element.parent):
+                element.is_furniture = False
 
 
 @lru_cache(maxsize=4096)
 def _read_attributes(attributes: str) -> tuple[str, bool]:
-    """The words that name an element, and whether they or its style mark it as no article text."""
-    words, is_hidden = [], False
-    for name, value in _ATTRIBUTE.findall(attributes):
-        name = name.lower()
-        if name in ("class", "id", "role"):
-            words += [word.lower() for word in _NAME_WORD.findall(value) if word]
-        elif name == "hidden" or name == "style" and "display:none" in value.replace(" ", ""):
-            is_hidden = True
-    return " ".join(words), is_hidden or not _FURNITURE_WORDS.isdisjoint(words)
+    """An element's name without numbers, and whether its attributes mark it as no article text."""
+    values = {name.lower(): value.strip("'\"") for name, value in _ATTRIBUTE.findall(attributes)}
+    names = [values[name] for name in ("class", "id", "role") if name in values]
+    words = {word.lower() for word in _NAME_WORD.findall(" ".join(names))}
+    is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+    return re.sub("[0-9]+", "", "".join(names[:1])), is_hidden or bool(words & _FURNITURE_WORDS)
 
 
 def _token(content: str, context: int) -> int:
