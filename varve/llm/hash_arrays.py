@@ -7,7 +7,7 @@ so an entry holds just the number of its row.
 
 import uuid
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import astuple, dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -21,6 +21,8 @@ BLOCK_SCHEMA = "shard int, size long, hashes binary, counts binary"
 
 _BUCKET_SIZE_BITS = 4
 _CODEC = "zstd"
+# Linux lets a process hold 65,530 memory maps, which all its tables share.
+_MOST_MAPPED_SHARDS = 8192
 
 
 @dataclass
@@ -105,6 +107,9 @@ class HashArrays:
     def __post_init__(self):
         self._mapped: dict[int, list[np.ndarray]] = {}
 
+    def __reduce__(self):
+        return HashArrays, astuple(self)
+
     def _search(self, shard: int, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         starts, tails, row_numbers, rows = self._arrays_of(shard)
         buckets, wanted = self._split(hashes, len(starts).bit_length() - 1)
@@ -118,6 +123,8 @@ class HashArrays:
 
     def _arrays_of(self, shard: int) -> list[np.ndarray]:
         if shard not in self._mapped:
+            if len(self._mapped) == _MOST_MAPPED_SHARDS:
+                self._mapped.popitem()
             if is_mounted(self.folder):
                 _, folder = resolve(self.folder)
             else:

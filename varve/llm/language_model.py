@@ -36,7 +36,6 @@ _WIDTH = 6
 _BEGIN, _END = xxh3_64_intdigest(b" begin"), xxh3_64_intdigest(b" end")
 _ODD_MULTIPLIER = 0x9E3779B97F4A7C15
 
-_TEXT_BYTES_PER_SHARD = 12 << 20
 _DESCRIPTION = "model.json"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -107,18 +106,23 @@ class NgramModel:
         return probability[is_token], occurrences, bounds - np.arange(len(bounds))
 
 
-def train_model(docs: DataFrame, folder: Location, order: int = 3) -> NgramModel:
+def train_model(
+    docs: DataFrame, folder: Location, order: int = 3, shard_text_bytes: int = 12 << 20
+) -> NgramModel:
     """Count all n-grams of all rows and store the model in a folder that executors share.
 
     A null text is just an end mark, and repeated rows count each time. Without any rows the model
     knows only the unknown token, whose probability is 1.
+
+    A task that stores a shard needs about 20 times ``shard_text_bytes`` of memory. Raise it as far
+    as the executors allow, since counting and scoring slow down with many thousands of shards.
     """
     if order < 1:
         raise ValueError("the order must be at least 1")
     spark, texts = docs.sparkSession, ids_and_texts(docs).select("text")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shard_bits = math.ceil(math.log2(max(2, tasks, size / _TEXT_BYTES_PER_SHARD)))
+    shard_bits = math.ceil(math.log2(max(2, tasks, size / shard_text_bytes)))
 
     orders: list[Order] = []
     for length in range(order, 0, -1):
