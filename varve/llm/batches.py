@@ -8,8 +8,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from varve.sources.shipping import ship_library
 
@@ -49,21 +47,6 @@ def split_words(texts: pa.Array) -> Words:
     return Words(encoded.dictionary, encoded.indices.to_numpy(), bounds_of(counts))
 
 
-def arrow_schema(columns: str) -> pa.Schema:
-    """The Arrow form of a Spark schema. This needs the session, so tasks cannot call it."""
-    return to_arrow_schema(StructType.fromDDL(columns))
-
-
-def batch_of(rows: Iterable[tuple], schema: pa.Schema) -> pa.RecordBatch:
-    """Python tuples as an Arrow batch."""
-    return pa.RecordBatch.from_struct_array(pa.array(list(rows), pa.struct(schema)))
-
-
-def rows_of(batch: pa.RecordBatch) -> Iterator[tuple]:
-    """An Arrow batch as Python tuples."""
-    return zip(*(column.to_pylist() for column in batch.columns))
-
-
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """Where each of some consecutive groups starts, and where the last one ends."""
     return np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))

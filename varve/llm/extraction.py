@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from varve.llm.batches import Batches, arrow_schema, batch_of, map_batches, rows_of, slices
+from varve.llm.batches import Batches, map_batches, slices
 from varve.llm.columns import text_or_empty
 from varve.llm.page_slots import (
     Template,
@@ -27,6 +27,7 @@ from varve.llm.page_slots import (
 )
 from varve.llm.page_tree import parse_page
 from varve.sources.scratch import pin, pin_lookup, workspace
+from varve.sources.shipping import map_rows
 
 _HOST = r"^(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 _TOKEN_SCHEMA = (
@@ -46,11 +47,11 @@ def extract_main_text(pages: DataFrame, min_pages: int = 4, min_share: float = 0
     def extract(batches: Batches) -> Batches:
         for batch in slices(batches, "html"):
             templates, texts = {}, []
-            for row, (host, html) in enumerate(rows_of(batch.select(["host", "html"]))):
+            for row, host in enumerate(batch["host"].to_pylist()):
                 if host not in templates:
                     entries = batch["template"][row].as_py() or []
                     templates[host] = Template(TemplateToken(**entry) for entry in entries)
-                blocks = article_blocks(parse_page(html), templates[host])
+                blocks = article_blocks(parse_page(batch["html"][row].as_py()), templates[host])
                 texts.append("\n".join(block.text for block in blocks))
             yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts))
 
@@ -102,14 +103,8 @@ def _with_hosts(pages: DataFrame) -> DataFrame:
 
 def _page_tokens(pages: DataFrame) -> DataFrame:
     """One row for each distinct token of each page, with its first position."""
-    schema = arrow_schema(_TOKEN_SCHEMA)
-
-    def tokenise(batches: Batches) -> Batches:
-        for batch in slices(batches, "html"):
-            yield batch_of(chain.from_iterable(starmap(_tokens_of, rows_of(batch))), schema)
-
     rows = pages.select("host", F.xxhash64("page_id", "html").alias("page"), "html")
-    return map_batches(rows, tokenise, _TOKEN_SCHEMA)
+    return map_rows(rows, lambda own: chain.from_iterable(starmap(_tokens_of, own)), _TOKEN_SCHEMA)
 
 
 def _tokens_of(host: str, page_key: int, html: str) -> Iterator[tuple]:

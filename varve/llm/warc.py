@@ -10,11 +10,9 @@ from datetime import UTC, datetime
 from itertools import chain, groupby
 from operator import itemgetter
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from varve.llm.batches import Batches, arrow_schema, batch_of, map_batches, rows_of, slices
 from varve.llm.columns import text_or_empty
 from varve.llm.warc_records import (
     RESPONSE,
@@ -25,6 +23,7 @@ from varve.llm.warc_records import (
     payload_digest,
 )
 from varve.sources.scratch import pin_lookup, workspace
+from varve.sources.shipping import map_rows
 from varve.sources.storage import Location
 from varve.sources.task_files import resolve
 
@@ -57,29 +56,25 @@ def write_archives(
     one attempt. So a lost executor can leave a file behind, but never one that the index names.
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    root, schema = folder.qualified, arrow_schema(_INDEX_SCHEMA)
-
-    def append(sink: pa.NativeFile, archive: str, batch: pa.RecordBatch) -> Iterator[tuple]:
-        for page_id, url, payload, is_revisit, *original in rows_of(batch):
-            digest, revisited = payload_digest(payload), Capture(*original) if is_revisit else None
-            record = encode_record(Capture(page_id, url), payload, digest, date, revisited)
-            kind = REVISIT if is_revisit else RESPONSE
-            yield archive, sink.tell(), len(record), url, digest, page_id, kind
-            sink.write(record)
-
-    def write(batches: Batches) -> Batches:
-        parts = slices(batches, "payload")
-        if (first := next(parts, None)) is not None:
-            archive = f"pages-{uuid.uuid4().hex}.warc.gz"
-            files, path = resolve(f"{root}/{archive}")
-            with files.open_output_stream(path, compression=None, buffer_size=1 << 20) as sink:
-                for batch in chain([first], parts):
-                    yield batch_of(append(sink, archive, batch), schema)
+    root = folder.qualified
+
+    def write(rows: Iterator[tuple]) -> Iterator[tuple]:
+        if (first := next(rows, None)) is None:
+            return
+        archive = f"pages-{uuid.uuid4().hex}.warc.gz"
+        files, path = resolve(f"{root}/{archive}")
+        with files.open_output_stream(path, compression=None, buffer_size=1 << 20) as sink:
+            for page_id, url, payload, is_revisit, *original in chain([first], rows):
+                kind, revisited = (REVISIT, Capture(*original)) if is_revisit else (RESPONSE, None)
+                digest = payload_digest(payload)
+                record = encode_record(Capture(page_id, url), payload, digest, date, revisited)
+                yield archive, sink.tell(), len(record), url, digest, page_id, kind
+                sink.write(record)
 
     folder.make_folder()
     with workspace(pages.sparkSession, "warc") as scratch:
         rows = _with_originals(pages, min_revisit_bytes, scratch)
-        index = map_batches(rows, write, _INDEX_SCHEMA)
+        index = map_rows(rows, write, _INDEX_SCHEMA)
         index.write.parquet((folder / "index").path)
     return read_index(folder)
 
@@ -95,10 +90,9 @@ def read_records(folder: Location, selected: DataFrame, max_gap: int = 64 << 10)
     Rows are dealt to tasks by stretches of a few MB of a file, so a large file is read by many.
     Records at most ``max_gap`` bytes apart are fetched together.
     """
-    root, schema = folder.qualified, arrow_schema(_RECORD_SCHEMA)
+    root = folder.qualified
 
-    def read(batches: Batches) -> Batches:
-        entries = chain.from_iterable(map(rows_of, batches))
+    def read(entries: Iterator[tuple]) -> Iterator[tuple]:
         for archive, own in groupby(entries, itemgetter(0)):
             files, path = resolve(f"{root}/{archive}")
             with files.open_input_file(path) as source:
@@ -106,7 +100,7 @@ def read_records(folder: Location, selected: DataFrame, max_gap: int = 64 << 10)
                     start = spans[0][0]
                     content = source.read_at(sum(spans[-1]) - start, start)
                     members = (content[at - start : at - start + size] for at, size in spans)
-                    yield batch_of(map(decode_record, members), schema)
+                    yield from map(decode_record, members)
 
     # The rows are tiny beside what they fetch, so adaptive execution must not merge their tasks.
     tasks = int(selected.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -115,7 +109,7 @@ def read_records(folder: Location, selected: DataFrame, max_gap: int = 64 << 10)
         .repartition(tasks, "archive", F.floor(F.col("offset") / _READ_BYTES))
         .sortWithinPartitions("archive", "offset")
     )
-    return map_batches(ranges, read, _RECORD_SCHEMA)
+    return map_rows(ranges, read, _RECORD_SCHEMA)
 
 
 def responses_for(index: DataFrame, selected: DataFrame) -> DataFrame:
