@@ -46,6 +46,24 @@ def _table_site(number, body):
     return f"<TABLE><TR><TD>{menu}<TD>{body}<TD>{NOTICE}<TR><TD>Printed on day {number}</TABLE>"
 
 
+def _nameless_site(number, body):
+    remarks = "".join(f"<div><b>Reader {n}</b><p>{_line(n, 9)}</p></div>" for n in range(2, 9))
+    optional = f"<div>{_line(number, 40)}</div>" * (number % 3)
+    return (
+        f"{optional}<div><p>Filed by our staff</p>{body}<div>{remarks}</div></div>"
+        f"<div><h4>More</h4><p>{_line(-number, 70)}</p></div>"
+    ).replace("Reader", f"Reader {number}")
+
+
+def _two_part_site(number, body):
+    cut = body.rfind("<p>", 0, len(body) // 2 + 100)
+    return (
+        f'<div class="c1 post-{number + 10}"><div class="c2">{body[:cut]}</div>'
+        f'<div class="c3"><h5>From our partners</h5>{_line(number, 20)}</div>'
+        f'<div class="c2">{body[cut:]}</div></div><div class="c4">{_line(-number, 30)}</div>'
+    )
+
+
 def _site(host, render, articles):
     """Rows of an id, a URL, html and the text that should be found in it."""
     for number, lines in enumerate(articles):
@@ -67,8 +85,8 @@ def _assert_extracted(spark, rows):
 def test_each_hosts_template_is_taken_off(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(scratch, "BROADCAST_BYTES", broadcast_bytes)
     articles = [*_articles(0, 30), ["Short."], []]
-    renderers = {"a.example": _marked_site, "b.example": _unmarked_site, "c.example": _table_site}
-    sites = (_site(host, render, articles) for host, render in renderers.items())
+    renderers = _marked_site, _unmarked_site, _table_site, _nameless_site, _two_part_site
+    sites = (_site(f"site-{n}.example", render, articles) for n, render in enumerate(renderers))
     _assert_extracted(spark, [row for site in sites for row in site])
 
 
@@ -93,6 +111,8 @@ def test_text_that_articles_share_is_no_template(spark):
         "common-line.example": [[*lines, "Often said."] for lines in others[:15]] + others[15:],
     }
     rows = [row for host, articles in sites.items() for row in _site(host, _marked_site, articles)]
+    quoting = _marked_site(0, "<p>It was said:</p><blockquote>Only copies quote.</blockquote>")
+    rows += [(99, "https://some-copies.example/", quoting, "It was said:\nOnly copies quote.")] * 6
     _assert_extracted(spark, rows)
 
 

@@ -11,6 +11,7 @@ signature, which tasks combine before the shuffle.
 
 from collections.abc import Iterator
 from itertools import chain, starmap
+from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -31,8 +32,8 @@ from varve.sources.shipping import map_rows
 
 _HOST = r"^(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 _TOKEN_SCHEMA = (
-    "host string, page long, token long, parent long, is_text boolean, position int, "
-    "occurrences int, prose int"
+    "host string, page long, content long, token long, parent long, is_text boolean, "
+    "position int, occurrences int, prose int"
 )
 
 
@@ -62,7 +63,8 @@ def extract_main_text(pages: DataFrame, min_pages: int = 4, min_share: float = 0
 def deduce_templates(pages: DataFrame, min_pages: int, min_share: float) -> DataFrame:
     """Per ``host``, its ``template``: the tokens on at least so many and such a share of its pages.
 
-    The share bounds a template to the tokens of ``1 / min_share`` average pages.
+    The share bounds a template to the tokens of ``1 / min_share`` average pages. Tokens that
+    only copies of one text share are no evidence of a template.
     """
     with workspace(pages.sparkSession, "templates") as scratch:
         tokens = pin(_page_tokens(_with_hosts(pages).where("host != ''")), scratch)
@@ -72,8 +74,9 @@ def deduce_templates(pages: DataFrame, min_pages: int, min_share: float) -> Data
             F.xxhash64(F.count("*"), F.sum("occurrences"), signature).alias("equivalence_class"),
             F.min("parent").alias("parent"),
             F.avg("prose").alias("prose"),
+            (F.min("content") != F.max("content")).alias("pages_differ"),
         )
-        vectors = pin(vectors.where(F.col("support") >= min_pages), scratch)
+        vectors = pin(vectors.where("pages_differ").where(F.col("support") >= min_pages), scratch)
         sizes = vectors.where("parent IS NULL").select("host", F.col("support").alias("pages"))
         frequent = vectors.join(pin_lookup(sizes, scratch), "host")
         frequent = frequent.where(F.col("support") >= min_share * F.col("pages"))
@@ -111,6 +114,7 @@ def _tokens_of(host: str, page_key: int, html: str) -> Iterator[tuple]:
     page = parse_page(html)
     shown = outside_furniture(page)
     prose, is_shown = prose_below(page, shown), {block.position for block in shown}
+    content = crc32("\n".join(block.text for block in shown).encode())
     firsts, totals = {}, {}
     for element in page.elements:
         parent = element.parent and element.parent.token
@@ -120,4 +124,4 @@ def _tokens_of(host: str, page_key: int, html: str) -> Iterator[tuple]:
         firsts.setdefault(token, (element.token, True, position))
         totals.setdefault(token, []).append((len(text) - link_chars) * (position in is_shown))
     for token, amounts in totals.items():
-        yield host, page_key, token, *firsts[token], len(amounts), sum(amounts)
+        yield host, page_key, content, token, *firsts[token], len(amounts), sum(amounts)

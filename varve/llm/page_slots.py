@@ -1,14 +1,19 @@
 """Choosing the article among the slots that a host's template leaves open on one page."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 from varve.llm.page_tree import CONTAINERS, Block, Element, Page
 
-# The share of a slot's prose that a slot inside it needs to count as the article instead; the same
-# for one of several like slots; and the most that may then be left in loose paragraphs.
-_DOMINANT, _DOMINANT_AMONG_LIKE, _LOOSE = 0.5, 0.8, 0.15
+# A box is the article if it outweighs all other kinds together, or each by the first factor. It
+# must outweigh the boxes of its own kind by the second, or else they are parts of one article.
+_LEAD, _LEAD_OVER_LIKE = 1.5, 4
+# Where loose paragraphs hold more than this share, the boxes beside them are parts of the article.
+_LOOSE = 0.15
+# How much more a slot's usual prose counts than one page's, and the prose around the headline.
+_HOST_WEIGHT, _HEADLINE_WEIGHT = 3, 2
+_HEADINGS = frozenset({"h1", "h2", "h3"})
 
 
 class TemplateToken(NamedTuple):
@@ -37,14 +42,7 @@ class Template:
             for token, entry in entries.items()
             if entry.is_ordered and len(outer[entry.equivalence_class]) <= 1
         }
-        self._variable_prose = {token: entry.prose for token, entry in entries.items()}
-        for text in (entry for entry in entries.values() if entry.is_text):
-            around, element = [], text
-            while element := entries.get(element.parent):
-                around.append(element.token)
-            if self._comes_with(text.token, around):
-                for token in around:
-                    self._variable_prose[token] -= text.prose
+        self._variable_prose = self._without_fixed_texts(entries)
 
     def usual_prose(self, element: Element) -> float:
         """The prose that an average page puts into this slot; 0 if the slot is unknown."""
@@ -57,9 +55,22 @@ class Template:
         """
         return self._comes_with(block.token, (element.token for element in _upwards(block.element)))
 
-    def emits_together(self, elements: Iterable[Element]) -> bool:
-        """Whether the elements are fixed parts of one layout, and no repetition of one part."""
-        return len({self._classes.get(element.token, element.token) for element in elements}) == 1
+    def _without_fixed_texts(self, entries: Mapping[int, TemplateToken]) -> dict[int, float]:
+        """Each slot's average prose less the template's own, but no less than any slot within."""
+
+        def around(entry: TemplateToken) -> Iterator[int]:
+            while entry := entries.get(entry.parent):
+                yield entry.token
+
+        prose = {token: entry.prose for token, entry in entries.items() if not entry.is_text}
+        for text in entries.values():
+            if text.is_text and self._comes_with(text.token, around(text)):
+                for token in around(text):
+                    prose[token] -= text.prose
+        for inner in prose:
+            for token in around(entries[inner]):
+                prose[token] = max(prose[token], prose[inner])
+        return prose
 
     def _comes_with(self, text: int, around: Iterable[int]) -> bool:
         return text in self._classes and self._classes[text] in map(self._classes.get, around)
@@ -69,15 +80,18 @@ def article_blocks(page: Page, template: Template) -> list[Block]:
     """The headline and the blocks of the article's slot, without the template's own texts.
 
     If those texts outweigh what the slot usually holds, the host's pages are copies of one article
-    and tell nothing about a template. The page is then read as if it stood alone.
+    and tell nothing about a template. The page is then read as if it stood alone. For a page with
+    no text of its own they must outweigh it by far, as it may simply have no article.
     """
     shown = outside_furniture(page)
     variable = [block for block in shown if not template.emits(block)]
-    slot = _article_slot(page, variable, template)
-    inside = _within(page, slot, _link_lists(page, shown))
+    slots = _Slots(page, variable, template)
+    slot = slots.article()
+    widgets = slots.widgets(slot, labels=filter(template.emits, shown))
+    inside = _within(page, slot, _link_lists(page, shown) | widgets)
     article = [block for block in variable if block.element in inside]
     fixed_prose = _prose(block for block in shown if block.element in inside) - _prose(article)
-    if fixed_prose > template.usual_prose(slot):
+    if fixed_prose > template.usual_prose(slot) * (1 if article else _LEAD_OVER_LIKE):
         return article_blocks(page, Template())
     around = set(_upwards(slot))
     return [
@@ -111,24 +125,79 @@ def prose_below(page: Page, blocks: list[Block]) -> Mapping[Element, int]:
     return prose
 
 
-def _article_slot(page: Page, variable: list[Block], template: Template) -> Element:
-    """Walk down the nested slots for as long as one of them holds most of the prose."""
-    own = prose_below(page, variable)
-    slot = page.elements[0]
-    while slot.tag != "article":
+class _Slots:
+    """A page's nested slots, each weighed by its own prose and by what it usually holds."""
+
+    def __init__(self, page: Page, variable: list[Block], template: Template):
+        self._root, self._template = page.elements[0], template
+        self._own = prose_below(page, variable)
+        headlines = (block.element for block in variable if block.element.tag == "h1")
+        self._headed = set(_upwards(next(headlines, None)))
+
+    def article(self) -> Element:
+        """Walk down for as long as one box holds most of the prose."""
+        slot = self._root
+        while slot.tag != "article":
+            boxes, loose = self._weights(slot)
+            best, total = max(boxes, key=boxes.get, default=None), loose + sum(boxes.values())
+            if best is None or not (best.children or self._template.usual_prose(best)):
+                break
+            if not _stands_out(best, boxes):
+                break
+            if best.tag not in ("article", "main") and loose > total * _LOOSE:
+                break
+            slot = best
+        return slot
+
+    def widgets(self, slot: Element, labels: Iterable[Block]) -> set[Element]:
+        """The lesser boxes of a slot that open with a template's label or repeat a record."""
+        boxes, loose = self._weights(slot)
+        by_kind = _sums_by_kind(boxes)
+        heaviest = max([loose, *by_kind.values()])
+        lesser = (box for box in boxes if by_kind[box.kind] < heaviest and box.tag != "table")
+        labelled = {
+            box
+            for label in labels
+            for depth, box in zip((1, 2), _upwards(label.element))
+            if box.position + depth == label.position
+        }
+        return {box for box in lesser if box in labelled or _repeats_record(box)}
+
+    def _weights(self, slot: Element) -> tuple[dict[Element, float], float]:
+        """The weight of each box in a slot, and that of the loose text beside them."""
         children = [child for child in slot.children if not child.is_furniture]
-        usual = {child.token: template.usual_prose(child) for child in children}
-        boxes = {c: own[c] + usual[c.token] for c in children if c.tag in CONTAINERS}
-        best, total = max(boxes, key=boxes.get, default=None), own[slot] + sum(usual.values())
-        if best is None or not (best.children or usual[best.token]):
-            break
-        is_single = template.emits_together(box for box in boxes if box.kind == best.kind)
-        if boxes[best] <= total * (_DOMINANT if is_single else _DOMINANT_AMONG_LIKE):
-            break
-        if best.tag not in ("article", "main") and total - sum(boxes.values()) > total * _LOOSE:
-            break
-        slot = best
-    return slot
+        usual = {c.token: _HOST_WEIGHT * self._template.usual_prose(c) for c in children}
+        boxes = {c: self._own[c] + usual[c.token] for c in children if c.tag in CONTAINERS}
+        loose = self._own[slot] + sum(usual.values()) - sum(boxes.values())
+        for box in self._headed.intersection(boxes):
+            boxes[box] *= _HEADLINE_WEIGHT
+        return boxes, loose
+
+
+def _stands_out(best: Element, boxes: Mapping[Element, float]) -> bool:
+    rivals = _sums_by_kind(boxes)
+    like = rivals.pop(best.kind) - boxes[best]
+    others = min(rivals.total(), _LEAD * max(rivals.values(), default=0))
+    return boxes[best] > max(others, _LEAD_OVER_LIKE * like)
+
+
+def _sums_by_kind(boxes: Mapping[Element, float]) -> Counter:
+    sums = Counter()
+    for box, weight in boxes.items():
+        sums[box.kind] += weight
+    return sums
+
+
+def _repeats_record(box: Element) -> bool:
+    """Whether a box holds like boxes of unlike parts that, unlike sections, have no heading."""
+    records = Counter(
+        child.kind
+        for child in box.children
+        if child.tag in ("article", "div")
+        and len({part.kind for part in child.children}) + child.has_text > 1
+        and _HEADINGS.isdisjoint(part.tag for part in child.children)
+    )
+    return max(records.values(), default=0) > 1
 
 
 def _link_lists(page: Page, blocks: list[Block]) -> set[Element]:

@@ -1,7 +1,8 @@
 """Reading HTML, however broken, into a tree of block elements and the texts that they hold.
 
 Every element and text gets a *token*: a hash of its role. An element's role is its path of tags
-and class names, with its place among like containers; a text's is its words and its element's role.
+and class names, with its place among like containers. A box or cell without a name is known by the
+block that it opens with. A text's role is its words and its element's role.
 """
 
 import re
@@ -9,6 +10,7 @@ from collections import Counter
 from dataclasses import dataclass, field
 from functools import lru_cache
 from html import unescape
+from itertools import zip_longest
 from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
@@ -58,6 +60,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?"""
 _NAME_WORD = re.compile(
     r"\b(?:has|no|with|tag|category)[-_]\S*|\b[A-Za-z]*+[0-9]++[A-Za-z]\w*|([A-Z]?[a-z]+|[A-Z]+)"
 )
+_SERIAL_NUMBER = re.compile(r"[-_][0-9]{2,}\b")
 _HUGE_REFERENCE = re.compile(r"&#0*+([0-9]{0,8})[0-9]*(?<=[0-9])")
 
 
@@ -71,6 +74,7 @@ class Element:
     parent: "Element | None"
     position: int
     is_furniture: bool
+    has_text: bool = False
     children: list["Element"] = field(default_factory=list)
 
 
@@ -96,7 +100,8 @@ def parse_page(html: str) -> Page:
     builder = _Builder()
     parts = _MARKUP.split(html)
     builder.add_text(parts[0])
-    for slash, name, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
+    tags = zip_longest(parts[2::5], parts[3::5], parts[4::5], parts[5::5], parts[8::5])
+    for slash, name, attributes, text, next_name in tags:
         if name:
             tag = name.lower()
             if tag in _BLOCKS:
@@ -104,7 +109,7 @@ def parse_page(html: str) -> Page:
                 if slash:
                     builder.close(tag)
                 elif tag != "svg" or not attributes.endswith("/"):
-                    builder.open(tag, attributes)
+                    builder.open(tag, attributes, next_name)
             elif tag in _BREAKS:
                 builder.end_block()
             elif tag == "a":
@@ -137,15 +142,18 @@ class _Builder:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
                 self._position += 1
+                self._current.has_text = True
                 token, links = _token(text, self._current.kind), min(self._link_chars, len(text))
                 self.page.blocks.append(Block(text, token, self._current, self._position, links))
             self._pieces, self._link_chars = [], 0
 
-    def open(self, tag: str, attributes: str) -> None:
+    def open(self, tag: str, attributes: str, next_tag: str | None) -> None:
         while self._current.tag == "p" or self._current.tag in _ENDED_BY.get(tag, ()):
             self.close(self._current.tag)
         parent = self._current
         names, is_marked = _read_attributes(attributes)
+        if not names and tag in ("div", "td"):
+            names = next_tag if next_tag in _BLOCKS and next_tag != tag else ""
         token = kind = _token(f"<{tag} {names}", parent.token)
         if tag in CONTAINERS:
             self._kinds_seen[kind] += 1
@@ -176,12 +184,12 @@ class _Builder:
 
 @lru_cache(maxsize=4096)
 def _read_attributes(attributes: str) -> tuple[str, bool]:
-    """An element's name without numbers, and whether its attributes mark it as no article text."""
+    """An element's name without serial numbers, and whether it is marked as no article text."""
     values = {name.lower(): value.strip("'\"") for name, value in _ATTRIBUTE.findall(attributes)}
     names = [values[name] for name in ("class", "id", "role") if name in values]
     words = {word.lower() for word in _NAME_WORD.findall(" ".join(names))}
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    return re.sub("[0-9]+", "", "".join(names[:1])), is_hidden or bool(words & _FURNITURE_WORDS)
+    return _SERIAL_NUMBER.sub("", "".join(names[:1])), is_hidden or bool(words & _FURNITURE_WORDS)
 
 
 def _token(content: str, context: int) -> int:
