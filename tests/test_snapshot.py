@@ -23,6 +23,7 @@ from tests.builders import (
 )
 from varve import SnapshotOptions, ingest, read_registry, run_day, snapshot_table
 from varve.operators.snapshots import fold
+from varve.plans.ingest import ingest_run
 from varve.plans.parallel import for_each_table
 from varve.plans.snapshot import backfill, catch_up
 from varve.sources.event_log import EventLog, UnfinishedIngestError
@@ -171,6 +172,16 @@ def test_only_the_files_of_a_stopped_append_can_complete_it(staging, logs, log,
     assert set(values_of(store.state_on(THURSDAY))) == set("abcd")
 
 
+def test_a_stopped_append_of_files_that_another_run_took_blocks_nothing(staging, logs, log):
+    stage(staging, "db/s/t/20240307-080000000.csv", "Op,K\nI,a\n")
+    with ingest_run(staging.listing(), staging, logs) as overtaken:
+        ingest(staging, logs)
+        with stopping_in(EventLog, "finish_append"):
+            overtaken.append("db/s/t")
+    ingest(staging, logs)
+    assert log.read_between_appends().count() == 1
+
+
 def test_tables_that_run_together_are_in_different_fair_pools(spark):
     together = Barrier(3)
 

@@ -66,9 +66,7 @@ class IngestRun:
         self.half_written.add(table_path)
         log.append(events, gathered=True, source=self.name)
         self.half_written.remove(table_path)
-        for source in log.unfinished_appends():
-            if self._has_completed(source, table_path):
-                log.finish_append(source)
+        self._settle(table_path, log)
         files = self.report.consumed_files[table_path] = self.backlog.tables[table_path].valid_files
         logger.info("Ingested %d files of %s", files, table_path)
 
@@ -80,6 +78,19 @@ class IngestRun:
                 self.backlog.enter_into(self.logs.ledger, but_tables=unfinished)
                 self._is_recorded = True
 
+    def settle_idle_tables(self) -> None:
+        """Free the logs that get no files now, where other runs completed a stopped append."""
+        if any(entry.name != self.name for entry in self.logs.ingest_runs.entries()):
+            for table_path in set(self.logs.table_paths()) - set(self.backlog.table_paths):
+                if (log := self.logs.table(table_path)).unfinished_appends():
+                    with log.lock():
+                        self._settle(table_path, log)
+
+    def _settle(self, table_path: str, log: EventLog) -> None:
+        for source in log.unfinished_appends():
+            if self._has_completed(source, table_path):
+                log.finish_append(source)
+
     def _has_completed(self, other_run: str, table_path: str) -> bool:
         folder = self.logs.ingest_runs / other_run
         if not folder.exists():
@@ -103,6 +114,7 @@ def ingest_run(listing: DataFrame, staging: StagingZone, logs: LogZone) -> Itera
         with workspace(logs.spark, "listing") as scratch:
             backlog = Backlog(staging, logs.ledger.unseen(listing, scratch), folder)
         run = IngestRun(backlog, logs, folder.name)
+        run.settle_idle_tables()
         yield run
         run.record()
     finally:

@@ -92,7 +92,7 @@ class StagingZone:
     def contents(self, under: str = "") -> DataFrame:
         """Like :meth:`manifest`, with a row for each of a validly named file's :meth:`texts`."""
         files = pin(self.surveyed(self.listing(under)))
-        texts = self.texts(self._spread(self.pieces(validly_named(files))))
+        texts = self.texts(self._spread(self.pieces(validly_named(files)), "start"))
         strays = files.where(F.isnull("stamp")).withColumn("first_record_no", F.lit(0))
         return _with_arrival(union_by_name([texts, strays]).drop("header_text"))
 
@@ -180,8 +180,8 @@ class StagingZone:
                 yield from ((*file, *piece) for piece in cut_into_pieces(known, size=file[1]))
 
         starts = F.explode(F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(step)))
-        ranges = self._spread(files.select(*FILE_VERSION, "header_text", starts))
-        chunks = self._map(ranges, sum_up, f"{file_schema}, {_CHUNK_SCHEMA}")
+        ranges = files.select(*FILE_VERSION, "header_text", starts.alias("start"))
+        chunks = self._map(self._spread(ranges, "start"), sum_up, f"{file_schema}, {_CHUNK_SCHEMA}")
         in_order = chunks.repartition("file_path").sortWithinPartitions("file_path", "offset")
         pieces = map_rows(in_order, cut, f"{file_schema}, {_PIECE_SCHEMA}")
         return describe_files(pieces, self.recorded_as)
@@ -196,8 +196,10 @@ class StagingZone:
             if entry.is_folder:
                 yield from self._folders(f"{under}/{entry.name}".lstrip("/"))
 
-    def _spread(self, rows: DataFrame) -> DataFrame:
-        return rows.repartition(self.spark.sparkContext.defaultParallelism)
+    def _spread(self, rows: DataFrame, *within_file: str) -> DataFrame:
+        """Deal by path and not in turn: a listing that a lost executor repeats may have grown."""
+        tasks = self.spark.sparkContext.defaultParallelism
+        return rows.repartition(tasks, "file_path", *within_file)
 
     def _map(self, rows: DataFrame, function: Callable, schema: str) -> DataFrame:
         open_zone = partial(StagedFiles, self.root.qualified, self.recorded_as)

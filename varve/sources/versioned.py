@@ -25,7 +25,7 @@ BUCKETS = 16
 # How long a reader may go on using a version after a newer one was committed.
 KEEP_SUPERSEDED_SECONDS = 24 * 3600.0
 
-_BUCKET = "_cdc_bucket"
+_BUCKET, _TOUCHED = "_cdc_bucket", "_cdc_touched"
 
 
 @dataclass(frozen=True)
@@ -144,9 +144,10 @@ class UpsertTable(VersionedTable):
         later = self._scan(version.layers[1:], version.schema)
         if len(version.layers) < 2:
             return base
-        touched = later.select(*self.keys).distinct()
-        settled = lookup_join(base, touched, self.keys, "left_anti")
-        contested = lookup_join(base, touched, self.keys, "left_semi")
+        touched = later.select(*self.keys, F.lit(True).alias(_TOUCHED)).distinct()
+        marked = lookup_join(base, touched, self.keys, "left")
+        settled = marked.where(F.isnull(_TOUCHED)).drop(_TOUCHED)
+        contested = marked.where(_TOUCHED).drop(_TOUCHED)
         return settled.unionByName(self._preferred(contested.unionByName(later)))
 
     def read_copies(self, near: DataFrame) -> DataFrame:
