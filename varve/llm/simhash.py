@@ -15,7 +15,7 @@ from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.llm.batches import Batches, map_batches
@@ -28,6 +28,7 @@ from varve.llm.columns import (
     text_or_empty,
 )
 from varve.llm.components import component_roots
+from varve.operators.newest import first_per_key
 from varve.sources.scratch import pin, pin_lookup, workspace
 from varve.sources.storage import Location
 
@@ -48,20 +49,25 @@ def near_duplicate_groups(
     id; ``component_id`` is null only where no member of the group has an id.
     """
     prints = pin(fingerprints(docs, shingle_words))
-    return prints.join(_keepers(prints, max_distance), "fingerprint").select(
-        "key.doc_id", "fingerprint", F.col("keeper.doc_id").alias("component_id")
+    return prints.join(_keepers(prints, max_distance), "fingerprint", "left").select(
+        "key.doc_id", "fingerprint", F.coalesce("keeper", "key").doc_id.alias("component_id")
     )
 
 
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Exactly one whole row of each group: that with the smallest id, nulls last."""
-    keepers = _keepers(pin(fingerprints(docs, shingle_words)), max_distance)
-    keys = pin_lookup(keepers.select(F.col("keeper").alias("key")).distinct())
-    copies = Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").cast("string")))
-    kept = keyed_rows(docs).join(keys, "key", "left_semi")
-    return kept.withColumn("copy", F.row_number().over(copies)).where("copy = 1").select("row.*")
+    """Exactly one whole row of each group: that with the smallest id, nulls last.
+
+    Texts are only looked up among the rows that go, unless the very same row occurs repeatedly.
+    """
+    prints, rows = pin(fingerprints(docs, shingle_words)), keyed_rows(docs)
+    members = prints.join(_keepers(prints, max_distance), "fingerprint")
+    members = members.groupBy("key", (F.col("key") == F.col("keeper")).alias("stays")).count()
+    surplus = pin_lookup(members.where("NOT stays OR count > 1"))
+    repeated = rows.join(pin_lookup(surplus.where("stays")), "key", "left_semi")
+    once = first_per_key(repeated, ["key"], [F.xxhash64(F.col("row").cast("string"))])
+    return rows.join(surplus, "key", "left_anti").union(once).select("row.*")
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -138,11 +144,13 @@ def _by_next_byte(postings: DataFrame, last_position: int) -> DataFrame:
 
 
 def _keepers(prints: DataFrame, max_distance: int) -> DataFrame:
-    """For each distinct ``fingerprint``, the smallest key of its group, as ``keeper``."""
+    """For each ``fingerprint`` in a group of several rows, the group's smallest key: ``keeper``."""
     with workspace(prints.sparkSession, "simhash") as scratch:
-        distinct = pin(prints.groupBy("fingerprint").agg(F.min("key").alias("key")), scratch)
+        first, rows = F.min("key").alias("key"), F.count("*").alias("rows")
+        distinct = pin(prints.groupBy("fingerprint").agg(first, rows), scratch)
         roots = component_roots(close_pairs(distinct, max_distance, scratch), scratch)
-        rooted = distinct.join(roots.toDF("fingerprint", "root"), "fingerprint", "left")
+        linked = roots.union(roots.select("root", "root").distinct()).toDF("fingerprint", "root")
+        rooted = distinct.join(linked, "fingerprint", "left").where("rows > 1 OR root IS NOT NULL")
         rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
         groups = pin_lookup(rooted.groupBy("root").agg(F.min("key").alias("keeper")), scratch)
         return pin_lookup(rooted.join(groups, "root").select("fingerprint", "keeper"))
