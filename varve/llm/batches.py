@@ -36,6 +36,8 @@ def slices(batches: Batches, column: str = "text") -> Iterator[pa.RecordBatch]:
         sizes = pc.binary_length(batch[column]).to_numpy()
         for start, stop in runs(bounds_of(sizes)[:-1] // _SLICE_BYTES):
             yield batch.slice(start, stop - start)
+        # Workers outlive their tasks, and Arrow would go on holding what its kernels once needed.
+        pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> Words:

@@ -5,6 +5,7 @@ through the merges once, which proves whether it encodes alone as one token. Pre
 those strings are counted directly, and only the others are merged.
 """
 
+import codecs
 import json
 import os
 from array import array
@@ -40,13 +41,13 @@ _WORD_LEVEL_NORMALIZERS = [
 # Printable Latin text is in normal form, and all Unicode versions class its characters alike.
 _BEYOND_LATIN = r"[^\x21-\x7e\xa1-\x{24f}]"
 # Byte-level vocabularies spell the unprintable bytes with the code points from 256 on.
-_BYTE_SPELLING = {
-    byte: 256 + place for place, byte in enumerate([*range(33), *range(127, 161), 173])
-}
-_SPELT_BYTES = {letter: byte for byte, letter in _BYTE_SPELLING.items()}
+_UNPRINTABLE = [*range(33), *range(127, 161), 173]
+_BYTE_LETTERS = "".join(
+    chr(256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256)
+)
 
 _WORD_END, _WORD_END_ID = "\n", 0xFFFFFFFF
-_REMEMBERED_PRE_TOKENS, _REMEMBERED_LENGTH = 1_000_000, 32
+_REMEMBERED_PRE_TOKENS, _REMEMBERED_LENGTH = 340_000, 32
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -87,7 +88,7 @@ def whole_tokens(tokenizer: Tokenizer) -> dict[str, int]:
     for entry, token_id in tokenizer.get_vocab(with_added_tokens=False).items():
         spelling = entry.removesuffix(suffix)
         if [token.id for token in model.tokenize(spelling)] == [token_id]:
-            content = spelling.translate(_SPELT_BYTES).encode("latin-1")
+            content = bytes(map(_BYTE_LETTERS.index, spelling))
             proven[content.decode(errors="surrogateescape")] = token_id
     return proven
 
@@ -152,15 +153,16 @@ class _PreTokenIds(dict):
 
     def __init__(self, model, direct: dict[str, int]):
         self._model = model
-        self._direct = {text: array("I", [i]).tobytes() for text, i in direct.items()}
-        super().__init__(self._direct)
+        self._lasting = max(len(direct), _REMEMBERED_PRE_TOKENS * 3 // 4)
+        super().__init__((text, array("I", [i]).tobytes()) for text, i in direct.items())
 
     def __missing__(self, pre_token: str) -> bytes:
-        spelling = pre_token.encode().decode("latin-1").translate(_BYTE_SPELLING)
+        spelling, _ = codecs.charmap_decode(pre_token.encode(), "strict", _BYTE_LETTERS)
         ids = array("I", [token.id for token in self._model.tokenize(spelling)]).tobytes()
         if len(self) >= _REMEMBERED_PRE_TOKENS:
-            self.clear()
-            self.update(self._direct)
+            # Frequent words turn up early, so it is the latest that are forgotten.
+            while len(self) > self._lasting:
+                self.popitem()
         if len(pre_token) <= _REMEMBERED_LENGTH:
             self[pre_token] = ids
         return ids
