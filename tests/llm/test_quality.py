@@ -10,7 +10,7 @@ from tests.builders import rows_of
 from tests.llm.corpus import ODD_TEXTS, counted, docs_of, odd_rows, prose, table_of
 from varve.llm import quality
 from varve.llm.attention import GatedAttention
-from varve.llm.passages import PASSAGE_WORDS, passage_features
+from varve.llm.passages import PASSAGE_WORDS, cut_passages
 from varve.llm.quality import keep_good, score_quality, train_classifier
 
 
@@ -45,14 +45,25 @@ def test_unseen_documents_are_told_apart(spark, model):
 
 
 def test_attention_finds_the_few_bad_passages_at_the_end_of_a_long_text(model):
-    result = model.forward(*passage_features(pa.array([_spoilt(0, 30 * PASSAGE_WORDS, 0)])))
+    result = model.forward(cut_passages(pa.array([_spoilt(0, 30 * PASSAGE_WORDS, 0)])))
     assert result.weights[-2:].sum() > 0.5
     assert result.scores[0] < 0.5
 
 
+def test_words_are_learnt_where_the_surface_tells_nothing(spark):
+    def examples(ids):
+        signs = ["casino jackpot bonus", "lemmas theorem proof"]
+        return [(i, f"{prose(i, i % 150)} {signs[i % 2]} {prose(-i, 100)}") for i in ids]
+
+    labels = _labels(spark, [(i, i % 2) for i in range(300)])
+    model = train_classifier(docs_of(spark, examples(range(300))), labels)
+    scores = score_quality(docs_of(spark, examples(range(1_000, 1_200))), model).collect()
+    assert np.mean([(score >= 0.7) == doc_id % 2 for doc_id, score in scores]) >= 0.95
+
+
 def test_only_the_text_decides_a_score(spark, model):
     rows = odd_rows([prose(0, 80), prose(1, 200_000), "x" * 5_000_000])
-    alone = [model.forward(*passage_features(pa.array([text or ""]))).scores[0] for _, text in rows]
+    alone = [model.forward(cut_passages(pa.array([text or ""]))).scores[0] for _, text in rows]
     scores = score_quality(docs_of(spark, rows), model).collect()
     assert counted((i, round(score, 6)) for i, score in scores) == counted(
         (i, round(score, 6)) for (i, _), score in zip(rows, alone)
@@ -77,7 +88,7 @@ def test_without_usable_labels_every_text_scores_one(spark):
 
 @pytest.mark.parametrize(("documents", "text_bytes", "taken"), [(7, 999, 7), (99, 52, 5)])
 def test_the_sample_keeps_within_both_bounds(spark, monkeypatch, documents, text_bytes, taken):
-    monkeypatch.setattr(quality, "fit", lambda instances, bags, labels: len(labels))
+    monkeypatch.setattr(quality, "fit", lambda passages, labels: len(labels))
     docs = docs_of(spark, [(i, "ten  bytes") for i in range(30)] * 2)
     labels = _labels(spark, [(i, 1) for i in range(30)])
     assert train_classifier(docs, labels, documents, text_bytes) == taken
@@ -85,21 +96,23 @@ def test_the_sample_keeps_within_both_bounds(spark, monkeypatch, documents, text
 
 def test_a_texts_features_do_not_depend_on_its_neighbours():
     texts = [*ODD_TEXTS[1:], "a a", "a a a", "", prose(0, 200), ""]
-    features, bags = passage_features(pa.array(texts))
-    assert np.diff(bags).tolist() == [1] * (len(texts) - 2) + [4, 1]
-    assert (features == np.vstack([passage_features(pa.array([t]))[0] for t in texts])).all()
+    together = cut_passages(pa.array(texts))
+    assert together.passages_per_text.tolist() == [1] * (len(texts) - 2) + [4, 1]
+    for number, text in enumerate(texts):
+        assert all(map(np.array_equal, together.of_texts([number]), cut_passages(pa.array([text]))))
 
 
 def test_the_gradient_equals_finite_differences():
     draw = np.random.default_rng(0)
-    model = GatedAttention(*(draw.normal(0, 0.3, w.shape) for w in GatedAttention.untrained(4)))
-    instances, bags, labels = draw.normal(size=(9, 4)), np.array([0, 1, 4, 9]), np.array([1, 0, 1])
+    model = GatedAttention(*(draw.normal(0, 0.3, w.shape) for w in GatedAttention.untrained()))
+    passages = cut_passages(pa.array(["", _spoilt(0, 9, 9), prose(1, 300)]))
+    labels = np.array([1, 0, 1])
 
     def loss(weights):
-        scores = weights.forward(instances, bags).scores
+        scores = weights.forward(passages).scores
         return -np.log(np.where(labels, scores, 1 - scores)).mean()
 
-    for name, slope in model.gradient(instances, bags, labels)._asdict().items():
+    for name, slope in model.gradient(passages, labels)._asdict().items():
         step = draw.normal(0, 1e-6, slope.shape)
         above, below = (model._replace(**{name: getattr(model, name) + s}) for s in (step, -step))
         assert loss(above) - loss(below) == pytest.approx(2 * (slope * step).sum(), rel=1e-4)

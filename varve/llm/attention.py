@@ -1,24 +1,29 @@
 """Multiple-instance learning with gated attention (Ilse et al., 2018).
 
 A bag is a document and its instances are passages. Only bags have labels, and the attention learns
-which passages decide them. Bags are given as one matrix of instances and the bounds between bags.
+which passages decide them. A passage is encoded from its features and its words' learnt vectors.
 """
 
 from typing import NamedTuple
 
 import numpy as np
 
-from varve.llm.batches import bounds_of, places_within
+from varve.llm.batches import bounds_of
+from varve.llm.passages import N_FEATURES, WORD_BUCKETS, Passages
 
-_ENCODING_SIZE, _ATTENTION_SIZE = 32, 16
-_STEPS, _BAGS_PER_STEP = 1200, 128
+_WORD_SIZE, _ENCODING_SIZE, _ATTENTION_SIZE = 2, 32, 16
+_STEPS, _BAGS_PER_STEP = 750, 128
 _LEARNING_RATE, _MOMENTUM, _SCALE_MOMENTUM = 0.02, 0.9, 0.999
 _PRIOR_PRECISION = 0.1
+# A word's vector is damped as if by this many documents, and each step pulls it towards zero by
+# this share of the rate. So only words that keep pointing to one label get one.
+_WORD_DAMPING, _WORD_SHRINKAGE = 3.0, 0.1
 
 
 class GatedAttention(NamedTuple):
-    """The weights of the model. Each matrix has its biases as a last row."""
+    """The weights of the model. Each matrix but the lexicon has its biases as a last row."""
 
+    lexicon: np.ndarray
     encoder: np.ndarray
     content: np.ndarray
     gate: np.ndarray
@@ -26,7 +31,7 @@ class GatedAttention(NamedTuple):
     classifier: np.ndarray
 
     @classmethod
-    def untrained(cls, n_features: int, log_odds: float = 0) -> "GatedAttention":
+    def untrained(cls, log_odds: float = 0) -> "GatedAttention":
         """A model that gives every bag the same odds."""
         random = np.random.default_rng(0)
 
@@ -34,16 +39,20 @@ class GatedAttention(NamedTuple):
             return random.normal(0, inputs**-0.5, (inputs + 1, outputs))
 
         return cls(
-            encoder=layer(n_features, _ENCODING_SIZE),
+            lexicon=np.zeros((_WORD_SIZE, WORD_BUCKETS), np.float32),
+            encoder=layer(N_FEATURES + _WORD_SIZE, _ENCODING_SIZE),
             content=layer(_ENCODING_SIZE, _ATTENTION_SIZE),
             gate=layer(_ENCODING_SIZE, _ATTENTION_SIZE),
             attention=layer(_ATTENTION_SIZE, 1),
             classifier=np.append(np.zeros(_ENCODING_SIZE), log_odds)[:, None],
         )
 
-    def forward(self, instances: np.ndarray, bags: np.ndarray) -> "Activations":
+    def forward(self, passages: Passages) -> "Activations":
         """Encode every instance, weigh those of each bag, and score their weighted sum."""
-        starts, sizes = bags[:-1], np.diff(bags)
+        sizes, word_bounds = passages.passages_per_text, bounds_of(passages.words_per_passage)
+        starts = bounds_of(sizes)[:-1]
+        sums = (np.append(0, np.cumsum(row[passages.words], dtype=float)) for row in self.lexicon)
+        instances = np.column_stack([passages.features, *(np.diff(s[word_bounds]) for s in sums)])
         encoded = np.tanh(_affine(instances, self.encoder))
         content = np.tanh(_affine(encoded, self.content))
         gate = _sigmoid(_affine(encoded, self.gate))
@@ -52,14 +61,12 @@ class GatedAttention(NamedTuple):
         weights /= np.add.reduceat(weights, starts).repeat(sizes, axis=0)
         pooled = np.add.reduceat(weights * encoded, starts)
         scores = _sigmoid(_affine(pooled, self.classifier)).ravel()
-        return Activations(encoded, content, gate, weights, pooled, scores)
+        return Activations(instances, encoded, content, gate, weights, pooled, scores)
 
-    def gradient(
-        self, instances: np.ndarray, bags: np.ndarray, labels: np.ndarray
-    ) -> "GatedAttention":
+    def gradient(self, passages: Passages, labels: np.ndarray) -> "GatedAttention":
         """The gradient of the mean cross-entropy by each weight."""
-        encoded, content, gate, weights, pooled, scores = self.forward(instances, bags)
-        sizes = np.diff(bags)
+        instances, encoded, content, gate, weights, pooled, scores = self.forward(passages)
+        sizes = passages.passages_per_text
         by_odds = (scores - labels)[:, None] / len(labels)
         by_pooled = (by_odds @ self.classifier[:-1].T).repeat(sizes, axis=0)
         deviation = encoded - pooled.repeat(sizes, axis=0)
@@ -70,8 +77,12 @@ class GatedAttention(NamedTuple):
         by_encoded = (
             weights * by_pooled + by_content @ self.content[:-1].T + by_gate @ self.gate[:-1].T
         )
+        by_encoder = by_encoded * (1 - encoded**2)
+        by_word = (self.encoder[N_FEATURES:-1] @ by_encoder.T).repeat(passages.words_per_passage, 1)
+        by_bucket = [np.bincount(passages.words, row, WORD_BUCKETS) for row in by_word]
         return GatedAttention(
-            encoder=_affine_gradient(instances, by_encoded * (1 - encoded**2)),
+            lexicon=np.array(by_bucket, self.lexicon.dtype),
+            encoder=_affine_gradient(instances, by_encoder),
             content=_affine_gradient(encoded, by_content),
             gate=_affine_gradient(encoded, by_gate),
             attention=_affine_gradient(content * gate, by_logit),
@@ -82,6 +93,7 @@ class GatedAttention(NamedTuple):
 class Activations(NamedTuple):
     """What a forward pass computes. ``weights`` is the attention, which sums to 1 in each bag."""
 
+    instances: np.ndarray
     encoded: np.ndarray
     content: np.ndarray
     gate: np.ndarray
@@ -90,27 +102,47 @@ class Activations(NamedTuple):
     scores: np.ndarray
 
 
-def fit(instances: np.ndarray, bags: np.ndarray, labels: np.ndarray) -> GatedAttention:
-    """Train with Adam under a Gaussian prior. The same bags always give the same model."""
-    centre = instances.mean(axis=0)
-    model, random = GatedAttention.untrained(instances.shape[1]), np.random.default_rng(0)
-    means, scales = ([np.zeros_like(weights) for weights in model] for _ in range(2))
-    for step in range(1, _STEPS + 1):
+def fit(passages: Passages, labels: np.ndarray) -> GatedAttention:
+    """Train with Adam under a Gaussian prior. The same bags always give the same model.
+
+    Words are learnt only after the first third of the steps, for what the features cannot explain.
+    """
+    centre = passages.features.mean(axis=0)
+    passages = passages._replace(features=passages.features - centre)
+    model, random = GatedAttention.untrained(), np.random.default_rng(0)
+    lexicon, *layers = model
+    word_inputs = model.encoder[N_FEATURES:-1].copy()
+    for_words, for_layers = _Adam(_WORD_DAMPING / len(labels)), [_Adam(1e-8) for _ in layers]
+    for step in range(_STEPS):
         chosen = random.choice(len(labels), min(len(labels), _BAGS_PER_STEP), replace=False)
-        sizes = bags[chosen + 1] - bags[chosen]
-        rows = bags[chosen].repeat(sizes) + places_within(sizes)
-        slopes = model.gradient(instances[rows] - centre, bounds_of(sizes), labels[chosen])
-        warm_up = np.sqrt(1 - _SCALE_MOMENTUM**step) / (1 - _MOMENTUM**step)
-        rate = _LEARNING_RATE * warm_up * (1 - step / _STEPS)
-        for weights, slope, mean, scale in zip(model, slopes, means, scales):
+        by_words, *by_layers = model.gradient(passages.of_texts(chosen), labels[chosen])
+        rate = _LEARNING_RATE * (1 - step / _STEPS)
+        for weights, slope, adam in zip(layers, by_layers, for_layers):
             slope[:-1] += weights[:-1] * _PRIOR_PRECISION / len(labels)
-            mean += (1 - _MOMENTUM) * (slope - mean)
-            scale += (1 - _SCALE_MOMENTUM) * (slope**2 - scale)
-            weights -= rate * mean / (np.sqrt(scale) + 1e-8)
-    model.encoder[-1] -= centre @ model.encoder[:-1]
+            weights -= rate * adam.direction(slope)
+        # These stay as they were drawn, so the prior cannot shut the words out before their turn.
+        model.encoder[N_FEATURES:-1] = word_inputs
+        if 3 * step >= _STEPS:
+            lexicon -= rate * for_words.direction(by_words)
+            lexicon -= lexicon.clip(-rate * _WORD_SHRINKAGE, rate * _WORD_SHRINKAGE)
+    model.encoder[-1] -= centre @ model.encoder[:N_FEATURES]
     return model
 
 
+class _Adam:
+    """The running moments of one array's gradient (Kingma and Ba, 2015)."""
+
+    def __init__(self, damping: float):
+        self._damping, self._steps, self._mean, self._square = damping, 0, 0, 0
+
+    def direction(self, slope: np.ndarray) -> np.ndarray:
+        self._steps += 1
+        self._mean += (1 - _MOMENTUM) * (slope - self._mean)
+        self._square += (1 - _SCALE_MOMENTUM) * (slope**2 - self._square)
+        scale = np.sqrt(self._square / (1 - _SCALE_MOMENTUM**self._steps))
+        return self._mean / (1 - _MOMENTUM**self._steps) / (scale + self._damping)
+
+
 def _affine(inputs: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return inputs @ weights[:-1] + weights[-1]
 

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from xxhash import xxh3_64_intdigest
 
 from varve.sources.shipping import ship_library
 
@@ -23,6 +24,11 @@ class Words(NamedTuple):
     codes: np.ndarray
     bounds: np.ndarray
 
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word of each text, which is the same in every batch."""
+        spellings = self.distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        return np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64)[self.codes]
+
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` with a function that uses this library."""

@@ -206,12 +206,10 @@ def _extension_shares(longer: np.ndarray, is_token: np.ndarray) -> list[np.ndarr
 def _gram_hashes(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray]:
     """For each length, the hash of the n-gram that ends at each mark or word; and text bounds."""
     words = split_words(pc.ascii_lower(texts))
-    spellings = words.distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    word_hashes = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings))
     bounds = words.bounds + 2 * np.arange(len(words.bounds))
     tokens = np.zeros(bounds[-1], np.uint64)
     tokens[bounds[:-1]], tokens[bounds[1:] - 1] = _BEGIN, _END
-    tokens[tokens == 0] = word_hashes[words.codes]
+    tokens[tokens == 0] = words.hashes()
     grams = [tokens]
     while len(grams) < order:
         context = np.roll(grams[-1], 1) * np.uint64(_ODD_MULTIPLIER)

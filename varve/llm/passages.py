@@ -1,4 +1,6 @@
-"""Cutting whole texts into passages, and describing each by features that need no language."""
+"""Cutting whole texts into passages, and describing each by its surface and its words."""
+
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -27,13 +29,29 @@ _SPACE_CLASSES = 2
 _SHORT_WORD, _LONG_WORD = 3, 20
 
 N_FEATURES = len(_BYTE_CLASSES) + 1 + 7
+WORD_BUCKETS = 2**16
+
+
+class Passages(NamedTuple):
+    """The passages of some texts: a row of ``features`` each, and their hashed ``words``."""
+
+    features: np.ndarray
+    words: np.ndarray
+    words_per_passage: np.ndarray
+    passages_per_text: np.ndarray
 
+    def of_texts(self, chosen: np.ndarray) -> "Passages":
+        """The passages of the texts with these numbers."""
+        rows = _members(self.passages_per_text, chosen)
+        words = self.words[_members(self.words_per_passage, rows)]
+        sizes = self.words_per_passage[rows], self.passages_per_text[chosen]
+        return Passages(self.features[rows], words, *sizes)
 
-def passage_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A row of features per passage, and the bounds between the texts' passages.
 
-    A text is cut into equal passages of at most ``PASSAGE_WORDS`` words, and an empty text is one
-    passage. Every byte lies in exactly one.
+def cut_passages(texts: pa.Array) -> Passages:
+    """Cut each text into equal passages of at most ``PASSAGE_WORDS`` words.
+
+    An empty text is one passage. Every byte lies in exactly one.
     """
     words = split_words(texts)
     n_words = np.diff(words.bounds)
@@ -45,7 +63,12 @@ def passage_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     features = np.column_stack(
         [_byte_shares(texts, first_word, bags), *_word_features(words, word_bounds)]
     )
-    return features.astype(np.float32), bags
+    buckets = (words.hashes() % WORD_BUCKETS).astype(np.uint16)
+    return Passages(features.astype(np.float32), buckets, np.diff(word_bounds), n_passages)
+
+
+def _members(sizes: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    return bounds_of(sizes)[chosen].repeat(sizes[chosen]) + places_within(sizes[chosen])
 
 
 def _byte_shares(texts: pa.Array, first_word: np.ndarray, bags: np.ndarray) -> np.ndarray:

@@ -2,16 +2,21 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from varve.llm.attention import GatedAttention, fit
 from varve.llm.batches import Batches, bounds_of, map_batches, slices
 from varve.llm.columns import document_key, ids_and_texts, text_or_empty
-from varve.llm.passages import N_FEATURES, passage_features
+from varve.llm.passages import N_FEATURES, Passages, cut_passages
 from varve.sources.scratch import pin_lookup, workspace
 from varve.sources.shipping import ship_library
 
+_SAMPLE_SCHEMA = (
+    "draw long, label double, features array<float>, words array<short>, sizes array<long>"
+)
+
 
 def train_classifier(
     docs: DataFrame,
@@ -29,24 +34,29 @@ def train_classifier(
 
     def describe(batches: Batches) -> Batches:
         for batch in slices(batches):
-            features, bags = passage_features(batch["text"])
-            lists = pa.ListArray.from_arrays(bags * N_FEATURES, features.ravel())
-            yield batch.select(["draw", "label"]).append_column("features", lists)
+            features, words, sizes, passages_per_text = cut_passages(batch["text"])
+            bags = bounds_of(passages_per_text)
+            yield pa.record_batch(
+                {
+                    "draw": batch["draw"],
+                    "label": batch["label"],
+                    "features": pa.ListArray.from_arrays(bags * N_FEATURES, features.ravel()),
+                    "words": pa.ListArray.from_arrays(bounds_of(sizes)[bags], words.view(np.int16)),
+                    "sizes": pa.ListArray.from_arrays(bags, sizes),
+                }
+            )
 
     with workspace(docs.sparkSession, "quality") as scratch:
         texts = ids_and_texts(docs).withColumn("draw", F.xxhash64(document_key()))
         chosen = pin_lookup(_sample(texts, labels, max_documents, max_text_bytes), scratch)
         sample = texts.join(chosen, "draw").dropDuplicates(["draw"])
-        schema = "draw long, label double, features array<float>"
-        table = map_batches(sample, describe, schema).toArrow().sort_by("draw")
+        table = map_batches(sample, describe, _SAMPLE_SCHEMA).toArrow().sort_by("draw")
     if not table.num_rows:
-        return GatedAttention.untrained(N_FEATURES, log_odds=np.inf)
-    features = table["features"].combine_chunks()
-    return fit(
-        features.flatten().to_numpy().reshape(-1, N_FEATURES),
-        bounds_of(features.value_lengths().to_numpy() // N_FEATURES),
-        table["label"].to_numpy(),
-    )
+        return GatedAttention.untrained(log_odds=np.inf)
+    features, words, sizes = (pc.list_flatten(lists).to_numpy() for lists in table.columns[2:])
+    per_text = pc.list_value_length(table["sizes"]).to_numpy()
+    passages = Passages(features.reshape(-1, N_FEATURES), words.view(np.uint16), sizes, per_text)
+    return fit(passages, table["label"].to_numpy())
 
 
 def score_quality(docs: DataFrame, model: GatedAttention) -> DataFrame:
@@ -66,7 +76,7 @@ def _scored(docs: DataFrame, model: GatedAttention) -> DataFrame:
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         parts = slices([pa.record_batch({"text": texts})])
-        scores = [model.forward(*passage_features(part["text"])).scores for part in parts]
+        scores = [model.forward(cut_passages(part["text"])).scores for part in parts]
         return pa.array(np.concatenate([[], *scores]))
 
     ship_library(docs.sparkSession)
