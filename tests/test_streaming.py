@@ -1,7 +1,8 @@
 """Streams give the same result for any order and split, and after stops and replays."""
 
 from collections import Counter
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
+from itertools import pairwise
 from time import monotonic
 
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from tests.builders import (
     stopping_in,
     values_of,
 )
+from varve.queries.mill import ORDERS, Export
 from varve.sources.event_log import EventLog
 from varve.sources.versioned import VersionedTable
 from varve.streaming.current import CurrentTable, CurrentTotals
@@ -137,6 +139,16 @@ def test_a_stamp_from_a_wrong_clock_closes_no_day(spark, folder, store):
     assert closer.corrections.read().isEmpty()
 
 
+def test_days_close_soon_after_they_end_in_the_true_order_of_arrival(spark, folder, store, exports):
+    export = Export(spark, exports["medium"])
+    arrivals = export.table("order_log_arrivals", "cdc_filename string, arrived_at timestamp_ntz")
+    rows = export.log(ORDERS).join(arrivals, "cdc_filename")
+    closer = DayCloser(EventLog(folder / "accepted"), EventLog(folder / "late"), store, ORDERS.keys)
+    for start, now in pairwise(date(2023, 11, 27) + timedelta(days=9 * n) for n in range(5)):
+        closer.apply(rows.where(f"arrived_at BETWEEN '{start}' AND '{now}'").drop("arrived_at"))
+        assert now - timedelta(days=5) <= closer.closed_through() < now
+
+
 def test_a_streamed_history_keeps_a_source_column_named_valid_to(spark, folder):
     table = HistoryTable(folder, KEYS)
     for row in (event("a", "I", "2024-03-07", "x"), event("a", "D", "2024-03-08")):

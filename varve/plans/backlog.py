@@ -51,7 +51,7 @@ class Backlog:
 
     def __init__(self, staging: StagingZone, listing: DataFrame, folder: Location):
         self.staging = staging
-        files = staging.surveyed(listing)
+        files = staging.with_headers(listing)
         files.write.parquet(folder.path)
         self.manifest = staging.spark.read.schema(files.schema).parquet(folder.escaped)
         summary = self._summary().collect()

@@ -68,7 +68,7 @@ def erase_subject(
                 "log": _remove_barred(log, logs.barred, order=CHANGE_ORDER),
             }
             for table in (store, log):
-                scrub_leftovers(table, [link, column], logs.barred.matching)
+                scrub_leftovers(table, sorted({link, column}), logs.barred.matching)
         return union_by_name(
             rows.withColumns({"table_path": F.lit(path), "zone": F.lit(zone)})
             for zone, rows in removed.items()

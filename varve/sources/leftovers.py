@@ -42,8 +42,8 @@ def scrub_leftovers(
                 content = pq.ParquetFile(source).read()
             values = {row[1:] for row in rows}
             stays = np.array([row not in values for row in _values_of(content, columns)], bool)
-            pq.write_table(content.filter(stays), f"{path}.draft", filesystem=store)
-            store.move(f"{path}.draft", path)
+            pq.write_table(content.filter(stays), f"{path}-draft.parquet", filesystem=store)
+            store.move(f"{path}-draft.parquet", path)
             yield (path,)
 
     with workspace(table.spark, "leftovers") as scratch:
@@ -82,4 +82,5 @@ def _rows_in(folders: DataFrame, root: str, columns: Sequence[str]) -> DataFrame
 
 def _values_of(rows: pa.Table | pa.RecordBatch, columns: Sequence[str]) -> Iterator[tuple]:
     stored = dict(zip(map(str.lower, rows.column_names), rows.columns))
-    return zip(*(stored.get(name, pa.nulls(len(rows))).to_pylist() for name in columns))
+    values = (stored.get(name, pa.nulls(len(rows))).cast(pa.string()) for name in columns)
+    return zip(*(column.to_pylist() for column in values))

@@ -1,6 +1,6 @@
 """What tasks do with the files of a staging zone: list them, and read them by exact byte ranges.
 
-Spark's file sources will not do here. They list in the driver, hide empty files and names that
+Spark's file sources will not do here. They list in one process, hide empty files and names that
 start with a dot or an underscore, and cannot read just the paths that a DataFrame names.
 """
 

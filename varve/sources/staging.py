@@ -59,8 +59,8 @@ class StagingZone:
     def listing(self, under: str = "", settle_seconds: float = 0) -> DataFrame:
         """``file_path``, ``size_bytes`` and ``modified_ms`` of every file below a folder.
 
-        Only the names of the tables' folders pass through the driver, and no content is read. A
-        file is not listed until it is ``settle_seconds`` old.
+        Tasks list the tables' folders, and no content is read. A file is not listed until it is
+        ``settle_seconds`` old.
         """
         if not self.root.exists():
             raise FileNotFoundError(f"there is no staging zone at {self.root}")
@@ -91,12 +91,12 @@ class StagingZone:
 
     def contents(self, under: str = "") -> DataFrame:
         """Like :meth:`manifest`, with a row for each of a validly named file's :meth:`texts`."""
-        files = pin(self.surveyed(self.listing(under)))
+        files = pin(self.with_headers(self.listing(under)))
         texts = self.texts(self._spread(self.pieces(validly_named(files)), "start"))
         strays = files.where(F.isnull("stamp")).withColumn("first_record_no", F.lit(0))
         return _with_arrival(union_by_name([texts, strays]).drop("header_text"))
 
-    def surveyed(self, listing: DataFrame) -> DataFrame:
+    def with_headers(self, listing: DataFrame) -> DataFrame:
         """Describe listed files, and read the ``header_text`` of the validly named ones.
 
         It is null for the others, which are never opened, and for files that have since changed.
@@ -116,7 +116,7 @@ class StagingZone:
         return size_bytes > self.whole_file_bytes
 
     def pieces(self, files: DataFrame) -> DataFrame:
-        """Surveyed files as ranges of whole records: ``first_record_no``, ``start`` and ``end``.
+        """Files with headers as ranges of records: ``first_record_no``, ``start`` and ``end``.
 
         Many tasks scan a large file for this, and shuffle only a few numbers for each piece.
         """

@@ -15,7 +15,8 @@ def resolve(uri: str) -> tuple[fs.FileSystem, str]:
     scheme, _, rest = uri.partition(":")
     if is_mounted(uri):
         return fs.LocalFileSystem(), "/" + rest.lstrip("/")
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}")
+    scheme = "s3" if scheme in ("s3a", "s3n") else scheme
+    return fs.FileSystem.from_uri(f"{scheme}:{quote(rest, '/:@')}")
 
 
 def version_of(file: fs.FileInfo) -> tuple[int, int] | None:

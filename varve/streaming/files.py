@@ -1,6 +1,6 @@
 """Streams over the staging zone.
 
-Spark's file source would keep every path that it ever saw in the driver, or else pass over late
+Spark's file source would keep every path that it ever saw in memory, or else pass over late
 files. So the stream's source only ticks. In each micro-batch executors list the zone, and a ledger
 tells which files are new. They are read as the batch ingest reads them: tables and columns may
 first appear in mid-stream, and large files are read by many tasks. Files must land whole, as they
