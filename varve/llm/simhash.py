@@ -9,8 +9,9 @@ the lists of later positions until they are short. No pair is lost by that: the
 close pair shares lies at most d places after the n-th position.
 """
 
+import math
 from functools import reduce
-from itertools import pairwise
+from itertools import combinations, pairwise
 from operator import add
 
 import numpy as np
@@ -103,20 +104,17 @@ def close_pairs(
         raise ValueError(f"the distance must be from 0 to {_BYTES - 1} bits")
     required = _BYTES - max_distance
     list_key = ["mask", "bytes"]
-    pending = distinct.select(
-        "fingerprint", F.lit(0).cast("long").alias("mask"), F.lit(-1).alias("position")
-    )
-    short_lists = []
-    for depth in range(required - 1):
-        postings = _by_next_byte(pending, depth + max_distance)
+    # Up to this many fixed bytes even an average list is too long, so those steps are skipped.
+    depth = min(required, math.ceil(math.log(max(distinct.count() / longest_list, 2), 256)))
+    postings, short_lists = _by_first_bytes(distinct, depth, max_distance), []
+    for last_position in range(depth + max_distance, _BYTES):
         sizes = postings.groupBy(*list_key).count()
         long_lists = pin_lookup(sizes.where(F.col("count") > longest_list), scratch)
         if long_lists.isEmpty():
             break
         short_lists.append(postings.join(long_lists, list_key, "left_anti"))
         pending = pin(postings.join(long_lists, list_key, "left_semi"), scratch)
-    else:
-        postings = _by_next_byte(pending, _BYTES - 1)
+        postings = _by_next_byte(pending, last_position)
 
     index = reduce(DataFrame.unionByName, short_lists, postings).select(*list_key, "fingerprint")
     difference = F.col("node").bitwiseXOR(F.col("parent"))
@@ -131,11 +129,28 @@ def close_pairs(
     )
 
 
+def _by_first_bytes(distinct: DataFrame, depth: int, max_distance: int) -> DataFrame:
+    """List fingerprints under each set of positions that can be a close pair's first shared."""
+    masks = (
+        F.struct(
+            F.lit(sum(0xFF << 8 * i for i in earlier)).cast("long").alias("mask"),
+            F.lit(last).alias("position"),
+        )
+        for *earlier, last in combinations(range(depth + max_distance), depth)
+    )
+    return _postings(distinct.select("fingerprint", F.inline(F.array(*masks))))
+
+
 def _by_next_byte(postings: DataFrame, last_position: int) -> DataFrame:
     """Split each list by the byte at every position after those that it fixes, up to a last."""
     later = F.explode(F.sequence(F.col("position") + 1, F.lit(last_position))).alias("position")
+    return _postings(postings.select("fingerprint", "mask", later))
+
+
+def _postings(rows: DataFrame) -> DataFrame:
+    """Add the byte at each row's ``position`` to those that its ``mask`` fixes."""
     mask = F.expr("mask | shiftleft(255L, 8 * position)")
-    return postings.select("fingerprint", "mask", later).select(
+    return rows.select(
         mask.alias("mask"),
         mask.bitwiseAND(F.col("fingerprint")).alias("bytes"),
         "fingerprint",
