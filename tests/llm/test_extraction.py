@@ -145,6 +145,7 @@ def test_odd_rows_each_give_a_row(spark):
         ("<p>a<!-- <p>b --></p><STYLE>p{}</Style><script>if (a<b) '<p>c'", "a"),
         ("<nav>a</nav><footer>b</footer><form>c<button>d</button></form>", ""),
         ("<form><nav>a</nav><main><p>b</p><form>c</form></main></form>", "b"),
+        ("<form><nav>a</nav><div><h1>b</h1><p>c</p></div></form>", "b\nc"),
         ('<div class="has-sidebar"><p>a</p><p hidden>b</p><p class="cookieNotice">c</div>', "a"),
         ('<div class="sidebar-left"><aside><article>a</article></aside><article>b', "b"),
         ('<div class="c-3ad9"><p>a</p><div class="ad2">b</div></div>', "a"),

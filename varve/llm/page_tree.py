@@ -128,7 +128,7 @@ class _Builder:
         self._open_tags, self._kinds_seen = Counter(), Counter()
         self._pieces: list[str] = []
         self._link_chars = self._position = 0
-        self._has_frame = False
+        self._has_frame, self._outer_form = False, self._current
 
     def add_text(self, text: str) -> None:
         if "&" in text:
@@ -166,6 +166,11 @@ class _Builder:
         self._open_tags[tag] += 1
         if tag in ("main", "article") and not self._has_frame:
             self._clear_frame()
+        elif tag == "form" and self._open_tags["form"] == 1:
+            self._outer_form = self._current
+        elif tag == "h1" and self._open_tags["form"]:
+            # Some sites wrap the whole page in one form.
+            self._outer_form.is_furniture = False
 
     def close(self, tag: str) -> None:
         ended = None
