@@ -6,8 +6,9 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import rows_of
+from tests.builders import plan_of, rows_of
 from tests.llm.corpus import ascii_words, counted, docs_of, odd_rows, prose, table_of
+from varve.llm import decontamination
 from varve.llm.decontamination import contamination_report, drop_contaminated, winnow
 from varve.sources import scratch
 
@@ -56,6 +57,12 @@ def test_every_shared_window_is_found_and_nothing_shorter(spark, monkeypatch, br
     _assert_exact(spark, odd_rows([item, *texts]), items)
 
 
+def test_a_window_is_found_wherever_it_lies_in_a_long_text(spark):
+    item = prose(0, 10)
+    texts = [f"{'filler ' * before}{item}{' filler' * (before % 2)}" for before in range(600)]
+    _assert_exact(spark, list(enumerate(texts)), [(1, item)])
+
+
 def test_short_items_and_items_without_ids_are_whole_windows(spark):
     items = [(1, "ONE"), (2, "two, words"), (None, "école"), (3, prose(1, 7)), (4, "😀 𝒳 均码")]
     _assert_exact(spark, odd_rows([prose(1, 30), prose(1, 6), "someone", "école"]), items)
@@ -74,6 +81,22 @@ def test_winnowing_keeps_about_two_of_seven_hashes(spark):
     assert 240 < spark.range(1).select(F.size(winnow(words, 10))).first()[0] < 330
 
 
+def test_a_large_benchmark_shuffles_only_what_passes_the_filter(spark, monkeypatch, configure):
+    plans = []
+
+    def unbroadcast(rows, folder=None):
+        plans.append(plan_of(rows))
+        return scratch.pin(rows, folder)
+
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(decontamination, "pin_lookup", unbroadcast)
+    docs = spark.range(3).selectExpr("id AS doc_id", "string(id) AS text")
+    contamination_report(docs, _benchmark(spark, [(1, prose(0, 20))]))
+
+    *_, first_stage = plans[-1].partition("Range")[0].split("Exchange hashpartitioning")
+    assert "BroadcastHashJoin [word_no" in first_stage and "slice(words" in first_stage
+
+
 def test_only_contaminated_rows_go(spark):
     item = prose(0, 12)
     clean = [(1, prose(1, 50)), (1, prose(1, 50)), (None, None)]

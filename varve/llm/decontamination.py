@@ -5,12 +5,16 @@ document shares with a benchmark item has the same smallest hash on both sides,
 fingerprints misses none. Each hit is then extended to the runs around it, which are compared word
 for word. Only built-in functions are used.
 
+The corpus is searched in one pass. Its fingerprints first meet a Bloom filter of fixed size, so
+even with a benchmark that is too large to broadcast, only words near likely hits are shuffled.
+
 Words are runs of digits, of letters with A to Z in lower case, and of anything beyond ASCII.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from varve.functions import bloom
 from varve.llm.columns import (
     ascii_lower,
     bind,
@@ -28,8 +32,14 @@ WINDOW = 10
 
 _WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 _GRAM_WORDS = 5
-# A fingerprint is a k-gram's hash with its position in the low bits. No string has more words.
-_POSITION_BITS = 30
+# Texts are searched in overlapping blocks, so that a hit carries few words however long its text.
+_BLOCK_WORDS = 256
+# A fingerprint is a k-gram's hash with its position in the block as the low bits.
+_POSITION_BITS = 16
+_LONGEST_WINDOW = 2**_POSITION_BITS - _BLOCK_WORDS
+# The filter has at most 2**20 rows of two numbers. It passes about one in a hundred other
+# fingerprints for a benchmark of 20 million words.
+_FILTER_SCALE, _FILTER_BITS = 20, 4
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -82,19 +92,17 @@ def winnow(words: Column, length: int) -> Column:
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
     """``key``, ``spans`` and ``item_ids`` of the documents with a hit."""
-    if window < 1:
-        raise ValueError("the window must hold at least one word")
-    texts = docs.select(document_key().alias("key"), text_or_empty().alias("text"))
+    if not 0 < window <= _LONGEST_WINDOW:
+        raise ValueError(f"the window must hold from 1 to {_LONGEST_WINDOW} words")
     with workspace(docs.sparkSession, "decontamination") as scratch:
         item_runs = pin(_item_runs(benchmark, window), scratch)
         lengths = distinct_values(item_runs, "length") or [window]
-        tested = _fingerprints(item_runs, lengths).where(F.col("run_length") == F.col("length"))
-        tested = pin_lookup(tested.select("hash").distinct(), scratch)
-
-        hits = _fingerprints(texts, lengths).join(tested, "hash", "left_semi")
-        hits = hits.groupBy("key").agg(F.collect_set(F.struct("run_length", "at")).alias("hits"))
-        candidates = _runs_around_hits(texts.join(pin_lookup(hits, scratch), "key"))
+        tested = _fingerprints(item_runs.withColumn("words", F.split("text", " ")), lengths)
+        tested = pin(tested.where("run_length = length").select("hash").distinct(), scratch)
 
+        likely = _maybe_among(_fingerprints(_blocks(docs, window), lengths), tested)
+        # A semi join would be pushed below the filter.
+        candidates = _runs_around(likely.join(pin_lookup(tested, scratch), "hash"))
         shared = candidates.join(pin_lookup(item_runs, scratch), "text")
         found = shared.groupBy("key").agg(
             F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"),
@@ -107,8 +115,26 @@ def _words() -> Column:
     return matches(ascii_lower(text_or_empty()), _WORD)
 
 
+def _between(words: Column, start: Column, end: Column) -> Column:
+    """Like ``slice``, which inside a lambda would copy the whole array on every call."""
+    return F.transform(integers(start, end), lambda i: words[i])
+
+
 def _phrase(words: Column, start: Column, end: Column) -> Column:
-    return F.array_join(F.transform(integers(start, end), lambda i: words[i]), " ")
+    return F.array_join(_between(words, start, end), " ")
+
+
+def _blocks(docs: DataFrame, window: int) -> DataFrame:
+    """``key``, ``offset`` and ``words`` of blocks such that each window lies wholly in one."""
+
+    def blocks_of(words: Column) -> Column:
+        def block(offset: Column) -> Column:
+            end = F.least(offset + (_BLOCK_WORDS + window - 1), F.size(words))
+            return F.struct(offset.alias("offset"), _between(words, offset, end).alias("words"))
+
+        return F.transform(F.sequence(F.lit(0), F.size(words), F.lit(_BLOCK_WORDS)), block)
+
+    return docs.select(document_key().alias("key"), F.inline(bind(_words(), blocks_of)))
 
 
 def _item_runs(benchmark: DataFrame, window: int) -> DataFrame:
@@ -127,40 +153,45 @@ def _item_runs(benchmark: DataFrame, window: int) -> DataFrame:
 
 
 def _fingerprints(rows: DataFrame, lengths: list[int]) -> DataFrame:
-    """Replace each ``text`` by its fingerprints for runs of each length: ``hash`` and ``at``."""
-    others = [name for name in rows.columns if name != "text"]
-
-    def by_length(words: Column) -> Column:
-        return F.map_from_arrays(F.lit(lengths), F.array(*(winnow(words, n) for n in lengths)))
-
-    per_length = F.explode(bind(_words(), by_length)).alias("run_length", "prints")
+    """A row for each fingerprint of the ``words``, with its ``run_length``, ``hash`` and ``at``."""
+    prints = F.array(*(winnow(F.col("words"), length) for length in lengths))
+    per_length = F.explode(F.map_from_arrays(F.lit(lengths), prints)).alias("run_length", "prints")
     # A plain explode would make the optimizer add a filter that computes the array a second time.
-    single = rows.select(*others, per_length).withColumn("print", F.explode_outer("prints"))
+    single = rows.select("*", per_length).withColumn("print", F.explode_outer("prints"))
     return single.select(
-        *others,
+        *rows.columns,
         "run_length",
-        (F.shiftright("print", _POSITION_BITS) + F.col("run_length")).alias("hash"),
+        F.xxhash64(F.shiftright("print", _POSITION_BITS), "run_length").alias("hash"),
         F.col("print").bitwiseAND(2**_POSITION_BITS - 1).cast("int").alias("at"),
     )
 
 
-def _runs_around_hits(suspects: DataFrame) -> DataFrame:
-    """Every run of words that holds a hit's k-gram, as ``key``, ``start``, ``end`` and ``text``."""
+def _maybe_among(prints: DataFrame, tested: DataFrame) -> DataFrame:
+    """The fingerprints that pass a Bloom filter of the tested ones, with just the words nearby."""
+    word_no = bloom.word_no("hash", _FILTER_SCALE).alias("word_no")
+    bits = bloom.key_bits("hash", _FILTER_BITS)
+    bitmap = tested.groupBy(word_no).agg(F.bit_or(bits).alias("bits"))
+    passed = prints.select("*", word_no).join(F.broadcast(bitmap), "word_no")
+    slack = F.greatest(F.col("run_length") - _GRAM_WORDS, F.lit(0))
+    first = F.greatest(F.col("at") - slack, F.lit(0))
+    return passed.where(bloom.may_hold("bits", bits)).select(
+        "key",
+        "hash",
+        "run_length",
+        (F.col("offset") + first).alias("offset"),
+        F.slice("words", first + 1, F.col("at") - first + F.col("run_length")).alias("words"),
+    )
 
-    def runs_of(words: Column) -> Column:
-        def around(hit: Column) -> Column:
-            slack = F.greatest(hit.run_length - _GRAM_WORDS, F.lit(0))
-            first = F.greatest(hit.at - slack, F.lit(0))
-            last = F.least(hit.at, F.size(words) - hit.run_length)
-            return F.transform(integers(first, last + 1), lambda i: run(i, i + hit.run_length))
 
-        def run(start: Column, end: Column) -> Column:
-            text = _phrase(words, start, end)
-            return F.struct(start.alias("start"), end.alias("end"), text.alias("text"))
+def _runs_around(hits: DataFrame) -> DataFrame:
+    """Every run among the words near a hit, as ``key``, ``start``, ``end`` and ``text``."""
+    words, offset, length = F.col("words"), F.col("offset"), F.col("run_length")
 
-        return F.flatten(F.transform("hits", around))
+    def run(i: Column) -> Column:
+        text = _phrase(words, i, i + length).alias("text")
+        return F.struct((offset + i).alias("start"), (offset + i + length).alias("end"), text)
 
-    return suspects.select("key", F.inline(bind(_words(), runs_of)))
+    return hits.select("key", F.inline(F.transform(integers(0, F.size(words) - length + 1), run)))
 
 
 def _merged(spans: Column) -> Column:
