@@ -1,13 +1,14 @@
 """Working on Arrow batches of texts inside tasks, in bounded memory."""
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from xxhash import xxh3_64_intdigest
 
 from varve.sources.shipping import ship_library
@@ -36,14 +37,33 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
     return rows.mapInArrow(function, schema)
 
 
-def slices(batches: Batches, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The batches cut between rows, so that each holds a few MB of a column plus one value."""
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting for the jobs that run in a ``with`` block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Have a block's jobs send workers one slice at a time, since both sides copy each batch."""
+    return session_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(_SLICE_BYTES))
+
+
+def slices(
+    batches: Batches, column: str = "text", size: int = _SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The batches cut between rows, so each has ``size`` bytes of a column, plus one value."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).to_numpy()
-        for start, stop in runs(bounds_of(sizes)[:-1] // _SLICE_BYTES):
+        for start, stop in runs(bounds_of(sizes)[:-1] // size):
             yield batch.slice(start, stop - start)
-        # Workers outlive their tasks, and Arrow would go on holding what its kernels once needed.
+        # Workers outlive their tasks, and the allocators would go on holding what was once needed.
         pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> Words:

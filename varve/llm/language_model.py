@@ -11,8 +11,6 @@ before the shuffle and which spread evenly whatever the text.
 """
 
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 
 import numpy as np
@@ -22,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from varve.llm.batches import Batches, map_batches, slices, split_words
+from varve.llm.batches import Batches, map_batches, session_setting, slices, split_words
 from varve.llm.columns import ids_and_texts
 from varve.llm.hash_arrays import BLOCK_SCHEMA, HashArrays
 from varve.sources.storage import Location
@@ -131,7 +129,8 @@ def train_model(
         table = HashArrays(
             place.qualified, _WIDTH if orders else 1, shard_bits, 64 if length == 1 else 32
         )
-        with _shuffle_files_released(spark):
+        # Spark is to drop this shuffle's files when the job ends, not at some garbage collection.
+        with session_setting(spark, _SHUFFLE_CLEANUP, "true"):
             orders.insert(0, _count_order(texts, length, table, orders[0] if orders else None))
         _make_mappable(spark, table)
     model = NgramModel(orders)
@@ -222,14 +221,3 @@ def _make_mappable(spark: SparkSession, table: HashArrays) -> None:
     """Workers map a mounted folder where it lies; any other, Spark copies to each executor."""
     if not is_mounted(table.folder):
         spark.sparkContext.addFile(table.folder, recursive=True)
-
-
-@contextmanager
-def _shuffle_files_released(spark: SparkSession) -> Iterator[None]:
-    """Let Spark drop a job's shuffle files when it ends, and not at some garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)

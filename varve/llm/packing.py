@@ -11,10 +11,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from varve.llm.batches import Batches, bounds_of, map_batches, places_within, slices
+from varve.llm.batches import Batches, bounds_of, map_batches, places_within, slices, small_batches
 from varve.llm.columns import ids_and_texts, looked_up
 from varve.llm.packing_plan import Pattern, plan_patterns
-from varve.llm.tokens import broadcast_encoder
+from varve.llm.tokens import ENCODING_BYTES, broadcast_encoder
 from varve.sources.scratch import pin, pin_lookup
 from varve.sources.shipping import ship_library
 
@@ -35,7 +35,7 @@ def cut_pieces(
     encoder = broadcast_encoder(docs.sparkSession, tokenizer_path)
 
     def cut(batches: Batches) -> Batches:
-        for batch in slices(batches):
+        for batch in slices(batches, size=ENCODING_BYTES):
             ids, bounds = encoder.value.encode(batch["text"])
             ids = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False)
             sizes = np.diff(bounds) + 1
@@ -67,9 +67,9 @@ def place_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
     length takes the n-th slot of that length. Equal rows take a slot each.
     """
     spark = pieces.sparkSession
-    rows = pin(pieces.drop("sequence_id", "offset")).select(
-        "length", F.xxhash64("*").alias("hash"), F.struct("*").alias("piece")
-    )
+    with small_batches(spark):
+        stored = pin(pieces.drop("sequence_id", "offset"))
+    rows = stored.select("length", F.xxhash64("*").alias("hash"), F.struct("*").alias("piece"))
     histogram = np.zeros(window + 1, np.int64)
     for length, count in rows.groupBy("length").count().collect():
         if length not in range(1, window + 1):

@@ -13,6 +13,8 @@ from varve.llm.passages import N_FEATURES, Passages, cut_passages
 from varve.sources.scratch import pin_lookup, workspace
 from varve.sources.shipping import ship_library
 
+# Describing a text takes some forty times its size in memory.
+_SLICE_BYTES = 1 << 20
 _SAMPLE_SCHEMA = (
     "draw long, label double, features array<float>, words array<short>, sizes array<long>"
 )
@@ -33,7 +35,7 @@ def train_classifier(
     """
 
     def describe(batches: Batches) -> Batches:
-        for batch in slices(batches):
+        for batch in slices(batches, size=_SLICE_BYTES):
             features, words, sizes, passages_per_text = cut_passages(batch["text"])
             bags = bounds_of(passages_per_text)
             yield pa.record_batch(
@@ -75,7 +77,7 @@ def keep_good(docs: DataFrame, model: GatedAttention, threshold: float) -> DataF
 def _scored(docs: DataFrame, model: GatedAttention) -> DataFrame:
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        parts = slices([pa.record_batch({"text": texts})])
+        parts = slices([pa.record_batch({"text": texts})], size=_SLICE_BYTES)
         scores = [model.forward(cut_passages(part["text"])).scores for part in parts]
         return pa.array(np.concatenate([[], *scores]))
 

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from varve.llm.batches import Batches, map_batches
+from varve.llm.batches import Batches, map_batches, small_batches
 from varve.llm.columns import (
     ascii_lower,
     bind,
@@ -49,7 +49,7 @@ def near_duplicate_groups(
     which links like any other. Each row gives a row and is grouped by its own text, whatever its
     id; ``component_id`` is null only where no member of the group has an id.
     """
-    prints = pin(fingerprints(docs, shingle_words))
+    prints = fingerprints(docs, shingle_words)
     return prints.join(_keepers(prints, max_distance), "fingerprint", "left").select(
         "key.doc_id", "fingerprint", F.coalesce("keeper", "key").doc_id.alias("component_id")
     )
@@ -62,7 +62,7 @@ def drop_near_duplicates(
 
     Texts are only looked up among the rows that go, unless the very same row occurs repeatedly.
     """
-    prints, rows = pin(fingerprints(docs, shingle_words)), keyed_rows(docs)
+    prints, rows = fingerprints(docs, shingle_words), keyed_rows(docs)
     members = prints.join(_keepers(prints, max_distance), "fingerprint")
     members = members.groupBy("key", (F.col("key") == F.col("keeper")).alias("stays")).count()
     surplus = pin_lookup(members.where("NOT stays OR count > 1"))
@@ -89,7 +89,8 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     hashes = bind(matches(ascii_lower(text_or_empty()), _WORD), shingle_hashes)
     hashed = docs.select(document_key().alias("key"), hashes.alias("hashes"))
     key_type = hashed.schema["key"].dataType.simpleString()
-    return map_batches(hashed, vote, f"key {key_type}, fingerprint long")
+    with small_batches(docs.sparkSession):
+        return pin(map_batches(hashed, vote, f"key {key_type}, fingerprint long"))
 
 
 def close_pairs(

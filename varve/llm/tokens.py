@@ -21,17 +21,12 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Regex, Tokenizer, pre_tokenizers
 
-from varve.llm.batches import (
-    Batches,
-    bounds_of,
-    map_batches,
-    places_within,
-    slices,
-    split_words,
-    sums_within,
-)
+from varve.llm.batches import Batches, map_batches, slices, split_words, sums_within
 from varve.llm.columns import ids_and_texts
 
+# How much text is encoded at a time. More would repeat fewer words, but take more memory.
+ENCODING_BYTES = 2 << 20
+
 # The normalisers under which the tokens of a text are those of its words, one after another.
 _WORD_LEVEL_NORMALIZERS = [
     {"type": "NFC"},
@@ -59,7 +54,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     encoder = broadcast_encoder(docs.sparkSession, tokenizer_path)
 
     def count(batches: Batches) -> Batches:
-        for batch in slices(batches):
+        for batch in slices(batches, size=ENCODING_BYTES):
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
@@ -110,19 +105,17 @@ class WordEncoder:
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of each text."""
         words = split_words(texts)
-        _, _, lengths = self._encode_words(words.distinct)
+        lengths = self._encode_words(words.distinct).value_lengths().to_numpy()
         return sums_within(lengths[words.codes], words.bounds)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds between the texts."""
         words = split_words(texts)
-        ids, starts, lengths = self._encode_words(words.distinct)
-        lengths = lengths[words.codes]
-        places = np.repeat(starts[words.codes], lengths) + places_within(lengths)
-        return ids[places], bounds_of(lengths)[words.bounds]
+        ids = self._encode_words(words.distinct).take(words.codes)
+        return ids.values.to_numpy(), ids.offsets.to_numpy()[words.bounds]
 
-    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """An array of ids, and the start and length of each word's part of it."""
+    def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
+        """The ids of each word."""
         is_unusual = pc.match_substring_regex(words, _BEYOND_LATIN)
         for added in self._added_strings:
             is_unusual = pc.or_(is_unusual, pc.match_substring(words, added))
@@ -134,9 +127,9 @@ class WordEncoder:
         )
         ids = np.frombuffer(b"".join(map(self._ids.__getitem__, pre_tokens)), np.uint32)
         ends = np.flatnonzero(ids == _WORD_END_ID)
-        lengths = np.diff(ends, prepend=-1) - 1
+        bounds = np.append(0, ends - np.arange(len(ends)))
         turn = np.where(unusual, np.cumsum(unusual) + (~unusual).sum(), np.cumsum(~unusual)) - 1
-        return ids, (ends - lengths)[turn], lengths[turn]
+        return pa.LargeListArray.from_arrays(bounds, np.delete(ids, ends)).take(turn)
 
     def _pre_tokens(self, word: str) -> Iterable[str]:
         for place, part in enumerate(self._added.split(word)):
