@@ -57,13 +57,15 @@ def slices(
     batches: Batches, column: str = "text", size: int = _SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """The batches cut between rows, so each has ``size`` bytes of a column, plus one value."""
+    # With one allocator, Arrow and NumPy reuse what the other has freed.
+    pool = pa.system_memory_pool()
+    pa.set_memory_pool(pool)
     for batch in batches:
         sizes = pc.binary_length(batch[column]).to_numpy()
         for start, stop in runs(bounds_of(sizes)[:-1] // size):
             yield batch.slice(start, stop - start)
-        # Workers outlive their tasks, and the allocators would go on holding what was once needed.
-        pa.default_memory_pool().release_unused()
-        pa.system_memory_pool().release_unused()
+        # Workers outlive their tasks, and it would go on holding what they once needed.
+        pool.release_unused()
 
 
 def split_words(texts: pa.Array) -> Words:
