@@ -37,13 +37,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every page, without its host's template."""
-    texts = extract_main_text(_spread_table(spark, data_dir, "pages"))
+    texts = extract_main_text(spread_table(spark, data_dir, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality. A quarter is held out from training, to measure the model on."""
-    docs = _spread_table(spark, data_dir, "documents")
+    docs = spread_table(spark, data_dir, "documents")
     return score_quality(docs, quality_model(docs, data_dir)).select(
         "doc_id",
         _is_quality_test().alias("held_out"),
@@ -60,7 +60,7 @@ def quality_model(docs: DataFrame, data_dir: str) -> GatedAttention:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every document lies in the training sequences."""
-    return packing_layout(_spread_table(spark, data_dir, "documents"))
+    return packing_layout(spread_table(spark, data_dir, "documents"))
 
 
 def packing_layout(docs: DataFrame) -> DataFrame:
@@ -72,7 +72,7 @@ def packing_layout(docs: DataFrame) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability under a trigram model of four fifths of the corpus."""
-    docs, held_out = _spread_table(spark, data_dir, "documents"), _is_in_fold(1, folds=5)
+    docs, held_out = spread_table(spark, data_dir, "documents"), _is_in_fold(1, folds=5)
     model = train_model(docs.where(~held_out), scratch_folder(spark, "language-model"))
     return score_documents(docs, model).select(
         "doc_id",
@@ -97,7 +97,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span.kind.isin(*names))
 
     names = [kind.name for kind in KINDS]
-    return find_personal_data(_spread_table(spark, data_dir, "documents")).select(
+    return find_personal_data(spread_table(spark, data_dir, "documents")).select(
         "doc_id",
         *(F.size(of_kinds(name)).cast("long").alias(f"n_{name}") for name in names),
         F.sha2(listed(of_kinds(*names)), 256).alias("base_sha256"),
@@ -107,13 +107,13 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's size in bytes and tokens, and whether it exceeds the token limit."""
-    counts = count_tokens(_spread_table(spark, data_dir, "documents"), tokenizer_file(TOKENIZER))
+    counts = count_tokens(spread_table(spark, data_dir, "documents"), tokenizer_file(TOKENIZER))
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint in hexadecimal, and its group of near duplicates."""
-    groups = near_duplicate_groups(_spread_table(spark, data_dir, "documents"))
+    groups = near_duplicate_groups(spread_table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
@@ -127,7 +127,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, and describe each record as it is read back."""
     folder = scratch_folder(spark, "archives")
-    index = write_archives(_spread_table(spark, data_dir, "pages"), folder)
+    index = write_archives(spread_table(spark, data_dir, "pages"), folder)
     return read_records(folder, index).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
@@ -135,7 +135,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document come from the benchmark, and from which items."""
-    docs = _spread_table(spark, data_dir, "documents")
+    docs = spread_table(spark, data_dir, "documents")
     return contamination_report(docs, read_table(spark, data_dir, "benchmark")).select(
         "doc_id",
         "n_words",
@@ -146,7 +146,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _spread_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def spread_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table dealt over all cores if it is a few small files, which few tasks would read."""
     table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
     is_lumped = (
