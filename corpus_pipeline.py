@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from varve.llm.decontamination import drop_contaminated
 from varve.llm.quality import keep_good
-from varve.llm.queries import QUALITY_THRESHOLD, packing_layout, quality_model, read_table
+from varve.llm.queries import (
+    QUALITY_THRESHOLD,
+    packing_layout,
+    quality_model,
+    read_table,
+    spread_table,
+)
 from varve.llm.sanitisation import sanitise
 from varve.llm.simhash import drop_near_duplicates
 from varve.sources.scratch import pin
@@ -55,7 +61,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``, writing each result to the shared folder for the next."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = spread_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = pin(stage(spark, docs, sf_dir))
     return docs
