@@ -3,8 +3,10 @@
 All addresses, numbers and names here are made up for the tests.
 """
 
+import math
 import random
 import re
+from collections import Counter
 from itertools import product
 
 import pytest
@@ -16,7 +18,7 @@ from varve.sources import scratch
 
 pytestmark = pytest.mark.usefixtures("built_ins_only")
 
-IDENTIFIERS_ONLY = Disclosure(reach=0)
+IDENTIFIERS_ONLY = Disclosure(min_documents=10**9)
 
 
 def _digits(text):
@@ -134,5 +136,60 @@ def test_one_document_is_no_evidence_but_a_repeated_row_is(spark):
     }
 
 
+def test_a_name_is_revealing_at_any_distance_from_its_identifier(spark):
+    filler = "and so on " * 9
+    letters = [
+        f"Zyx {filler}ann@example.com",
+        f"Zyx {filler}{filler}ann@example.com",
+        f"{filler}Zyx ann@example.com",
+        "4111 1111 1111 1111 exp 12/27 Wob",
+        "so 4111 1111 1111 1111 exp 12/27 Wob",
+    ]
+    clean = sanitise(docs_of(spark, enumerate([*letters, *[f"{filler}exp"] * 40])))
+    assert [row.text for row in clean.sort("doc_id").take(5)] == [
+        f"[REMOVED] {filler}[EMAIL]",
+        f"[REMOVED] {filler}{filler}[EMAIL]",
+        f"{filler}[REMOVED] [EMAIL]",
+        "[CARD] exp 12/27 [REMOVED]",
+        "so [CARD] exp 12/27 [REMOVED]",
+    ]
+
+
+@pytest.mark.parametrize("strictness", [1.1, 1.7])
+def test_revealing_terms_equal_those_of_all_pairs(spark, strictness):
+    draw = random.Random(1)
+
+    def letter(number):
+        people = draw.sample(range(150), draw.choice([0, 0, 1, 1, 4]))
+        names = " ".join(prose(-1_000 - n, 2) for n in people if draw.random() < 0.8)
+        hosts = " , ".join(f"192.0.2.{n}" + f" , 198.51.100.{n}" * (n % 2) for n in people)
+        return f"{names} {prose(number, draw.randint(1, 30))} {hosts}"
+
+    def entities(text):
+        return {text[start:end] for _, start, end in plain_spans(text)}
+
+    def terms(text):
+        return set(re.findall(r"[^\W\d]+", text.lower()))
+
+    rows = [(number if number % 9 else None, letter(number)) for number in range(300)]
+    rows += rows[:20] + [(1_000 + number, text) for number, (_, text) in enumerate(rows[10:30])]
+    alone = Counter(own for _, text in rows for own in entities(text) | terms(text))
+    both = Counter(pair for _, text in rows for pair in product(entities(text), terms(text)))
+
+    def reveals(entity, term):
+        content, shared = -math.log(alone[entity] / len(rows)), both[entity, term]
+        return shared > 1 and math.log(shared / alone[term]) + content >= content / strictness
+
+    def spans(text):
+        words = re.finditer(r"[^\W\d]+", text)
+        risky = [w for w in words if any(reveals(own, w[0].lower()) for own in entities(text))]
+        found = plain_spans(text) + [("term", *word.span()) for word in risky]
+        return sorted(found, key=lambda span: span[1])
+
+    expected = counted((doc_id, *spans(text)) for doc_id, text in rows)
+    assert sum(span[0] == "term" for row in expected for span in row[1:]) > 100
+    assert _spans(spark, rows, Disclosure(strictness)) == expected
+
+
 def test_no_documents_give_no_rows(spark):
     assert _spans(spark, [], Disclosure()) == {}

@@ -70,10 +70,7 @@ KINDS = (
 
 
 def located_matches(text: Column, pattern: str) -> Column:
-    """Each ``match`` with its ``start`` and ``end`` in code points.
-
-    ``before`` and ``after`` are the text between it and its neighbours.
-    """
+    """Each ``match`` with its ``start`` and ``end`` in code points."""
 
     def locate(cut: Column) -> Column:
         def located(end: Column, i: Column) -> Column:
@@ -81,8 +78,6 @@ def located_matches(text: Column, pattern: str) -> Column:
                 cut.found[i].alias("match"),
                 (end - F.length(cut.found[i])).alias("start"),
                 end.alias("end"),
-                cut.gaps[i].alias("before"),
-                cut.gaps[i + 1].alias("after"),
             )
 
         steps = F.transform(cut.found, lambda match, i: F.length(cut.gaps[i]) + F.length(match))

@@ -1,13 +1,14 @@
 """Removing personal identifiers, and the terms that would give them away.
 
 This is information-theoretic sanitisation (Sánchez and Batet, 2016). Each identifier in the corpus
-is a protected entity c with information content ``IC = -log p(c)``. A term t that stands near it
+is a protected entity c with information content ``IC = -log p(c)``. A term t of the same document
 discloses ``PMI = log p(c, t) / (p(c) p(t))`` of that, with all probabilities counted as shares of
 all documents. A term with ``PMI >= IC / strictness`` is generalised to its first letters, or
 removed if those disclose too much as well. Only built-in functions are used.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,13 +35,12 @@ _REMOVED = "[REMOVED]"
 class Disclosure:
     """When a term counts as revealing an identifier.
 
-    It must stand within ``reach`` terms of it in ``min_documents`` documents, since a single one is
+    It must share ``min_documents`` documents with it, at any distance, since a single one is
     no evidence. With ``strictness`` 1 only terms that occur nowhere else are revealing; greater
     values also catch terms that merely make the identifier likely.
     """
 
     strictness: float = 1.1
-    reach: int = 8
     min_documents: int = 2
 
 
@@ -49,7 +49,7 @@ def find_personal_data(docs: DataFrame, disclosure: Disclosure = Disclosure()) -
 
     A span has a ``kind`` (email, ip, card, phone or term), a ``start`` and an exclusive ``end`` in
     code points, and its ``replacement``. A revealing term is marked wherever it occurs in a
-    document that has it near its identifier, so documents without identifiers, and null texts,
+    document that holds its identifier, so documents without identifiers, and null texts,
     have no spans. Repeated rows count as further documents, and ids may be null.
     """
     return _with_spans(docs, disclosure).select("key.doc_id", "spans")
@@ -95,46 +95,83 @@ def _with_spans(docs: DataFrame, disclosure: Disclosure) -> DataFrame:
 
 
 def _revealing_terms(docs: DataFrame, disclosure: Disclosure) -> DataFrame:
-    """For the ``key`` of each document that has any, its ``risky`` terms and stems in order."""
+    """For the ``key`` of each document that has any, its ``risky`` terms and stems in order.
+
+    Every term of a document is judged against every entity in it, but few pairs are formed. A term
+    is left out if it would be harmless even when it shared all the documents that it could. And an
+    entity's longest document, which may be a directory of thousands, is only asked for the terms of
+    the entity's other documents: with its remaining terms the entity shares just that one.
+    """
+    total = docs.count()
+
+    def reveals(with_both: Column) -> Column:
+        content = -F.log(F.col("with_entity") / total)
+        disclosed = F.log(with_both / F.col("with_term")) + content
+        is_supported = with_both >= disclosure.min_documents
+        return is_supported & (disclosed >= content / disclosure.strictness)
+
     with workspace(docs.sparkSession, "sanitisation") as scratch:
-        mentions = pin(_mentions(docs, disclosure.reach), scratch)
-        neighbours = mentions.select("key", "copies", "entity", F.explode("terms").alias("term"))
-        pairs = neighbours.groupBy("entity", "term").agg(F.sum("copies").alias("with_both"))
-        pairs = pairs.where(F.col("with_both") >= disclosure.min_documents)
-        entities = mentions.groupBy("entity").agg(F.sum("copies").alias("with_entity"))
+        holders = pin(_holders(docs), scratch)
+        entities = pin_lookup(_entities(holders), scratch)
         terms = docs.select(F.explode(_with_stems(matches(text_or_empty(), _TERM))).alias("term"))
         terms = terms.groupBy("term").agg(F.count("*").alias("with_term"))
-
-        content = -F.log(F.col("with_entity") / docs.count())
-        disclosed = F.log(F.col("with_both") / F.col("with_term")) + content
-        counted = pairs.join(pin_lookup(entities, scratch), "entity")
-        counted = counted.join(pin(terms, scratch), "term")
-        risky = counted.where(disclosed >= content / disclosure.strictness)
-        risky = pin_lookup(risky.select("entity", "term"), scratch)
-
-        own = neighbours.join(risky, ["entity", "term"], "left_semi")
+        held = holders.select("key", "copies", F.explode("terms").alias("term"))
+        held = pin(held.join(pin(terms, scratch), "term"), scratch)
+
+        mentions = holders.select("key", F.explode("entities").alias("entity"))
+        mentions = mentions.join(entities, "entity").where(F.col("key") != F.col("longest"))
+        candidates = held.join(pin_lookup(mentions, scratch), "key")
+        candidates = candidates.where(reveals(F.least("with_entity", "with_term")))
+        pairs = candidates.groupBy(
+            "entity", "term", "with_entity", "with_term", F.col("longest").alias("key")
+        ).agg(F.sum("copies").alias("in_others"))
+        pairs = pairs.join(held.drop("with_term"), ["key", "term"], "left")
+        risky = pairs.where(reveals(F.col("in_others") + F.zeroifnull("copies")))
+        risky = pin_lookup(risky.select("entity", "term", "key", "copies"), scratch)
+
+        rarest = entities.groupBy(F.col("longest").alias("key"))
+        rarest = pin_lookup(rarest.agg(F.min("with_entity").alias("with_entity")), scratch)
+        found = (
+            candidates.join(risky.select("entity", "term"), ["entity", "term"], "left_semi"),
+            risky.where(F.col("copies").isNotNull()),
+            held.join(rarest, "key").where(reveals(F.col("copies"))),
+        )
+        own = reduce(DataFrame.union, (part.select("key", "term") for part in found))
         in_order = F.sort_array(F.collect_set("term")).alias("risky")
         return pin_lookup(own.groupBy("key").agg(in_order))
 
 
-def _mentions(docs: DataFrame, reach: int) -> DataFrame:
-    """Per document and ``entity``: the ``terms`` and stems near it, and the row's ``copies``."""
+def _holders(docs: DataFrame) -> DataFrame:
+    """Per document with identifiers: its ``entities``, ``terms`` and stems, and ``copies``."""
 
-    def mention(kind: Kind, found: Column) -> Column:
-        before = F.slice(F.reverse(matches(found.before, _TERM)), 1, reach)
-        after = F.slice(matches(found.after, _TERM), 1, reach)
-        return F.struct(
-            F.concat(F.lit(f"{kind.name}:"), kind.canonical(found.match)).alias("entity"),
-            found.start.alias("start"),
-            F.concat(before, after).alias("terms"),
-        )
+    def entity(kind: Kind, found: Column) -> Column:
+        return F.concat(F.lit(f"{kind.name}:"), kind.canonical(found.match))
+
+    found = docs.select(
+        document_key().alias("key"),
+        F.array_distinct(identifiers(text_or_empty(), entity)).alias("entities"),
+        _with_stems(matches(text_or_empty(), _TERM)).alias("terms"),
+    )
+    same = (F.first(name).alias(name) for name in ("entities", "terms"))
+    found = found.where(F.size("entities") > 0)
+    return found.groupBy("key").agg(F.count("*").alias("copies"), *same)
 
-    mentions = identifiers(text_or_empty(), mention)
-    found = docs.select(document_key().alias("key"), F.inline(mentions))
-    return found.groupBy("key", "entity").agg(
-        (F.count("*") / F.size(F.collect_set("start"))).cast("long").alias("copies"),
-        _with_stems(F.flatten(F.collect_set("terms"))).alias("terms"),
+
+def _entities(holders: DataFrame) -> DataFrame:
+    """Each ``entity`` with its number of documents and the key of the ``longest``.
+
+    Entities that occur in just the same documents are revealed by the same terms, so one of them
+    stands for all.
+    """
+    size, entity = F.size("terms").alias("size"), F.explode("entities").alias("entity")
+    mentions = holders.select("key", "copies", size, "entities").select("*", entity)
+    entities = mentions.groupBy("entity").agg(
+        F.sum("copies").alias("with_entity"),
+        F.max(F.struct("size", "key"))["key"].alias("longest"),
+        F.sum(F.xxhash64("key").cast("decimal(28, 0)")).alias("signature"),
     )
+    alike = entities.groupBy("with_entity", "longest", "signature")
+    return alike.agg(F.min("entity").alias("entity")).drop("signature")
 
 
 def _stem(term: Column) -> Column:
