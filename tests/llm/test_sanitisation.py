@@ -136,6 +136,14 @@ def test_one_document_is_no_evidence_but_a_repeated_row_is(spark):
     }
 
 
+def test_a_large_corpus_shows_that_a_one_off_name_is_revealing(spark):
+    texts = ["Write to Quillfeather, ann@example.com", *["Write to a quiet place"] * 3_000]
+    assert rows_of(sanitise(docs_of(spark, enumerate(texts))), "text") == {
+        ("Write to qu*, [EMAIL]",): 1,
+        ("Write to a quiet place",): 3_000,
+    }
+
+
 def test_a_name_is_revealing_at_any_distance_from_its_identifier(spark):
     filler = "and so on " * 9
     letters = [
@@ -178,7 +186,7 @@ def test_revealing_terms_equal_those_of_all_pairs(spark, strictness):
 
     def reveals(entity, term):
         content, shared = -math.log(alone[entity] / len(rows)), both[entity, term]
-        return shared > 1 and math.log(shared / alone[term]) + content >= content / strictness
+        return math.log(shared / (alone[term] + (shared == 1))) + content >= content / strictness
 
     def spans(text):
         words = re.finditer(r"[^\W\d]+", text)

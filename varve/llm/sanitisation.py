@@ -35,9 +35,12 @@ _REMOVED = "[REMOVED]"
 class Disclosure:
     """When a term counts as revealing an identifier.
 
-    It must share ``min_documents`` documents with it, at any distance, since a single one is
-    no evidence. With ``strictness`` 1 only terms that occur nowhere else are revealing; greater
-    values also catch terms that merely make the identifier likely.
+    With ``strictness`` 1 only terms that occur nowhere else are revealing; greater values also
+    catch terms that merely make the identifier likely. Their distance from it does not matter.
+
+    Where the two share fewer than ``min_documents`` documents, the estimate is smoothed: each one
+    that is lacking counts as a document with the term alone. So a single meeting is evidence only
+    in a corpus large enough to show that both are rare, by default from about 2,048 documents on.
     """
 
     strictness: float = 1.1
@@ -106,9 +109,9 @@ def _revealing_terms(docs: DataFrame, disclosure: Disclosure) -> DataFrame:
 
     def reveals(with_both: Column) -> Column:
         content = -F.log(F.col("with_entity") / total)
-        disclosed = F.log(with_both / F.col("with_term")) + content
-        is_supported = with_both >= disclosure.min_documents
-        return is_supported & (disclosed >= content / disclosure.strictness)
+        lacking = F.greatest(disclosure.min_documents - with_both, F.lit(0))
+        disclosed = F.log(with_both / (F.col("with_term") + lacking)) + content
+        return disclosed >= content / disclosure.strictness
 
     with workspace(docs.sparkSession, "sanitisation") as scratch:
         holders = pin(_holders(docs), scratch)
