@@ -102,6 +102,18 @@ def test_a_host_may_have_several_templates(spark):
     _assert_extracted(spark, rows)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, scratch.BROADCAST_BYTES])
+def test_a_rare_layout_of_a_large_host_has_its_template(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(scratch, "BROADCAST_BYTES", broadcast_bytes)
+    usual, rare = _articles(7, 388), _articles(8, 8)
+    rows = [*_site("h.example", _marked_site, usual), *_site("h.example", _unmarked_site, rare)]
+    for number in range(4):
+        line = _line(number, 200)
+        quoting = _marked_site(number, f"<p>{line}</p><blockquote>Few quote this.</blockquote>")
+        rows.append((500 + number, "https://h.example/", quoting, f"{line}\nFew quote this."))
+    _assert_extracted(spark, rows)
+
+
 def test_text_that_articles_share_is_no_template(spark):
     (copied,), others = _articles(3, 1), _articles(4, 20)
     sites = {

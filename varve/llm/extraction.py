@@ -11,6 +11,7 @@ signature, which tasks combine before the shuffle.
 
 from collections.abc import Iterator
 from itertools import chain, starmap
+from typing import NamedTuple
 from zlib import crc32
 
 import pyarrow as pa
@@ -26,17 +27,25 @@ from varve.llm.page_slots import (
     outside_furniture,
     prose_below,
 )
-from varve.llm.page_tree import parse_page
+from varve.llm.page_tree import CONTAINERS, parse_page
 from varve.sources.scratch import pin, pin_lookup, workspace
 from varve.sources.shipping import map_rows
 
 _HOST = r"^(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 _TOKEN_SCHEMA = (
     "host string, page long, content long, token long, parent long, is_text boolean, "
-    "position int, occurrences int, prose int"
+    "box long, position int, occurrences int, prose int"
 )
 
 
+class Templates(NamedTuple):
+    """A page's template is its host's ``common`` tokens and its layout's ``rare`` ones, if any."""
+
+    hosts: DataFrame
+    page_layouts: DataFrame
+    layouts: DataFrame
+
+
 def extract_main_text(pages: DataFrame, min_pages: int = 4, min_share: float = 0.05) -> DataFrame:
     """``page_id``, ``url`` and the article's ``text`` for each row, one line per block.
 
@@ -48,23 +57,33 @@ def extract_main_text(pages: DataFrame, min_pages: int = 4, min_share: float = 0
     def extract(batches: Batches) -> Batches:
         for batch in slices(batches, "html"):
             templates, texts = {}, []
-            for row, host in enumerate(batch["host"].to_pylist()):
-                if host not in templates:
-                    entries = batch["template"][row].as_py() or []
-                    templates[host] = Template(TemplateToken(**entry) for entry in entries)
-                blocks = article_blocks(parse_page(batch["html"][row].as_py()), templates[host])
+            for row, key in enumerate(zip(batch["host"].to_pylist(), batch["layout"].to_pylist())):
+                if key not in templates:
+                    entries = chain(*(batch[own][row].as_py() or [] for own in ("common", "rare")))
+                    templates[key] = Template(TemplateToken(**entry) for entry in entries)
+                blocks = article_blocks(parse_page(batch["html"][row].as_py()), templates[key])
                 texts.append("\n".join(block.text for block in blocks))
             yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts))
 
-    rows = _with_hosts(pages).join(deduce_templates(pages, min_pages, min_share), "host", "left")
+    deduced = deduce_templates(pages, min_pages, min_share)
+    rows = (
+        _with_hosts(pages)
+        .join(deduced.page_layouts, ["host", "page"], "left")
+        .join(deduced.layouts, "layout", "left")
+        .join(deduced.hosts, "host", "left")
+    )
     return map_batches(rows, extract, "page_id long, url string, text string")
 
 
-def deduce_templates(pages: DataFrame, min_pages: int, min_share: float) -> DataFrame:
-    """Per ``host``, its ``template``: the tokens on at least so many and such a share of its pages.
+def deduce_templates(pages: DataFrame, min_pages: int, min_share: float) -> Templates:
+    """The classes on at least so many pages of a host, and on such a share of their own layout.
 
-    The share bounds a template to the tokens of ``1 / min_share`` average pages. Tokens that
+    An element's layout is the pages that have its nearest box, which may be the element itself. So
+    a layout with boxes of its own needs only ``min_pages``, however large its host is. Tokens that
     only copies of one text share are no evidence of a template.
+
+    A host's row holds the tokens on ``min_share`` of all its pages, which bounds it to the tokens
+    of ``1 / min_share`` average pages. The rarer ones go only to the pages that have them.
     """
     with workspace(pages.sparkSession, "templates") as scratch:
         tokens = pin(_page_tokens(_with_hosts(pages).where("host != ''")), scratch)
@@ -73,13 +92,18 @@ def deduce_templates(pages: DataFrame, min_pages: int, min_share: float) -> Data
             F.count("*").alias("support"),
             F.xxhash64(F.count("*"), F.sum("occurrences"), signature).alias("equivalence_class"),
             F.min("parent").alias("parent"),
+            F.min("box").alias("box"),
             F.avg("prose").alias("prose"),
             (F.min("content") != F.max("content")).alias("pages_differ"),
         )
         vectors = pin(vectors.where("pages_differ").where(F.col("support") >= min_pages), scratch)
         sizes = vectors.where("parent IS NULL").select("host", F.col("support").alias("pages"))
-        frequent = vectors.join(pin_lookup(sizes, scratch), "host")
-        frequent = frequent.where(F.col("support") >= min_share * F.col("pages"))
+        boxes = vectors.where("token = box").select("host", "box", F.col("support").alias("pages"))
+        has_share = F.col("support") >= min_share * F.col("pages")
+        usual = vectors.where("NOT is_text").join(pin_lookup(boxes, scratch), ["host", "box"])
+        usual = usual.where(has_share).select("host", "equivalence_class")
+        frequent = vectors.join(usual, ["host", "equivalence_class"], "left_semi")
+        frequent = frequent.join(pin_lookup(sizes, scratch), "host")
 
         classes = pin_lookup(frequent.select("host", "token", "equivalence_class"), scratch)
         order = F.xxhash64(F.sort_array(F.collect_set(F.struct("position", "token"))).token)
@@ -90,9 +114,20 @@ def deduce_templates(pages: DataFrame, min_pages: int, min_share: float) -> Data
             .groupBy("host", "equivalence_class")
             .agg((F.min("order") == F.max("order")).alias("is_ordered"))
         )
-        entries = F.sort_array(F.collect_list(F.struct(*TemplateToken._fields)))
-        templates = frequent.join(orders, ["host", "equivalence_class"]).groupBy("host")
-        return pin_lookup(templates.agg(entries.alias("template")))
+        entry = F.struct(*TemplateToken._fields).alias("entry")
+        known = frequent.join(orders, ["host", "equivalence_class"])
+        known = pin(known.select("host", "token", entry, has_share.alias("is_common")), scratch)
+        entries = F.sort_array(F.collect_set("entry"))
+        hosts = known.where("is_common").groupBy("host").agg(entries.alias("common"))
+
+        rare = tokens.join(pin_lookup(known.where("NOT is_common"), scratch), ["host", "token"])
+        rare = rare.groupBy("host", "page").agg(entries.alias("rare"))
+        rare = pin(rare.withColumn("layout", F.xxhash64("rare")), scratch)
+        return Templates(
+            pin_lookup(hosts),
+            pin_lookup(rare.select("host", "page", "layout")),
+            pin_lookup(rare.select("layout", "rare").dropDuplicates(["layout"])),
+        )
 
 
 def _with_hosts(pages: DataFrame) -> DataFrame:
@@ -101,12 +136,12 @@ def _with_hosts(pages: DataFrame) -> DataFrame:
         F.col("url").cast("string").alias("url"),
         F.lower(F.regexp_extract(text_or_empty("url"), _HOST, 1)).alias("host"),
         text_or_empty("html").alias("html"),
-    )
+    ).withColumn("page", F.xxhash64("page_id", "html"))
 
 
 def _page_tokens(pages: DataFrame) -> DataFrame:
     """One row for each distinct token of each page, with its first position."""
-    rows = pages.select("host", F.xxhash64("page_id", "html").alias("page"), "html")
+    rows = pages.select("host", "page", "html")
     return map_rows(rows, lambda own: chain.from_iterable(starmap(_tokens_of, own)), _TOKEN_SCHEMA)
 
 
@@ -115,13 +150,14 @@ def _tokens_of(host: str, page_key: int, html: str) -> Iterator[tuple]:
     shown = outside_furniture(page)
     prose, is_shown = prose_below(page, shown), {block.position for block in shown}
     content = crc32("\n".join(block.text for block in shown).encode())
-    firsts, totals = {}, {}
+    firsts, totals, boxes = {}, {}, {}
     for element in page.elements:
         parent = element.parent and element.parent.token
-        firsts.setdefault(element.token, (parent, False, element.position))
+        boxes[element] = element.token if element.tag in CONTAINERS else boxes[element.parent]
+        firsts.setdefault(element.token, (parent, False, boxes[element], element.position))
         totals.setdefault(element.token, []).append(prose[element])
     for text, token, element, position, link_chars in page.blocks:
-        firsts.setdefault(token, (element.token, True, position))
+        firsts.setdefault(token, (element.token, True, None, position))
         totals.setdefault(token, []).append((len(text) - link_chars) * (position in is_shown))
     for token, amounts in totals.items():
         yield host, page_key, content, token, *firsts[token], len(amounts), sum(amounts)
