@@ -1,4 +1,4 @@
-"""From raw documents to the layout of packed training sequences.
+"""From raw documents to the token ids of packed training sequences.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the
 exported tables. All but the last return the columns that they were given, extra ones included. A
@@ -9,16 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.llm.decontamination import drop_contaminated
+from varve.llm.packing import cut_pieces, place_pieces
 from varve.llm.quality import keep_good
 from varve.llm.queries import (
+    END_OF_DOCUMENT,
     QUALITY_THRESHOLD,
-    packing_layout,
+    TOKENIZER,
     quality_model,
     read_table,
     spread_table,
 )
 from varve.llm.sanitisation import sanitise
 from varve.llm.simhash import drop_near_duplicates
+from varve.llm.tokens import tokenizer_file
 from varve.sources.scratch import pin
 
 
@@ -46,8 +49,13 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of every row its place in a sequence of 4096 tokens."""
-    return packing_layout(docs)
+    """Give each piece of every row its place in a sequence of 4096 tokens.
+
+    The pieces keep their ``ids``, which :func:`varve.llm.packing.build_sequences` joins and pads.
+    """
+    pieces = cut_pieces(docs, tokenizer_file(TOKENIZER), END_OF_DOCUMENT)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return place_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "ids"))
 
 
 STAGES = [

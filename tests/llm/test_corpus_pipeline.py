@@ -8,6 +8,7 @@ import pytest
 import corpus_pipeline
 from tests.builders import rows_of
 from tests.llm.corpus import counted, odd_rows, prose, table_of
+from varve.llm.packing import build_sequences
 
 DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long"
 ITEM = prose(-1, 30)
@@ -46,6 +47,17 @@ def test_every_stages_decision_reaches_the_packed_sequences(spark, export, libra
     )
 
 
+def test_the_last_stage_gives_what_sequences_are_built_from(spark, export, library_ids):
+    texts = {1: CLEAN[0], 2: CLEAN[1], 3: prose(3, 5_000)}
+    placed = corpus_pipeline.pack(spark, _documents(spark, texts.items()), export)
+    built = build_sequences(placed).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in built}
+    read_back = {doc_id: [] for doc_id in texts}
+    for piece in placed.sort("start").collect():
+        read_back[piece.doc_id] += sequences[piece.sequence_id][piece.offset :][: piece.length]
+    assert read_back == {doc_id: [*library_ids(text), 2] for doc_id, text in texts.items()}
+
+
 def test_a_rewritten_text_is_counted_anew(spark, export):
     docs = _documents(spark, [(1, "é 192.0.2.1"), (2, None)])
     clean = corpus_pipeline.remove_personal_data(spark, docs, export)
