@@ -13,6 +13,7 @@ from unittest import mock
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from varve import StagingZone
 from varve.functions.events import LOG_COLUMNS, LOG_SCHEMA
@@ -125,6 +126,11 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def largest_task(rows: DataFrame) -> int:
+    """The most rows that any one task yields."""
+    return max(rows_of(rows.select(F.spark_partition_id().alias("task"))).values())
+
+
 class Stopped(Exception):
     """Stands for a job that is killed."""
 
