@@ -1,5 +1,6 @@
 """Folding an event log into the state of its table."""
 
+import math
 from collections.abc import Sequence
 from datetime import date, datetime
 
@@ -23,6 +24,10 @@ from varve.functions.events import (
 )
 from varve.operators.frames import union_by_name, with_at_least
 from varve.operators.newest import first_per_key, newest_first, sequenced
+from varve.operators.skew import spread_by
+
+# How many rows of daily snapshots one task makes, and then sorts in order to write them.
+DAILY_ROWS_PER_TASK = 1_000_000
 
 _FROM_LOG = "_cdc_from_log"
 _FROM, _UNTIL = "_cdc_from", "_cdc_until"
@@ -81,14 +86,18 @@ def since_latest_reload(log: DataFrame) -> DataFrame:
 
 
 def last_events_on(
-    log: DataFrame, keys: Sequence[str], dates: Sequence[date], stored: DataFrame | None = None
+    log: DataFrame,
+    keys: Sequence[str],
+    dates: Sequence[date],
+    stored: DataFrame | None = None,
+    tasks: int = 1,
 ) -> DataFrame:
     """For each of many dates at once, each key's last event up to that day, whatever its op.
 
     The log is read once and shrunk to one row per key and day, so the window that follows holds
     at most as many rows as there are days between the dates. Each row is then repeated, under
     ``cdc_snapshot_date``, for the dates until a newer one takes over. Stored rows count as older
-    state that is in force from the first date on.
+    state that is in force from the first date on. At least ``tasks`` tasks share the repeating.
     """
     calendar = F.lit(sorted(dates)).cast("array<date>")
     first, last = F.array_min(calendar), F.array_max(calendar)
@@ -97,6 +106,7 @@ def last_events_on(
         _FROM, F.greatest(first, F.when(F.col(_FROM_LOG), event_date()))
     )
     daily = first_per_key(rows, [*keys, _FROM], newest_first(_FOLD_ORDER))
+    daily = spread_by(daily, keys, tasks)
 
     by_day = Window.partitionBy(*keys).orderBy(_FROM)
     if stored is not None:
@@ -112,12 +122,20 @@ def last_events_on(
 def fold_daily(
     log: DataFrame, keys: Sequence[str], dates: Sequence[date], stored: DataFrame | None = None
 ) -> DataFrame:
-    """The snapshots of many dates in one pass, equal to applying :func:`fold` day after day."""
+    """The snapshots of many dates in one pass, equal to applying :func:`fold` day after day.
+
+    A row is repeated for its dates only after the last shuffle. So the keys are counted first, and
+    dealt to as many tasks as the repeated rows will need. That count changes no result.
+    """
+    rows = _with_stored(log, stored)
+    per_date = F.approx_count_distinct(F.xxhash64(*keys)) if keys else F.count("*")
+    row_count = with_at_least(rows, keys).agg(per_date).first()[0] * len(dates)
+    tasks = math.ceil(row_count / DAILY_ROWS_PER_TASK)
     if keys:
-        return survivors(last_events_on(log, keys, dates, stored))
+        return survivors(last_events_on(log, keys, dates, stored, tasks))
     calendar = F.lit(sorted(dates)).cast("array<date>")
     in_force = F.filter(calendar, lambda day: ~F.col(_FROM_LOG) | (event_date() <= day))
-    rows = survivors(_with_stored(log, stored))
+    rows = spread_by(survivors(rows), EVENT_ID, tasks)
     return rows.withColumn(SNAPSHOT_DATE, F.explode(in_force)).drop(_FROM_LOG)
 
 
