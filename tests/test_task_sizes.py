@@ -8,12 +8,18 @@ from tests.builders import (
     KEYS,
     column_by_file,
     event,
+    in_change_order,
+    largest_task,
     log_of,
     random_events,
     replayed,
+    rows_of,
     values_of,
 )
 from varve.plans.snapshot import backfill
+from varve.sources.event_log import EventLog
+from varve.streaming.day_close import DayCloser
+from varve.streaming.dedup import DeduplicatedLog
 
 EVENTS = [*random_events(0), *(event(f"key {n}", "L", "2024-03-07", "x") for n in range(200))]
 LAST_DAY = date(2024, 3, 12)
@@ -29,3 +35,17 @@ def test_a_backfill_sizes_its_tasks_by_the_rows_of_all_dates(spark, log, store,
     else:
         assert store.state_on(LAST_DAY).count() == sum(row[2] in [*"LSIU"] for row in EVENTS)
     assert max(map(len, column_by_file(store.location.path, "k"))) * len(dates) < 600
+
+
+@pytest.mark.parametrize("closes_days", [True, False])
+def test_a_large_batch_is_made_distinct_in_small_tasks(
+    spark, folder, log, store, monkeypatch, closes_days
+):
+    monkeypatch.setattr("varve.operators.skew.ROWS_PER_TASK", 60, raising=False)
+    sizes, append = [], log.append
+    monkeypatch.setattr(log, "append", lambda new: (sizes.append(largest_task(new)), append(new)))
+    aside = EventLog(folder / "aside")
+    sink = DayCloser(log, aside, store, KEYS) if closes_days else DeduplicatedLog(log, aside)
+    sink.apply(log_of(spark, EVENTS))
+    assert rows_of(log.read()) == dict.fromkeys(in_change_order(EVENTS), 1)
+    assert max(sizes) < 120

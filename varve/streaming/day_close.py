@@ -10,9 +10,10 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from varve.functions.events import FILENAME, event_date, event_time, is_sequenced
-from varve.operators.frames import distinct_values, union_by_name
+from varve.functions.events import EVENT_ID, FILENAME, event_date, event_time, is_sequenced
+from varve.operators.frames import union_by_name, value_counts
 from varve.operators.newest import distinct_events
+from varve.operators.skew import spread_by, tasks_for
 from varve.plans.snapshot import backfill
 from varve.sources.event_log import EventLog
 from varve.sources.snapshot_store import SnapshotStore
@@ -54,9 +55,9 @@ class DayCloser:
     def apply(self, rows: DataFrame) -> None:
         """Route a batch of events and publish the days that it closes. It may come again."""
         events = rows.where(is_sequenced())
-        if days := distinct_values(events, event_date()):
+        if rows_by_day := value_counts(events, event_date()):
             closed_through = self.closed_through()
-            self._route(distinct_events(rows), days, closed_through)
+            self._route(events, rows_by_day, closed_through)
             if (reached := self._day_reached(events)) > closed_through + timedelta(days=1):
                 backfill(self.accepted, self.store, self.keys, reached - timedelta(days=1))
 
@@ -97,11 +98,14 @@ class DayCloser:
         confirmations = accumulate(per_day[day] for day in days)
         return next(date.fromisoformat(day) for day, n in zip(days, confirmations) if n >= needed)
 
-    def _route(self, events: DataFrame, days: list[date], closed_through: date) -> None:
+    def _route(self, events: DataFrame, rows_by_day: Counter[date], closed_through: date) -> None:
+        days = sorted(rows_by_day)
+        once = distinct_events(spread_by(events, EVENT_ID, tasks_for(rows_by_day.total())))
         with self.accepted.lock(), self.corrections.lock():
-            new = self.accepted.lacking(events, days)
+            new = self.accepted.lacking(once, days, events.select(FILENAME).distinct())
             is_late = event_date() <= str(closed_through)
             if min(days) <= closed_through:
-                self.corrections.append(self.corrections.lacking(new.where(is_late), days))
+                files = events.where(is_late).select(FILENAME).distinct()
+                self.corrections.append(self.corrections.lacking(new.where(is_late), days, files))
             if max(days) > closed_through:
                 self.accepted.append(new.where(~is_late))

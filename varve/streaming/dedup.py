@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from varve.functions.events import event_date, is_sequenced
-from varve.operators.frames import conform, distinct_values
+from varve.functions.events import EVENT_ID, FILENAME, event_date, is_sequenced
+from varve.operators.frames import conform, value_counts
 from varve.operators.newest import distinct_events
+from varve.operators.skew import spread_by, tasks_for
 from varve.sources.event_log import EventLog
 
 
@@ -22,9 +23,11 @@ class DeduplicatedLog:
 
     def apply(self, rows: DataFrame) -> None:
         """Append what is new in a batch. Applying it again adds nothing to either log."""
-        days = distinct_values(rows, event_date())
+        rows_by_day = value_counts(rows, event_date())
+        days = sorted(rows_by_day)
+        once = distinct_events(spread_by(rows, EVENT_ID, tasks_for(rows_by_day.total())))
         with self.log.lock():
-            self.log.append(self.log.lacking(distinct_events(rows), days))
+            self.log.append(self.log.lacking(once, days, rows.select(FILENAME).distinct()))
         with self.unsequenced.lock():
             aside = conform(self.unsequenced.read(days), rows.columns)
             self.unsequenced.append(rows.where(~is_sequenced()).distinct().subtract(aside))
