@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import event, largest_task
+from tests.builders import event, largest_task, log_of, rows_of
 from varve.functions.events import LOG_COLUMNS
 
 DAY = date(2024, 3, 7)
@@ -46,3 +46,11 @@ def test_a_large_day_is_read_in_small_tasks_of_the_callers_session(spark, log, o
     rows = log.read()
     assert rows.count() == ROWS and largest_task(rows) < ROWS / 2
     assert rows.sparkSession is spark and spark.conf.getAll == settings
+
+
+def test_a_large_append_with_new_columns_is_read_back_in_small_tasks(spark, log, orders):
+    log.append(log_of(spark, [event("old", "I", "2024-03-06")]))
+    log.append(spark.createDataFrame(orders).coalesce(1), gathered=True)
+    rows = log.read()
+    assert rows_of(rows, "k") == {("old",): 1, (None,): ROWS}
+    assert largest_task(rows.dropna(subset="remark")) < ROWS / 2
