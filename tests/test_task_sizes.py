@@ -11,11 +11,13 @@ from tests.builders import (
     in_change_order,
     largest_task,
     log_of,
+    plan_of,
     random_events,
     replayed,
     rows_of,
     values_of,
 )
+from varve.operators.log_audit import logged_files
 from varve.plans.snapshot import backfill
 from varve.sources.event_log import EventLog
 from varve.streaming.day_close import DayCloser
@@ -49,3 +51,12 @@ def test_a_large_batch_is_made_distinct_in_small_tasks(
     sink.apply(log_of(spark, EVENTS))
     assert rows_of(log.read()) == dict.fromkeys(in_change_order(EVENTS), 1)
     assert max(sizes) < 120
+
+
+def test_the_records_of_logged_files_are_counted_in_small_tasks(spark, monkeypatch):
+    logs = {"t": log_of(spark, EVENTS[:600])}
+    expected = rows_of(logged_files(logs))
+    monkeypatch.setattr("varve.operators.skew.ROWS_PER_TASK", 30, raising=False)
+    files, tasks = logged_files(logs), max(20, spark.sparkContext.defaultParallelism)
+    assert plan_of(files).count("Exchange") == 2 and f", {tasks}), REPARTITION" in plan_of(files)
+    assert rows_of(files) == expected

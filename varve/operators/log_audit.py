@@ -24,7 +24,7 @@ from varve.functions.events import (
 )
 from varve.operators.frames import Logs, stack_logs
 from varve.operators.newest import last_sequences, sequenced
-from varve.operators.skew import HotKeys, salted_join
+from varve.operators.skew import HotKeys, salted_join, spread_by, tasks_for
 from varve.operators.snapshots import fold
 from varve.operators.timeline import Previous, along_keys
 from varve.sources.scratch import pin
@@ -91,9 +91,8 @@ def key_variants(log: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def logged_files(logs: Logs) -> DataFrame:
     """One row per file in each log, showing whether it was logged twice or with holes."""
-    per_record = (
-        stack_logs(logs, lambda log: log.select(*EVENT_ID)).groupBy("table_path", *EVENT_ID).count()
-    )
+    ids = stack_logs(logs, lambda log: log.select(*EVENT_ID))
+    per_record = spread_by(ids, EVENT_ID, tasks_for(ids.count())).groupBy(*ids.columns).count()
     rows, records = F.sum("count"), F.count(SEQUENCE)
     unsequenced = F.sum(F.when(is_sequenced(), 0).otherwise(F.col("count")))
     last_position = F.right(F.max(SEQUENCE), F.lit(POSITION_DIGITS))
