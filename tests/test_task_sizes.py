@@ -18,6 +18,7 @@ from tests.builders import (
     values_of,
 )
 from varve.operators.log_audit import logged_files
+from varve.plans.restate import rebuild_dates
 from varve.plans.snapshot import backfill
 from varve.sources.event_log import EventLog
 from varve.streaming.day_close import DayCloser
@@ -60,3 +61,11 @@ def test_the_records_of_logged_files_are_counted_in_small_tasks(spark, monkeypat
     files, tasks = logged_files(logs), max(20, spark.sparkContext.defaultParallelism)
     assert plan_of(files).count("Exchange") == 2 and f", {tasks}), REPARTITION" in plan_of(files)
     assert rows_of(files) == expected
+
+
+def test_restated_dates_are_rebuilt_in_small_tasks(spark, store, monkeypatch):
+    monkeypatch.setattr("varve.operators.snapshots.DAILY_ROWS_PER_TASK", 100, raising=False)
+    dates = [date(2024, 3, 10), LAST_DAY]
+    rebuild_dates(log_of(spark, EVENTS), store, KEYS, dates)
+    assert all(values_of(store.state_on(day)) == replayed(EVENTS, day) for day in dates)
+    assert max(map(len, column_by_file(store.location.path, "k"))) * len(dates) < 200
