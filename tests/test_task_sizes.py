@@ -17,7 +17,9 @@ from tests.builders import (
     rows_of,
     values_of,
 )
+from varve.operators.activity import changes_by_day
 from varve.operators.log_audit import logged_files
+from varve.operators.newest import distinct_rows
 from varve.plans.restate import rebuild_dates
 from varve.plans.snapshot import backfill
 from varve.sources.event_log import EventLog
@@ -69,3 +71,14 @@ def test_restated_dates_are_rebuilt_in_small_tasks(spark, store, monkeypatch):
     rebuild_dates(log_of(spark, EVENTS), store, KEYS, dates)
     assert all(values_of(store.state_on(day)) == replayed(EVENTS, day) for day in dates)
     assert max(map(len, column_by_file(store.location.path, "k"))) * len(dates) < 200
+
+
+def test_daily_counts_tell_rows_apart_in_small_tasks(spark, monkeypatch):
+    rows = log_of(spark, EVENTS)
+    logs = {"a": rows, "b": rows}
+    expected = rows_of(changes_by_day(logs))
+    monkeypatch.setattr("varve.operators.skew.ROWS_PER_TASK", 60, raising=False)
+    once = distinct_rows(rows, ["op"])
+    assert once.count() == len(set(EVENTS)) and largest_task(once) < 120
+    assert plan_of(once).count("Exchange") == 1
+    assert rows_of(changes_by_day(logs)) == expected

@@ -1,4 +1,4 @@
-"""Choosing among the rows of a key. All of it shrinks each key before the shuffle."""
+"""Choosing among the rows of a key. Each choice shrinks the key before the shuffle."""
 
 from collections.abc import Sequence
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from varve.functions.events import CHANGE_ORDER, EVENT_ID, SEQUENCE, is_sequenced
 from varve.operators.frames import conform, union_by_name
+from varve.operators.skew import spread_by, tasks_for
 
 _RANK = "_cdc_rank"
 _SIDE = "_cdc_side"
@@ -80,7 +81,8 @@ def distinct_rows(log: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Some columns of each distinct log row, with or without a sequence.
 
     File and sequence identify a record, so the other columns travel through the shuffle only for
-    the few rows that have no sequence.
+    the few rows that have no sequence. The log is counted first, to give each task a fixed share.
     """
     content = F.when(~is_sequenced(), F.struct(*log.columns)).alias("_cdc_content")
-    return log.select(*dict.fromkeys([*columns, *EVENT_ID]), content).distinct().select(*columns)
+    rows = log.select(*dict.fromkeys([*columns, *EVENT_ID]), content)
+    return spread_by(rows, rows.columns, tasks_for(log.count())).distinct().select(*columns)
