@@ -8,8 +8,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import event, largest_task, log_of, rows_of
-from varve.functions.events import LOG_COLUMNS
+from tests.builders import column_by_file, event, largest_task, log_of, rows_of
+from varve.functions.events import LOG_COLUMNS, SNAPSHOT_DATE
+from varve.queries.mill import ORDERS, WorkingLake
 
 DAY = date(2024, 3, 7)
 ROWS = 24_000
@@ -54,3 +55,12 @@ def test_a_large_append_with_new_columns_is_read_back_in_small_tasks(spark, log,
     rows = log.read()
     assert rows_of(rows, "k") == {("old",): 1, (None,): ROWS}
     assert largest_task(rows.dropna(subset="remark")) < ROWS / 2
+
+
+def test_exported_snapshots_are_restored_in_small_tasks(spark, tmp_path, orders):
+    dated = orders.append_column(SNAPSHOT_DATE, pa.array([DAY] * ROWS))
+    write(dated, tmp_path / "order_snapshots.parquet")
+    lake = WorkingLake(spark, str(tmp_path)).restore(snapshots=[ORDERS])
+    folder = lake.snapshots.table(ORDERS.path).location.qualified.removeprefix("file:")
+    sizes = list(map(len, column_by_file(folder, "order_no")))
+    assert sum(sizes) == ROWS and max(sizes) < ROWS / 2
