@@ -64,3 +64,11 @@ def test_exported_snapshots_are_restored_in_small_tasks(spark, tmp_path, orders)
     folder = lake.snapshots.table(ORDERS.path).location.qualified.removeprefix("file:")
     sizes = list(map(len, column_by_file(folder, "order_no")))
     assert sum(sizes) == ROWS and max(sizes) < ROWS / 2
+
+
+def test_an_exported_log_is_restored_in_small_tasks(spark, tmp_path, orders):
+    write(orders, tmp_path / "order_log.parquet")
+    lake = WorkingLake(spark, str(tmp_path)).restore(logs=[ORDERS])
+    folder = lake.logs.table(ORDERS.path).location.qualified.removeprefix("file:")
+    sizes = list(map(len, column_by_file(folder, "order_no")))
+    assert sum(sizes) == ROWS and max(sizes) < ROWS / 2
