@@ -72,3 +72,16 @@ def test_an_exported_log_is_restored_in_small_tasks(spark, tmp_path, orders):
     folder = lake.logs.table(ORDERS.path).location.qualified.removeprefix("file:")
     sizes = list(map(len, column_by_file(folder, "order_no")))
     assert sum(sizes) == ROWS and max(sizes) < ROWS / 2
+
+
+def test_a_log_in_one_large_row_group_is_restored_in_small_tasks(
+    spark, tmp_path, orders, monkeypatch
+):
+    monkeypatch.setattr("varve.operators.skew.SORTED_ROWS_PER_TASK", 200, raising=False)
+    half_copies = orders.take([*range(500), *[0] * 500])
+    write(half_copies, tmp_path / "order_log.parquet")
+    lake = WorkingLake(spark, str(tmp_path)).restore(logs=[ORDERS])
+    log = lake.logs.table(ORDERS.path)
+    files = column_by_file(log.location.qualified.removeprefix("file:"), "cdc_file_seq")
+    assert all(len(file) <= 300 and file == sorted(file) for file in files)
+    assert rows_of(log.read(), *ORDERS.log_columns) == rows_of(lake.export.log(ORDERS))

@@ -15,12 +15,13 @@ from tests.builders import (
     random_events,
     replayed,
     rows_of,
+    stage,
     values_of,
 )
 from varve.operators.activity import changes_by_day
 from varve.operators.log_audit import logged_files
 from varve.operators.newest import distinct_rows
-from varve.plans.restate import rebuild_dates
+from varve.plans.restate import rebuild_dates, restate
 from varve.plans.snapshot import backfill
 from varve.sources.event_log import EventLog
 from varve.streaming.day_close import DayCloser
@@ -82,3 +83,22 @@ def test_daily_counts_tell_rows_apart_in_small_tasks(spark, monkeypatch):
     assert once.count() == len(set(EVENTS)) and largest_task(once) < 120
     assert plan_of(once).count("Exchange") == 1
     assert rows_of(changes_by_day(logs)) == expected
+
+
+def test_many_late_events_are_logged_and_restated_in_small_tasks(
+    spark, staging, logs, snapshots, log, store, configure, monkeypatch
+):
+    log.append(log_of(spark, EVENTS))
+    rebuild_dates(log.read(), store, KEYS, [LAST_DAY])
+    late = {f"late {n}": str(n) for n in range(600)}
+    records = "".join(f"I,{key},{value}\n" for key, value in late.items())
+    stage(staging, "db/s/t/20240309-080000000.csv", f"Op,K,V\n{records}")
+    configure("spark.sql.shuffle.partitions", 1)
+    monkeypatch.setattr("varve.operators.skew.SORTED_ROWS_PER_TASK", 100, raising=False)
+
+    corrected = restate(staging, logs, snapshots, "db/s/t", KEYS)
+    assert rows_of(corrected, "k", "correction") == {(key, "added"): 1 for key in late}
+    assert values_of(store.state_on(LAST_DAY)) == replayed(EVENTS) | late
+    assert values_of(log.read([date(2024, 3, 9)])) == late
+    for written in (store.location, log.location / "cdc_year=2024/cdc_month=3/cdc_day=9"):
+        assert max(map(len, column_by_file(written.path, "k"))) <= 150

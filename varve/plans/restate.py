@@ -12,11 +12,12 @@ from varve.functions.lake_paths import name_of
 from varve.operators.compare import corrections, missed_by_snapshots
 from varve.operators.frames import distinct_values, union_by_name
 from varve.operators.newest import first_per_key
-from varve.operators.skew import lookup_join
+from varve.operators.skew import in_small_tasks, lookup_join
 from varve.operators.snapshots import fold_daily
 from varve.plans.ingest import ingest_run
 from varve.sources.event_log import EventLog
 from varve.sources.ledger import Ledger
+from varve.sources.scans import with_small_shuffles
 from varve.sources.scratch import pin, workspace
 from varve.sources.snapshot_store import SnapshotStore
 from varve.sources.staging import StagingZone
@@ -46,7 +47,7 @@ def restate(
         store.lock(),
     ):
         known, dates = log.read(), restatable_dates(log, store)
-        late = pin(run.new_events(table_path, log), scratch)
+        late = in_small_tasks(pin(run.new_events(table_path, log), scratch), log.partition_columns)
         events = union_by_name([known, late])
         corrected = corrections(known, late, keys, dates)
 
@@ -79,7 +80,7 @@ def rebuild_dates(
 ) -> None:
     """Replace some snapshot dates by what the events up to each of them give."""
     if dates:
-        store.write_dates(fold_daily(events, keys, dates), dates, keys)
+        store.write_dates(with_small_shuffles(fold_daily(events, keys, dates), events), dates, keys)
 
 
 def _consumed(ledger: Ledger, table_path: str, dates: Sequence[date]) -> DataFrame:
