@@ -85,3 +85,17 @@ def test_a_log_in_one_large_row_group_is_restored_in_small_tasks(
     files = column_by_file(log.location.qualified.removeprefix("file:"), "cdc_file_seq")
     assert all(len(file) <= 300 and file == sorted(file) for file in files)
     assert rows_of(log.read(), *ORDERS.log_columns) == rows_of(lake.export.log(ORDERS))
+
+
+def test_snapshots_in_one_large_row_group_are_restored_in_small_tasks(
+    spark, tmp_path, orders, monkeypatch
+):
+    monkeypatch.setattr("varve.operators.skew.SORTED_ROWS_PER_TASK", 200, raising=False)
+    dates = pa.array([DAY, DAY, DAY, date(2024, 3, 8)] * 250)
+    dated = orders[: len(dates)].append_column(SNAPSHOT_DATE, dates)
+    write(dated, tmp_path / "order_snapshots.parquet")
+    lake = WorkingLake(spark, str(tmp_path)).restore(snapshots=[ORDERS])
+    store = lake.snapshots.table(ORDERS.path)
+    files = column_by_file(store.location.qualified.removeprefix("file:"), "order_no")
+    assert max(map(len, files)) <= 300 and len(files) <= 6
+    assert rows_of(store.read(), *ORDERS.snapshot_columns) == rows_of(lake.export.snapshots(ORDERS))
