@@ -21,9 +21,11 @@ from tests.builders import (
 from varve.operators.activity import changes_by_day
 from varve.operators.log_audit import logged_files
 from varve.operators.newest import distinct_rows
+from varve.operators.snapshots import fold
 from varve.plans.restate import rebuild_dates, restate
-from varve.plans.snapshot import backfill
+from varve.plans.snapshot import backfill, snapshot_table
 from varve.sources.event_log import EventLog
+from varve.sources.scans import with_small_shuffles
 from varve.streaming.day_close import DayCloser
 from varve.streaming.dedup import DeduplicatedLog
 
@@ -102,3 +104,25 @@ def test_many_late_events_are_logged_and_restated_in_small_tasks(
     assert values_of(log.read([date(2024, 3, 9)])) == late
     for written in (store.location, log.location / "cdc_year=2024/cdc_month=3/cdc_day=9"):
         assert max(map(len, column_by_file(written.path, "k"))) <= 150
+
+
+def test_snapshots_are_folded_in_small_tasks_whatever_the_sessions_partitions(
+    spark, log, store, configure, monkeypatch
+):
+    log.append(log_of(spark, EVENTS))
+    configure("spark.sql.shuffle.partitions", 1)
+    monkeypatch.setattr("varve.operators.skew.SORTED_ROWS_PER_TASK", 50, raising=False)
+    settings = spark.conf.getAll
+    for day, mode in {LAST_DAY: "rebuild", date(2024, 3, 13): "incremental"}.items():
+        assert snapshot_table(log, store, KEYS, day) == mode
+        assert values_of(store.state_on(day)) == replayed(EVENTS)
+    for keys in column_by_file(store.location.path, "k"):
+        assert len(keys) <= 75 and keys == sorted(keys, key=lambda key: key or "")
+    assert spark.conf.getAll == settings
+
+
+def test_keys_still_shrink_before_a_shuffle_that_is_sized_by_rows(spark, monkeypatch):
+    monkeypatch.setattr("varve.operators.skew.SORTED_ROWS_PER_TASK", 30)
+    events = log_of(spark, EVENTS[:600])
+    after, before = plan_of(with_small_shuffles(fold(events, KEYS), events)).split("Exchange")
+    assert ", 20), ENSURE_REQUIREMENTS" in before and "Partial" in before and "Final" in after

@@ -13,6 +13,7 @@ from varve.operators.keys import keys_of
 from varve.operators.snapshots import fold, fold_daily, fold_each_event_once, since_latest_reload
 from varve.plans.parallel import TABLES_AT_ONCE, for_each_table
 from varve.sources.event_log import EventLog
+from varve.sources.scans import with_small_shuffles
 from varve.sources.snapshot_store import SnapshotStore
 from varve.sources.zones import LogZone, SnapshotZone
 
@@ -90,6 +91,8 @@ def snapshot_table(
             rows = fold(events, keys, stored)
         if lacking := [name for name in keys if name not in rows.columns]:
             logger.warning("%s lacks the key columns %s, taken as null", log.location, lacking)
+        if keys or options.overlap_days:
+            rows = with_small_shuffles(rows, events, stored)
         store.write(rows, run_date, keys)
     mode = REBUILD if stored is None else INCREMENTAL
     logger.info("Wrote %s for %s (%s)", store.location, run_date, mode)
@@ -150,7 +153,8 @@ def _roll_forward(
     """Each pass shuffles the table once for many dates, and is all that a stop can cost."""
     for days in batched(dates, dates_per_pass):
         stored = store.state_on(base) if base else None
-        rows = fold_daily(log.read_between_appends(days), keys, days, stored)
+        events = log.read_between_appends(days)
+        rows = with_small_shuffles(fold_daily(events, keys, days, stored), events, stored)
         store.write_dates(rows, days, keys)
         base = days[-1]
     return dates
