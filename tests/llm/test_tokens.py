@@ -1,6 +1,8 @@
 """Token counts and ids, against the library that defines them."""
 
+import cProfile
 import json
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -56,6 +58,39 @@ def test_forgetting_merged_words_changes_no_id(encoder, library_ids, monkeypatch
     assert _encoded(encoder, [prose(2, 50)]) == [library_ids(prose(2, 50))]
 
 
+def test_plain_words_cost_no_python_call_each(encoder, library_ids):
+    text = " ".join(f"Zé{''.join(letters)}7," for letters in product("aeknrt", repeat=6))
+    with cProfile.Profile() as profile:
+        ids, _ = encoder.encode(pa.array([text]))
+    assert ids.tolist() == library_ids(text)
+    assert sum(entry.callcount for entry in profile.getstats()) < len(text.split()) // 5
+
+
+def test_runs_of_any_length_encode_as_in_the_library(encoder, library_ids):
+    texts = [unit * n for unit in ("a", "ha", "É", "Ⱥ", "!", ".-", "7", "½x") for n in range(80)]
+    assert _encoded(encoder, texts) == list(map(library_ids, texts))
+
+
+@settings(max_examples=200, deadline=None, database=None)
+@given(st.lists(st.text("aeinstT1.' ") | st.text(st.characters(max_codepoint=0x24F)), min_size=1))
+def test_any_latin_texts_encode_as_in_the_library(encoder, library_ids, texts):
+    assert _encoded(encoder, texts) == list(map(library_ids, texts))
+
+
+def test_forgetting_words_that_are_merged_singly_changes_no_id(encoder, library_ids, monkeypatch):
+    monkeypatch.setattr(tokens, "_REMEMBERED_PRE_TOKENS", 0)
+    text = prose(3, 50).replace(" ", "'s ")
+    assert _encoded(encoder, [text]) == [library_ids(text)]
+
+
+def test_a_tokenizer_is_split_by_its_own_pattern(tokenizer_path):
+    spec = json.loads(Tokenizer.from_file(tokenizer_path).to_str())
+    spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"] = r"\S+"
+    tokenizer, text = Tokenizer.from_str(json.dumps(spec)), "Room 101, (upstairs)"
+    expected = tokenizer.encode(text, add_special_tokens=False).ids
+    assert _encoded(WordEncoder(tokenizer), [text]) == [expected]
+
+
 def test_a_vocabulary_string_that_the_merges_never_make_is_no_whole_token(tokenizer_path):
     spec = json.loads(Tokenizer.from_file(tokenizer_path).to_str()) | {"added_tokens": []}
     entries = ["a", "b", "c</w>", "ab", "bc</w>", "abc</w>"]

@@ -2,7 +2,8 @@
 
 Most words of real text are a single token. Before any text is read, each vocabulary string is run
 through the merges once, which proves whether it encodes alone as one token. Pre-tokens found among
-those strings are counted directly, and only the others are merged.
+those strings are counted directly, and only the others are merged. Short words in Latin script are
+split and merged as arrays, a batch at a time; the ``tokenizers`` library merges the rest singly.
 """
 
 import codecs
@@ -23,6 +24,7 @@ from tokenizers import Regex, Tokenizer, pre_tokenizers
 
 from varve.llm.batches import Batches, map_batches, slices, split_words, sums_within
 from varve.llm.columns import ids_and_texts
+from varve.llm.token_arrays import BEYOND_RUNS, RUNS_PATTERN, Merges, split_runs
 
 # How much text is encoded at a time. More would repeat fewer words, but take more memory.
 ENCODING_BYTES = 2 << 20
@@ -43,6 +45,8 @@ _BYTE_LETTERS = "".join(
 
 _WORD_END, _WORD_END_ID = "\n", 0xFFFFFFFF
 _REMEMBERED_PRE_TOKENS, _REMEMBERED_LENGTH = 340_000, 32
+# Merging as arrays takes up to one pass over the batch for each byte of its longest word.
+_PLAIN_WORD_BYTES = 64
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -92,7 +96,8 @@ class WordEncoder:
     """Encodes batches of texts, looking at each distinct word of a batch once."""
 
     def __init__(self, tokenizer: Tokenizer):
-        pattern = _split_pattern(tokenizer)
+        spec = json.loads(tokenizer.to_str())
+        pattern = _split_pattern(spec)
         added = {token.content: i for i, token in tokenizer.get_added_tokens_decoder().items()}
         self._added_strings = sorted(added, key=len, reverse=True)
         self._added = regex.compile(r"(\L<strings>)", strings=[*added, _WORD_END])
@@ -101,6 +106,10 @@ class WordEncoder:
         self._latin_splitter = regex.compile(f"{_WORD_END}|{pattern}")
         direct = whole_tokens(tokenizer) | added | {_WORD_END: _WORD_END_ID}
         self._ids = _PreTokenIds(tokenizer.model, direct)
+        spellings = [text.encode(errors="surrogateescape") for text in direct]
+        self._whole = pa.array(spellings, pa.large_binary())
+        self._whole_ids = pa.array([[i] for i in direct.values()], pa.large_list(pa.uint32()))
+        self._merges = _merges_of(spec["model"]) if pattern == RUNS_PATTERN else None
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of each text."""
@@ -116,10 +125,24 @@ class WordEncoder:
 
     def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
         """The ids of each word."""
-        is_unusual = pc.match_substring_regex(words, _BEYOND_LATIN)
-        for added in self._added_strings:
-            is_unusual = pc.or_(is_unusual, pc.match_substring(words, added))
-        unusual = is_unusual.to_numpy(zero_copy_only=False)
+        if self._merges is None:
+            return self._encode_singly(words)
+        is_short = pc.binary_length(words).to_numpy() <= _PLAIN_WORD_BYTES
+        is_plain = is_short & ~self._is_unusual(words, BEYOND_RUNS)
+        plain = self._encode_plain(words.filter(is_plain))
+        return _interleaved(is_plain, plain, self._encode_singly(words.filter(~is_plain)))
+
+    def _encode_plain(self, words: pa.Array) -> pa.LargeListArray:
+        pre_tokens = split_runs(words)
+        places = pc.index_in(pre_tokens.distinct, self._whole)
+        is_whole = places.is_valid().to_numpy(zero_copy_only=False)
+        whole = self._whole_ids.take(places.drop_null())
+        merged = self._merges.apply(pre_tokens.distinct.filter(~is_whole))
+        ids = _interleaved(is_whole, whole, merged).take(pre_tokens.codes)
+        return pa.LargeListArray.from_arrays(ids.offsets.take(pre_tokens.bounds), ids.values)
+
+    def _encode_singly(self, words: pa.Array) -> pa.LargeListArray:
+        unusual = self._is_unusual(words, _BEYOND_LATIN)
         strings = words.to_numpy(zero_copy_only=False)
         pre_tokens = chain(
             self._latin_splitter.findall(_WORD_END.join([*strings[~unusual], ""]).lower()),
@@ -128,8 +151,13 @@ class WordEncoder:
         ids = np.frombuffer(b"".join(map(self._ids.__getitem__, pre_tokens)), np.uint32)
         ends = np.flatnonzero(ids == _WORD_END_ID)
         bounds = np.append(0, ends - np.arange(len(ends)))
-        turn = np.where(unusual, np.cumsum(unusual) + (~unusual).sum(), np.cumsum(~unusual)) - 1
-        return pa.LargeListArray.from_arrays(bounds, np.delete(ids, ends)).take(turn)
+        return pa.LargeListArray.from_arrays(bounds, np.delete(ids, ends)).take(_turns(~unusual))
+
+    def _is_unusual(self, words: pa.Array, characters: str) -> np.ndarray:
+        """Whether each word holds one of a class of characters, or an added token."""
+        literals = ("".join(rf"\x{{{ord(c):x}}}" for c in added) for added in self._added_strings)
+        found = pc.match_substring_regex(words, "|".join([characters, *literals]))
+        return found.to_numpy(zero_copy_only=False)
 
     def _pre_tokens(self, word: str) -> Iterable[str]:
         for place, part in enumerate(self._added.split(word)):
@@ -166,8 +194,28 @@ def _encoder_of(tokenizer_path: str) -> WordEncoder:
     return WordEncoder(Tokenizer.from_file(tokenizer_path))
 
 
-def _split_pattern(tokenizer: Tokenizer) -> str:
-    match json.loads(tokenizer.to_str()):
+def _turns(is_first: np.ndarray) -> np.ndarray:
+    """Where each item comes to lie when the marked ones are put before the others."""
+    return np.where(is_first, np.cumsum(is_first), np.cumsum(~is_first) + is_first.sum()) - 1
+
+
+def _interleaved(is_first: np.ndarray, first: pa.Array, second: pa.Array) -> pa.Array:
+    """The values of ``first`` in the marked places, and those of ``second`` in the others."""
+    return pa.concat_arrays([first, second]).take(_turns(is_first))
+
+
+def _merges_of(model: dict) -> Merges | None:
+    """None for a model that lacks some byte or marks continuations, which the library handles."""
+    suffix = model["end_of_word_suffix"] or ""
+    inner_ids = [model["vocab"].get(letter) for letter in _BYTE_LETTERS]
+    final_ids = [model["vocab"].get(letter + suffix) for letter in _BYTE_LETTERS]
+    if None in inner_ids + final_ids or model["continuing_subword_prefix"]:
+        return None
+    return Merges(model, inner_ids, final_ids)
+
+
+def _split_pattern(spec: dict) -> str:
+    match spec:
         case {
             "model": {"type": "BPE", "dropout": None},
             "normalizer": {"normalizers": normalizers},
